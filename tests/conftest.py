@@ -17,6 +17,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = get_session("local[*]", settings)
@@ -40,3 +41,25 @@ def medium_data():
 def table(spark):
     """Make a DataFrame from a schema and row tuples."""
     return lambda schema, *rows: local_table(spark, rows, schema)
+
+
+@pytest.fixture
+def setting(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def nothing_is_small(monkeypatch, setting):
+    """Make every lookup take the route for tables that are too large to broadcast."""
+    monkeypatch.setattr("tuneloom.operators.joins.MAX_INLINE_ENTRIES", 0)
+    monkeypatch.setattr("tuneloom.operators.joins.MAX_BROADCAST_ROWS", 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")

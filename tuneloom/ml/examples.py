@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar, Protocol
 
 from pyspark.ml.functions import array_to_vector
@@ -15,7 +15,6 @@ from tuneloom.operators.joins import attach
 from tuneloom.operators.splitting import count_classes
 from tuneloom.storage import checkpoint
 
-# An iterative fit launches every task hundreds of times, so a task should have real work to do.
 MIN_ROWS_PER_TASK = 20_000
 
 
@@ -64,8 +63,7 @@ class Examples:
         weights = balanced_weights(class_sizes)
         entries = {name: (index, weights[name]) for index, name in enumerate(classes)}
         rows = attach(vectors, "class_name", entries, "label int, weight double")
-        tasks = math.ceil(sum(class_sizes.values()) / MIN_ROWS_PER_TASK)
-        stored = checkpoint(rows.select("features", "label", "weight")).coalesce(tasks)
+        stored = checkpoint(rows.select("features", "label", "weight"))
         return cls(stored, tuple(class_sizes[name] for name in classes), width)
 
     @property
@@ -78,6 +76,10 @@ class Examples:
         """The number of classes."""
         return len(self.class_sizes)
 
+    def in_larger_tasks(self) -> Examples:
+        """The same rows without tiny partitions, for a fit that makes many light passes."""
+        return replace(self, rows=self.rows.coalesce(math.ceil(self.count / MIN_ROWS_PER_TASK)))
+
     def for_mllib(self, against_rest: int | None = None) -> DataFrame:
         """The rows as MLlib takes them, optionally as one class against all the others.
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -30,9 +29,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneloom.functions.literals import constant
+from tuneloom.ml import kernels
 from tuneloom.ml.examples import Examples
-from tuneloom.ml.kernels import NODE, as_lists, as_matrix, descend, grow_tree, unpack_codes
 from tuneloom.ml.mllib import MllibClassifier, forest_estimator
 from tuneloom.operators.joins import join_lookup, salted_join, settle
 from tuneloom.storage import join_path, materialize, read_document, write_document
@@ -43,33 +41,28 @@ MAX_BROADCAST_FOREST_BYTES = 256 * 2**20
 
 _BRANCH_SCHEMA = "branch long, nodes binary"
 
-# A branch id holds the tree, the trunk leaf and the leaf's part, from these bits upwards.
-_TREE_BIT, _LEAF_BIT = 42, 30
 
-# Standardised features travel as two bytes each, in steps of 1/256 of a deviation.
-_PACKED_CODES = """unhex(array_join(transform(
-    features, x -> lpad(hex(int(least(greatest(x * 256 + 32768.5D, 0), 65535))), 4, '0')), ''))"""
-
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Trunks:
-    """The first levels of every tree, and the number of branches that grow from each of its leaves."""
+    """The first levels of every tree."""
 
     model: RandomForestClassificationModel
-    parts: Sequence[Sequence[int]]
+    parts: np.ndarray
+    """The number of branches that grow from each tree's leaves, padded with zeros."""
 
     def route(self, rows: DataFrame) -> DataFrame:
         """Add each row's packed feature ``codes`` and its ``branches``, one for each tree."""
-        branches = f"""transform(leaves, (leaf, tree) ->
-            shiftleft(bigint(tree), {_TREE_BIT}) + shiftleft(bigint(leaf), {_LEAF_BIT})
-            + pmod(xxhash64(code_hash, tree), parts[tree][int(leaf)]))"""
-        return (
-            _with_leaves(self.model, rows)
-            .withColumn("codes", F.expr(_PACKED_CODES))
-            .withColumn("parts", constant(self.parts, "array<array<int>>"))
-            .withColumn("code_hash", F.explode(F.array(F.xxhash64("codes"))))
-            .select(*rows.columns, "codes", F.expr(branches).alias("branches"))
-        )
+        parts = self.parts
+
+        @F.arrow_udf("codes binary, branches array<long>")
+        def routes(features: pa.Array, leaves: pa.Array) -> pa.Array:
+            codes = kernels.to_codes(kernels.as_matrix(features))
+            branches = kernels.choose_branches(codes, kernels.as_matrix(leaves), parts)
+            fields = [kernels.pack_codes(codes), kernels.as_lists(branches)]
+            return pa.StructArray.from_arrays(fields, ["codes", "branches"])
+
+        routed = _with_leaves(self.model, rows).withColumn("route", routes("features", "leaves"))
+        return routed.select(*rows.columns, "route.*")
 
 
 @dataclass(frozen=True)
@@ -85,8 +78,7 @@ class DeepForest:
     max_broadcast_bytes: int = MAX_BROADCAST_FOREST_BYTES
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
-        routed = self.trunks.route(rows)
-        voted = self._vote_by_shuffle(routed) if self._shared is None else self._vote_in_place(routed)
+        voted = self._vote_by_shuffle(rows) if self._shared is None else self._vote_in_place(rows)
         # A branch is absent only if its bootstrap sample was empty, as can happen with very few rows.
         undecided = F.array_repeat(F.lit(1 / self.class_count), self.class_count)
         return voted.select(*rows.columns, F.coalesce("scores", undecided).alias("scores"))
@@ -94,7 +86,7 @@ class DeepForest:
     def save(self, spark: SparkSession, path: str) -> None:
         self.trunks.model.write().session(spark).save(join_path(path, "trunks"))
         self.branches.write.parquet(join_path(path, "branches"))
-        shape = {"parts": self.trunks.parts, "class_count": self.class_count}
+        shape = {"parts": self.trunks.parts.tolist(), "class_count": self.class_count}
         write_document(spark, join_path(path, "forest.json"), shape)
 
     @classmethod
@@ -102,38 +94,40 @@ class DeepForest:
         shape = read_document(spark, join_path(path, "forest.json"))
         model = RandomForestClassificationModel.read().session(spark).load(join_path(path, "trunks"))
         branches = spark.read.schema(_BRANCH_SCHEMA).parquet(join_path(path, "branches"))
-        return cls(Trunks(model, shape["parts"]), branches, shape["class_count"])
+        return cls(Trunks(model, np.array(shape["parts"])), branches, shape["class_count"])
 
     @cached_property
     def _shared(self) -> Broadcast | None:
-        """Sorted branch ids, their roots and all nodes, if the forest is small enough to copy."""
+        """All nodes and each branch's root among them, if the forest is small enough to copy."""
         size = self.branches.agg(F.sum(F.length("nodes"))).first()[0]
         if size is None or size > self.max_broadcast_bytes:
             return None
-        table = self.branches.toArrow().sort_by("branch")
-        trees = [np.frombuffer(nodes, NODE) for nodes in table["nodes"].to_pylist()]
-        roots = np.cumsum([0, *map(len, trees[:-1])])
-        forest = table["branch"].to_numpy(), roots, np.concatenate(trees)
-        return self.branches.sparkSession.sparkContext.broadcast(forest)
+        table = self.branches.toArrow()
+        trees = [np.frombuffer(nodes, kernels.NODE) for nodes in table["nodes"].to_pylist()]
+        roots = np.full(self.trunks.parts.sum(), -1)
+        roots[table["branch"].to_numpy()] = np.cumsum([0, *map(len, trees[:-1])])
+        return self.branches.sparkSession.sparkContext.broadcast((np.concatenate(trees), roots))
 
-    def _vote_in_place(self, routed: DataFrame) -> DataFrame:
-        shared, class_count = self._shared, self.class_count
+    def _vote_in_place(self, rows: DataFrame) -> DataFrame:
+        shared, parts, class_count = self._shared, self.trunks.parts, self.class_count
 
         @F.arrow_udf("array<double>")
-        def vote_shares(packed: pa.Array, branches: pa.Array) -> pa.Array:
-            ids, roots, nodes = shared.value
-            codes, votes = unpack_codes(packed), np.zeros((len(packed), class_count))
-            for wanted in as_matrix(branches).T:
-                found = np.searchsorted(ids, wanted).clip(max=len(ids) - 1)
-                rows = np.flatnonzero(ids[found] == wanted)
-                votes[rows, descend(nodes, roots[found[rows]], codes[rows])] += 1
+        def vote_shares(features: pa.Array, leaves: pa.Array) -> pa.Array:
+            nodes, roots = shared.value
+            codes = kernels.to_codes(kernels.as_matrix(features))
+            votes = np.zeros((len(codes), class_count))
+            for starts in roots[kernels.choose_branches(codes, kernels.as_matrix(leaves), parts).T]:
+                voters = np.flatnonzero(starts >= 0)
+                votes[voters, kernels.descend(nodes, starts[voters], codes[voters])] += 1
             votes[~votes.any(axis=1)] = 1
-            return as_lists(votes / votes.sum(axis=1, keepdims=True))
+            return kernels.as_lists(votes / votes.sum(axis=1, keepdims=True))
 
-        return routed.withColumn("scores", vote_shares("codes", "branches"))
+        placed = _with_leaves(self.trunks.model, rows)
+        return placed.withColumn("scores", vote_shares("features", "leaves"))
 
-    def _vote_by_shuffle(self, routed: DataFrame) -> DataFrame:
+    def _vote_by_shuffle(self, rows: DataFrame) -> DataFrame:
         """Send each distinct vector to its branches. A much-visited branch is copied per salt."""
+        routed = self.trunks.route(rows)
         visits = materialize(routed.select("codes", "branches").distinct()).select(
             "codes", F.explode("branches").alias("branch")
         )
@@ -148,8 +142,8 @@ class DeepForest:
         def vote(rows: pa.Table, branch: pa.Table) -> pa.Table:
             if not (len(rows) and len(branch)):
                 return pa.table({"codes": rows["codes"][:0], "vote": pa.array([], pa.int32())})
-            nodes = np.frombuffer(branch["nodes"][0].as_py(), NODE)
-            votes = descend(nodes, np.zeros(len(rows), int), unpack_codes(rows["codes"]))
+            nodes = np.frombuffer(branch["nodes"][0].as_py(), kernels.NODE)
+            votes = kernels.descend(nodes, np.zeros(len(rows), int), kernels.unpack_codes(rows["codes"]))
             return pa.table({"codes": rows["codes"], "vote": votes})
 
         groups = visitors.groupBy("branch", "salt").cogroup(copies.groupBy("copied_branch", "copy"))
@@ -172,14 +166,15 @@ def fit_forest(
         return MllibClassifier(PipelineModel([forest]))
 
     trunks, leaf_depths = _fit_trunks(examples, n_estimators, seed, branch_rows)
-    levels_left = [[(max_depth or math.inf) - depth for depth in tree] for tree in leaf_depths]
+    levels_left, last_branches = (max_depth or math.inf) - leaf_depths.ravel(), trunks.parts.cumsum() - 1
 
     def grow(rows: pa.Table) -> pa.Table:
         branch = rows["branch"][0].as_py()
-        levels = levels_left[branch >> _TREE_BIT][(branch % 2**_TREE_BIT) >> _LEAF_BIT]
+        levels = levels_left[np.searchsorted(last_branches, branch)]
         rows = rows.sort_by("draw")
         labels, weights = rows["label"].to_numpy(), rows["weight"].to_numpy()
-        nodes = grow_tree(unpack_codes(rows["codes"]), labels, weights, levels, [abs(seed), branch])
+        codes = kernels.unpack_codes(rows["codes"])
+        nodes = kernels.grow_tree(codes, labels, weights, levels, [abs(seed), branch])
         return pa.table({"branch": [branch], "nodes": [nodes.tobytes()]})
 
     tasks = max(
@@ -193,23 +188,22 @@ def fit_forest(
 
 def _fit_trunks(
     examples: Examples, n_estimators: int, seed: int, branch_rows: int
-) -> tuple[Trunks, list[list[int]]]:
+) -> tuple[Trunks, np.ndarray]:
     """Split nodes for as long as both sides stay large. Also returns the depth of every leaf."""
     smallest_leaf = max(1, min(examples.count // 8, branch_rows // 4))
     estimator = forest_estimator(n_estimators, MAX_TRUNK_DEPTH, seed)
     model = estimator.setMinInstancesPerNode(smallest_leaf).fit(examples.for_mllib())
 
     # MLlib describes each tree with its leaves in index order, indented by their depth.
-    depths = [
-        [len(indent) for indent in re.findall(r"^    ( *)Predict:", tree, re.MULTILINE)]
-        for tree in model.toDebugString.split("\n  Tree ")[1:]
-    ]
-    parts = [[1] * len(tree) for tree in depths]
+    depths, parts = np.zeros((2, n_estimators, 2**MAX_TRUNK_DEPTH), np.int64)
+    for tree, description in enumerate(model.toDebugString.split("\n  Tree ")[1:]):
+        for leaf, indent in enumerate(re.findall(r"^    ( *)Predict:", description, re.MULTILINE)):
+            depths[tree, leaf], parts[tree, leaf] = len(indent), 1
     if examples.count > branch_rows:
         leaves = _with_leaves(model, examples.rows).select(F.posexplode("leaves"))
         crowded = leaves.groupBy("pos", "col").count().where(F.col("count") > branch_rows)
         for tree, leaf, size in crowded.collect():
-            parts[tree][int(leaf)] = math.ceil(size / branch_rows)
+            parts[tree, int(leaf)] = math.ceil(size / branch_rows)
     return Trunks(model, parts), depths
 
 

@@ -13,9 +13,11 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+CODE = np.dtype("<u2")
+
 # A tree is an array of nodes, root first. Codes up to `threshold` go to node `left` and the others
 # to the node after it. A leaf has `left` 0 and keeps the class it votes for in `feature`.
-NODE = np.dtype([("feature", "<i4"), ("threshold", "<u2"), ("left", "<i4")])
+NODE = np.dtype([("feature", "<i4"), ("threshold", "<i4"), ("left", "<i4")])
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
@@ -29,10 +31,37 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_codes(features: np.ndarray) -> np.ndarray:
+    """Reduce standardised features to 16-bit codes, in steps of 1/256 of a deviation."""
+    return np.clip(features * 256 + 32768.5, 0, 65535).astype(CODE)
+
+
+def pack_codes(codes: np.ndarray) -> pa.Array:
+    """One byte string per row of codes."""
+    row_type = pa.binary(codes.shape[1] * CODE.itemsize)
+    rows = pa.Array.from_buffers(row_type, len(codes), [None, pa.py_buffer(codes.tobytes())])
+    return rows.cast(pa.binary())
+
+
 def unpack_codes(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Turn one byte string of 16-bit feature codes per row into a matrix."""
-    codes = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), ">u2")
-    return codes.astype(np.uint16).reshape(len(packed), -1)
+    """The reverse of :func:`pack_codes`."""
+    joined = b"".join(packed.to_numpy(zero_copy_only=False))
+    return np.frombuffer(joined, CODE).reshape(len(packed), -1)
+
+
+def choose_branches(codes: np.ndarray, leaves: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """The branch that each row takes in each tree, given the trunk ``leaves`` that it reaches.
+
+    ``parts[tree, leaf]`` branches grow from a leaf, and all are numbered in that order. Where there
+    are several, a hash of the row's codes picks one.
+    """
+    trees = np.arange(len(parts))
+    random = np.random.PCG64(0)
+    row_hash = codes @ (random.random_raw(codes.shape[1]) | np.uint64(1))
+    hashes = np.outer(row_hash, random.random_raw(len(parts)) | np.uint64(1)) >> np.uint64(32)
+    first = parts.cumsum().reshape(parts.shape) - parts
+    leaves = leaves.astype(np.intp)
+    return first[trees, leaves] + hashes.astype(np.int64) % parts[trees, leaves]
 
 
 def margin_moments(batch: pa.RecordBatch, planes: dict[int, np.ndarray]) -> np.ndarray:
@@ -59,11 +88,13 @@ def grow_tree(
     random = np.random.default_rng(seed)
     width = codes.shape[1]
     classes, labels = np.unique(labels, return_inverse=True)
+    labels = labels.astype(np.min_scalar_type(len(classes)))
     rows, node_of = np.arange(len(codes)), np.zeros(len(codes), np.int64)
     tree, size = [], 0
     while len(rows):
         count = node_of.max() + 1
-        totals = _class_totals(node_of, count, labels[rows], weights[rows], len(classes))
+        cells = node_of * len(classes) + labels[rows]
+        totals = np.bincount(cells, weights[rows], count * len(classes)).reshape(count, -1)
         nodes = np.zeros(count, NODE)
         nodes["feature"] = classes[totals.argmax(axis=1)]
         is_open = (np.count_nonzero(totals, axis=1) > 1) & (len(tree) < levels)
@@ -73,7 +104,7 @@ def grow_tree(
             pending = (is_open & ~is_split)[node_of]
             if pending.any():
                 at, of = rows[pending], node_of[pending]
-                values = codes[at[:, None], subsets[of]]
+                values = codes.take(at * width + subsets.T.take(of, axis=1))
                 split, slot, threshold = _best_splits(values, of, labels[at], weights[at], totals)
                 nodes["feature"][split], nodes["threshold"][split] = subsets[split, slot], threshold
                 is_split[split] = True
@@ -90,47 +121,63 @@ def grow_tree(
 
 def descend(nodes: np.ndarray, roots: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """The class that each row reaches in the tree that starts at its entry of ``roots``."""
-    features, thresholds, lefts = nodes["feature"], nodes["threshold"], nodes["left"]
-    place, rows = roots.copy(), np.arange(len(roots))
-    while len(rows := rows[lefts[place[rows]] > 0]):
-        at = place[rows]
-        place[rows] = roots[rows] + lefts[at] + (codes[rows, features[at]] > thresholds[at])
-    return features[place]
-
-
-def _class_totals(
-    groups: np.ndarray, count: int, labels: np.ndarray, weights: np.ndarray, classes: int
-) -> np.ndarray:
-    return np.bincount(groups * classes + labels, weights, count * classes).reshape(count, classes)
+    votes = np.empty(len(roots), np.int32)
+    rows, node = np.arange(len(roots)), nodes.take(roots)
+    while len(rows):
+        votes[rows] = node["feature"]
+        going_on = np.flatnonzero(node["left"])
+        rows, node = rows.take(going_on), node.take(going_on)
+        goes_right = codes.take(rows * codes.shape[1] + node["feature"]) > node["threshold"]
+        node = nodes.take(roots.take(rows) + node["left"] + goes_right)
+    return votes
 
 
 def _best_splits(
-    values: np.ndarray, node_of: np.ndarray, labels: np.ndarray, weights: np.ndarray, totals: np.ndarray
+    values: np.ndarray,
+    node_of: np.ndarray,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    totals: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The nodes that can be split, with the best column of ``values`` and threshold for each."""
-    slots = values.shape[1]
-    keys = (node_of[:, None] * slots + np.arange(slots)) << 16 | values
-    cells, cell_of = np.unique(keys.ravel(), return_inverse=True)
-    run, value = cells >> 16, cells & 0xFFFF
-    node = run // slots
-
-    # A run is one feature of one node. Taking the node's totals off at the end of each run lets a
-    # single cumulative sum give the class weights to the left of every possible threshold.
-    is_last = np.append(run[1:] != run[:-1], True)
-    left = _class_totals(
-        cell_of, len(cells), labels.repeat(slots), weights.repeat(slots), totals.shape[1]
-    )
-    left[is_last] -= totals[node[is_last]]
-    cuts = np.flatnonzero(~is_last)
-    left = np.cumsum(left, axis=0, out=left)[cuts]
-    purity = sum(
-        np.einsum("ij,ij->i", side, side) / np.einsum("ij->i", side)
-        for side in (left, totals[node[cuts]] - left)
-    )
-
-    highest = np.full(len(totals), -np.inf)
-    np.maximum.at(highest, node[cuts], purity)
-    winners = cuts[purity == highest[node[cuts]]]
-    split, first = np.unique(node[winners], return_index=True)
-    best = winners[first]
-    return split, run[best] % slots, (value[best] + value[best + 1]) // 2
+    """The nodes that can be split, each with its best slot and threshold.
+
+    ``values[slot, row]`` is the row's code for its node's feature in that slot, and
+    ``totals[node, label]`` the weight of each class. Every slot is sorted by node and code, so that
+    running sums describe the left side of all possible cuts.
+    """
+    nodes, node_of, sizes = np.unique(node_of, return_inverse=True, return_counts=True)
+    node_weights = totals[nodes].sum(axis=1)
+    shares, weights = totals[nodes] / node_weights[:, None], weights / node_weights[node_of]
+    starts = np.cumsum(sizes) - sizes
+
+    keys = np.sort(node_of << 40 | values.astype(np.int64) << 24 | np.arange(len(labels)), axis=1)
+    order, codes = keys & 0xFFFFFF, keys >> 24 & 0xFFFF
+    weight = weights.take(order)
+
+    def running(amounts: np.ndarray) -> np.ndarray:
+        sums = amounts.cumsum(axis=1)
+        return sums - (sums[:, starts] - amounts[:, starts]).repeat(sizes, axis=1)
+
+    # The weight of a row's own class up to that row comes from a running sum in class order.
+    by_class = labels.take(order).argsort(axis=1, kind="stable")
+    by_class += np.arange(len(values))[:, None] * len(labels)
+    own_left = np.empty(weight.shape)
+    own_left.put(by_class, weight.take(by_class).cumsum(axis=1))
+    earlier_cells = shares.T.cumsum().reshape(shares.T.shape) - shares.T
+    own_left -= earlier_cells[labels, node_of].take(order)
+    own_right = shares[node_of, labels].take(order) - own_left
+
+    # Moving one row across a cut changes the sum of squared class weights only through its class.
+    left = running(weight)
+    left_squares = running(weight * (2 * own_left - weight))
+    right_squares = (shares**2).sum(axis=1).repeat(sizes) - running(weight * (2 * own_right + weight))
+    purity = left_squares / np.maximum(left, 1e-12) + right_squares / np.maximum(1 - left, 1e-12)
+    purity[:, :-1][codes[:, :-1] == codes[:, 1:]] = -np.inf
+    purity[:, starts + sizes - 1] = -np.inf
+
+    best_at = purity.max(axis=0)
+    highest = np.maximum.reduceat(best_at, starts)
+    winners = np.flatnonzero(best_at == highest.repeat(sizes))
+    cuts = winners[np.searchsorted(winners, starts)][highest > -np.inf]
+    slots = purity[:, cuts].argmax(axis=0)
+    return nodes[highest > -np.inf], slots, (codes[slots, cuts] + codes[slots, cuts + 1]) // 2

@@ -71,7 +71,7 @@ class LogisticClassifier(MllibClassifier):
 
 
 def fit_logistic(
-    examples: Examples, c: float = 1.0, max_iter: int = 1000, tol: float = 1e-4
+    examples: Examples, c: float = 1.0, max_iter: int = 1000, tol: float = 1e-3
 ) -> LogisticClassifier:
     """Minimise ``c`` times the class-balanced log loss plus half the squared coefficients.
 
@@ -79,7 +79,7 @@ def fit_logistic(
     onto their principal axes leaves the penalty, and so the optimum, as it is, but lets MLlib's
     internal scaling remove the correlation.
     """
-    rows = examples.for_mllib()
+    rows = examples.in_larger_tasks().for_mllib()
     rotation = PCA(k=examples.width, inputCol="vector", outputCol="rotated").fit(rows)
     rank = max(1, int(np.sum(rotation.explainedVariance.toArray() > _NEGLIGIBLE_VARIANCE)))
     kept_axes = VectorSlicer(inputCol="rotated", outputCol="axes", indices=list(range(rank)))
@@ -155,7 +155,7 @@ def fit_boosted_trees(
             stepSize=learning_rate,
             maxDepth=max_depth,
             seed=seed,
-        ).fit(examples.for_mllib(against_rest=index))
+        ).fit(examples.in_larger_tasks().for_mllib(against_rest=index))
 
     fits = [partial(fit_class, index) for index in range(examples.class_count)]
     at_once = min(16, max(1, _MAX_CONCURRENT_ROWS // examples.count))

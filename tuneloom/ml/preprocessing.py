@@ -19,6 +19,7 @@ from tuneloom.concurrency import run_together
 from tuneloom.functions.literals import sql_double, sql_name, sql_text
 from tuneloom.operators.columns import coerce_numbers, feature_values, require_columns
 from tuneloom.operators.features import ModelInputs
+from tuneloom.operators.joins import settle
 from tuneloom.operators.quantiles import exact_quantiles
 
 MAX_ONE_HOT_SLOTS = 10_000
@@ -104,18 +105,25 @@ def scaling_statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     The fill is the exact median. The scale is the population deviation, or 1 for a constant column.
     The filled rows are folded into the moments of the others by formula, which saves a pass.
     """
-    values = feature_values(coerce_numbers(rows, features), features)
-    medians = exact_quantiles(values, ["feature"], {"fill_value": 0.5})
-    moments = values.groupBy("feature").agg(
+    # Grouping by the feature's position is much cheaper than by its name.
+    values = coerce_numbers(rows, features).select(
+        F.posexplode(F.array(*features)).alias("position", "value")
+    )
+    moments = values.groupBy("position").agg(
         F.expr("count(*) - count(value) AS filled_rows"),
         F.expr("count(value) / count(*) AS known"),
         F.expr("avg(value) AS mean"),
         F.expr("var_pop(value) AS variance"),
         F.expr("min(value) = max(value) AS is_constant"),
     )
+    moments, medians = run_together(
+        rows.sparkSession,
+        [partial(settle, moments), partial(exact_quantiles, values, ["position"], {"fill_value": 0.5})],
+    )
+    names = ", ".join(map(sql_text, features))
     variance = "known * (variance + (1 - known) * pow(mean - fill_value, 2))"
-    return moments.join(medians, "feature").selectExpr(
-        "feature",
+    return moments.join(medians, "position").selectExpr(
+        f"array({names})[position] AS feature",
         "filled_rows",
         "fill_value",
         "if(is_constant, fill_value, known * mean + (1 - known) * fill_value) AS mean_value",

@@ -55,7 +55,7 @@ def fit_linear_svm(
     A class is done when a further step promises to lower its objective by less than the share
     ``tol``. A step that overshoots is halved.
     """
-    size = examples.width + 1
+    examples, size = examples.in_larger_tasks(), examples.width + 1
     best = np.zeros((examples.class_count, size))
     lowest = np.full(examples.class_count, np.inf)
     trials = {index: np.zeros(size) for index in range(examples.class_count)}

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tuneloom.functions.text import has_text
 from tuneloom.operators.columns import coerce_numbers
-from tuneloom.operators.joins import join_lookup, salted_join
+from tuneloom.operators.joins import join_lookup, keep_matching, salted_join
 from tuneloom.operators.ordering import keep_first
 from tuneloom.operators.taxonomy import Taxonomy
 from tuneloom.schema import (
@@ -31,6 +31,7 @@ from tuneloom.schema import (
     META_ROW_NO,
     NUMERIC_COLUMNS,
     ROW_NO,
+    SCREENING_COLUMNS,
     TRACK_KEY,
     UNIT_DESCRIPTORS,
 )
@@ -62,7 +63,8 @@ class CleaningRules:
 
 def first_labelled_listings(listings: DataFrame) -> DataFrame:
     """Rules 1 and 2: one row per source and track id. All null ids of a source are one track."""
-    return keep_first(listings.where(has_text(GENRE)), TRACK_KEY, _listing_order(listings))
+    labelled = listings.where(has_text(GENRE))
+    return keep_first(labelled, TRACK_KEY, _listing_order(listings), apart=SCREENING_COLUMNS)
 
 
 def mask_out_of_domain(tracks: DataFrame) -> DataFrame:
@@ -102,8 +104,7 @@ def drop_rare_classes(
 ) -> DataFrame:
     """Rule 6. Pass ``sizes`` if the :func:`class_sizes` are known already."""
     sizes = class_sizes(tracks, label) if sizes is None else sizes
-    kept = sizes.where(F.col("class_rows") >= min_rows).select(label)
-    return join_lookup(tracks, kept, [label]).select(*tracks.columns)
+    return keep_matching(tracks, sizes.where(F.col("class_rows") >= min_rows), label)
 
 
 def clean_listings(

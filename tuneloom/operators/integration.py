@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tuneloom.schema import (
     META_ROW_NO,
     METADATA_COLUMNS,
     ROW_NO,
+    SCREENING_COLUMNS,
     SOURCE,
     TRACK_COLUMNS,
 )
@@ -58,9 +60,10 @@ class Archive:
 
     def condensed(self) -> DataFrame:
         """Per key, the first labelled listing (else the first) and the number of listings."""
-        features = keep_first(self.features, [PAIR_KEY], [ROW_NO], "feature_rows")
+        first = partial(keep_first, keys=[PAIR_KEY], apart=SCREENING_COLUMNS)
+        features = first(self.features, order=[ROW_NO], count_as="feature_rows")
         ranked = self.metadata.withColumn("is_unlabelled", ~has_text(GENRE))
-        metadata = keep_first(ranked, [PAIR_KEY], ["is_unlabelled", META_ROW_NO], "metadata_rows")
+        metadata = first(ranked, order=["is_unlabelled", META_ROW_NO], count_as="metadata_rows")
         joined = _apply_metadata(features.join(_set_apart(metadata), PAIR_KEY, "left"))
         return joined.withColumn(LISTING_COUNT, F.expr("feature_rows * coalesce(metadata_rows, 1)"))
 

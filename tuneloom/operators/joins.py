@@ -30,11 +30,13 @@ MAX_SALTS_PER_SIDE = 10_000
 def local_table(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
 ) -> DataFrame:
-    """Make a small table from Python tuples. It lives in the plan and needs no Python worker."""
+    """Make a table from Python tuples, in the form that :func:`settle` would give it."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    table = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    frame = spark.createDataFrame(table, schema)
+    return frame if _may_broadcast(table) else materialize(frame)
 
 
 def settle(summary: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def settle(summary: DataFrame) -> DataFrame:
     if summary.isLocal():
         return summary
     head = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
+    if _may_broadcast(head):
         return summary.sparkSession.createDataFrame(head, summary.schema)
     return materialize(summary)
 
@@ -73,6 +75,18 @@ def join_lookup(
     return salted_join(rows, lookup, on, how)
 
 
+def keep_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose ``key`` is in ``wanted``, which must hold no key twice.
+
+    A few keys become a plain filter, which a scan can apply by itself.
+    """
+    keys = settle(wanted.select(key))
+    few = keys.head(MAX_INLINE_ENTRIES + 1)
+    if len(few) <= MAX_INLINE_ENTRIES:
+        return rows.where(F.col(key).isin([value for (value,) in few]))
+    return join_lookup(rows, keys, [key]).select(*rows.columns)
+
+
 def attach(rows: DataFrame, key: str, entries: Mapping[str, Sequence[Any]], fields: str) -> DataFrame:
     """Add the columns declared in ``fields`` from a dictionary keyed by the text column ``key``.
 
@@ -125,6 +139,10 @@ def salted_join(
     )
 
 
+def _may_broadcast(table: pa.Table) -> bool:
+    return table.num_rows <= MAX_BROADCAST_ROWS and table.nbytes <= MAX_BROADCAST_BYTES
+
+
 def _hot_key_grids(left: DataFrame, right: DataFrame, on: list[str], cell_pairs: int) -> DataFrame:
     """Grid sizes for the heaviest keys. The remaining keys are joined without salt."""
     sides = left.select(*on, F.lit(True).alias("_left")).unionByName(

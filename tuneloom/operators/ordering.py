@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,22 +15,33 @@ from tuneloom.storage import materialize
 
 
 def keep_first(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    count_as: str | None = None,
+    apart: Collection[str] = (),
 ) -> DataFrame:
     """Keep the row of each key that comes first in ``order``. Null keys count as equal.
 
-    This is an aggregation, so every task reduces a key to one row before the shuffle, and columns
-    that nobody selects afterwards are never read. ``count_as`` adds the number of rows per key.
+    This is an aggregation, so every task reduces a key to one row before the shuffle. ``count_as``
+    adds the number of rows per key. The columns in ``apart`` travel separately from the others, so
+    that a query which needs only one of the two bundles does not read the other.
     """
     position = ", ".join(map(sql_name, order))
     if len(order) > 1:
         position = f"struct({position})"
-    values = [sql_name(name) for name in rows.columns if name not in keys]
-    firsts = [F.expr(f"min_by({name}, {position}) AS {name}") for name in values]
-    if count_as is None:
-        return rows.groupBy(*keys).agg(*firsts).select(*rows.columns)
-    counted = rows.groupBy(*keys).agg(*firsts, F.count("*").alias(count_as))
-    return counted.select(*rows.columns, count_as)
+    bundles = defaultdict(list)
+    for name in rows.columns:
+        if name not in keys:
+            bundles["_apart" if name in apart else "_rest"].append(sql_name(name))
+    firsts = [
+        F.expr(f"min_by(struct({', '.join(names)}), {position}) AS {bundle}")
+        for bundle, names in bundles.items()
+    ]
+    groups = rows.groupBy(*keys).agg(*firsts, F.expr("count(*) AS _rows"))
+    unpacked = groups.select(*keys, *(f"{bundle}.*" for bundle in bundles), "_rows")
+    count = [F.col("_rows").alias(count_as)] if count_as else []
+    return unpacked.select(*rows.columns, *count)
 
 
 def top_per_group(

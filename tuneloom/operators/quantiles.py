@@ -69,6 +69,9 @@ def _wanted_cells(
 
 
 def _interpolate(position: str) -> str:
+    """Go from the nearer of the two neighbouring values, which keeps the rounding error smallest."""
     lower = f"max(if(below <= floor{position}, low, NULL))"
     upper = f"max(if(below <= ceil{position}, low, NULL))"
-    return f"{lower} + ({upper} - {lower}) * ({position} - floor{position})"
+    share = f"({position} - floor{position})"
+    return f"""if({share} < 0.5, {lower} + ({upper} - {lower}) * {share},
+                                 {upper} - ({upper} - {lower}) * (1 - {share}))"""

@@ -11,19 +11,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloom.config import Config
-from tuneloom.jobs.dataset import clean_catalogue, load_raw
+from tuneloom.jobs.dataset import load_raw
 from tuneloom.jobs.model_ready import derive_and_split
 from tuneloom.ml.model import GenreModel
 from tuneloom.ml.registry import ModelRegistry
 from tuneloom.ml.training import Trainer, plan_runs
+from tuneloom.operators.cleaning import clean_listings, drop_rare_classes, screen_tracks
 from tuneloom.operators.features import FeatureStatistics
 from tuneloom.operators.integration import Catalogue
 from tuneloom.operators.taxonomy import Taxonomy
-from tuneloom.schema import FAMILY, FLAG_COLUMN, NUMERIC_COLUMNS, ROW_NO, SOURCE, SPLIT, TRAIN
+from tuneloom.schema import (
+    CLEANED_COLUMNS,
+    FAMILY,
+    FLAG_COLUMN,
+    NUMERIC_COLUMNS,
+    ROW_NO,
+    SCREENING_COLUMNS,
+    SOURCE,
+    SPLIT,
+    TRAIN,
+)
 from tuneloom.sources.catalogue import SourcePaths, load_catalogue
 from tuneloom.sources.kinds import ARCHIVE_FEATURES, ARCHIVE_METADATA, CLIPS, PRIMARY
 from tuneloom.sources.stages import CLEANED, Stages
@@ -52,13 +63,16 @@ class DataFolder:
         """The raw sources in canonical columns."""
         return load_catalogue(self.spark, self.config.sources)
 
-    def cleaned(self) -> DataFrame:
+    def cleaned(self, columns: Sequence[str] = (ROW_NO, *CLEANED_COLUMNS)) -> DataFrame:
         """The cleaned tracks, for a query that reads them once."""
-        return clean_catalogue(*load_raw(self.spark, self.config), self.config)
+        return clean_listings(*self._raw(columns), self.config.cleaning).select(*columns)
 
-    def cleaned_columns(self, columns: Sequence[Column | str]) -> DataFrame:
-        """Some columns of the cleaned tracks in a scratch table, for a query with several passes."""
-        return materialize(self.cleaned().select(*columns))
+    def cleaned_table(self, columns: Sequence[str]) -> DataFrame:
+        """The cleaned tracks from a scratch table, for a query that makes several passes."""
+        rules = self.config.cleaning
+        screened = screen_tracks(*self._raw(columns), rules)
+        stored = materialize(screened.select(*dict.fromkeys([*columns, FAMILY])))
+        return drop_rare_classes(stored, rules.min_class_rows).select(*columns)
 
     def store_cleaned(self) -> None:
         """Store the cleaned table where the later jobs look for it."""
@@ -66,7 +80,7 @@ class DataFolder:
 
     def model_ready(self) -> tuple[DataFrame, FeatureStatistics]:
         """The model inputs, family and split of every cleaned track, and the feature statistics."""
-        return derive_and_split(self.cleaned_columns(MODELLING_COLUMNS), self.config)
+        return derive_and_split(self.cleaned_table(MODELLING_COLUMNS), self.config)
 
     def trainer(self, tracks: DataFrame, statistics: FeatureStatistics) -> Trainer:
         """Prepare the train split of model-ready tracks for fitting."""
@@ -83,6 +97,13 @@ class DataFolder:
         registry = ModelRegistry(self.spark, self.config.output_dir)
         registry.add_and_promote(self.fit(model_name, tracks, statistics))
 
+    def _raw(self, columns: Sequence[str]) -> tuple[DataFrame, Taxonomy]:
+        """The listings to clean, with only the columns asked for and those that cleaning needs."""
+        catalogue, taxonomy = load_raw(self.spark, self.config)
+        listings = catalogue.condensed()
+        needed = [name for name in listings.columns if name in (*columns, *SCREENING_COLUMNS)]
+        return listings.select(*needed), taxonomy
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""

@@ -28,14 +28,14 @@ _TRACK = (ROW_NO, "track_id", "track_name", "artists")
 
 def class_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact box plot of danceability per genre family."""
-    tracks = DataFolder(spark, data_dir).cleaned_columns([ROW_NO, FAMILY, "danceability"])
+    tracks = DataFolder(spark, data_dir).cleaned_table([ROW_NO, FAMILY, "danceability"])
     return exploration.box_statistics(tracks, ["danceability"]).drop("feature")
 
 
 def class_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks that lie beyond their family's whiskers in any unit descriptor."""
     track = [SOURCE, ROW_NO, "track_id"]
-    tracks = DataFolder(spark, data_dir).cleaned_columns([*track, FAMILY, *UNIT_DESCRIPTORS])
+    tracks = DataFolder(spark, data_dir).cleaned_table([*track, FAMILY, *UNIT_DESCRIPTORS])
     return exploration.outlying_values(tracks, UNIT_DESCRIPTORS, track).select(
         SOURCE, ROW_NO, "feature", "track_id", FAMILY, "feature_value", "side"
     )
@@ -43,12 +43,15 @@ def class_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of the eight shared descriptors per family, within a rank error of 0.005."""
-    return exploration.estimate_quartiles(DataFolder(spark, data_dir).cleaned(), SHARED_DESCRIPTORS)
+    tracks = DataFolder(spark, data_dir).cleaned([FAMILY, *SHARED_DESCRIPTORS])
+    return exploration.estimate_quartiles(tracks, SHARED_DESCRIPTORS)
 
 
 def feature_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy against acousticness as a 32 by 32 grid per family, with an example in each cell."""
-    return exploration.scatter_grid(DataFolder(spark, data_dir).cleaned(), "energy", "acousticness")
+    axes = ("energy", "acousticness")
+    tracks = DataFolder(spark, data_dir).cleaned([SOURCE, *_TRACK, FAMILY, *axes])
+    return exploration.scatter_grid(tracks, *axes)
 
 
 def search_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +62,12 @@ def search_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_tracks(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A hundred test tracks, drawn at random for spot checks."""
-    tracks = assign_splits(DataFolder(spark, data_dir).cleaned_columns([SOURCE, *_TRACK, FAMILY]))
+    tracks = assign_splits(DataFolder(spark, data_dir).cleaned_table([SOURCE, *_TRACK, FAMILY]))
     held_out = tracks.where(F.col(SPLIT) == TEST).select(*_TRACK, FAMILY)
     return exploration.draw_sample(held_out, SAMPLE_SIZE, seed)
 
 
 def track_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned track's model inputs as rows, the audio descriptors apart from the rest."""
-    tracks = with_features(DataFolder(spark, data_dir).cleaned_columns(MODELLING_COLUMNS))
+    tracks = with_features(DataFolder(spark, data_dir).cleaned_table(MODELLING_COLUMNS))
     return exploration.feature_profile(tracks, ModelInputs().features, [SOURCE, ROW_NO])

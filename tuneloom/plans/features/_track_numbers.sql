@@ -1,6 +1,6 @@
--- uses: clean_tracks as _feature_input, _derived
+-- uses: _model_ready
 SELECT source_dataset, row_no, feature, value
-FROM _derived UNPIVOT INCLUDE NULLS (value FOR feature IN (
+FROM _model_ready UNPIVOT INCLUDE NULLS (value FOR feature IN (
     popularity, duration_ms, danceability, energy, key, loudness, mode, speechiness, acousticness,
     instrumentalness, liveness, valence, tempo, time_signature,
     COLUMNS('_(ratio|score|normalized|balance|minutes)$')))

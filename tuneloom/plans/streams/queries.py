@@ -7,27 +7,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tuneloom.ml.registry import ModelRegistry
-from tuneloom.plans.data_folder import DataFolder, read_taxonomy, table_path
+from tuneloom.jobs.streams import run_stream
+from tuneloom.plans.data_folder import DataFolder, table_path
 from tuneloom.sources.kinds import PRIMARY
-from tuneloom.storage import scratch_folder
 from tuneloom.streaming import listings, predictions
-from tuneloom.streaming.io import (
-    LISTING_SCHEMA,
-    PREDICTION_SCHEMA,
-    StreamTables,
-    await_all,
-    read_stream,
-)
+from tuneloom.streaming.io import StreamTables
 
 
 def stream_ingest_tracks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every arriving listing, converted and either accepted or quarantined."""
-    tables = _tables(spark, output_dir)
-    taxonomy = read_taxonomy(spark, data_dir)
-    await_all(listings.start_ingest(_listings(spark, data_dir), tables, taxonomy))
+    tables = _catch_up(spark, data_dir, output_dir, "ingest", PRIMARY.name)
     return tables.appended(listings.ACCEPTED).unionByName(tables.appended(listings.QUARANTINED))
 
 
@@ -35,8 +26,7 @@ def stream_first_listing(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each track's first labelled listing, kept up to date while listings arrive out of order."""
-    tables = _tables(spark, output_dir)
-    await_all(listings.start_first_listings(_listings(spark, data_dir), tables))
+    tables = _catch_up(spark, data_dir, output_dir, "first_listings", PRIMARY.name)
     return tables.upserted(listings.FIRST_LISTINGS)
 
 
@@ -44,9 +34,7 @@ def stream_class_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The daily class balance and taxonomy misses of arriving listings."""
-    tables = _tables(spark, output_dir)
-    taxonomy = read_taxonomy(spark, data_dir)
-    await_all(listings.start_class_counts(_listings(spark, data_dir), tables, taxonomy))
+    tables = _catch_up(spark, data_dir, output_dir, "class_counts", PRIMARY.name)
     return tables.upserted(listings.CLASS_COUNTS)
 
 
@@ -56,9 +44,7 @@ def stream_score_tracks(
     """A family for every arriving listing, from a regression that is trained and stored first."""
     folder = DataFolder(spark, data_dir, output_dir)
     folder.promote("logistic_regression", *folder.model_ready())
-    model = ModelRegistry(spark, folder.config.output_dir).promoted()
-    tables = _tables(spark, folder.config.output_dir)
-    await_all(listings.start_scoring(_listings(spark, data_dir), tables, model))
+    tables = _catch_up(spark, data_dir, folder.config.output_dir, "scoring", PRIMARY.name)
     return tables.appended(listings.SCORED)
 
 
@@ -66,8 +52,7 @@ def stream_confusion_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Live confusion counts per run and split, with each logged prediction counted once."""
-    tables = _tables(spark, output_dir)
-    await_all(predictions.start_confusion_counts(_predictions(spark, data_dir), tables))
+    tables = _catch_up(spark, data_dir, output_dir, "confusion_counts", "predictions")
     return tables.upserted(predictions.CONFUSION_COUNTS)
 
 
@@ -75,18 +60,12 @@ def stream_daily_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each run's accuracy and costly errors per day, as predictions are logged."""
-    tables = _tables(spark, output_dir)
-    await_all(predictions.start_daily_metrics(_predictions(spark, data_dir), tables))
+    tables = _catch_up(spark, data_dir, output_dir, "daily_metrics", "predictions")
     return tables.upserted(predictions.DAILY_METRICS)
 
 
-def _tables(spark: SparkSession, output_dir: str | None) -> StreamTables:
-    return StreamTables(spark, output_dir or scratch_folder(spark))
-
-
-def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream(spark, table_path(data_dir, PRIMARY.name), LISTING_SCHEMA)
-
-
-def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream(spark, table_path(data_dir, "predictions"), PREDICTION_SCHEMA)
+def _catch_up(
+    spark: SparkSession, data_dir: str, output_dir: str | None, stream: str, table: str
+) -> StreamTables:
+    config = DataFolder(spark, data_dir, output_dir).config
+    return run_stream(spark, config, stream, table_path(data_dir, table))

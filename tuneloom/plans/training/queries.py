@@ -28,9 +28,13 @@ from tuneloom.schema import (
     SPLIT,
     VALIDATION,
 )
+from tuneloom.storage import materialize
 
 LOGISTIC = "logistic_regression"
 
+# Coefficients settle later than predictions do, so their export asks for more than the default.
+COEFFICIENT_TOLERANCE = 1e-4
+
 TUNING_GRIDS = {
     "dummy": {},
     LOGISTIC: {"C": [0.01, 1.0]},
@@ -67,8 +71,9 @@ def train_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_fine_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary tracks split by and scored for their normalised genre label instead of the family."""
     folder = DataFolder(spark, data_dir, inputs=ModelInputs(target="label_key"))
-    cleaned = folder.cleaned_columns([*MODELLING_COLUMNS, normalize_label(GENRE).alias("label_key")])
-    tracks, statistics = derive_and_split(cleaned, folder.config)
+    cleaned = folder.cleaned([*MODELLING_COLUMNS, GENRE])
+    relabelled = materialize(cleaned.withColumn("label_key", normalize_label(GENRE)))
+    tracks, statistics = derive_and_split(relabelled, folder.config)
     model = folder.fit(LOGISTIC, tracks, statistics)
     keep = [ROW_NO, "label_key", SPLIT]
     scored = model.score(tracks.where(F.col(SOURCE) == PRIMARY_SOURCE), keep)
@@ -88,9 +93,9 @@ def train_shared_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per family, the intercept (term 0) and weights of a regression on all primary tracks."""
-    tracks = with_features(DataFolder(spark, data_dir).cleaned_columns(MODELLING_COLUMNS))
+    tracks = with_features(DataFolder(spark, data_dir).cleaned_table(MODELLING_COLUMNS))
     trainer = Trainer(tracks.where(F.col(SOURCE) == PRIMARY_SOURCE))
-    classifier = trainer.fit(Run(LOGISTIC)).classifier
+    classifier = trainer.fit(Run(LOGISTIC, {"tol": COEFFICIENT_TOLERANCE})).classifier
     if isinstance(classifier, LogisticClassifier):
         terms = classifier.coefficients()
     else:

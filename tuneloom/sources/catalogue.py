@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tuneloom.concurrency import run_together
 from tuneloom.operators.columns import MissingColumnsError
 from tuneloom.operators.integration import Archive, Catalogue
 from tuneloom.schema import PRIMARY_SOURCE
@@ -33,19 +35,28 @@ def load_catalogue(
     spark: SparkSession, paths: SourcePaths, primary_source: str = PRIMARY_SOURCE
 ) -> Catalogue:
     """Read the primary source, which must be complete, and whichever others are usable."""
-    flat = load_primary(spark, paths.primary, primary_source)
-    clips = _load_clips(spark, paths.clips)
-    return Catalogue(
-        flat if clips is None else flat.unionByName(clips),
-        _load_archive(spark, paths.archive_features, paths.archive_metadata),
+    primary, clips, archive = run_together(
+        spark,
+        [
+            partial(load_primary, spark, paths.primary, primary_source),
+            partial(_load_clips, spark, paths.clips),
+            partial(_load_archive, spark, paths.archive_features, paths.archive_metadata),
+        ],
     )
+    return Catalogue(primary if clips is None else primary.unionByName(clips), archive)
 
 
 def delivered_catalogue(files: CsvFiles, primary_source: str = PRIMARY_SOURCE) -> Catalogue:
     """The catalogue of many deliveries. The text is parsed once, into scratch tables."""
-    primary = csv_listings.primary_listings(files, primary_source)
-    flat = materialize(primary.unionByName(csv_listings.clip_listings(files)))
-    return Catalogue(flat, _parse_archive(files))
+    primary, clips, archive = run_together(
+        files.records.sparkSession,
+        [
+            lambda: materialize(csv_listings.primary_listings(files, primary_source)),
+            lambda: materialize(csv_listings.clip_listings(files)),
+            lambda: _parse_archive(files),
+        ],
+    )
+    return Catalogue(primary.unionByName(clips), archive)
 
 
 def load_primary(spark: SparkSession, path: str | None, source_name: str) -> DataFrame:

@@ -81,18 +81,17 @@ class StreamTables:
         """Start keeping the changed rows of a streaming aggregate in a keyed table.
 
         Each batch is committed under its own number, so a replayed batch changes nothing.
-        ``to_rows`` can turn a batch of updates into the rows to store, given the table so far.
+        ``to_rows`` can turn a batch of updates into the rows to store, given the table so far. It
+        must read the batch only once.
         """
         table = KeyedTable(self.spark, self._path(name), keys)
 
         def commit(batch: DataFrame, batch_id: int) -> None:
-            # The batch must be computed exactly once, even when it is a replay that the table
-            # skips, because computing it is what advances the stream's state.
-            batch.persist().count()
-            try:
+            if batch_id > table.version():
                 table.upsert(to_rows(batch, table) if to_rows else batch, batch_id)
-            finally:
-                batch.unpersist()
+            else:
+                # The table has this batch already, but computing it is what advances the state.
+                batch.write.format("noop").mode("append").save()
 
         return self._writer(name, updates).outputMode("update").foreachBatch(commit).start()
 

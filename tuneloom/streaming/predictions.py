@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tuneloom.operators.joins import settle
 from tuneloom.operators.metrics import MetricRules
 from tuneloom.schema import SPLIT
 from tuneloom.sources.keyed_table import KeyedTable
@@ -63,5 +64,6 @@ def _add_to_cells(new_predictions: DataFrame, table: KeyedTable) -> DataFrame:
     )
     if table.version() < 0:
         return added
+    added = settle(added)
     both = added.unionByName(table.read().join(added, _CELL, "left_semi"))
     return both.groupBy(*_CELL).agg(*(F.sum(n).alias(n) for n in ("row_count", "confident_count")))

@@ -52,7 +52,7 @@ def canonical(spark, listings, source="spotify"):
 
 
 def learnable_listings(count, seed=1):
-    """Listings of three unequally frequent genres that differ in energy and tempo, some with nulls."""
+    """Listings of three unequally frequent genres that differ in energy and tempo."""
     rng = random.Random(seed)
     sounds = {"rock": (0.8, 140), "pop": (0.5, 115), "ambient": (0.2, 80)}
     listings = []

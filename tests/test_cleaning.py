@@ -7,7 +7,12 @@ import pytest
 from tests.catalogues import FAMILIES, canonical, listing, raw_table
 from tests.support import tuples
 from tuneloom.genres import GENRE_FAMILIES
-from tuneloom.operators.cleaning import CleaningRules, clean_listings, dropped_listings, mask_and_count
+from tuneloom.operators.cleaning import (
+    CleaningRules,
+    clean_listings,
+    dropped_listings,
+    mask_and_count,
+)
 from tuneloom.operators.columns import MissingColumnsError, canonicalize
 from tuneloom.operators.integration import Catalogue, count_nulls
 from tuneloom.operators.taxonomy import Taxonomy, alias_table
@@ -49,7 +54,9 @@ def test_canonical_columns_are_added_typed_and_ordered(table):
 
 def test_the_built_in_taxonomy_maps_known_labels_and_passes_others_through(spark, table):
     taxonomy = Taxonomy(alias_table(spark, GENRE_FAMILIES))
-    labels = table("track_genre string", *zip(["Hip Hop", "R&B", "world music", "unknown style", None]))
+    labels = table(
+        "track_genre string", *zip(["Hip Hop", "R&B", "world music", "unknown style", None])
+    )
     assert taxonomy.entries.count() == 126
     assert tuples(taxonomy.match(labels)) == [
         (None, None, None, False),
@@ -91,7 +98,8 @@ def test_the_first_labelled_listing_decides_a_tracks_fate(survivors):
 def test_class_sizes_count_all_sources_and_one_id_may_be_in_each(spark, taxonomy):
     genres = ["rock"] * 3 + ["Metal"] * 2 + ["pop"] * 4
     listings = [listing(n, track_genre=genre) for n, genre in enumerate(genres)]
-    both = canonical(spark, listings).union(canonical(spark, listings + [listing(9, track_genre="pop")], "fma"))
+    archive = canonical(spark, [*listings, listing(9, track_genre="pop")], "fma")
+    both = canonical(spark, listings).union(archive)
     assert tuples(clean_listings(both, taxonomy).groupBy("genre_family").count()) == [("rock", 10)]
 
 
@@ -121,7 +129,9 @@ def test_every_dropped_listing_gets_the_first_reason_that_applies(spark, taxonom
         listing(5),
         listing(6),
     ]
-    dropped = dropped_listings(canonical(spark, listings), taxonomy, CleaningRules(min_class_rows=2))
+    dropped = dropped_listings(
+        canonical(spark, listings), taxonomy, CleaningRules(min_class_rows=2)
+    )
     assert tuples(dropped.select("row_no", "reason", "first_row_no")) == [
         (1, "unlabelled", None),
         (2, "duration", None),
@@ -135,7 +145,12 @@ def test_archive_shortcuts_agree_with_forming_all_pairs(spark, table, taxonomy):
     ids = [1, 1, 1, 2, 3, 4, 5, 6, 7, 8, None]
     features = [(n, rng.choice([*ids, 9]), rng.choice(["0.5", "x", None])) for n in range(40)]
     metadata = [
-        (n, rng.choice(ids), rng.choice(["rock", "pop", " ", None]), rng.choice([f"title {n}", None]))
+        (
+            n,
+            rng.choice(ids),
+            rng.choice(["rock", "pop", " ", None]),
+            rng.choice([f"title {n}", None]),
+        )
         for n in range(25)
     ]
     archive = tables.archive_listings(
@@ -151,4 +166,6 @@ def test_archive_shortcuts_agree_with_forming_all_pairs(spark, table, taxonomy):
 
     assert cleaned(condensed) == cleaned(pairs)
     assert condensed.groupBy().sum("listing_count").first()[0] == pairs.count()
-    assert tuples(catalogue.null_counts()) == tuples(count_nulls(pairs, ["source_dataset"], TRACK_COLUMNS))
+    assert tuples(catalogue.null_counts()) == tuples(
+        count_nulls(pairs, ["source_dataset"], TRACK_COLUMNS)
+    )

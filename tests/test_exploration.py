@@ -24,8 +24,12 @@ def test_an_empty_selection_leaves_the_totals_and_no_classes(table):
 def test_whiskers_end_at_the_last_values_within_the_fences(table):
     values = [("a", v) for v in (-20.0, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 12.0, 12.1, None)]
     rows = [(n, *entry) for n, entry in enumerate([*values, ("one", 0.4), ("none", None)])]
-    boxes = exploration.box_statistics(table("row_no long, genre_family string, x double", *rows), ["x"])
-    assert_same_rows(boxes, [("a", "x", 9, 1.0, 2.0, 4.0, 6.0, 12.0, 2), ("one", "x", 1, *[0.4] * 5, 0)])
+    boxes = exploration.box_statistics(
+        table("row_no long, genre_family string, x double", *rows), ["x"]
+    )
+    assert_same_rows(
+        boxes, [("a", "x", 9, 1.0, 2.0, 4.0, 6.0, 12.0, 2), ("one", "x", 1, *[0.4] * 5, 0)]
+    )
 
 
 @pytest.mark.parametrize("max_scanned_terms", [500, 0])
@@ -37,7 +41,9 @@ def test_search_equals_trying_every_query_on_every_track(table, max_scanned_term
 
     tracks = [(n, rng.choice([text(30), None]), rng.choice([text(9), None])) for n in range(150)]
     tracks.append((150, "x" * 3000 + "The Very End", ""))
-    queries = list(enumerate([*(text(5) for _ in range(40)), None, "\xa0", " VERY END\t", "a", "a"]))
+    queries = list(
+        enumerate([*(text(5) for _ in range(40)), None, "\xa0", " VERY END\t", "a", "a"])
+    )
 
     expected = []
     for search_id, query in queries:
@@ -67,7 +73,12 @@ def test_a_sample_depends_on_its_seed_and_not_on_storage(spark):
 def test_distinct_estimates_count_empty_text_and_list_empty_sources(table):
     listings = table(
         "source_dataset string, track_id string, track_genre string",
-        *[("spotify", "1", ""), ("spotify", "1", "rock"), ("spotify", None, None), ("fma", "1", "rock")],
+        *[
+            ("spotify", "1", ""),
+            ("spotify", "1", "rock"),
+            ("spotify", None, None),
+            ("fma", "1", "rock"),
+        ],
     )
     assert tuples(estimate_distinct(listings)) == [
         ("all", 4, 2, 2),

@@ -6,13 +6,19 @@ from tests.support import assert_same_rows
 from tuneloom.ml.examples import with_class_weights
 from tuneloom.ml.preprocessing import Preprocessor, scaling_statistics
 from tuneloom.operators.columns import MissingColumnsError
-from tuneloom.operators.features import DERIVED_FEATURES, FeatureStatistics, ModelInputs, with_features
+from tuneloom.operators.features import (
+    DERIVED_FEATURES,
+    FeatureStatistics,
+    ModelInputs,
+    with_features,
+)
 
 
 @pytest.fixture(scope="module")
 def two_tracks(table):
     return table(
-        "energy double, acousticness double, loudness string, duration_ms long, speechiness double, mode int",
+        "energy double, acousticness double, loudness string, duration_ms long, "
+        "speechiness double, mode int",
         (0.8, 0.2, "-5", 120_000, 0.1, 1),
         (0.2, 0.6, "-20", 400_000, 0.7, 0),
     )
@@ -59,7 +65,12 @@ def test_stored_statistics_replace_the_batchs_own(table):
 def test_the_scaler_fills_first_and_uses_the_population_deviation(table):
     rows = table(
         "plain int, skewed int, constant double, empty double",
-        *zip([1, 2, 3, 4, None], [0, 0, 10, None, None], [0.1] * 4 + [None], [None, float("nan")] + [None] * 3),
+        *zip(
+            [1, 2, 3, 4, None],
+            [0, 0, 10, None, None],
+            [0.1] * 4 + [None],
+            [None, float("nan")] + [None] * 3,
+        ),
     )
     assert_same_rows(
         scaling_statistics(rows, rows.columns),
@@ -71,7 +82,9 @@ def test_the_vector_has_the_numbers_and_then_one_slot_per_category(two_tracks):
     inputs = ModelInputs(["energy", "acousticness", "tempo"], ["duration_bucket", "tempo_bucket"])
     features = with_features(two_tracks)
     fitted = Preprocessor.from_dict(Preprocessor.fit(features, inputs).to_dict())
-    assert fitted.slot_names == ["energy", "acousticness", "duration_bucket=long", "duration_bucket=short"]
+    assert fitted.slot_names == [
+        "energy", "acousticness", "duration_bucket=long", "duration_bucket=short"
+    ]
     assert_same_rows(
         fitted.transform(features).select("mode", "features"),
         [(1, [1.0, -1.0, 0.0, 1.0]), (0, [-1.0, 1.0, 1.0, 0.0])],

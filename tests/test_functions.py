@@ -28,7 +28,9 @@ def apply(table):
 
 def test_text_is_a_number_only_in_plain_decimal_form(apply):
     numbers = {"1.5": 1.5, "1e3": 1000, " 0.25 ": 0.25, "+.5": 0.5, "4.1E-02": 0.041, "-7.": -7}
-    others = ["x", "1d", "0.5f", "NaN", "inf", "0,52", "", ".", "1e", "1e999", "0x1p3", "1\n", "٣", None]
+    others = [
+        "x", "1d", "0.5f", "NaN", "inf", "0,52", "", ".", "1e", "1e999", "0x1p3", "1\n", "٣", None
+    ]
     assert apply(to_number("x"), numbers) == list(numbers.values())
     assert apply(to_number("x"), others) == [None] * len(others)
 
@@ -46,7 +48,8 @@ def test_flags_are_read_by_spelling_or_by_value(apply):
 
 
 def test_all_unicode_white_space_counts_as_blank(apply):
-    assert apply(has_text("x"), [None, "", " \t\n", "\xa0\u3000", " a ", "!"]) == [False] * 4 + [True] * 2
+    texts = [None, "", " \t\n", "\xa0\u3000", " a ", "!"]
+    assert apply(has_text("x"), texts) == [False] * 4 + [True] * 2
     assert apply(fold_text("x"), ["\u2003 ÉA b\t\x85"]) == ["éa b"]
 
 
@@ -73,9 +76,8 @@ def test_every_spelling_of_rhythm_and_blues_has_one_key(apply):
 
 def test_buckets_include_their_upper_edge(apply):
     buckets = Buckets([90, 120], ["slow", "medium", "fast"]).of("x")
-    assert apply(buckets, [-1.0, 90.0, 90.01, 120.0, 121.0, None], "double") == [
-        *("slow", "slow", "medium", "medium", "fast", None)
-    ]
+    tempos = [-1.0, 90.0, 90.01, 120.0, 121.0, None]
+    assert apply(buckets, tempos, "double") == ["slow", "slow", "medium", "medium", "fast", None]
 
 
 def test_splitting_a_record_undoes_the_standard_csv_writer(apply):

@@ -124,8 +124,7 @@ def test_training_again_replaces_the_promotion_and_adds_to_the_ledger(spark, cop
 def test_evaluation_rebuilds_missing_splits_with_the_same_result(spark, config, copy_without):
     copy = copy_without("splits")
     evaluation.evaluate_promoted(spark, copy)
-    ((again,), (first,)) = _reports(copy, "evaluation"), _reports(config, "evaluation")
-    assert again["splits"]["test"]["confusion_matrix"] == first["splits"]["test"]["confusion_matrix"]
+    assert _reports(copy, "evaluation") == _reports(config, "evaluation")
 
 
 def test_later_jobs_say_what_to_run_first(spark, tmp_path):
@@ -142,7 +141,9 @@ def test_a_failed_stage_stops_the_chain(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_the_dashboard_falls_back_to_the_cleaned_table_and_then_to_nothing(spark, copy_without, tmp_path):
+def test_the_dashboard_falls_back_to_the_cleaned_table_and_then_to_nothing(
+    spark, copy_without, tmp_path
+):
     from_cleaned = dashboard.latest_tracks(spark, copy_without("model_ready"))
     nothing = dashboard.latest_tracks(spark, Config(str(tmp_path / "absent")))
     assert (from_cleaned.where("energy_bucket = 'low'").count() > 0, nothing.count()) == (True, 0)
@@ -162,6 +163,8 @@ def test_the_predictor_names_what_the_test_split_lacks(spark, config, copy_witho
     ("command", "shown"),
     [
         (["overview", "--sources", "spotify"], "ambient_chill"),
+        (["plot", "box"], "whisker_low"),
+        (["plot", "scatter", "--sources", "spotify"], "Song"),
         (["metrics"], "top_3_accuracy"),
         (["search", "SONG 1"], "Song 1"),
         (["sample", "--size", "2"], "is_match"),
@@ -172,6 +175,15 @@ def test_dashboard_commands_print_their_table(config_file, capsys, command, show
     assert shown in capsys.readouterr().out
 
 
+def test_a_track_is_explained_by_its_inputs_and_likeliest_classes(spark, config):
+    (drawn,) = dashboard.predict_random_tracks(spark, config, seed=3).collect()
+    inputs, classes = dashboard.explain_track(spark, config, drawn.row_no)
+    assert [row.feature for row in inputs.collect()] == [
+        "energy", "tempo_normalized", "tempo_bucket"
+    ]
+    assert classes.first()[1:] == (1, drawn.prediction, drawn.confidence, drawn.is_match)
+
+
 def test_the_splits_can_be_exported_as_csv(spark, config, config_file):
     assert main(["export", "--table", "splits", "--config", config_file]) == 0
     stages = Stages(spark, config.output_dir)
@@ -189,7 +201,9 @@ def test_unusable_delivered_files_do_not_stop_the_others(spark, tmp_path, caplog
     write_csv(folder / "2" / "spotify_tracks.csv", [listing(1)], TRACK_COLUMNS[::-1])
     write_csv(folder / "3" / "spotify_tracks.csv", [listing(3)], TRACK_COLUMNS[2:])
     (folder / "3" / "gtzan_features.csv").write_text("label\nambient\none,too many\n")
-    config = Config(str(tmp_path / "output"), taxonomy=FAMILIES, cleaning=CleaningRules(min_class_rows=1))
+    config = Config(
+        str(tmp_path / "output"), taxonomy=FAMILIES, cleaning=CleaningRules(min_class_rows=1)
+    )
 
     dataset.build_from_deliveries(spark, config, str(folder))
     stages = Stages(spark, config.output_dir)
@@ -199,5 +213,6 @@ def test_unusable_delivered_files_do_not_stop_the_others(spark, tmp_path, caplog
         ("t2", "rock"),
     ]
     assert stages.load(REJECTED_RECORDS).first().record_text == "one,too many"
-    assert "spotify_tracks.csv of delivery 3: it has no column for track_id, track_name" in caplog.text
+    warning = "spotify_tracks.csv of delivery 3: it has no column for track_id, track_name"
+    assert warning in caplog.text
     assert _reports(config, "validation")[0]["summary"]["raw_rows"] == 4

@@ -6,13 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_text, tuples
-from tuneloom.operators.joins import attach, iterate_rows, join_lookup, keep_matching, salted_join, settle
+from tuneloom.operators.joins import (
+    attach,
+    iterate_rows,
+    join_lookup,
+    keep_matching,
+    salted_join,
+    settle,
+)
 from tuneloom.operators.ordering import keep_first, number_rows, top_per_group
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one_whichever_side_is_hot(table, how):
-    left_keys = ["both"] * 30 + ["left"] * 50 + ["right"] + ["unmatched"] * 20 + [None] * 20 + ["cold"]
+    left_keys = ["both"] * 30 + ["left"] * 50 + ["unmatched", None] * 20 + ["right", "cold"]
     right_keys = ["both"] * 20 + ["left"] + ["right"] * 50 + [None] * 20 + ["cold", "unused"]
     left = table("a long, key string", *enumerate(left_keys))
     right = table("b long, key string", *enumerate(right_keys), (0, "both"))
@@ -20,10 +27,8 @@ def test_a_salted_join_equals_a_plain_one_whichever_side_is_hot(table, how):
     assert tuples(salted) == tuples(left.join(right, "key", how))
 
 
-def test_salting_spreads_a_hot_key_over_the_tasks(spark, setting):
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    setting("spark.sql.adaptive.enabled", "false")
-    left = spark.range(8000).selectExpr("id", "0L AS key")
+def test_salting_spreads_a_hot_key_over_the_tasks(spark):
+    left = spark.range(8000).selectExpr("id", "id div 8000 AS key")
     joined = salted_join(left, spark.range(5).toDF("key"), ["key"], pairs_per_salt=100)
     loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 8000
@@ -53,7 +58,9 @@ def test_a_lookup_of_few_but_long_rows_is_not_broadcast(spark, monkeypatch):
 @pytest.mark.parametrize("size", [3, 300])
 def test_attach_adds_a_dictionary_of_any_length(table, size):
     entries = {str(n): (2**63 - 1 - n, n / 2) for n in range(size)}
-    attached = attach(table("name string", ("1",), ("none",), (None,)), "name", entries, "a long, b double")
+    attached = attach(
+        table("name string", ("1",), ("none",), (None,)), "name", entries, "a long, b double"
+    )
     assert attached.columns == ["name", "a", "b"]
     assert tuples(attached) == [(None, None, None), ("1", 2**63 - 2, 0.5), ("none", None, None)]
 

@@ -4,9 +4,9 @@ import pytest
 
 from tests.support import assert_same_rows, tuples
 from tuneloom.operators import metrics
+from tuneloom.operators.diagnostics import best_runs
 from tuneloom.operators.metrics import MetricRules, count_outcomes, headline_metrics
 from tuneloom.operators.reports import evaluation_details
-from tuneloom.operators.review import best_runs
 
 JAZZ = "jazz_blues_classical"
 
@@ -15,7 +15,8 @@ JAZZ = "jazz_blues_classical"
 def predictions(table):
     classes = [JAZZ, "pop", "rock"]
     return table(
-        "run int, label string, prediction string, probabilities array<double>, classes array<string>",
+        "run int, label string, prediction string, "
+        "probabilities array<double>, classes array<string>",
         (1, JAZZ, "electronic", [0.1, 0.7, 0.2], classes),
         (1, "pop", "pop", [0.1, 0.8, 0.1], classes),
         (1, "rock", "rock", [0.2, 0.1, 0.7], classes),
@@ -64,7 +65,8 @@ def test_the_class_report_includes_classes_that_are_only_predicted(predictions):
 
 def test_details_hold_a_matrix_over_true_labels_and_keep_empty_groups(predictions, table):
     outcomes = count_outcomes(predictions, ["run"])
-    scored, empty = evaluation_details(outcomes, table("run int", (1,), (2,))).orderBy("run").collect()
+    details = evaluation_details(outcomes, table("run int", (1,), (2,)))
+    scored, empty = details.orderBy("run").collect()
     assert scored.confusion_matrix.labels == [JAZZ, "pop", "rock"]
     assert scored.confusion_matrix.matrix == [[0, 0, 0], [0, 1, 0], [0, 0, 1]]
     assert (scored.row_count, scored.metrics["macro_f1"], len(scored.class_report)) == (3, 0.5, 7)

@@ -40,7 +40,9 @@ def statistics(listings):
 
 @pytest.fixture(scope="module")
 def trainer(listings, statistics):
-    return Trainer(with_features(listings.where("row_no < 600"), statistics), INPUTS, 42, statistics)
+    return Trainer(
+        with_features(listings.where("row_no < 600"), statistics), INPUTS, 42, statistics
+    )
 
 
 @pytest.fixture(scope="module")
@@ -111,7 +113,9 @@ def test_the_regression_reaches_the_minimum_of_its_objective(trainer, matrix):
     for _ in range(10_000):
         best -= 0.002 * objective_and_gradient(best)[1]
     fitted = trainer.fit(Run("logistic_regression", {"C": c})).classifier.coefficients()
-    assert objective_and_gradient(fitted)[0] == pytest.approx(objective_and_gradient(best)[0], rel=1e-3)
+    assert objective_and_gradient(fitted)[0] == pytest.approx(
+        objective_and_gradient(best)[0], rel=1e-3
+    )
     assert fitted[:, 0].sum() == pytest.approx(0, abs=1e-9)
 
 
@@ -125,12 +129,16 @@ def test_the_svm_stops_where_its_gradient_vanishes(trainer, matrix):
         assert plane == pytest.approx(2 * 2.0 * (weights * slack * sides) @ features, abs=1e-6)
 
 
-def test_a_forest_too_large_to_broadcast_votes_the_same_by_shuffle(trainer, held_out):
+def test_a_forest_too_large_to_broadcast_votes_the_same(trainer, held_out, monkeypatch):
     model = trainer.fit(RUNS["deep forest"])
     assert model.classifier.trunks.parts.max() > 1
-    large = replace(model, classifier=replace(model.classifier, max_broadcast_bytes=0))
-    rows = held_out.union(held_out.limit(5))
-    assert_same_rows(large.score(rows, ["row_no"]), tuples(model.score(rows, ["row_no"])))
+    rows = held_out.union(held_out.where("row_no < 605"))
+    in_place = tuples(model.score(rows, ["row_no"]))
+
+    monkeypatch.setattr("tuneloom.ml.forest.MAX_BROADCAST_FOREST_BYTES", 0)
+    large = replace(model, classifier=replace(model.classifier))
+    assert not large.classifier.scores_row_by_row
+    assert_same_rows(large.score(rows, ["row_no"]), in_place)
 
 
 @pytest.mark.parametrize("seed", range(10))
@@ -172,7 +180,9 @@ def test_equal_rows_end_in_a_leaf_of_their_heaviest_class():
 
 
 def test_grids_are_cartesian_and_numbered_per_model():
-    runs = plan_runs({"dummy": None, "random_forest": {"n_estimators": [1, 2], "max_depth": [3, None]}})
+    runs = plan_runs(
+        {"dummy": None, "random_forest": {"n_estimators": [1, 2], "max_depth": [3, None]}}
+    )
     assert [(run.name, *run.params.values()) for run in runs] == [
         ("dummy_1",),
         ("random_forest_1", 1, 3),

@@ -13,7 +13,9 @@ def _groups():
     return {
         "normal": rng.normal(size=1001),
         "narrow": 1e6 + rng.random(2000) * 1e-6,
-        "one value is a third": np.concatenate([np.full(500, 0.5), 0.5 + rng.normal(size=1000) / 1e5]),
+        "one value is a third": np.concatenate(
+            [np.full(500, 0.5), 0.5 + rng.normal(size=1000) / 1e5]
+        ),
         "far apart": np.array([-1e300, -1.0, -0.0, 0.0, 5e-324, 1e-300, 1.0, 1e300]),
         "whole numbers": rng.integers(0, 4, 100).astype(float),
         "constant": np.full(10, 3.3),

@@ -29,14 +29,22 @@ def files(table):
     return build
 
 
+def _fields(records):
+    return [fields for (fields,) in records.select(split_fields("record_text")).collect()]
+
+
 def _write(path, *lines):
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("\n".join(lines), encoding="utf-8")
     return str(path)
 
 
-@pytest.mark.parametrize(("block_bytes", "line_end"), [("256", "\n"), ("700", "\r\n"), ("1g", "\n")])
-def test_records_are_the_same_however_a_file_is_divided(spark, setting, tmp_path, block_bytes, line_end):
+@pytest.mark.parametrize(
+    ("block_bytes", "line_end"), [("256", "\n"), ("700", "\r\n"), ("1g", "\n")]
+)
+def test_records_are_the_same_however_a_file_is_divided(
+    spark, setting, tmp_path, block_bytes, line_end
+):
     setting("spark.sql.files.maxPartitionBytes", block_bytes)
     rng = random.Random(4)
     rows = [[str(n), "".join(rng.choices('ab,"\n\né', k=rng.randrange(40)))] for n in range(120)]
@@ -45,7 +53,15 @@ def test_records_are_the_same_however_a_file_is_divided(spark, setting, tmp_path
         csv.writer(file, lineterminator=line_end).writerows([*rows[:9], [], *rows[9:]])
 
     records = scan_records(spark, str(tmp_path / "any.csv")).orderBy("record_no")
-    assert [fields for (fields,) in records.select(split_fields("record_text")).collect()] == rows
+    assert _fields(records) == rows
+
+
+def test_a_quote_in_the_middle_of_a_field_is_plain_text(spark, setting, tmp_path):
+    setting("spark.sql.files.maxPartitionBytes", "64")
+    lines = ['1,12" Mix,a', '2,"two', 'lines",7" edit', "3,plain,b"] * 9
+    records = scan_records(spark, _write(tmp_path / "any.csv", *lines)).orderBy("record_no")
+    expected = list(csv.reader(f"{line}\n" for line in lines))
+    assert _fields(records) == expected
 
 
 def test_a_quote_that_never_closes_is_an_error(spark, tmp_path):
@@ -57,7 +73,8 @@ def test_deliveries_follow_each_other_in_natural_order(spark, tmp_path):
     for name in ("10", "9", "a b+c"):
         _write(tmp_path / name / "gtzan_features.csv", "label", f"from {name}")
     _write(tmp_path / "9" / "notes.txt", "not a source")
-    records = scan_deliveries(spark, str(tmp_path)).where("record_text != 'label'").orderBy("record_id")
+    records = scan_deliveries(spark, str(tmp_path)).orderBy("record_id")
+    records = records.where("record_text != 'label'")
     assert [(row.delivery_id, row.record_text) for row in records.collect()] == [
         (name, f"from {name}") for name in ("9", "10", "a b+c")
     ]
@@ -66,7 +83,9 @@ def test_deliveries_follow_each_other_in_natural_order(spark, tmp_path):
 def test_hierarchical_headers_are_flattened_and_ragged_records_padded_or_rejected(files):
     parsed = files(
         {
-            (1, "fma_tracks.csv"): [",track,", ",title,genre", "track_id,,", '7,"a,b",NA', "8", "9,,,"],
+            (1, "fma_tracks.csv"): [
+                ",track,", ",title,genre", "track_id,,", '7,"a,b",NA', "8", "9,,,"
+            ],
             (1, "fma_echonest.csv"): [",echonest"],
             (2, "fma_tracks.csv"): ["track_id,", "track_id,x"],
         }
@@ -87,8 +106,12 @@ def test_clips_get_ids_titles_and_flags_by_what_their_own_file_has(files, caplog
         4: ["tempo", "120"],
         5: ["class", "metal"],
     }
-    clips = csv_listings.clip_listings(files({(n, "gtzan_features.csv"): r for n, r in contents.items()}))
-    shown = clips.select("track_genre", "track_id", "track_name", "artists", "album_name", "explicit")
+    clips = csv_listings.clip_listings(
+        files({(n, "gtzan_features.csv"): r for n, r in contents.items()})
+    )
+    shown = clips.select(
+        "track_genre", "track_id", "track_name", "artists", "album_name", "explicit"
+    )
     assert tuples(shown) == [
         ("blues", "gtzan_a.wav", "a.wav", "unknown", "GTZAN", 1.0),
         ("folk", "own", "own", None, "GTZAN", None),
@@ -117,22 +140,43 @@ def test_archive_rows_pair_up_only_within_a_delivery(files, caplog):
     assert "Delivery 3 has no fma_tracks.csv" in caplog.text
 
 
-def test_four_plain_csv_files_make_one_catalogue(spark, tmp_path):
+def test_four_plain_csv_files_make_one_catalogue(spark, tmp_path, caplog):
     title = 'say "hi", ok\nagain'
     paths = SourcePaths(
-        write_csv(tmp_path / "main.csv", [listing(0, track_id="007", track_name=title)], ("", *TRACK_COLUMNS)),
-        _write(tmp_path / "meta.csv", ",track,track,artist", ",genre_top,title,name", "track_id,,,", "2,Hip-Hop,One,A"),
-        _write(tmp_path / "audio.csv", ",echonest", ",audio_features", ",energy", "track_id,", "2,0.6", "3,0.4"),
-        _write(tmp_path / "clips.csv", "tempo,label", "120,blues"),
+        write_csv(
+            tmp_path / "main.csv",
+            [listing(0, track_id="007", track_name=title)],
+            ("", *TRACK_COLUMNS),
+        ),
+        _write(
+            tmp_path / "meta.csv",
+            ",track,track,artist",
+            ",genre_top,title,name",
+            "track_id,,,",
+            "2,Hip-Hop,One,A",
+        ),
+        _write(
+            tmp_path / "audio.csv",
+            ",echonest",
+            ",audio_features",
+            ",energy",
+            "track_id,",
+            "2,0.6",
+            "3,0.4",
+        ),
+        _write(tmp_path / "clips.csv", "tempo,label", "120,blues", "one,too,many"),
     )
     listings = load_catalogue(spark, paths).listings()
-    shown = listings.select("source_dataset", "track_id", "track_name", "album_name", "energy", "track_genre")
+    shown = listings.select(
+        "source_dataset", "track_id", "track_name", "album_name", "energy", "track_genre"
+    )
     assert tuples(shown) == [
         ("fma", "2", "One", "", 0.6, "Hip-Hop"),
         ("fma", "3", None, "", 0.4, None),
         ("gtzan", "gtzan_0", "gtzan_0", "GTZAN", None, "blues"),
         ("spotify", "007", title, "Album", 0.8, "rock"),
     ]
+    assert "Rejected 1 records of gtzan_features.csv" in caplog.text
 
 
 def test_the_primary_source_must_exist_and_be_complete(spark, tmp_path):

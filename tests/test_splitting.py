@@ -24,7 +24,8 @@ def tracks(table):
 
 def _sizes(split, by_class=True):
     return Counter(
-        (row.split_name, row.genre_family) if by_class else row.split_name for row in split.collect()
+        (row.split_name, row.genre_family) if by_class else row.split_name
+        for row in split.collect()
     )
 
 

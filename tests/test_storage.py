@@ -17,7 +17,9 @@ from tuneloom.storage import latest_commit, materialize, publish_commit, shared_
 def test_a_csv_export_loses_nothing_and_replaces_the_last_one(spark, table, tmp_path):
     # Deliberately awkward texts, made up for the test.
     rng = random.Random(8)
-    texts = [None, "", " ", "NA", "None", "007", " padded\t", '""', "\\", 'a\\"', "#x", "x" * 40_000]
+    texts = [
+        None, "", " ", "NA", "None", "007", " padded\t", '""', "\\", 'a\\"', "#x", "x" * 40_000
+    ]
     texts += ["".join(rng.choices('a ,"\\\n\r\tЖ🎵', k=rng.randint(1, 6))) for _ in range(400)]
     numbers = [None, 0.1 + 0.2, -1e-300, 1e21]
     rows = table(
@@ -50,7 +52,9 @@ def test_an_unfinished_output_counts_as_absent(spark, tmp_path):
         Stages(spark, str(tmp_path)).load(CLEANED)
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, table, tmp_path, monkeypatch):
+def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(
+    spark, table, tmp_path, monkeypatch
+):
     monkeypatch.setattr("tuneloom.sources.keyed_table.MAX_PARTS", 3)
     rng, expected = random.Random(6), {}
     stored = KeyedTable(spark, str(tmp_path), ["key"])
@@ -58,7 +62,9 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, table
         changes = {key: step for key in rng.sample([None, *"abcdefg"], 3)}
         expected |= changes
         stored.upsert(table("key string, step int", *changes.items()))
-        assert sorted(map(tuple, stored.read().collect()), key=str) == sorted(expected.items(), key=str)
+        assert sorted(map(tuple, stored.read().collect()), key=str) == sorted(
+            expected.items(), key=str
+        )
     assert latest_commit(spark, str(tmp_path))["parts"][0]["folder"].startswith("snapshot")
 
 
@@ -67,7 +73,9 @@ def test_failed_and_replayed_upserts_leave_a_keyed_table_as_it_was(spark, tmp_pa
     stored.upsert(spark.range(1).withColumn("note", F.lit("first")), version=0)
     stored.upsert(spark.range(1).withColumn("note", F.lit("replayed")), version=0)
     with pytest.raises(Exception, match="stopped midway"):
-        stored.upsert(spark.range(2).withColumn("note", F.raise_error("stopped midway").cast("string")))
+        stored.upsert(
+            spark.range(2).withColumn("note", F.raise_error("stopped midway").cast("string"))
+        )
     assert tuples(stored.read()) == [(0, "first")]
 
     stored.upsert(spark.range(1, 2).withColumn("more", F.lit(True)))

@@ -39,7 +39,9 @@ def test_a_stream_resumes_and_takes_rows_in_any_order(spark, small_data, tmp_pat
     data, output = tmp_path / "data", str(tmp_path / "output")
     arrivals = data / f"{STREAMED_TABLES[name]}.parquet"
     arrivals.mkdir(parents=True)
-    pq.write_table(pq.read_table(f"{small_data}/genre_aliases.parquet"), data / "genre_aliases.parquet")
+    pq.write_table(
+        pq.read_table(f"{small_data}/genre_aliases.parquet"), data / "genre_aliases.parquet"
+    )
     rows = pq.read_table(Path(small_data, arrivals.name))
 
     for part in (2, 0, 1):
@@ -50,7 +52,11 @@ def test_a_stream_resumes_and_takes_rows_in_any_order(spark, small_data, tmp_pat
     assert_matches_sql(result, statement(name), small_data)
 
 
-def test_scoring_a_stream_equals_scoring_a_batch(spark, tmp_path):
+@pytest.mark.parametrize(
+    "run", [Run("logistic_regression"), Run("random_forest", {"n_estimators": 3})]
+)
+def test_scoring_a_stream_equals_scoring_a_batch(spark, tmp_path, monkeypatch, run):
+    monkeypatch.setattr("tuneloom.ml.forest.MAX_BROADCAST_FOREST_BYTES", 0)
     config, arrivals = Config(str(tmp_path / "output")), str(tmp_path / "arrivals")
     listings = learnable_listings(200)
     raw_table(spark, listings[:3]).write.parquet(arrivals)
@@ -61,13 +67,13 @@ def test_scoring_a_stream_equals_scoring_a_batch(spark, tmp_path):
     statistics = FeatureStatistics.measure(tracks)
     inputs = ModelInputs(["energy", "tempo_normalized"], [], "track_genre")
     trainer = Trainer(with_features(tracks, statistics), inputs, statistics=statistics)
-    model = trainer.fit(Run("logistic_regression"))
+    model = trainer.fit(run)
     ModelRegistry(spark, config.output_dir).add_and_promote(model)
 
     run_stream(spark, config, "scoring", arrivals)
     _forget_last_batch(config.output_dir)
     raw_table(spark, listings[3:]).write.parquet(arrivals, mode="append")
-    streamed = run_stream(spark, config, "scoring", arrivals).appended(SCORED)
+    streamed = run_stream(spark, config, "scoring", arrivals).read(SCORED)
     batch = model.score_listings(tracks, ["row_no", "track_id"])
     assert tuples(streamed) == tuples(batch.select(*streamed.columns))
 

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -142,12 +143,16 @@ def test_the_exported_coefficients_are_within_a_percent_of_the_optimum(run):
     assert exported[~is_penalised].sum() == pytest.approx(0, abs=1e-9)
 
 
-@pytest.mark.parametrize(("name", "count", "lead"), [("grid_sweep", 7, 0.1), ("train_and_select", 5, 0.2)])
+@pytest.mark.parametrize(
+    ("name", "count", "lead"), [("grid_sweep", 7, 0.1), ("train_and_select", 5, 0.2)]
+)
 def test_every_run_beats_the_baseline_and_the_best_is_marked(run, splits, name, count, lead):
     runs = sorted(run(name), key=lambda row: row.run_order)
     baseline, *others = runs
     assert [row.run_order for row in runs] == list(range(1, count + 1))
-    assert {row.validation_rows for row in runs} == {sum(s == "validation" for _, s in splits.values())}
+    assert {row.validation_rows for row in runs} == {
+        sum(s == "validation" for _, s in splits.values())
+    }
     assert all(row.accuracy >= baseline.accuracy + lead for row in others)
     assert all(row.macro_f1 > baseline.macro_f1 for row in others)
     assert [row for row in runs if row.is_best] == [max(runs, key=lambda row: row.macro_f1)]
@@ -156,8 +161,11 @@ def test_every_run_beats_the_baseline_and_the_best_is_marked(run, splits, name,
 def test_the_resumed_chain_reports_what_a_single_evaluation_does(run, splits):
     outputs = {(row.stage, row.output_name): row for row in run("run_all_stages")}
     reports = {row.split_name: row for row in run("evaluate_best_model")}
-    parts = [outputs["train", name].row_count for name in ("train", "validation", "test", "external")]
-    assert sum(parts) == outputs["train", "model_ready"].row_count == outputs["data", "cleaned"].row_count
+    parts = [
+        outputs["train", name].row_count for name in ("train", "validation", "test", "external")
+    ]
+    assert sum(parts) == outputs["train", "model_ready"].row_count
+    assert sum(parts) == outputs["data", "cleaned"].row_count
     assert (len(outputs), outputs["train", "runs"].row_count) == (9, 2)
     for name, report in reports.items():
         assert report.row_count == outputs["train", name].row_count
@@ -175,7 +183,9 @@ def test_searches_find_and_predict_the_first_matching_test_tracks(run, splits, s
     expected = []
     for search_id, text in searches:
         term = (text or "").strip().lower()
-        hits = [t[0] for t in tracks if term and any(term in (field or "").lower() for field in t[1:])]
+        hits = [
+            t[0] for t in tracks if term and any(term in (field or "").lower() for field in t[1:])
+        ]
         expected += [(search_id, place, row_no) for place, row_no in enumerate(hits[:40], start=1)]
 
     rows = run("search_and_predict")
@@ -184,6 +194,13 @@ def test_searches_find_and_predict_the_first_matching_test_tracks(run, splits, s
     assert all(row.is_match == (row.prediction == splits[row.row_no][0]) for row in rows)
 
 
+def test_spot_checks_rank_the_classes_of_a_hundred_test_tracks(run, splits):
+    rows = sorted(run("spot_check_predictions"), key=lambda row: (row.draw_no, row.rank_no))
+    assert [row.draw_no for row in rows if row.rank_no == 1] == list(range(1, 101))
+    assert all(splits[row.row_no] == (row.genre_family, "test") for row in rows)
+    assert all(a.probability >= b.probability for a, b in pairwise(rows) if b.rank_no > 1)
+
+
 def test_estimated_medians_keep_their_rank_bound(spark, medium_data):
     with connect(medium_data) as connection:
         values = connection.sql(statement("_primary_values")).filter("value IS NOT NULL")
@@ -201,7 +218,8 @@ def test_estimated_quartiles_keep_their_rank_bound(spark, medium_data):
         tracks = connection.sql(statement("clean_tracks")).df()
     rows = QUERIES["approx_box_stats"](spark, medium_data).collect()
     features = list({row.feature for row in rows})
-    assert (len(features), len(rows)) == (8, tracks.groupby("genre_family")[features].count().gt(0).values.sum())
+    assert len(features) == 8
+    assert len(rows) == tracks.groupby("genre_family")[features].count().gt(0).values.sum()
     for family, feature, count, *quartiles in rows:
         values = tracks.loc[tracks["genre_family"] == family, feature].dropna()
         assert count == len(values)
@@ -212,8 +230,10 @@ def test_estimated_quartiles_keep_their_rank_bound(spark, medium_data):
 def test_estimated_distinct_counts_are_within_five_percent(spark, medium_data):
     with connect(medium_data) as connection:
         exact = connection.sql("""
-            SELECT coalesce(source, 'all'), count(*), count(DISTINCT source || id), count(DISTINCT label)
-            FROM (SELECT 'spotify' AS source, track_id AS id, track_genre AS label FROM spotify_tracks
+            SELECT coalesce(source, 'all'), count(*),
+                   count(DISTINCT source || id), count(DISTINCT label)
+            FROM (SELECT 'spotify' AS source, track_id AS id, track_genre AS label
+                  FROM spotify_tracks
                   UNION ALL SELECT 'fma', track_id::VARCHAR, track_genre_top FROM fma_tracks
                   UNION ALL SELECT 'gtzan', filename, label FROM gtzan_features)
             GROUP BY ROLLUP (source) ORDER BY 1""").fetchall()

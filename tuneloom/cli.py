@@ -23,6 +23,7 @@ from tuneloom.sources.tables import primary_listings
 logger = logging.getLogger(__name__)
 
 _EXPORTABLE = {table.folder: table for table in (CLEANED, MODEL_READY, SPLIT_TABLES)}
+_PLOTS = {"box": dashboard.box_plot, "scatter": dashboard.scatter_plot}
 _ROWS_SHOWN = 100
 
 
@@ -74,12 +75,17 @@ def _parser() -> argparse.ArgumentParser:
 
     totals = add("overview", _show_overview, "show totals, sources and class sizes")
     totals.add_argument("--sources", nargs="*", help="count the classes of only these sources")
+    plot = add("plot", _show_plot, "show the numbers behind a plot")
+    plot.add_argument("kind", choices=_PLOTS)
+    plot.add_argument("--sources", nargs="*", help="plot only these sources")
     add("metrics", _show_metrics, "show the stored evaluation report")
     search = add("search", _show_search, "find test tracks by title or artist and predict them")
     search.add_argument("texts", nargs="+")
     sample = add("sample", _show_sample, "predict random test tracks")
     sample.add_argument("--size", type=int, default=1)
     sample.add_argument("--seed", type=int)
+    explain = add("explain", _show_explanation, "show a test track's inputs and likeliest classes")
+    explain.add_argument("row_no", type=int)
 
     queries = all_queries()
     query = commands.add_parser(
@@ -116,6 +122,10 @@ def _show_overview(spark: SparkSession, config: Config, sources: Sequence[str] |
     _show(items.orderBy(items["section"].desc(), "sort_no").drop("sort_no"))
 
 
+def _show_plot(spark: SparkSession, config: Config, kind: str, sources: list[str] | None) -> None:
+    _show(_PLOTS[kind](spark, config, sources))
+
+
 def _show_metrics(spark: SparkSession, config: Config) -> None:
     _show(dashboard.latest_metrics(spark, config))
 
@@ -131,6 +141,11 @@ def _show_sample(spark: SparkSession, config: Config, size: int, seed: int | Non
     _show(tracks.drop("probabilities", "classes").orderBy("draw_no"))
 
 
+def _show_explanation(spark: SparkSession, config: Config, row_no: int) -> None:
+    for part in dashboard.explain_track(spark, config, row_no):
+        _show(part)
+
+
 def _run_query(spark: SparkSession, name: str, data_dir: str, save: str | None) -> None:
     result = all_queries()[name](spark, data_dir)
     if save is None:

@@ -28,7 +28,7 @@ class Config:
     sources: SourcePaths = SourcePaths()
     primary_source: str = PRIMARY_SOURCE
     taxonomy: Mapping[str, Sequence[str]] | str = field(default_factory=lambda: GENRE_FAMILIES)
-    """``{family: aliases}``, or the path of a Parquet table of ``entry_no``, ``family``, ``alias``."""
+    """``{family: aliases}``, or the path of a Parquet table ``(entry_no, family, alias)``."""
     cleaning: CleaningRules = CleaningRules()
     acceptance: Acceptance = Acceptance()
     seed: int = DEFAULT_SEED

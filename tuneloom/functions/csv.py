@@ -34,8 +34,10 @@ NULL_TOKENS = (
     "-1.#QNAN",
 )
 
-# One field and the comma after it. Possessive repeats keep very long fields off the call stack.
-_FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# Possessive repeats keep very long fields off the call stack.
+_QUOTED_TEXT = '"(?:[^"]++|"")*+'
+_FIELD_PATTERN = f'({_QUOTED_TEXT}"|[^,]*+),'
+_OPEN_PATTERN = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
 
 
 def split_fields(record: str) -> Column:
@@ -45,7 +47,7 @@ def split_fields(record: str) -> Column:
         CASE WHEN contains({text}, '"')
              THEN transform(
                  regexp_extract_all(concat({text}, ','), {sql_text(_FIELD_PATTERN)}, 1),
-                 field -> CASE WHEN startswith(field, '"')
+                 field -> CASE WHEN field LIKE '"%"'
                                THEN replace(substring(field, 2, length(field) - 2), '""', '"')
                                ELSE field END)
              ELSE split({text}, ',', -1)
@@ -58,7 +60,11 @@ def cell_text(field: str) -> Column:
     return F.expr(f"CASE WHEN {sql_name(field)} NOT IN ({tokens}) THEN {sql_name(field)} END")
 
 
-def quote_count(line: str) -> Column:
-    """The number of double quotes in a line. An odd number opens or closes a quoted field."""
-    text = sql_name(line)
-    return F.expr(f"""octet_length({text}) - octet_length(replace({text}, '"', ''))""")
+def leaves_field_open(line: str, starts_open: bool) -> Column:
+    """True if a line ends inside a quoted field, given whether it starts inside one.
+
+    Only a quote at the start of a field opens it. Elsewhere, as in ``12" Mix``, it is plain text.
+    """
+    text = f"""concat('"', {sql_name(line)})""" if starts_open else sql_name(line)
+    is_open = f"{text} RLIKE {sql_text(_OPEN_PATTERN)}"
+    return F.expr(f"""if(contains({sql_name(line)}, '"'), {is_open}, {starts_open})""")

@@ -16,13 +16,14 @@ def label_rank(
 ) -> Column:
     """The true label's place among the classes, 1 being the most probable.
 
-    The later class wins a tie. The result is null for a label outside the class list. Counting the
-    classes that are ahead takes one pass over the array and no sort.
+    The later class wins a tie. The result is null for a label outside the class list. No lambda is
+    used, because Spark would interpret it instead of compiling it.
     """
-    index = F.array_position(classes, F.col(label)).cast("int") - 1
-    own = F.get(probabilities, index)
-    ahead = F.filter(probabilities, lambda p, i: (p > own) | ((p == own) & (i > index)))
-    return F.when(own.isNotNull(), F.size(ahead) + 1)
+    place = F.array_position(classes, F.col(label)).cast("int")
+    own = F.get(probabilities, place - 1)
+    first_of_equals = F.array_position(F.sort_array(probabilities, asc=False), own)
+    later = F.slice(probabilities, place + 1, F.array_size(probabilities))
+    return first_of_equals + F.array_size(later) - F.array_size(F.array_remove(later, own))
 
 
 def is_rankable(probabilities: str = "probabilities", classes: str = "classes") -> Column:
@@ -32,5 +33,5 @@ def is_rankable(probabilities: str = "probabilities", classes: str = "classes")
 
 def most_probable_indexes(limit: int, probabilities: str = "probabilities") -> Column:
     """Indexes, from 0, of the ``limit`` most probable classes. The earlier class wins a tie."""
-    entries = F.transform(probabilities, lambda p, i: F.struct((-p).alias("cost"), i.alias("index")))
+    entries = F.transform(probabilities, lambda p, i: F.struct(-p, i.alias("index")))
     return F.slice(F.sort_array(entries), 1, limit)["index"]

@@ -36,7 +36,7 @@ def run_stages(
     """
     names = list(STAGES)
     if first not in names or last not in names[names.index(first) :]:
-        raise ValueError(f"Cannot run from {first!r} to {last!r}. The stages are: {', '.join(names)}.")
+        raise ValueError(f"Cannot run from {first!r} to {last!r}. The stages are {names}.")
     for name in names[names.index(first) : names.index(last) + 1]:
         logger.info("Running the %s stage.", name)
         STAGES[name](spark, config)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,14 @@ from tuneloom.config import Config
 from tuneloom.ml.model import GenreModel
 from tuneloom.ml.registry import ModelRegistry
 from tuneloom.operators.columns import require_columns
-from tuneloom.operators.exploration import draw_sample
+from tuneloom.operators.diagnostics import ranked_classes
+from tuneloom.operators.exploration import (
+    box_statistics,
+    draw_sample,
+    feature_profile,
+    filter_sources,
+    scatter_grid,
+)
 from tuneloom.operators.features import DERIVED_FEATURES, with_features
 from tuneloom.operators.joins import local_table
 from tuneloom.operators.reports import metric_rows
@@ -24,7 +32,7 @@ _SHOWN_COLUMNS = (ROW_NO, "track_name", "artists")
 
 
 def latest_tracks(spark: SparkSession, config: Config) -> DataFrame:
-    """The model-ready table, else the cleaned one, else no rows; always with the derived features."""
+    """The model-ready table, else the cleaned one, else no rows; always with derived features."""
     stages = Stages(spark, config.output_dir)
     stored = next((table for table in (MODEL_READY, CLEANED) if stages.has(table)), None)
     if stored is not None:
@@ -37,6 +45,18 @@ def latest_tracks(spark: SparkSession, config: Config) -> DataFrame:
     return tracks if set(DERIVED_FEATURES) <= set(tracks.columns) else with_features(tracks)
 
 
+def box_plot(spark: SparkSession, config: Config, sources: Sequence[str] | None) -> DataFrame:
+    """Danceability per class, over the selected sources."""
+    tracks = filter_sources(latest_tracks(spark, config), sources)
+    return box_statistics(tracks, ["danceability"], config.inputs.target)
+
+
+def scatter_plot(spark: SparkSession, config: Config, sources: Sequence[str] | None) -> DataFrame:
+    """Energy against acousticness per class, over the selected sources, reduced to a grid."""
+    tracks = filter_sources(latest_tracks(spark, config), sources)
+    return scatter_grid(tracks, "energy", "acousticness", config.inputs.target)
+
+
 def latest_metrics(spark: SparkSession, config: Config) -> DataFrame:
     """The stored evaluation report, one row per split and metric; no rows before the first one."""
     stages = Stages(spark, config.output_dir)
@@ -47,7 +67,7 @@ def latest_metrics(spark: SparkSession, config: Config) -> DataFrame:
 
 
 def predict_search_hits(spark: SparkSession, config: Config, searches: DataFrame) -> DataFrame:
-    """Search the test split, and compare the promoted model's prediction for each hit with its label."""
+    """Search the test split, and check the promoted model's prediction for each hit."""
     model, tracks = _model_and_test_tracks(spark, config)
     return model.check(search(tracks, searches), ["search_id", "match_no", *_SHOWN_COLUMNS])
 
@@ -60,6 +80,14 @@ def predict_random_tracks(
     return model.check(draw_sample(tracks, size, seed), ["draw_no", *_SHOWN_COLUMNS])
 
 
+def explain_track(spark: SparkSession, config: Config, row_no: int) -> tuple[DataFrame, DataFrame]:
+    """What the promoted model is shown of one test track, and the classes it finds likeliest."""
+    model, tracks = _model_and_test_tracks(spark, config)
+    track = tracks.where(tracks[ROW_NO] == row_no)
+    inputs = feature_profile(track, model.preprocessor.input_names, [ROW_NO])
+    return inputs, ranked_classes(model.check(track, [ROW_NO]), [ROW_NO])
+
+
 def _model_and_test_tracks(spark: SparkSession, config: Config) -> tuple[GenreModel, DataFrame]:
     model = ModelRegistry(spark, config.output_dir).promoted()
     needed = list(dict.fromkeys([*_SHOWN_COLUMNS, *model.preprocessor.input_names, model.target]))

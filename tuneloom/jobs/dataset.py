@@ -92,6 +92,5 @@ def _publish(spark: SparkSession, catalogue: Catalogue, taxonomy: Taxonomy, conf
     summary = stages.save(VALIDATION_REPORT, report).first().summary
     logger.info("Kept %d tracks of %d listings.", summary.cleaned_rows, summary.raw_rows)
     if not (summary.meets_minimum_rows and summary.meets_minimum_features):
-        logger.warning(
-            "The cleaned table has too few rows or features; see %s.", stages.path(VALIDATION_REPORT)
-        )
+        path = stages.path(VALIDATION_REPORT)
+        logger.warning("The cleaned table has too few rows or features; see %s.", path)

@@ -11,6 +11,7 @@ from tuneloom.operators.cleaning import (
     drop_rare_classes,
     first_labelled_listings,
     mask_out_of_domain,
+    track_key,
 )
 from tuneloom.schema import CLEANED_COLUMNS, FAMILY, ROW_NO, TRACK_KEY
 from tuneloom.sources.keyed_table import KeyedTable
@@ -67,14 +68,13 @@ class MergedTracks:
         )
         if version < 0:
             return arrivals.withColumn("replaced_family", F.lit(None).cast("string"))
-        track = F.struct(*TRACK_KEY).alias("track")
         stored = self.table.read().select(
-            track,
+            track_key(),
             F.col(ROW_NO).alias("stored_row_no"),
             F.when(~F.col("is_deleted"), F.col(FAMILY)).alias("replaced_family"),
         )
         return (
-            arrivals.select("*", track)
+            arrivals.select("*", track_key())
             .join(stored, "track", "left")
             .where(f"stored_row_no IS NULL OR {ROW_NO} < stored_row_no")
             .select(*arrivals.columns, "replaced_family")

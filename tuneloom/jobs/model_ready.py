@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tuneloom.concurrency import run_together
 from tuneloom.config import Config
+from tuneloom.operators.columns import require_columns
 from tuneloom.operators.features import FeatureStatistics, with_features
 from tuneloom.operators.splitting import assign_splits
 from tuneloom.schema import SPLIT
@@ -23,11 +24,10 @@ def derive_and_split(cleaned: DataFrame, config: Config) -> tuple[DataFrame, Fea
 
     The statistics, which are returned too, cover all sources and all splits.
     """
-    split = partial(
-        assign_splits, cleaned, config.inputs.target, config.split, config.seed, config.primary_source
-    )
+    target = config.inputs.target
+    draw = partial(assign_splits, cleaned, target, config.split, config.seed, config.primary_source)
     measure = partial(FeatureStatistics.measure, cleaned)
-    assigned, statistics = run_together(cleaned.sparkSession, [split, measure])
+    assigned, statistics = run_together(cleaned.sparkSession, [draw, measure])
     tracks = with_features(assigned, statistics)
     return tracks.select(*(name for name in tracks.columns if name != SPLIT), SPLIT), statistics
 
@@ -35,10 +35,11 @@ def derive_and_split(cleaned: DataFrame, config: Config) -> tuple[DataFrame, Fea
 def build_splits(spark: SparkSession, config: Config) -> None:
     """Store the model-ready table, its splits and its feature statistics."""
     stages = Stages(spark, config.output_dir)
-    tracks, statistics = derive_and_split(stages.load(CLEANED), config)
-    save_statistics(spark, config, statistics)
-    table = partial(stages.save, MODEL_READY, with_features(stages.load(CLEANED), statistics))
+    cleaned = require_columns(stages.load(CLEANED), [config.inputs.target], "The cleaned table")
+    tracks, statistics = derive_and_split(cleaned, config)
+    table = partial(stages.save, MODEL_READY, with_features(cleaned, statistics))
     run_together(spark, [table, partial(stages.save, SPLIT_TABLES, tracks)])
+    save_statistics(spark, config, statistics)
 
 
 def save_statistics(spark: SparkSession, config: Config, statistics: FeatureStatistics) -> None:

@@ -8,16 +8,15 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tuneloom.functions.literals import constant
-from tuneloom.ml.examples import Examples
+from tuneloom.ml.examples import Classifier, Examples
 from tuneloom.storage import join_path, read_document, write_document
 
 
 @dataclass(frozen=True)
-class MajorityClass:
+class MajorityClass(Classifier):
     """Gives probability 1 to the most frequent training class, whatever the features."""
 
     kind: ClassVar[str] = "majority"
-    gives_probabilities: ClassVar[bool] = True
 
     winner: int
     class_count: int

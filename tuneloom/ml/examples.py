@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from typing import ClassVar, Protocol
+from typing import ClassVar
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +19,29 @@ from tuneloom.storage import checkpoint
 MIN_ROWS_PER_TASK = 20_000
 
 
-class Classifier(Protocol):
+class Classifier(ABC):
     """A fitted classifier. Classes are known by their index in code point order."""
 
     kind: ClassVar[str]
-    gives_probabilities: ClassVar[bool]
+    """The name under which the classifier's type is stored."""
 
+    gives_probabilities: ClassVar[bool] = True
+
+    @property
+    def scores_row_by_row(self) -> bool:
+        """Whether :meth:`with_scores` is a plain projection, which a stream can run."""
+        return True
+
+    @abstractmethod
     def with_scores(self, rows: DataFrame) -> DataFrame:
         """Add ``scores``, one number per class, from the array ``features``. The largest wins."""
 
+    @abstractmethod
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the classifier in a new folder."""
 
     @classmethod
+    @abstractmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
         """Restore a stored classifier."""
 

@@ -5,8 +5,8 @@ node and keeps the whole forest in one process, which suits the first levels and
 PLANET (Panda et al., 2009), a tree is grown in two parts:
 
 * MLlib grows its *trunk* with data-parallel passes over all rows.
-* Each tree's bootstrap sample is shuffled by trunk leaf, and one task finishes each *branch* from at
-  most about ``branch_rows`` rows. A leaf with more rows is first divided by a hash of the features.
+* Each tree's bootstrap sample is shuffled by trunk leaf, and one task finishes each *branch* from
+  at most about ``branch_rows`` rows. A leaf with more is first divided by a hash of the features.
 
 The branches are a table. They are broadcast for scoring only if they are small enough.
 """
@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloom.ml import kernels
-from tuneloom.ml.examples import Examples
+from tuneloom.ml.examples import Classifier, Examples
 from tuneloom.ml.mllib import MllibClassifier, forest_estimator
 from tuneloom.operators.joins import join_lookup, salted_join, settle
 from tuneloom.storage import join_path, materialize, read_document, write_document
@@ -39,6 +39,8 @@ BRANCH_ROWS = 100_000
 MAX_TRUNK_DEPTH = 10
 MAX_BROADCAST_FOREST_BYTES = 256 * 2**20
 
+_SAMPLE_ROWS_PER_TASK = 1_000_000
+_MAX_TASKS = 200_000
 _BRANCH_SCHEMA = "branch long, nodes binary"
 
 
@@ -66,20 +68,22 @@ class Trunks:
 
 
 @dataclass(frozen=True)
-class DeepForest:
+class DeepForest(Classifier):
     """Trunks and a table of branches. A class's probability is its share of the trees' votes."""
 
     kind: ClassVar[str] = "deep_forest"
-    gives_probabilities: ClassVar[bool] = True
 
     trunks: Trunks
     branches: DataFrame
     class_count: int
-    max_broadcast_bytes: int = MAX_BROADCAST_FOREST_BYTES
+
+    @property
+    def scores_row_by_row(self) -> bool:
+        return self._shared is not None
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
-        voted = self._vote_by_shuffle(rows) if self._shared is None else self._vote_in_place(rows)
-        # A branch is absent only if its bootstrap sample was empty, as can happen with very few rows.
+        voted = self._vote_in_place(rows) if self.scores_row_by_row else self._vote_by_shuffle(rows)
+        # A branch whose bootstrap sample was empty does not exist, so a tiny forest may not vote.
         undecided = F.array_repeat(F.lit(1 / self.class_count), self.class_count)
         return voted.select(*rows.columns, F.coalesce("scores", undecided).alias("scores"))
 
@@ -92,15 +96,16 @@ class DeepForest:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DeepForest:
         shape = read_document(spark, join_path(path, "forest.json"))
-        model = RandomForestClassificationModel.read().session(spark).load(join_path(path, "trunks"))
+        reader = RandomForestClassificationModel.read().session(spark)
+        trunks = Trunks(reader.load(join_path(path, "trunks")), np.array(shape["parts"]))
         branches = spark.read.schema(_BRANCH_SCHEMA).parquet(join_path(path, "branches"))
-        return cls(Trunks(model, np.array(shape["parts"])), branches, shape["class_count"])
+        return cls(trunks, branches, shape["class_count"])
 
     @cached_property
     def _shared(self) -> Broadcast | None:
         """All nodes and each branch's root among them, if the forest is small enough to copy."""
         size = self.branches.agg(F.sum(F.length("nodes"))).first()[0]
-        if size is None or size > self.max_broadcast_bytes:
+        if size is None or size > MAX_BROADCAST_FOREST_BYTES:
             return None
         table = self.branches.toArrow()
         trees = [np.frombuffer(nodes, kernels.NODE) for nodes in table["nodes"].to_pylist()]
@@ -128,10 +133,10 @@ class DeepForest:
     def _vote_by_shuffle(self, rows: DataFrame) -> DataFrame:
         """Send each distinct vector to its branches. A much-visited branch is copied per salt."""
         routed = self.trunks.route(rows)
-        visits = materialize(routed.select("codes", "branches").distinct()).select(
-            "codes", F.explode("branches").alias("branch")
-        )
-        salts = settle(visits.groupBy("branch").agg(F.ceil(F.count("*") / BRANCH_ROWS).alias("salts")))
+        vectors = materialize(routed.select("codes", "branches").distinct())
+        visits = vectors.select("codes", F.explode("branches").alias("branch"))
+        needed = F.ceil(F.count("*") / BRANCH_ROWS).alias("salts")
+        salts = settle(visits.groupBy("branch").agg(needed))
         visitors = join_lookup(visits, salts, ["branch"]).selectExpr(
             "branch", "pmod(xxhash64(codes), salts) AS salt", "codes"
         )
@@ -143,7 +148,8 @@ class DeepForest:
             if not (len(rows) and len(branch)):
                 return pa.table({"codes": rows["codes"][:0], "vote": pa.array([], pa.int32())})
             nodes = np.frombuffer(branch["nodes"][0].as_py(), kernels.NODE)
-            votes = kernels.descend(nodes, np.zeros(len(rows), int), kernels.unpack_codes(rows["codes"]))
+            codes = kernels.unpack_codes(rows["codes"])
+            votes = kernels.descend(nodes, np.zeros(len(rows), int), codes)
             return pa.table({"codes": rows["codes"], "vote": votes})
 
         groups = visitors.groupBy("branch", "salt").cogroup(copies.groupBy("copied_branch", "copy"))
@@ -165,25 +171,31 @@ def fit_forest(
         forest = forest_estimator(n_estimators, max_depth, seed).fit(examples.for_mllib())
         return MllibClassifier(PipelineModel([forest]))
 
+    if not 0 < branch_rows <= kernels.MAX_TREE_ROWS // 2:
+        raise ValueError(f"branch_rows must be from 1 to {kernels.MAX_TREE_ROWS // 2}.")
     trunks, leaf_depths = _fit_trunks(examples, n_estimators, seed, branch_rows)
-    levels_left, last_branches = (max_depth or math.inf) - leaf_depths.ravel(), trunks.parts.cumsum() - 1
+    levels_below_leaf = (max_depth or math.inf) - leaf_depths.ravel()
+    last_branch_of_leaf = trunks.parts.cumsum() - 1
 
     def grow(rows: pa.Table) -> pa.Table:
         branch = rows["branch"][0].as_py()
-        levels = levels_left[np.searchsorted(last_branches, branch)]
         rows = rows.sort_by("draw")
-        labels, weights = rows["label"].to_numpy(), rows["weight"].to_numpy()
-        codes = kernels.unpack_codes(rows["codes"])
-        nodes = kernels.grow_tree(codes, labels, weights, levels, [abs(seed), branch])
+        nodes = kernels.grow_tree(
+            kernels.unpack_codes(rows["codes"]),
+            rows["label"].to_numpy(),
+            rows["weight"].to_numpy(),
+            levels=levels_below_leaf[np.searchsorted(last_branch_of_leaf, branch)],
+            seed=[abs(seed), branch],
+        )
         return pa.table({"branch": [branch], "nodes": [nodes.tobytes()]})
 
-    tasks = max(
-        examples.rows.sparkSession.sparkContext.defaultParallelism,
-        min(examples.count * n_estimators // (10 * branch_rows), 200_000),
-    )
+    # Growing costs far more than the rows' size suggests, so Spark is not left to size the tasks.
+    cores = examples.rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, min(examples.count * n_estimators // _SAMPLE_ROWS_PER_TASK, _MAX_TASKS))
     samples = _bootstrap_samples(trunks.route(examples.rows), seed, tasks)
-    branches = samples.repartition(tasks, "branch").groupBy("branch").applyInArrow(grow, _BRANCH_SCHEMA)
-    return DeepForest(trunks, materialize(branches), examples.class_count)
+    groups = samples.repartition(tasks, "branch").groupBy("branch")
+    branches = materialize(groups.applyInArrow(grow, _BRANCH_SCHEMA))
+    return DeepForest(trunks, branches, examples.class_count)
 
 
 def _fit_trunks(
@@ -195,20 +207,24 @@ def _fit_trunks(
     model = estimator.setMinInstancesPerNode(smallest_leaf).fit(examples.for_mllib())
 
     # MLlib describes each tree with its leaves in index order, indented by their depth.
-    depths, parts = np.zeros((2, n_estimators, 2**MAX_TRUNK_DEPTH), np.int64)
-    for tree, description in enumerate(model.toDebugString.split("\n  Tree ")[1:]):
-        for leaf, indent in enumerate(re.findall(r"^    ( *)Predict:", description, re.MULTILINE)):
-            depths[tree, leaf], parts[tree, leaf] = len(indent), 1
+    trees = model.toDebugString.split("\n  Tree ")[1:]
+    indents = [re.findall(r"^    ( *)Predict:", tree, re.MULTILINE) for tree in trees]
+    depths, parts = np.zeros((2, len(trees), max(map(len, indents))), np.int64)
+    for tree, leaves in enumerate(indents):
+        depths[tree, : len(leaves)] = [len(indent) for indent in leaves]
+        parts[tree, : len(leaves)] = 1
+
     if examples.count > branch_rows:
-        leaves = _with_leaves(model, examples.rows).select(F.posexplode("leaves"))
-        crowded = leaves.groupBy("pos", "col").count().where(F.col("count") > branch_rows)
+        visits = _with_leaves(model, examples.rows).select(F.posexplode("leaves"))
+        crowded = visits.groupBy("pos", "col").count().where(F.col("count") > branch_rows)
         for tree, leaf, size in crowded.collect():
             parts[tree, int(leaf)] = math.ceil(size / branch_rows)
     return Trunks(model, parts), depths
 
 
 def _with_leaves(model: RandomForestClassificationModel, rows: DataFrame) -> DataFrame:
-    placed = model.setLeafCol("leaves").transform(rows.withColumn("vector", array_to_vector("features")))
+    vectors = rows.withColumn("vector", array_to_vector("features"))
+    placed = model.setLeafCol("leaves").transform(vectors)
     return placed.select(*rows.columns, vector_to_array("leaves").alias("leaves"))
 
 
@@ -230,5 +246,6 @@ def _bootstrap_samples(routed: DataFrame, seed: int, tasks: int) -> DataFrame:
 def _poisson_count(uniform_long: str) -> Column:
     """Turn a uniform 64-bit number into a Poisson count with mean 1."""
     shares = accumulate(math.exp(-1) / math.factorial(count) for count in range(10))
-    steps = [f"WHEN {uniform_long} < {int((p - 0.5) * 2**64)}L THEN {n}" for n, p in enumerate(shares)]
+    edges = [int((share - 0.5) * 2**64) for share in shares]
+    steps = [f"WHEN {uniform_long} < {edge}L THEN {count}" for count, edge in enumerate(edges)]
     return F.expr(f"CASE {' '.join(steps)} ELSE {len(steps)} END")

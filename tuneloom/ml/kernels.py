@@ -15,6 +15,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CODE = np.dtype("<u2")
 
+# A row's node, code and number are sorted as one 64-bit key, of which the number has 24 bits.
+MAX_TREE_ROWS = 2**24
+
 # A tree is an array of nodes, root first. Codes up to `threshold` go to node `left` and the others
 # to the node after it. A leaf has `left` 0 and keeps the class it votes for in `feature`.
 NODE = np.dtype([("feature", "<i4"), ("threshold", "<i4"), ("left", "<i4")])
@@ -151,7 +154,7 @@ def _best_splits(
     starts = np.cumsum(sizes) - sizes
 
     keys = np.sort(node_of << 40 | values.astype(np.int64) << 24 | np.arange(len(labels)), axis=1)
-    order, codes = keys & 0xFFFFFF, keys >> 24 & 0xFFFF
+    order, codes = keys & (MAX_TREE_ROWS - 1), keys >> 24 & 0xFFFF
     weight = weights.take(order)
 
     def running(amounts: np.ndarray) -> np.ndarray:
@@ -170,7 +173,8 @@ def _best_splits(
     # Moving one row across a cut changes the sum of squared class weights only through its class.
     left = running(weight)
     left_squares = running(weight * (2 * own_left - weight))
-    right_squares = (shares**2).sum(axis=1).repeat(sizes) - running(weight * (2 * own_right + weight))
+    all_squares = (shares**2).sum(axis=1).repeat(sizes)
+    right_squares = all_squares - running(weight * (2 * own_right + weight))
     purity = left_squares / np.maximum(left, 1e-12) + right_squares / np.maximum(1 - left, 1e-12)
     purity[:, :-1][codes[:, :-1] == codes[:, 1:]] = -np.inf
     purity[:, starts + sizes - 1] = -np.inf

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloom.concurrency import run_together
-from tuneloom.ml.examples import Examples
+from tuneloom.ml.examples import Classifier, Examples
 from tuneloom.storage import join_path, read_document, write_document
 
 # An axis with a smaller share of the variance only expresses that some inputs are collinear.
@@ -32,11 +32,10 @@ _MAX_CONCURRENT_ROWS = 50_000_000
 
 
 @dataclass(frozen=True)
-class MllibClassifier:
+class MllibClassifier(Classifier):
     """A fitted MLlib pipeline from the column ``vector`` to the column ``probability``."""
 
     kind: ClassVar[str] = "mllib"
-    gives_probabilities: ClassVar[bool] = True
 
     model: PipelineModel
 
@@ -108,11 +107,10 @@ def forest_estimator(n_estimators: int, max_depth: int, seed: int) -> RandomFore
 
 
 @dataclass(frozen=True)
-class BoostedTrees:
+class BoostedTrees(Classifier):
     """One boosted ensemble per class against the rest, with probabilities scaled to sum to 1."""
 
     kind: ClassVar[str] = "boosted_trees"
-    gives_probabilities: ClassVar[bool] = True
 
     ensembles: Sequence[GBTClassificationModel]
 
@@ -128,15 +126,19 @@ class BoostedTrees:
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
-        writers = (ensemble.write().session(spark) for ensemble in self.ensembles)
-        run_together(spark, [partial(w.save, join_path(path, str(i))) for i, w in enumerate(writers)])
+        saves = [
+            partial(ensemble.write().session(spark).save, join_path(path, str(index)))
+            for index, ensemble in enumerate(self.ensembles)
+        ]
+        run_together(spark, saves)
         write_document(spark, join_path(path, "ensembles.json"), len(self.ensembles))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
         count = read_document(spark, join_path(path, "ensembles.json"))
         load = GBTClassificationModel.read().session(spark).load
-        return cls(run_together(spark, [partial(load, join_path(path, str(i))) for i in range(count)]))
+        loads = [partial(load, join_path(path, str(index))) for index in range(count)]
+        return cls(run_together(spark, loads))
 
 
 def fit_boosted_trees(

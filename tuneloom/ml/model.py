@@ -49,14 +49,14 @@ class GenreModel:
         """Predict a class for every model-ready row. The label is not needed and never read.
 
         Returns the ``keep`` columns, ``prediction``, ``confidence``, ``probabilities`` and
-        ``classes``. The middle two are null for a model without probabilities, and the earlier class
-        wins a tie.
+        ``classes``. The middle two are null for a model without probabilities, and the earlier
+        class wins a tie.
         """
         # The caller's columns ride in a struct, out of the way of the classifier's own.
         packed = tracks.withColumn("kept", F.struct(F.lit(0).alias("_filler"), *keep))
         vectors = self.preprocessor.transform(packed).select("kept", "features")
         scored = self.classifier.with_scores(vectors)
-        probabilities = "scores" if self.classifier.gives_probabilities else "CAST(NULL AS array<double>)"
+        probabilities = f"if({self.classifier.gives_probabilities}, scores, NULL)"
         return (
             scored.withColumn("classes", constant(list(self.classes), "array<string>"))
             .selectExpr(

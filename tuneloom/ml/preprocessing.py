@@ -96,7 +96,8 @@ class Preprocessor:
         require_columns(rows, self.input_names, "The table to be scored")
         slots = [sql for e in (*self.numeric, *self.categorical) for sql in e.slots().values()]
         numbers = coerce_numbers(rows, [entry.name for entry in self.numeric])
-        return numbers.withColumn(output, F.expr(f"array({', '.join(slots)})").cast("array<double>"))
+        vector = F.expr(f"array({', '.join(slots)})").cast("array<double>")
+        return numbers.withColumn(output, vector)
 
 
 def scaling_statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -116,10 +117,8 @@ def scaling_statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         F.expr("var_pop(value) AS variance"),
         F.expr("min(value) = max(value) AS is_constant"),
     )
-    moments, medians = run_together(
-        rows.sparkSession,
-        [partial(settle, moments), partial(exact_quantiles, values, ["position"], {"fill_value": 0.5})],
-    )
+    find_medians = partial(exact_quantiles, values, ["position"], {"fill_value": 0.5})
+    moments, medians = run_together(rows.sparkSession, [partial(settle, moments), find_medians])
     names = ", ".join(map(sql_text, features))
     variance = "known * (variance + (1 - known) * pow(mean - fill_value, 2))"
     return moments.join(medians, "position").selectExpr(
@@ -153,7 +152,9 @@ def category_slots(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def with_slot_usage(slots: DataFrame, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
+def with_slot_usage(
+    slots: DataFrame, rows: DataFrame, features: Sequence[str], name: str
+) -> DataFrame:
     """Add to :func:`category_slots` how many of some other ``rows`` fall into each slot."""
     counts = _category_counts(rows, features)
     nulls = counts.where("category IS NULL").selectExpr("feature", "count AS nulls")
@@ -165,14 +166,15 @@ def with_slot_usage(slots: DataFrame, rows: DataFrame, features: Sequence[str],
 def _category_text(name: str) -> str:
     """A category as text. A whole number has no decimals, whatever its type: 1.0 is ``1``."""
     column = sql_name(name)
-    return f"""CASE WHEN typeof({column}) IN ('double', 'float') AND endswith(string({column}), '.0')
-                    THEN substring_index(string({column}), '.', 1)
-                    ELSE string({column}) END"""
+    text = f"string({column})"
+    is_whole = f"typeof({column}) IN ('double', 'float') AND endswith({text}, '.0')"
+    return f"if({is_whole}, substring_index({text}, '.', 1), {text})"
 
 
 def _category_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     texts = rows.withColumns({name: F.expr(_category_text(name)) for name in features})
-    return feature_values(texts, features).groupBy("feature", F.col("value").alias("category")).count()
+    categories = feature_values(texts, features).withColumnRenamed("value", "category")
+    return categories.groupBy("feature", "category").count()
 
 
 def _fit_numbers(rows: DataFrame, features: Sequence[str]) -> list[NumericInput]:

@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneloom.ml.examples import Examples
+from tuneloom.ml.examples import Classifier, Examples
 from tuneloom.ml.kernels import as_lists, as_matrix, margin_moments
 from tuneloom.storage import join_path, read_document, write_document
 
 
 @dataclass(frozen=True, eq=False)
-class LinearSvm:
-    """One separating plane per class: its weights, then its intercept. Scores are not probabilities."""
+class LinearSvm(Classifier):
+    """One separating plane per class: its weights, then its intercept."""
 
     kind: ClassVar[str] = "linear_svm"
     gives_probabilities: ClassVar[bool] = False

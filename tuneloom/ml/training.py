@@ -54,7 +54,8 @@ class Run:
 
     def __post_init__(self):
         if self.model_name not in FITTERS:
-            raise ValueError(f"Unknown model {self.model_name!r}. Choose from: {', '.join(FITTERS)}.")
+            choices = ", ".join(FITTERS)
+            raise ValueError(f"Unknown model {self.model_name!r}. Choose from: {choices}.")
         unknown = [name for name in self.params if name.lower() not in self._accepted]
         if unknown:
             raise ValueError(
@@ -107,10 +108,9 @@ class Trainer:
         labelled = train.withColumn("class_name", F.col(inputs.target).cast("string")).where(
             "class_name IS NOT NULL"
         )
-        sizes, self.preprocessor = run_together(
-            train.sparkSession,
-            [partial(count_classes, labelled, "class_name"), partial(Preprocessor.fit, labelled, inputs)],
-        )
+        count = partial(count_classes, labelled, "class_name")
+        prepare = partial(Preprocessor.fit, labelled, inputs)
+        sizes, self.preprocessor = run_together(train.sparkSession, [count, prepare])
         if not sizes:
             raise ValueError("There are no labelled rows to train on.")
         self.classes = sorted(sizes)

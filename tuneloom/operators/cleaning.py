@@ -32,6 +32,7 @@ from tuneloom.schema import (
     NUMERIC_COLUMNS,
     ROW_NO,
     SCREENING_COLUMNS,
+    SOURCE,
     TRACK_KEY,
     UNIT_DESCRIPTORS,
 )
@@ -61,10 +62,15 @@ class CleaningRules:
         return duration.isNull() | duration.between(self.min_duration_ms, self.max_duration_ms)
 
 
-def first_labelled_listings(listings: DataFrame) -> DataFrame:
+def first_labelled_listings(listings: DataFrame, count_as: str | None = None) -> DataFrame:
     """Rules 1 and 2: one row per source and track id. All null ids of a source are one track."""
     labelled = listings.where(has_text(GENRE))
-    return keep_first(labelled, TRACK_KEY, _listing_order(listings), apart=SCREENING_COLUMNS)
+    return keep_first(labelled, TRACK_KEY, _listing_order(listings), count_as, SCREENING_COLUMNS)
+
+
+def track_key() -> Column:
+    """Id and source as the one text column ``track``, which can be joined on even for a null id."""
+    return F.expr(f"concat_ws(':', track_id, hex({SOURCE})) AS track")
 
 
 def mask_out_of_domain(tracks: DataFrame) -> DataFrame:
@@ -127,27 +133,28 @@ def dropped_listings(
     ``first_row_no`` points to the listing that was chosen instead.
     """
     order = _listing_order(listings)
-    track = F.struct(*TRACK_KEY).alias("track")
     firsts = materialize(
-        taxonomy.with_family(first_labelled_listings(listings)).select(
-            track,
+        taxonomy.with_family(first_labelled_listings(listings, "copies")).select(
+            track_key(),
             F.struct(*order).alias("chosen"),
+            "copies",
             rules.duration_is_possible().alias("is_possible"),
             FAMILY,
         )
     )
-    verdicts = join_lookup(firsts, class_sizes(firsts.where("is_possible")), [FAMILY], "left")
-    judged = salted_join(listings.where(has_text(GENRE)).select("*", track), verdicts, ["track"])
-
-    is_duplicate = F.struct(*order) != F.col("chosen")
-    reason = (
-        F.when(is_duplicate, "duplicate")
-        .when(~F.col("is_possible"), "duration")
-        .when(F.col("class_rows") < rules.min_class_rows, "rare_class")
+    fate = F.when(~F.col("is_possible"), "duration").when(
+        F.col("class_rows") < rules.min_class_rows, "rare_class"
+    )
+    losing_tracks = (
+        join_lookup(firsts, class_sizes(firsts.where("is_possible")), [FAMILY], "left")
+        .select("track", "chosen", "copies", fate.alias("fate"))
+        .where("copies > 1 OR fate IS NOT NULL")
     )
-    labelled = judged.select(
+    keyed = listings.where(has_text(GENRE)).select("*", track_key())
+    is_duplicate = F.struct(*order) != F.col("chosen")
+    labelled = salted_join(keyed, losing_tracks, ["track"]).select(
         *listings.columns,
-        reason.alias("reason"),
+        F.when(is_duplicate, "duplicate").otherwise(F.col("fate")).alias("reason"),
         F.when(is_duplicate, F.col("chosen")[ROW_NO]).alias("first_row_no"),
     )
     unlabelled = listings.where(~has_text(GENRE)).withColumn("reason", F.lit("unlabelled"))

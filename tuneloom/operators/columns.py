@@ -55,6 +55,8 @@ def canonicalize(frame: DataFrame, source_name: str, keep: Iterable[str] = ()) -
     return project(frame, keep, {name: columns[name] for name in CANONICAL_COLUMNS})
 
 
-def feature_values(frame: DataFrame, features: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
+def feature_values(
+    frame: DataFrame, features: Iterable[str], keep: Iterable[str] = ()
+) -> DataFrame:
     """Turn columns of one type into ``(feature, value)`` rows, nulls included."""
     return frame.unpivot(list(keep), list(features), "feature", "value")

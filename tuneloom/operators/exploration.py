@@ -131,12 +131,8 @@ def draw_sample(tracks: DataFrame, size: int = 1, seed: int | None = None) -> Da
     """
     seed = random.getrandbits(63) if seed is None else seed
     drawn = tracks.withColumn("_ticket", ticket("sample", seed)).orderBy("_ticket").limit(size)
-    in_order = F.sort_array(F.collect_list(F.struct("_ticket", F.struct(*tracks.columns).alias("row"))))
-    return (
-        drawn.agg(in_order.alias("draws"))
-        .select(F.posexplode("draws"))
-        .select((F.col("pos") + 1).alias("draw_no"), "col.row.*")
-    )
+    numbered = number_rows(settle(drawn), ["_ticket"], "_place")
+    return numbered.select(F.expr("int(_place) + 1 AS draw_no"), *tracks.columns)
 
 
 def feature_profile(tracks: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tuneloom.concurrency import run_together
 from tuneloom.functions.buckets import Buckets
 from tuneloom.functions.literals import sql_double
 from tuneloom.operators.columns import coerce_numbers, feature_values
@@ -114,8 +115,11 @@ class FeatureStatistics:
         numbers = coerce_numbers(tracks, ["loudness", "tempo", "popularity"])
         ranges = numbers.selectExpr("min(loudness)", "max(loudness)", "min(tempo)", "max(tempo)")
         popularity = feature_values(numbers, ["popularity"])
-        middle = exact_quantiles(popularity, ["feature"], {"median": 0.5}).first()
-        return cls(*ranges.first(), middle["median"] if middle else None)
+        ends, middle = run_together(
+            tracks.sparkSession,
+            [ranges.first, lambda: exact_quantiles(popularity, ["feature"], {"q2": 0.5}).first()],
+        )
+        return cls(*ends, middle.q2 if middle else None)
 
     def formulas(self) -> dict[str, str]:
         """The scaled features as SQL. Values beyond the measured range are not clipped."""

@@ -87,7 +87,9 @@ def keep_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return join_lookup(rows, keys, [key]).select(*rows.columns)
 
 
-def attach(rows: DataFrame, key: str, entries: Mapping[str, Sequence[Any]], fields: str) -> DataFrame:
+def attach(
+    rows: DataFrame, key: str, entries: Mapping[str, Sequence[Any]], fields: str
+) -> DataFrame:
     """Add the columns declared in ``fields`` from a dictionary keyed by the text column ``key``.
 
     A short dictionary becomes a map literal, which saves a broadcast in every later pass.
@@ -97,7 +99,7 @@ def attach(rows: DataFrame, key: str, entries: Mapping[str, Sequence[Any]], fiel
         table = [(*values, name) for name, values in entries.items()]
         lookup = local_table(rows.sparkSession, table, schema.add(key, "string"))
         return join_lookup(rows, lookup, [key], "left")
-    records = {name: dict(zip(schema.names, values, strict=True)) for name, values in entries.items()}
+    records = {name: dict(zip(schema.names, values)) for name, values in entries.items()}
     entry = F.try_element_at(constant(records, f"map<string, {schema.simpleString()}>"), F.col(key))
     return rows.withColumn("_entry", entry).select(*rows.columns, "_entry.*")
 
@@ -123,16 +125,23 @@ def salted_join(
     if grids.isEmpty():
         return left.join(right, on, how)
 
+    # Spark sizes a join by its inputs, and would neither expect the copies nor the many pairs. So
+    # it is told not to broadcast a side and not to merge partitions.
+    cell = [*on, "_row", "_column"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def spread(side: DataFrame, picked: str, copied: str) -> DataFrame:
-        sized = join_lookup(side, grids, on, "left").fillna(1, ["_row_salts", "_column_salts"])
-        return sized.withColumn(
-            picked, F.pmod(F.xxhash64(*side.columns), F.col(f"{picked}_salts"))
-        ).withColumn(copied, F.expr(f"explode(sequence(0L, {copied}_salts - 1))"))
+        return (
+            join_lookup(side, grids, on, "left")
+            .fillna(1, ["_row_salts", "_column_salts"])
+            .withColumn(picked, F.pmod(F.xxhash64(*side.columns), F.col(f"{picked}_salts")))
+            .withColumn(copied, F.expr(f"explode(sequence(0L, {copied}_salts - 1))"))
+            .repartition(tasks, *cell)
+        )
 
     partners = spread(right, "_column", "_row").drop("_row_salts", "_column_salts")
-    joined = spread(left, "_row", "_column").join(
-        partners.withColumn("_matched", F.lit(True)), [*on, "_row", "_column"], how
-    )
+    partners = partners.withColumn("_matched", F.lit(True)).hint("merge")
+    joined = spread(left, "_row", "_column").join(partners, cell, how)
     # A key with several grid columns has partners, so a copy in an empty cell is not a miss.
     return joined.where("_matched OR _column_salts = 1").drop(
         "_row", "_column", "_row_salts", "_column_salts", "_matched"

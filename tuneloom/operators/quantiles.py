@@ -69,7 +69,7 @@ def _wanted_cells(
 
 
 def _interpolate(position: str) -> str:
-    """Go from the nearer of the two neighbouring values, which keeps the rounding error smallest."""
+    """Start from the nearer of the two neighbouring values, which loses the least precision."""
     lower = f"max(if(below <= floor{position}, low, NULL))"
     upper = f"max(if(below <= ceil{position}, low, NULL))"
     share = f"({position} - floor{position})"

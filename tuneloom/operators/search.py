@@ -36,7 +36,7 @@ def search(
 
     few = [row.term for row in terms.limit(max_scanned_terms + 1).collect()]
     hits = _scan_for(folded, few) if len(few) <= max_scanned_terms else _join_anchors(folded, terms)
-    first = top_per_group(hits.select(*tracks.columns, "term"), ["term"], [ROW_NO], limit, "match_no")
+    first = top_per_group(hits, ["term"], [ROW_NO], limit, "match_no")
     return join_lookup(first, asked, ["term"]).select("search_id", "match_no", *tracks.columns)
 
 

@@ -19,7 +19,7 @@ from tuneloom.schema import FAMILY, GENRE, SOURCE
 def alias_table(spark: SparkSession, families: Mapping[str, Sequence[str]]) -> DataFrame:
     """Turn ``{family: aliases}`` into an alias table. A family may have no alias but its name."""
     pairs = [(family, alias) for family, names in families.items() for alias in names or [family]]
-    rows = [(entry_no, *pair) for entry_no, pair in enumerate(pairs, start=1)]
+    rows = [(entry_no, *map(str, pair)) for entry_no, pair in enumerate(pairs, start=1)]
     return local_table(spark, rows, "entry_no long, family string, alias string")
 
 

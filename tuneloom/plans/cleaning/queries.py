@@ -33,9 +33,10 @@ def clean_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each primary track's first labelled listing, and how many such listings it has."""
-    columns = ["track_id", "track_name", "artists", "album_name", "popularity", "duration_ms", GENRE]
+    values = ["track_name", "artists", "album_name", "popularity", "duration_ms", GENRE]
     labelled = read_table(spark, data_dir, PRIMARY.name).where(has_text(GENRE))
-    return keep_first(labelled.select(ROW_NO, *columns), ["track_id"], [ROW_NO], LISTING_COUNT)
+    listings = labelled.select(ROW_NO, "track_id", *values)
+    return keep_first(listings, ["track_id"], [ROW_NO], LISTING_COUNT)
 
 
 def mask_invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ MODELLING_COLUMNS = (SOURCE, ROW_NO, FAMILY, FLAG_COLUMN, *NUMERIC_COLUMNS)
 
 
 class DataFolder:
-    """One query's view of a data folder. ``settings`` override those of the default configuration."""
+    """One query's view of a data folder. ``settings`` override the default configuration."""
 
     def __init__(
         self, spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings: Any
@@ -82,12 +82,14 @@ class DataFolder:
         """The model inputs, family and split of every cleaned track, and the feature statistics."""
         return derive_and_split(self.cleaned_table(MODELLING_COLUMNS), self.config)
 
-    def trainer(self, tracks: DataFrame, statistics: FeatureStatistics) -> Trainer:
+    def trainer(self, tracks: DataFrame, statistics: FeatureStatistics | None) -> Trainer:
         """Prepare the train split of model-ready tracks for fitting."""
         train = tracks.where(F.col(SPLIT) == TRAIN)
         return Trainer(train, self.config.inputs, self.config.seed, statistics)
 
-    def fit(self, model_name: str, tracks: DataFrame, statistics: FeatureStatistics) -> GenreModel:
+    def fit(
+        self, model_name: str, tracks: DataFrame, statistics: FeatureStatistics | None = None
+    ) -> GenreModel:
         """Fit one model on the train split, with the first of its configured parameters."""
         run, *_ = plan_runs({model_name: self.config.models[model_name]})
         return self.trainer(tracks, statistics).fit(run)

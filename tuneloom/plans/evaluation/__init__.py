@@ -1 +1 @@
-"""Metrics and reviews of logged model runs."""
+"""Metrics and diagnostics of logged model runs."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tuneloom.jobs.run_history import report_logged_runs
-from tuneloom.operators import metrics, review
+from tuneloom.operators import diagnostics, metrics
 from tuneloom.operators.reports import metric_rows
 from tuneloom.plans.data_folder import DataFolder, read_table
 from tuneloom.schema import SPLIT, TEST, VALIDATION
@@ -63,29 +63,30 @@ def evaluation_report(
 
 def best_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sweep's best run by validation macro F1."""
-    runs = review.with_validation_metrics(
+    runs = diagnostics.with_validation_metrics(
         read_table(spark, data_dir, "model_runs"), read_table(spark, data_dir, "predictions")
     )
-    return review.best_runs(runs.select("sweep_id", "run_id", "run_name", "model_name", "macro_f1"))
+    scores = runs.select("sweep_id", "run_id", "run_name", "model_name", "macro_f1")
+    return diagnostics.best_runs(scores)
 
 
 def external_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recall that each run loses per class between the test split and the external sources."""
-    return review.recall_gap(read_table(spark, data_dir, "predictions"), ["run_id"])
+    return diagnostics.recall_gap(read_table(spark, data_dir, "predictions"), ["run_id"])
 
 
 def top_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve most probable classes of every distinct logged prediction."""
     logged = read_table(spark, data_dir, "predictions")
     distinct = logged.select("prediction_id", "run_id", "label", "probabilities").distinct()
-    predictions = review.with_run_classes(distinct, read_table(spark, data_dir, "model_runs"))
-    return review.ranked_classes(predictions, ["prediction_id"])
+    predictions = diagnostics.with_run_classes(distinct, read_table(spark, data_dir, "model_runs"))
+    return diagnostics.ranked_classes(predictions, ["prediction_id"])
 
 
 def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's 40 most confident wrong predictions, with title and artists, for review."""
-    errors = review.most_confident_errors(read_table(spark, data_dir, "predictions"))
-    titled = review.with_titles(errors, read_table(spark, data_dir, PRIMARY.name))
+    """Each run's 40 most confident wrong predictions, with title and artists, to check by ear."""
+    errors = diagnostics.most_confident_errors(read_table(spark, data_dir, "predictions"))
+    titled = diagnostics.with_titles(errors, read_table(spark, data_dir, PRIMARY.name))
     track = ["track_id", "track_name", "artists"]
     return titled.select(
         "run_id", "rank_no", "prediction_id", *track, "label", "prediction", "confidence"
@@ -96,7 +97,8 @@ def accuracy_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's held-out accuracy per feature bucket, to find where a model is weak."""
     predictions = read_table(spark, data_dir, "predictions")
     held_out = predictions.where(predictions[SPLIT].isin(VALIDATION, TEST))
-    return review.accuracy_slices(held_out, read_table(spark, data_dir, PRIMARY.name), ["run_id"])
+    listings = read_table(spark, data_dir, PRIMARY.name)
+    return diagnostics.accuracy_slices(held_out, listings, ["run_id"])
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +106,6 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return review.with_run_classes(
+    return diagnostics.with_run_classes(
         read_table(spark, data_dir, "predictions"), read_table(spark, data_dir, "model_runs")
     )

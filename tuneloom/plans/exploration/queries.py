@@ -22,6 +22,7 @@ from tuneloom.schema import (
 from tuneloom.sources.kinds import PRIMARY
 
 SAMPLE_SIZE = 100
+SCATTER_AXES = ("energy", "acousticness")
 
 _TRACK = (ROW_NO, "track_id", "track_name", "artists")
 
@@ -47,11 +48,16 @@ def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.estimate_quartiles(tracks, SHARED_DESCRIPTORS)
 
 
+def feature_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy against acousticness, one point per track, with its family, title and artists."""
+    tracks = DataFolder(spark, data_dir).cleaned([SOURCE, *_TRACK, FAMILY, *SCATTER_AXES])
+    return exploration.scatter_points(tracks, *SCATTER_AXES)
+
+
 def feature_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy against acousticness as a 32 by 32 grid per family, with an example in each cell."""
-    axes = ("energy", "acousticness")
-    tracks = DataFolder(spark, data_dir).cleaned([SOURCE, *_TRACK, FAMILY, *axes])
-    return exploration.scatter_grid(tracks, *axes)
+    tracks = DataFolder(spark, data_dir).cleaned([SOURCE, *_TRACK, FAMILY, *SCATTER_AXES])
+    return exploration.scatter_grid(tracks, *SCATTER_AXES)
 
 
 def search_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

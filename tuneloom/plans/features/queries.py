@@ -28,7 +28,8 @@ from tuneloom.sources.kinds import CLIPS, PRIMARY
 
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratios, products and differences of each primary listing's descriptors."""
-    return with_row_features(read_table(spark, data_dir, PRIMARY.name)).select(ROW_NO, *INTERACTIONS)
+    listings = read_table(spark, data_dir, PRIMARY.name)
+    return with_row_features(listings).select(ROW_NO, *INTERACTIONS)
 
 
 def bucket_features(spark: SparkSession, data_dir: str) -> DataFrame:

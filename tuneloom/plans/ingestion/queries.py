@@ -50,7 +50,7 @@ def numeric_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_csv_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every cell of the delivered files under its flattened column name; stores rejected records."""
+    """Every delivered cell under its flattened column name. Rejected records are stored."""
     files = CsvFiles(read_table(spark, data_dir, "csv_records"))
     csv_listings.report_rejected_records(files, DataFolder(spark, data_dir, output_dir).stages)
     return files.cells()

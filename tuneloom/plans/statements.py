@@ -1,9 +1,9 @@
 """The SQL statements that say, independently of Spark, what the queries return.
 
 They are in DuckDB's dialect and expect one view per table of the data folder. A statement builds on
-others by naming them in a first line ``-- uses: first, second``. Writing ``first as input`` makes one
-stand in wherever the later ones use ``input``. Files whose names start with an underscore are only
-such building blocks.
+others by naming them in a first line ``-- uses: first, second``. Writing ``first as input`` makes
+one stand in wherever the later ones use ``input``. Files whose names start with an underscore are
+only such building blocks.
 """
 
 from __future__ import annotations

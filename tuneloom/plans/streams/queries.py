@@ -19,7 +19,7 @@ def stream_ingest_tracks(
 ) -> DataFrame:
     """Every arriving listing, converted and either accepted or quarantined."""
     tables = _catch_up(spark, data_dir, output_dir, "ingest", PRIMARY.name)
-    return tables.appended(listings.ACCEPTED).unionByName(tables.appended(listings.QUARANTINED))
+    return tables.read(listings.ACCEPTED).unionByName(tables.read(listings.QUARANTINED))
 
 
 def stream_first_listing(
@@ -27,7 +27,7 @@ def stream_first_listing(
 ) -> DataFrame:
     """Each track's first labelled listing, kept up to date while listings arrive out of order."""
     tables = _catch_up(spark, data_dir, output_dir, "first_listings", PRIMARY.name)
-    return tables.upserted(listings.FIRST_LISTINGS)
+    return tables.read(listings.FIRST_LISTINGS)
 
 
 def stream_class_counts(
@@ -35,7 +35,7 @@ def stream_class_counts(
 ) -> DataFrame:
     """The daily class balance and taxonomy misses of arriving listings."""
     tables = _catch_up(spark, data_dir, output_dir, "class_counts", PRIMARY.name)
-    return tables.upserted(listings.CLASS_COUNTS)
+    return tables.read(listings.CLASS_COUNTS)
 
 
 def stream_score_tracks(
@@ -45,7 +45,7 @@ def stream_score_tracks(
     folder = DataFolder(spark, data_dir, output_dir)
     folder.promote("logistic_regression", *folder.model_ready())
     tables = _catch_up(spark, data_dir, folder.config.output_dir, "scoring", PRIMARY.name)
-    return tables.appended(listings.SCORED)
+    return tables.read(listings.SCORED)
 
 
 def stream_confusion_counts(
@@ -53,7 +53,7 @@ def stream_confusion_counts(
 ) -> DataFrame:
     """Live confusion counts per run and split, with each logged prediction counted once."""
     tables = _catch_up(spark, data_dir, output_dir, "confusion_counts", "predictions")
-    return tables.upserted(predictions.CONFUSION_COUNTS)
+    return tables.read(predictions.CONFUSION_COUNTS)
 
 
 def stream_daily_metrics(
@@ -61,7 +61,7 @@ def stream_daily_metrics(
 ) -> DataFrame:
     """Each run's accuracy and costly errors per day, as predictions are logged."""
     tables = _catch_up(spark, data_dir, output_dir, "daily_metrics", "predictions")
-    return tables.upserted(predictions.DAILY_METRICS)
+    return tables.read(predictions.DAILY_METRICS)
 
 
 def _catch_up(

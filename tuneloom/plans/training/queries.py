@@ -10,11 +10,13 @@ from tuneloom.functions.text import normalize_label
 from tuneloom.jobs.evaluation import label_unlabelled_listings
 from tuneloom.jobs.model_ready import derive_and_split
 from tuneloom.ml.mllib import LogisticClassifier
+from tuneloom.ml.model import GenreModel
 from tuneloom.ml.registry import ModelRegistry
 from tuneloom.ml.sweep import run_sweep
 from tuneloom.ml.training import Run, Trainer, plan_runs
 from tuneloom.operators.features import ModelInputs, with_features
 from tuneloom.operators.joins import local_table
+from tuneloom.operators.splitting import assign_splits
 from tuneloom.plans.data_folder import MODELLING_COLUMNS, DataFolder
 from tuneloom.schema import (
     ARCHIVE_SOURCE,
@@ -44,28 +46,29 @@ TUNING_GRIDS = {
 
 def train_majority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary tracks scored by the baseline, which always names the largest training family."""
-    no_features = ModelInputs(numeric=(), categorical=())
-    return _score_primary(DataFolder(spark, data_dir, inputs=no_features), "dummy")
+    folder = DataFolder(spark, data_dir, inputs=ModelInputs(numeric=(), categorical=()))
+    tracks = assign_splits(folder.cleaned_table([SOURCE, ROW_NO, FAMILY]))
+    return _score_primary(folder.fit("dummy", tracks), tracks)
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary tracks scored by a class-balanced multinomial logistic regression."""
-    return _score_primary(DataFolder(spark, data_dir), LOGISTIC)
+    return _fit_and_score(DataFolder(spark, data_dir), LOGISTIC)
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary tracks scored by a class-balanced forest of 100 fully grown trees."""
-    return _score_primary(DataFolder(spark, data_dir), "random_forest")
+    return _fit_and_score(DataFolder(spark, data_dir), "random_forest")
 
 
 def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary tracks scored by 50 stages of gradient-boosted trees."""
-    return _score_primary(DataFolder(spark, data_dir), "gradient_boosting")
+    return _fit_and_score(DataFolder(spark, data_dir), "gradient_boosting")
 
 
 def train_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary tracks scored by class-balanced linear support vector classifiers."""
-    return _score_primary(DataFolder(spark, data_dir), "linear_svm").drop("confidence")
+    return _fit_and_score(DataFolder(spark, data_dir), "linear_svm").drop("confidence")
 
 
 def train_fine_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +77,7 @@ def train_fine_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = folder.cleaned([*MODELLING_COLUMNS, GENRE])
     relabelled = materialize(cleaned.withColumn("label_key", normalize_label(GENRE)))
     tracks, statistics = derive_and_split(relabelled, folder.config)
-    model = folder.fit(LOGISTIC, tracks, statistics)
-    keep = [ROW_NO, "label_key", SPLIT]
-    scored = model.score(tracks.where(F.col(SOURCE) == PRIMARY_SOURCE), keep)
-    return scored.select(*keep, "prediction", "confidence")
+    return _score_primary(folder.fit(LOGISTIC, tracks, statistics), tracks)
 
 
 def train_shared_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +141,12 @@ def score_unlabelled(
     return label_unlabelled_listings(spark, folder.config)
 
 
-def _score_primary(folder: DataFolder, model_name: str) -> DataFrame:
+def _fit_and_score(folder: DataFolder, model_name: str) -> DataFrame:
     tracks, statistics = folder.model_ready()
-    model = folder.fit(model_name, tracks, statistics)
-    keep = [ROW_NO, FAMILY, SPLIT]
+    return _score_primary(folder.fit(model_name, tracks, statistics), tracks)
+
+
+def _score_primary(model: GenreModel, tracks: DataFrame) -> DataFrame:
+    keep = [ROW_NO, model.target, SPLIT]
     scored = model.score(tracks.where(F.col(SOURCE) == PRIMARY_SOURCE), keep)
     return scored.select(*keep, "prediction", "confidence")

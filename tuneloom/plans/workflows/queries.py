@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tuneloom.config import Config
 from tuneloom.jobs import chain, dashboard
 from tuneloom.jobs.dataset import build_cleaned_table
 from tuneloom.jobs.evaluation import evaluate_promoted
 from tuneloom.jobs.model_ready import build_splits, load_statistics
 from tuneloom.jobs.training import latest_runs, train_and_promote
 from tuneloom.ml.training import DEFAULT_GRIDS
+from tuneloom.operators.diagnostics import ranked_classes
 from tuneloom.operators.exploration import overview
 from tuneloom.operators.reports import flatten_validation_report, split_rows
 from tuneloom.plans.data_folder import DataFolder, read_table
 from tuneloom.schema import ARCHIVE_SOURCE, FAMILY, PRIMARY_SOURCE, ROW_NO, SPLIT
 from tuneloom.sources.stages import SPLIT_TABLES, VALIDATION_REPORT
 
+SPOT_CHECKS = 100
 QUICK_MODELS = {name: DEFAULT_GRIDS[name] for name in ("dummy", "logistic_regression")}
 
 
@@ -61,7 +64,7 @@ def evaluate_best_model(
 
 
 def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the chain, stopping after the data stage and resuming, and show what each stage stored."""
+    """Run the chain, stopping after the data stage and resuming, and show what it stored."""
     config = DataFolder(spark, data_dir, output_dir, models=QUICK_MODELS).config
     chain.run_stages(spark, config, last="data")
     chain.run_stages(spark, config, first="train")
@@ -81,13 +84,25 @@ def search_and_predict(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Search the stored test split, and set the stored regression's answer against each label."""
-    folder = DataFolder(spark, data_dir, output_dir)
-    folder.store_cleaned()
-    build_splits(spark, folder.config)
-    tracks = folder.stages.load(SPLIT_TABLES)
-    folder.promote("logistic_regression", tracks, load_statistics(spark, folder.config))
-
-    searches = read_table(spark, data_dir, "search_terms")
-    hits = dashboard.predict_search_hits(spark, folder.config, searches)
+    config = _store_splits_and_regression(DataFolder(spark, data_dir, output_dir))
+    hits = dashboard.predict_search_hits(spark, config, read_table(spark, data_dir, "search_terms"))
     match = ["search_id", "match_no", ROW_NO, "track_name", "artists"]
     return hits.select(*match, F.col("label").alias(FAMILY), "prediction", "confidence", "is_match")
+
+
+def spot_check_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """A hundred random test tracks, each with the stored regression's twelve likeliest families."""
+    config = _store_splits_and_regression(DataFolder(spark, data_dir, output_dir))
+    drawn = dashboard.predict_random_tracks(spark, config, SPOT_CHECKS, config.seed)
+    ranked = ranked_classes(drawn, ["draw_no", ROW_NO, "track_name", "artists", "label"])
+    return ranked.withColumnRenamed("label", FAMILY)
+
+
+def _store_splits_and_regression(folder: DataFolder) -> Config:
+    folder.store_cleaned()
+    build_splits(folder.spark, folder.config)
+    statistics = load_statistics(folder.spark, folder.config)
+    folder.promote("logistic_regression", folder.stages.load(SPLIT_TABLES), statistics)
+    return folder.config

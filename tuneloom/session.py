@@ -8,12 +8,15 @@ from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # The jobs make many passes with the same expressions; the default of 100 forgets their code.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # HotSpot does not compile longer methods, and wide projections would otherwise make some.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

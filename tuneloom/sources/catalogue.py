@@ -15,7 +15,7 @@ from tuneloom.schema import PRIMARY_SOURCE
 from tuneloom.sources import csv_listings, tables
 from tuneloom.sources.csv_records import CsvFiles
 from tuneloom.sources.csv_scan import scan_single_files
-from tuneloom.sources.kinds import ARCHIVE_FEATURES, ARCHIVE_METADATA, CLIPS, PRIMARY
+from tuneloom.sources.kinds import ARCHIVE_FEATURES, ARCHIVE_METADATA, CLIPS, PRIMARY, FileKind
 from tuneloom.storage import exists, materialize
 
 logger = logging.getLogger(__name__)
@@ -65,7 +65,7 @@ def load_primary(spark: SparkSession, path: str | None, source_name: str) -> Dat
         raise FileNotFoundError(f"The primary source is required, but there is nothing at {path}.")
     if not _is_csv(path):
         return tables.primary_listings(tables.read_ordered_table(spark, path), source_name)
-    files = CsvFiles(scan_single_files(spark, {PRIMARY: path}))
+    files = _open_csv(spark, {PRIMARY: path})
     layout = files.layouts(PRIMARY).first()
     if missing := layout.missing if layout else PRIMARY.required:
         raise MissingColumnsError(f"The {source_name} source", missing)
@@ -77,22 +77,30 @@ def _load_clips(spark: SparkSession, path: str | None) -> DataFrame | None:
         return None
     if not _is_csv(path):
         return tables.clip_listings(tables.read_ordered_table(spark, path))
-    return materialize(csv_listings.clip_listings(CsvFiles(scan_single_files(spark, {CLIPS: path}))))
+    return materialize(csv_listings.clip_listings(_open_csv(spark, {CLIPS: path})))
 
 
-def _load_archive(spark: SparkSession, features: str | None, metadata: str | None) -> Archive | None:
+def _load_archive(
+    spark: SparkSession, features: str | None, metadata: str | None
+) -> Archive | None:
     paths = {ARCHIVE_FEATURES: features, ARCHIVE_METADATA: metadata}
     if not all(_is_present(spark, path, kind.name) for kind, path in paths.items()):
         return None
     if _is_csv(features) != _is_csv(metadata):
         raise ValueError("The archive's features and metadata must be both CSV or both Parquet.")
     if _is_csv(features):
-        return _parse_archive(CsvFiles(scan_single_files(spark, paths)))
+        return _parse_archive(_open_csv(spark, paths))
     return tables.archive_listings(
         tables.read_ordered_table(spark, features), tables.read_ordered_table(spark, metadata)
     )
 
 
+def _open_csv(spark: SparkSession, paths: dict[FileKind, str]) -> CsvFiles:
+    files = CsvFiles(scan_single_files(spark, paths))
+    csv_listings.report_rejected_records(files)
+    return files
+
+
 def _parse_archive(files: CsvFiles) -> Archive:
     archive = csv_listings.archive_listings(files)
     return Archive(materialize(archive.features), materialize(archive.metadata))

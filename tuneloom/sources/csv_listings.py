@@ -43,16 +43,19 @@ def clip_listings(files: CsvFiles) -> DataFrame:
     return adapt_clips(files.resolve(CLIPS, _usable_layouts(files, CLIPS)))
 
 
-def report_rejected_records(files: CsvFiles, stages: Stages) -> None:
-    """Store every rejected record with its file, and warn once for each such file."""
-    rejected = stages.save(REJECTED_RECORDS, files.rejected_records())
-    for delivery, file_name, count in iterate_rows(rejected.groupBy(*FILE).count()):
+def report_rejected_records(files: CsvFiles, stages: Stages | None = None) -> None:
+    """Warn once for each file that has rejected records, and store all of them in ``stages``."""
+    rejected = files.rejected_records()
+    if stages is not None:
+        rejected = stages.save(REJECTED_RECORDS, rejected)
+    per_file = rejected.groupBy(*FILE).agg(F.count("*"), F.min("record_id"))
+    for delivery, file_name, count, first in iterate_rows(per_file):
         logger.warning(
-            "Rejected %d records of %s in delivery %s for having too many fields; see %s.",
+            "Rejected %d records of %s in delivery %s for too many fields, first record %d.",
             count,
             file_name,
             delivery,
-            stages.path(REJECTED_RECORDS),
+            first,
         )
 
 
@@ -74,4 +77,4 @@ def _warn_about_absent_files(files: CsvFiles, kind: FileKind) -> None:
     has_file = F.bool_or(F.col("file_name") == kind.file_name).alias("has_file")
     lacking = files.headers.groupBy(DELIVERY).agg(has_file).where("NOT has_file")
     for delivery, _ in iterate_rows(lacking):
-        logger.warning("Delivery %s has no %s, so that source is skipped.", delivery, kind.file_name)
+        logger.warning("Delivery %s has no %s; skipping that source.", delivery, kind.file_name)

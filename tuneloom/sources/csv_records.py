@@ -73,11 +73,12 @@ class CsvFiles:
             constant(kind.candidates, "map<string, array<string>>"),
             lambda _, names: F.get(F.array_intersect(names, F.col("column_names")), 0),
         )
+        required = constant(kind.required, "array<string>")
         return (
             self.headers.where(F.col("file_name") == kind.file_name)
             .withColumn("origins", origins)
             .withColumn(SUPPLIED, F.expr("map_keys(map_filter(origins, (k, v) -> v IS NOT NULL))"))
-            .withColumn("missing", F.array_except(constant(kind.required, "array<string>"), SUPPLIED))
+            .withColumn("missing", F.array_except(required, SUPPLIED))
         )
 
     def column_check(self, kind: FileKind) -> DataFrame:
@@ -147,7 +148,7 @@ def _read_headers(records: DataFrame) -> DataFrame:
     header_records = F.least(F.col("depth") + has_index_record.cast("int"), F.size("head"))
     flattened_names = """
         transform(head[0].fields, (_, i) -> if(i = 0, 'track_id', array_join(
-            array_remove(transform(slice(head, 1, depth), level -> get(level.fields, i)), ''), '_')))
+            transform(slice(head, 1, depth), level -> nullif(get(level.fields, i), '')), '_')))
     """
     return (
         heads.withColumn("depth", depth)
@@ -168,6 +169,7 @@ def _starts_with_id(record_index: str) -> Column:
 def _read_flags_per_file(rows: DataFrame) -> DataFrame:
     """Convert the flag column by value in files where it is all numbers, elsewhere by spelling."""
     number = to_number(FLAG_COLUMN)
-    files = rows.groupBy(DELIVERY).agg((F.count(number) == F.count(FLAG_COLUMN)).alias("is_numeric"))
+    is_numeric = F.count(number) == F.count(FLAG_COLUMN)
+    files = rows.groupBy(DELIVERY).agg(is_numeric.alias("is_numeric"))
     flag = F.when(F.col("is_numeric"), (number != 0).cast("double")).otherwise(to_flag(FLAG_COLUMN))
     return join_lookup(rows, files, [DELIVERY]).withColumn(FLAG_COLUMN, flag).drop("is_numeric")

@@ -1,9 +1,9 @@
 """Turn CSV files on disk into a records table, reading even one huge file in parallel.
 
 A quoted field may hold line breaks, so Spark's own multi-line reader gives each file to one task.
-Here files are read as plain lines, block by block. A line ends a record if the file has an even
-number of quotes up to there, which follows from a count within the block and the totals of the
-blocks before it. Quoting must therefore be well formed: a field that holds a quote is quoted.
+Here files are read as plain lines, block by block. Whether a block starts inside a quoted field
+depends on all that comes before it, so each block is worked through for both cases. A pass over one
+row per block then tells which case applies, and only records of several lines are put together.
 """
 
 from __future__ import annotations
@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tuneloom.functions.csv import quote_count
+from tuneloom.functions.csv import leaves_field_open
+from tuneloom.operators.columns import project
 from tuneloom.operators.joins import join_lookup, salted_join, settle
 from tuneloom.operators.ordering import number_rows
 from tuneloom.sources.adapters import DELIVERY
@@ -70,13 +71,12 @@ def scan_single_files(spark: SparkSession, paths: Mapping[FileKind, str]) -> Dat
 
 def scan_records(spark: SparkSession, pattern: str) -> DataFrame:
     """``path``, ``record_no`` (from 0) and ``record_text`` of each non-empty record."""
-    lines = materialize(_number_lines(spark, pattern))
+    lines = materialize(_read_lines(spark, pattern))
     placed = join_lookup(lines, _place_blocks(lines), ["path", "block"]).selectExpr(
         "path",
-        "struct(block, line_no, line) AS piece",
-        "parity = start_parity AND flip = 0 AS is_whole",
-        """records_before + if(start_parity = 1, odd_lines, line_no - odd_lines)
-           - int(parity = start_parity) AS record_no""",
+        "struct(block, serial, line) AS piece",
+        "records_before + if(starts_open, if_open, if_closed).ends_before AS record_no",
+        "if(starts_open, if_open, if_closed).is_whole AS is_whole",
     )
     whole = placed.where("is_whole").select("path", "record_no", "piece.line")
     rejoined = (
@@ -88,43 +88,71 @@ def scan_records(spark: SparkSession, pattern: str) -> DataFrame:
     return whole.union(rejoined).selectExpr("path", "record_no", text).where("record_text != ''")
 
 
-def _number_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Each line with its place in its block and the parity of the block's quotes up to its end."""
+def _read_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """Each line with its place among its block's records, ``if_open`` and ``if_closed``."""
     lines = spark.read.text(pattern, lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
-        (quote_count("value") % 2).alias("flip"),
+        leaves_field_open("value", starts_open=False).alias("opens"),
+        leaves_field_open("value", starts_open=True).alias("keeps_open"),
     )
-    so_far = (
-        Window.partitionBy("path", "block")
-        .orderBy("serial")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    counted = lines.withColumns(
-        {"line_no": F.row_number().over(so_far), "parity": F.sum("flip").over(so_far) % 2}
-    )
-    return counted.withColumn("odd_lines", F.sum("parity").over(so_far)).drop("serial")
+    in_block = Window.partitionBy("path", "block").orderBy("serial")
+
+    def place(starts_open: bool) -> Column:
+        ends = ~_is_open_after(starts_open)
+        follows_an_end = F.lag(ends, default=not starts_open).over(in_block)
+        return F.struct(
+            ends.alias("ends"),
+            (F.count_if(ends).over(in_block) - ends.cast("int")).alias("ends_before"),
+            (follows_an_end & ends).alias("is_whole"),
+        )
+
+    places = {"if_open": place(True), "if_closed": place(False)}
+    return project(_follow_quotes(lines, in_block), ["path", "block", "serial", "line"], places)
 
 
 def _place_blocks(lines: DataFrame) -> DataFrame:
     """Per block, whether it starts inside a quoted field and how many records end before it."""
     blocks = lines.groupBy("path", "block").agg(
-        F.expr("count(*) AS lines"), F.expr("sum(parity) AS odd"), F.expr("sum(flip) AS flips")
+        F.expr("NOT max_by(if_closed.ends, serial) AS opens"),
+        F.expr("NOT max_by(if_open.ends, serial) AS keeps_open"),
+        F.expr("count_if(if_closed.ends) AS ends_if_closed"),
+        F.expr("count_if(if_open.ends) AS ends_if_open"),
     )
-    in_file = Window.partitionBy("path")
-    so_far = in_file.orderBy("block")
-    ends = F.expr("if(start_parity = 1, odd, lines - odd)")
+    in_file = Window.partitionBy("path").orderBy("block")
+    ends_open = _is_open_after(starts_open=False)
+    ends = F.expr("if(starts_open, ends_if_open, ends_if_closed)")
     placed = settle(
-        blocks.withColumn("start_parity", (F.sum("flips").over(so_far) - F.col("flips")) % 2).select(
+        _follow_quotes(blocks, in_file)
+        .withColumn("starts_open", F.lag(ends_open, default=False).over(in_file))
+        .select(
             "path",
             "block",
-            "start_parity",
-            (F.sum(ends).over(so_far) - ends).alias("records_before"),
-            (F.sum("flips").over(in_file) % 2 == 1).alias("is_unbalanced"),
+            "starts_open",
+            (F.sum(ends).over(in_file) - ends).alias("records_before"),
+            (ends_open & F.lead("block").over(in_file).isNull()).alias("is_cut_short"),
         )
     )
-    if broken := placed.where("is_unbalanced").first():
-        raise ValueError(f"{broken.path} has a quote that is never closed.")
+    if broken := placed.where("is_cut_short").first():
+        raise ValueError(f"{broken.path} has a quoted field that is never closed.")
     return placed
+
+
+def _follow_quotes(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Prepare :func:`_is_open_after` for a run of lines, or of blocks.
+
+    Each step says whether it ``opens`` a closed state and whether it ``keeps_open`` an open one. So
+    it passes the state on, flips it, or fixes it whatever it was. The state after any step is the
+    last fixed one, flipped as often as there have been flips since.
+    """
+    flips = F.count_if(F.expr("opens AND NOT keeps_open")).over(in_order)
+    fixed = F.expr("if(opens = keeps_open, opens != is_flipped, NULL)")
+    return steps.withColumn("is_flipped", flips % 2 == 1).withColumn(
+        "unflipped_state", F.last(fixed, ignorenulls=True).over(in_order)
+    )
+
+
+def _is_open_after(starts_open: bool) -> Column:
+    return F.expr(f"coalesce(unflipped_state, {starts_open}) != is_flipped")

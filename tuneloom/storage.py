@@ -114,7 +114,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Cut the lineage of rows that are read whole many times, by a checkpoint in the shared folder."""
+    """Checkpoint rows that are read whole many times, in the shared folder."""
     context = frame.sparkSession.sparkContext
     folder = shared_folder(frame.sparkSession)
     if context.getCheckpointDir() is None:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tuneloom.operators.columns import require_columns
 from tuneloom.sources.keyed_table import KeyedTable
-from tuneloom.storage import join_path
+from tuneloom.storage import join_path, latest_commit
 
 LISTING_SCHEMA = """
     row_no long, track_id string, track_name string, artists string, album_name string,
@@ -67,10 +67,6 @@ class StreamTables:
         """Start appending a stream's rows to a table."""
         return self._writer(name, rows).format("parquet").start(self._path(name))
 
-    def appended(self, name: str) -> DataFrame:
-        """The rows that :meth:`append` has committed."""
-        return self.spark.read.parquet(self._path(name))
-
     def upsert(
         self,
         name: str,
@@ -78,7 +74,7 @@ class StreamTables:
         keys: Sequence[str],
         to_rows: Callable[[DataFrame, KeyedTable], DataFrame] | None = None,
     ) -> StreamingQuery:
-        """Start keeping the changed rows of a streaming aggregate in a keyed table.
+        """Start keeping the new and changed rows of a stream in a keyed table.
 
         Each batch is committed under its own number, so a replayed batch changes nothing.
         ``to_rows`` can turn a batch of updates into the rows to store, given the table so far. It
@@ -95,9 +91,12 @@ class StreamTables:
 
         return self._writer(name, updates).outputMode("update").foreachBatch(commit).start()
 
-    def upserted(self, name: str) -> DataFrame:
-        """The rows that :meth:`upsert` has committed."""
-        return KeyedTable.open(self.spark, self._path(name)).read()
+    def read(self, name: str) -> DataFrame:
+        """The committed rows of a table of either kind."""
+        path = self._path(name)
+        if latest_commit(self.spark, path) is None:
+            return self.spark.read.parquet(path)
+        return KeyedTable.open(self.spark, path).read()
 
     def _path(self, name: str) -> str:
         return join_path(self.root, name, "table")

@@ -49,7 +49,7 @@ def start_ingest(
 
 
 def start_first_listings(listings: DataFrame, tables: StreamTables) -> list[StreamingQuery]:
-    """Keep each track's labelled listing with the smallest ``row_no``, and its number of listings."""
+    """Keep each track's labelled listing with the smallest ``row_no``, and count them all."""
     labelled = listings.where(has_text(GENRE)).select(ROW_NO, "track_id", "track_name", GENRE)
     firsts = keep_first(labelled, ["track_id"], [ROW_NO], "listing_count")
     with state_on_disk(listings.sparkSession):
@@ -70,7 +70,15 @@ def start_class_counts(
     return [tables.upsert(CLASS_COUNTS, counts, keys)]
 
 
-def start_scoring(listings: DataFrame, tables: StreamTables, model: GenreModel) -> list[StreamingQuery]:
+def start_scoring(
+    listings: DataFrame, tables: StreamTables, model: GenreModel
+) -> list[StreamingQuery]:
     """Append a prediction for every listing, however incomplete."""
-    scored = model.score_listings(primary_listings(listings), [ROW_NO, "track_id"])
-    return [tables.append(SCORED, scored.select(ROW_NO, "track_id", "prediction", "confidence"))]
+
+    def predict(rows: DataFrame) -> DataFrame:
+        scored = model.score_listings(primary_listings(rows), [ROW_NO, "track_id"])
+        return scored.select(ROW_NO, "track_id", "prediction", "confidence")
+
+    if model.classifier.scores_row_by_row:
+        return [tables.append(SCORED, predict(listings))]
+    return [tables.upsert(SCORED, listings, [ROW_NO], lambda batch, _: predict(batch))]

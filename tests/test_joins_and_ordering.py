@@ -58,11 +58,10 @@ def test_a_lookup_of_few_but_long_rows_is_not_broadcast(spark, monkeypatch):
 @pytest.mark.parametrize("size", [3, 300])
 def test_attach_adds_a_dictionary_of_any_length(table, size):
     entries = {str(n): (2**63 - 1 - n, n / 2) for n in range(size)}
-    attached = attach(
-        table("name string", ("1",), ("none",), (None,)), "name", entries, "a long, b double"
-    )
-    assert attached.columns == ["name", "a", "b"]
-    assert tuples(attached) == [(None, None, None), ("1", 2**63 - 2, 0.5), ("none", None, None)]
+    rows = table("place int, name string", *enumerate(["1", "none", None]))
+    attached = attach(rows, "name", entries, "a long, b double")
+    assert attached.columns == ["place", "name", "a", "b"]
+    assert [row[2:] for row in tuples(attached)] == [(2**63 - 2, 0.5), (None, None), (None, None)]
 
 
 def test_keep_first_takes_whole_rows_and_treats_null_keys_as_equal(table):

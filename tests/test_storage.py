@@ -20,7 +20,7 @@ def test_a_csv_export_loses_nothing_and_replaces_the_last_one(spark, table, tmp_
     texts = [
         None, "", " ", "NA", "None", "007", " padded\t", '""', "\\", 'a\\"', "#x", "x" * 40_000
     ]
-    texts += ["".join(rng.choices('a ,"\\\n\r\tЖ🎵', k=rng.randint(1, 6))) for _ in range(400)]
+    texts += ["".join(rng.choices('a ,"\\\n\r\t\0Ж🎵', k=rng.randint(1, 6))) for _ in range(400)]
     numbers = [None, 0.1 + 0.2, -1e-300, 1e21]
     rows = table(
         "first string, row_no long, number double, last string",

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-This is the only module that broadcasts, and it does so only after measuring the table.
+A table is broadcast only after it has been measured.
 """
 
 from __future__ import annotations
@@ -64,15 +64,17 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a lookup table: by broadcast if it is small, else by a salted shuffle.
 
-    ``how`` is ``inner`` or ``left``. A stream's keys cannot be counted ahead of time, so a stream
-    meets a large lookup in a plain join.
+    ``how`` is ``inner`` or ``left``, and the lookup's other columns are appended. A stream's keys
+    cannot be counted ahead of time, so a stream meets a large lookup in a plain join.
     """
     lookup = settle(lookup)
     if lookup.isLocal():
-        return rows.join(F.broadcast(lookup), list(on), how)
-    if rows.isStreaming:
-        return rows.join(lookup, list(on), how)
-    return salted_join(rows, lookup, on, how)
+        joined = rows.join(F.broadcast(lookup), list(on), how)
+    elif rows.isStreaming:
+        joined = rows.join(lookup, list(on), how)
+    else:
+        joined = salted_join(rows, lookup, on, how)
+    return joined.select(*rows.columns, *(name for name in lookup.columns if name not in on))
 
 
 def keep_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -84,7 +86,7 @@ def keep_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     few = keys.head(MAX_INLINE_ENTRIES + 1)
     if len(few) <= MAX_INLINE_ENTRIES:
         return rows.where(F.col(key).isin([value for (value,) in few]))
-    return join_lookup(rows, keys, [key]).select(*rows.columns)
+    return join_lookup(rows, keys, [key])
 
 
 def attach(

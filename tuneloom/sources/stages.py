@@ -29,9 +29,16 @@ _WRITE_OPTIONS = {
     "json": {"ignoreNullFields": False},
 }
 _READ_OPTIONS = {
-    # An unquoted empty field is always null. Naming a null token that no field can hold keeps a
-    # quoted empty field apart from it, as empty text.
-    "csv": {**_LOSSLESS_CSV, "multiLine": True, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"},
+    "csv": {
+        **_LOSSLESS_CSV,
+        "multiLine": True,
+        "mode": "FAILFAST",
+        # An unquoted empty field is always null. Naming a null token that no field can hold keeps
+        # a quoted empty field apart from it, as empty text.
+        "nullValue": uuid.uuid4().hex,
+        # Left unset this is the NUL character, which would then be lost before a quote.
+        "charToEscapeQuoteEscaping": '"',
+    },
     "json": {"mode": "FAILFAST"},
 }
 

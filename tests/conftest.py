@@ -61,5 +61,6 @@ def setting(spark):
 def nothing_is_small(monkeypatch, setting):
     """Make every lookup take the route for tables that are too large to broadcast."""
     monkeypatch.setattr("tuneloom.operators.joins.MAX_INLINE_ENTRIES", 0)
-    monkeypatch.setattr("tuneloom.operators.joins.MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("tuneloom.operators.joins.MAX_LOCAL_ROWS", 0)
+    monkeypatch.setattr("tuneloom.operators.joins.MAX_BROADCAST_BYTES", 0)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -165,7 +165,7 @@ def test_archive_shortcuts_agree_with_forming_all_pairs(spark, table, taxonomy):
         return tuples(tracks.select("row_no", *CANONICAL_COLUMNS))
 
     assert cleaned(condensed) == cleaned(pairs)
-    assert condensed.groupBy().sum("listing_count").first()[0] == pairs.count()
+    assert catalogue.count() == pairs.count()
     assert tuples(catalogue.null_counts()) == tuples(
         count_nulls(pairs, ["source_dataset"], TRACK_COLUMNS)
     )

@@ -196,11 +196,13 @@ def test_a_missing_configuration_ends_with_a_message(tmp_path, caplog):
 
 
 def test_unusable_delivered_files_do_not_stop_the_others(spark, tmp_path, caplog):
+    # The incomplete and corrupted files are made up for the test.
     folder = tmp_path / "deliveries"
     write_csv(folder / "10" / "spotify_tracks.csv", [listing(1, track_genre="pop"), listing(2)])
     write_csv(folder / "2" / "spotify_tracks.csv", [listing(1)], TRACK_COLUMNS[::-1])
     write_csv(folder / "3" / "spotify_tracks.csv", [listing(3)], TRACK_COLUMNS[2:])
     (folder / "3" / "gtzan_features.csv").write_text("label\nambient\none,too many\n")
+    (folder / "2" / "gtzan_features.csv").write_text('label\nrock\n"cut sho')
     config = Config(
         str(tmp_path / "output"), taxonomy=FAMILIES, cleaning=CleaningRules(min_class_rows=1)
     )
@@ -215,4 +217,5 @@ def test_unusable_delivered_files_do_not_stop_the_others(spark, tmp_path, caplog
     assert stages.load(REJECTED_RECORDS).first().record_text == "one,too many"
     warning = "spotify_tracks.csv of delivery 3: it has no column for track_id, track_name"
     assert warning in caplog.text
+    assert "2/gtzan_features.csv: it has a quoted field that is never closed" in caplog.text
     assert _reports(config, "validation")[0]["summary"]["raw_rows"] == 4

@@ -50,9 +50,16 @@ def test_a_large_lookup_is_stored_and_shuffled(spark, nothing_is_small):
     assert len(list(iterate_rows(lookup))) == 3
 
 
-def test_a_lookup_of_few_but_long_rows_is_not_broadcast(spark, monkeypatch):
-    monkeypatch.setattr("tuneloom.operators.joins.MAX_BROADCAST_BYTES", 1000)
-    assert not settle(spark.range(2).select(F.repeat(F.lit("x"), 600).alias("text"))).isLocal()
+@pytest.mark.parametrize(("length", "is_broadcast"), [(600, True), (6000, False)])
+def test_a_lookup_of_long_rows_is_judged_by_its_bytes(
+    spark, monkeypatch, setting, length, is_broadcast
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("tuneloom.operators.joins.MAX_LOCAL_BYTES", 1000)
+    monkeypatch.setattr("tuneloom.operators.joins.MAX_BROADCAST_BYTES", 10_000)
+    lookup = spark.range(2).withColumn("text", F.repeat(F.lit("x"), length))
+    assert not settle(lookup).isLocal()
+    assert ("Broadcast" in plan_text(join_lookup(spark.range(9), lookup, ["id"]))) == is_broadcast
 
 
 @pytest.mark.parametrize("size", [3, 300])

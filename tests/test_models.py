@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.catalogues import canonical, learnable_listings
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, plan_text, tuples
 from tuneloom.ml import kernels
 from tuneloom.ml.model import GenreModel
 from tuneloom.ml.training import Run, Trainer, plan_runs
@@ -137,8 +137,9 @@ def test_a_forest_too_large_to_broadcast_votes_the_same(trainer, held_out, monke
 
     monkeypatch.setattr("tuneloom.ml.forest.MAX_BROADCAST_FOREST_BYTES", 0)
     large = replace(model, classifier=replace(model.classifier))
-    assert not large.classifier.scores_row_by_row
-    assert_same_rows(large.score(rows, ["row_no"]), in_place)
+    shuffled = large.score(rows, ["row_no"])
+    assert "Join" in plan_text(shuffled)
+    assert_same_rows(shuffled, in_place)
 
 
 @pytest.mark.parametrize("seed", range(10))

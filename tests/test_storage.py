@@ -65,7 +65,17 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(
         assert sorted(map(tuple, stored.read().collect()), key=str) == sorted(
             expected.items(), key=str
         )
-    assert latest_commit(spark, str(tmp_path))["parts"][0]["folder"].startswith("snapshot")
+    assert latest_commit(spark, str(tmp_path))["parts"][0]["folder"].startswith("folded")
+
+
+def test_small_changes_never_rewrite_a_large_keyed_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tuneloom.sources.keyed_table.MAX_PARTS", 2)
+    stored = KeyedTable(spark, str(tmp_path), ["id"])
+    for step, size in enumerate([50_000, 3, 2, 1]):
+        stored.upsert(spark.range(size).withColumn("step", F.lit(step)))
+    first, _ = latest_commit(spark, str(tmp_path))["parts"]
+    assert first["folder"].startswith("changes")
+    assert tuples(stored.read().where("id < 4")) == [(0, 3), (1, 2), (2, 1), (3, 0)]
 
 
 def test_failed_and_replayed_upserts_leave_a_keyed_table_as_it_was(spark, tmp_path):

@@ -19,7 +19,13 @@ def run_together(
     """
     pool = ThreadPoolExecutor(at_most)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(_inheriting(spark, step)) for step in steps]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def _inheriting(spark: SparkSession, step: Callable[[], Any]) -> Callable[[], Any]:
+    # With PYSPARK_PIN_THREAD off, PySpark has nothing to pass on and returns no decorator.
+    decorator = inheritable_thread_target(spark)
+    return decorator(step) if callable(decorator) else step

@@ -87,8 +87,14 @@ def export_csv(spark: SparkSession, config: Config, table: Output = CLEANED) ->
 
 def _publish(spark: SparkSession, catalogue: Catalogue, taxonomy: Taxonomy, config: Config) -> None:
     stages = Stages(spark, config.output_dir)
-    cleaned = stages.save(CLEANED, clean_catalogue(catalogue, taxonomy, config))
-    report = validation_report(catalogue, cleaned, config.inputs, config.acceptance)
+    cleaned, raw_rows = run_together(
+        spark,
+        [
+            lambda: stages.save(CLEANED, clean_catalogue(catalogue, taxonomy, config)),
+            catalogue.count,
+        ],
+    )
+    report = validation_report(cleaned, raw_rows, config.inputs, config.acceptance)
     summary = stages.save(VALIDATION_REPORT, report).first().summary
     logger.info("Kept %d tracks of %d listings.", summary.cleaned_rows, summary.raw_rows)
     if not (summary.meets_minimum_rows and summary.meets_minimum_features):

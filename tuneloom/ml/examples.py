@@ -27,11 +27,6 @@ class Classifier(ABC):
 
     gives_probabilities: ClassVar[bool] = True
 
-    @property
-    def scores_row_by_row(self) -> bool:
-        """Whether :meth:`with_scores` is a plain projection, which a stream can run."""
-        return True
-
     @abstractmethod
     def with_scores(self, rows: DataFrame) -> DataFrame:
         """Add ``scores``, one number per class, from the array ``features``. The largest wins."""

@@ -77,12 +77,8 @@ class DeepForest(Classifier):
     branches: DataFrame
     class_count: int
 
-    @property
-    def scores_row_by_row(self) -> bool:
-        return self._shared is not None
-
     def with_scores(self, rows: DataFrame) -> DataFrame:
-        voted = self._vote_in_place(rows) if self.scores_row_by_row else self._vote_by_shuffle(rows)
+        voted = self._vote_in_place(rows) if self._shared else self._vote_by_shuffle(rows)
         # A branch whose bootstrap sample was empty does not exist, so a tiny forest may not vote.
         undecided = F.array_repeat(F.lit(1 / self.class_count), self.class_count)
         return voted.select(*rows.columns, F.coalesce("scores", undecided).alias("scores"))
@@ -217,6 +213,7 @@ def _fit_trunks(
     if examples.count > branch_rows:
         visits = _with_leaves(model, examples.rows).select(F.posexplode("leaves"))
         crowded = visits.groupBy("pos", "col").count().where(F.col("count") > branch_rows)
+        # At most 2 ** MAX_TRUNK_DEPTH rows per tree.
         for tree, leaf, size in crowded.collect():
             parts[tree, int(leaf)] = math.ceil(size / branch_rows)
     return Trunks(model, parts), depths

@@ -112,6 +112,10 @@ class Catalogue:
             return flat
         return flat.unionByName(self.archive.condensed().select(*columns))
 
+    def count(self) -> int:
+        """The number of :meth:`listings`, without forming them."""
+        return self.condensed().agg(F.sum(LISTING_COUNT)).first()[0] or 0
+
     def null_counts(self) -> DataFrame:
         """Per source, ``row_count`` and the number of listings that lack each track column."""
         counts = count_nulls(self.flat, [SOURCE], TRACK_COLUMNS)

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A table is broadcast only after it has been measured.
+A lookup is measured before it is used, and its size picks the route: a literal, a broadcast from
+the plan, a broadcast from a scratch table, or a salted shuffle. The result is the same on each.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from tuneloom.functions.literals import constant
 from tuneloom.storage import materialize
 
 MAX_INLINE_ENTRIES = 64
-MAX_BROADCAST_ROWS = 100_000
-MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_LOCAL_ROWS = 100_000
+MAX_LOCAL_BYTES = 32 * 2**20
+MAX_BROADCAST_BYTES = 256 * 2**20
 
 PAIRS_PER_SALT = 100_000
 MAX_SALTED_KEYS = 10_000
@@ -36,27 +38,27 @@ def local_table(
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(schema))
     frame = spark.createDataFrame(table, schema)
-    return frame if _may_broadcast(table) else materialize(frame)
+    return frame if _fits_in_plan(table) else materialize(frame)
 
 
 def settle(summary: DataFrame) -> DataFrame:
     """Compute a table that is expected to be small, so that it can be used many times.
 
-    Within the broadcast limits the result is a local relation (``isLocal()`` is true). A table that
+    Within the local limits the result is a local relation (``isLocal()`` is true). A table that
     turns out to be larger is written to the shared folder instead.
     """
     if summary.isLocal():
         return summary
-    head = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if _may_broadcast(head):
+    head = summary.limit(MAX_LOCAL_ROWS + 1).toArrow()
+    if _fits_in_plan(head):
         return summary.sparkSession.createDataFrame(head, summary.schema)
     return materialize(summary)
 
 
 def iterate_rows(summary: DataFrame) -> Iterator[Row]:
     """Go through a table that is expected to be small; a partition at a time if it is not."""
-    head = summary.limit(MAX_BROADCAST_ROWS + 1).collect()
-    return iter(head) if len(head) <= MAX_BROADCAST_ROWS else summary.toLocalIterator()
+    head = summary.limit(MAX_LOCAL_ROWS + 1).collect()
+    return iter(head) if len(head) <= MAX_LOCAL_ROWS else summary.toLocalIterator()
 
 
 def join_lookup(
@@ -68,7 +70,7 @@ def join_lookup(
     cannot be counted ahead of time, so a stream meets a large lookup in a plain join.
     """
     lookup = settle(lookup)
-    if lookup.isLocal():
+    if lookup.isLocal() or _unpacked_bytes(lookup) <= MAX_BROADCAST_BYTES:
         joined = rows.join(F.broadcast(lookup), list(on), how)
     elif rows.isStreaming:
         joined = rows.join(lookup, list(on), how)
@@ -150,8 +152,13 @@ def salted_join(
     )
 
 
-def _may_broadcast(table: pa.Table) -> bool:
-    return table.num_rows <= MAX_BROADCAST_ROWS and table.nbytes <= MAX_BROADCAST_BYTES
+def _fits_in_plan(table: pa.Table) -> bool:
+    return table.num_rows <= MAX_LOCAL_ROWS and table.nbytes <= MAX_LOCAL_BYTES
+
+
+def _unpacked_bytes(table: DataFrame) -> int:
+    """A generous measure of a table's size in memory, of which its compressed files say little."""
+    return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
 
 
 def _hot_key_grids(left: DataFrame, right: DataFrame, on: list[str], cell_pairs: int) -> DataFrame:

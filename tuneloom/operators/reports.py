@@ -4,17 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tuneloom.concurrency import run_together
 from tuneloom.operators.features import DERIVED_FEATURES, ModelInputs
-from tuneloom.operators.integration import LISTING_COUNT, Catalogue, count_nulls
-from tuneloom.operators.joins import settle
+from tuneloom.operators.integration import count_nulls
+from tuneloom.operators.joins import local_table, settle
 from tuneloom.operators.metrics import MetricRules, class_report, confusion_rows, headline_metrics
+from tuneloom.operators.splitting import count_classes
 from tuneloom.schema import CANONICAL_COLUMNS, FAMILY, ROW_NO, SOURCE, SPLIT, TRACK_KEY
 
-_VALIDATION_SECTIONS = ("missing_values", "source_distribution", "target_distribution")
+_VALIDATION_SCHEMA = """
+    summary struct<
+        raw_rows long, cleaned_rows long, raw_columns int, cleaned_columns int,
+        usable_feature_count int, duplicate_track_source_pairs long,
+        meets_minimum_rows boolean, meets_minimum_features boolean>,
+    missing_values map<string, long>,
+    source_distribution map<string, long>,
+    target_distribution map<string, long>"""
 
 
 @dataclass(frozen=True)
@@ -26,50 +36,42 @@ class Acceptance:
 
 
 def validation_report(
-    catalogue: Catalogue,
     cleaned: DataFrame,
+    raw_rows: int,
     inputs: ModelInputs = ModelInputs(),
     acceptance: Acceptance = Acceptance(),
 ) -> DataFrame:
     """One row that describes a cleaned table: a summary, its nulls, its sources and its classes."""
     columns = tuple(name for name in cleaned.columns if name != ROW_NO)
-    usable = sum(name in (*columns, *DERIVED_FEATURES) for name in inputs.features)
-    counts = settle(
-        count_nulls(cleaned.withColumn("cell", F.struct(SOURCE, FAMILY)), ["cell"], columns)
-    )
-
-    def distribution(name: str) -> Column:
-        sizes = counts.groupBy(F.col("cell")[name].alias("item")).agg(F.sum("row_count").alias("n"))
-        return sizes.agg(_sorted_map("item", "n")).scalar()
-
-    raw_rows = catalogue.condensed().agg(_total(LISTING_COUNT)).scalar()
-    distinct_tracks = cleaned.select(*TRACK_KEY).distinct().agg(F.count("*")).scalar()
-    totals = counts.agg(
-        _total("row_count").alias("cleaned_rows"),
-        F.map_from_arrays(F.lit(list(columns)), F.array(*map(_total, columns))).alias("nulls"),
-    )
-    return totals.select(
-        F.struct(
-            raw_rows.alias("raw_rows"),
-            "cleaned_rows",
-            F.lit(len(CANONICAL_COLUMNS)).alias("raw_columns"),
-            F.lit(len(columns)).alias("cleaned_columns"),
-            F.lit(usable).alias("usable_feature_count"),
-            (F.col("cleaned_rows") - distinct_tracks).alias("duplicate_track_source_pairs"),
-            (F.col("cleaned_rows") >= acceptance.min_rows).alias("meets_minimum_rows"),
-            F.lit(usable >= acceptance.min_features).alias("meets_minimum_features"),
-        ).alias("summary"),
-        F.col("nulls").alias("missing_values"),
-        distribution(SOURCE).alias("source_distribution"),
-        distribution(FAMILY).alias("target_distribution"),
+    (rows, *nulls), distinct_tracks, sources, classes = run_together(
+        cleaned.sparkSession,
+        [
+            count_nulls(cleaned, [], columns).first,
+            cleaned.select(*TRACK_KEY).distinct().count,
+            partial(count_classes, cleaned, SOURCE),
+            partial(count_classes, cleaned, FAMILY),
+        ],
     )
+    usable = sum(name in (*columns, *DERIVED_FEATURES) for name in inputs.features)
+    summary = {
+        "raw_rows": raw_rows,
+        "cleaned_rows": rows,
+        "raw_columns": len(CANONICAL_COLUMNS),
+        "cleaned_columns": len(columns),
+        "usable_feature_count": usable,
+        "duplicate_track_source_pairs": rows - distinct_tracks,
+        "meets_minimum_rows": rows >= acceptance.min_rows,
+        "meets_minimum_features": usable >= acceptance.min_features,
+    }
+    report = (summary, list(zip(columns, nulls)), _largest_first(sources), _largest_first(classes))
+    return local_table(cleaned.sparkSession, [report], _VALIDATION_SCHEMA)
 
 
 def flatten_validation_report(report: DataFrame) -> DataFrame:
     """One row per ``(section, item)`` with its number; true and false become 1 and 0."""
     items = report.schema["summary"].dataType.names
     summary = ", ".join(f"'{item}', bigint(summary.{item})" for item in items)
-    sections = ", ".join(f"'{name}', {name}" for name in _VALIDATION_SECTIONS)
+    sections = ", ".join(f"'{name}', {name}" for name in report.columns if name != "summary")
     return report.selectExpr(
         f"explode(map('summary', map({summary}), {sections})) AS (section, items)"
     ).selectExpr("section", "explode(items) AS (item, item_value)")
@@ -139,5 +141,5 @@ def _total(name: str) -> Column:
     return F.expr(f"coalesce(sum({name}), 0)")
 
 
-def _sorted_map(key: str, value: str) -> Column:
-    return F.map_from_entries(F.sort_array(F.collect_list(F.struct(key, value))))
+def _largest_first(sizes: dict[str, int]) -> list[tuple[str, int]]:
+    return sorted(sizes.items(), key=lambda entry: (-entry[1], entry[0]))

@@ -8,6 +8,7 @@ row per block then tells which case applies, and only records of several lines a
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import reduce
 
@@ -16,13 +17,15 @@ from pyspark.sql import functions as F
 
 from tuneloom.functions.csv import leaves_field_open
 from tuneloom.operators.columns import project
-from tuneloom.operators.joins import join_lookup, salted_join, settle
+from tuneloom.operators.joins import iterate_rows, join_lookup, salted_join, settle
 from tuneloom.operators.ordering import number_rows
 from tuneloom.sources.adapters import DELIVERY
 from tuneloom.sources.csv_records import FILE
 from tuneloom.sources.kinds import FILE_KINDS, FileKind
 from tuneloom.storage import join_path, matching_names, materialize
 
+logger = logging.getLogger(__name__)
+
 _RECORDS_PER_FILE = 2**38
 
 
@@ -38,7 +41,7 @@ def scan_deliveries(
     pattern = join_path(folder, "*", "{" + ",".join(kind.file_name for kind in FILE_KINDS) + "}")
     if not any(matching_names(spark, pattern)):
         raise FileNotFoundError(f"There are no deliveries in {folder}.")
-    records = scan_records(spark, pattern).selectExpr(
+    records = scan_records(spark, pattern, skip_broken_files=True).selectExpr(
         f"url_decode(replace(split_part(path, '/', -2), '+', '%2B')) AS {DELIVERY}",
         "split_part(path, '/', -1) AS file_name",
         "record_no",
@@ -51,7 +54,9 @@ def scan_deliveries(
         numbered = join_lookup(records, files, FILE).withColumn("record_id", record_id)
     else:
         numbering = numbering.withColumn(DELIVERY, F.col(DELIVERY).cast("string"))
-        numbered = salted_join(records, numbering, [*FILE, "record_no"])
+        record_id = F.coalesce("record_id", F.raise_error("The numbering misses a record."))
+        matched = salted_join(records, numbering, [*FILE, "record_no"], "left")
+        numbered = matched.withColumn("record_id", record_id)
     return materialize(numbered.select("record_id", *FILE, "record_text"))
 
 
@@ -69,10 +74,19 @@ def scan_single_files(spark: SparkSession, paths: Mapping[FileKind, str]) -> Dat
     return reduce(DataFrame.union, parts)
 
 
-def scan_records(spark: SparkSession, pattern: str) -> DataFrame:
-    """``path``, ``record_no`` (from 0) and ``record_text`` of each non-empty record."""
+def scan_records(spark: SparkSession, pattern: str, skip_broken_files: bool = False) -> DataFrame:
+    """``path``, ``record_no`` (from 0) and ``record_text`` of each non-empty record.
+
+    A file that ends inside a quoted field is broken. It is an error, or skipped with a warning.
+    """
     lines = materialize(_read_lines(spark, pattern))
-    placed = join_lookup(lines, _place_blocks(lines), ["path", "block"]).selectExpr(
+    blocks = _place_blocks(lines)
+    for (path,) in iterate_rows(blocks.where("is_broken AND block = 0").select("path")):
+        if not skip_broken_files:
+            raise ValueError(f"{path} has a quoted field that is never closed.")
+        logger.warning("Skipping %s: it has a quoted field that is never closed.", path)
+
+    placed = join_lookup(lines, blocks.where("NOT is_broken"), ["path", "block"]).selectExpr(
         "path",
         "struct(block, serial, line) AS piece",
         "records_before + if(starts_open, if_open, if_closed).ends_before AS record_no",
@@ -124,7 +138,8 @@ def _place_blocks(lines: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("path").orderBy("block")
     ends_open = _is_open_after(starts_open=False)
     ends = F.expr("if(starts_open, ends_if_open, ends_if_closed)")
-    placed = settle(
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return settle(
         _follow_quotes(blocks, in_file)
         .withColumn("starts_open", F.lag(ends_open, default=False).over(in_file))
         .select(
@@ -132,12 +147,9 @@ def _place_blocks(lines: DataFrame) -> DataFrame:
             "block",
             "starts_open",
             (F.sum(ends).over(in_file) - ends).alias("records_before"),
-            (ends_open & F.lead("block").over(in_file).isNull()).alias("is_cut_short"),
+            F.last(ends_open).over(whole_file).alias("is_broken"),
         )
     )
-    if broken := placed.where("is_cut_short").first():
-        raise ValueError(f"{broken.path} has a quoted field that is never closed.")
-    return placed
 
 
 def _follow_quotes(steps: DataFrame, in_order: WindowSpec) -> DataFrame:

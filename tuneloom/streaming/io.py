@@ -25,13 +25,14 @@ PREDICTION_SCHEMA = """
     prediction_id long, run_id long, split_name string, track_id string, label string,
     prediction string, probabilities array<double>, scored_at timestamp_ntz"""
 
+# A backlog is worked off in batches, so that a stop loses only the batch in progress.
+MAX_FILES_PER_BATCH = 10_000
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_stream(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or a single file.
 
     A declared schema would silently read an absent column as null, so the files that are there
@@ -43,9 +44,7 @@ def read_stream(
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    reader = spark.readStream.schema(declared)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(declared).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
     # A file stream takes a folder or a pattern, and as a pattern the path may name either.
     folder, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{folder}{slash}{{{name}}}")
@@ -67,6 +66,20 @@ class StreamTables:
         """Start appending a stream's rows to a table."""
         return self._writer(name, rows).format("parquet").start(self._path(name))
 
+    def append_batches(
+        self, name: str, rows: DataFrame, to_rows: Callable[[DataFrame], DataFrame]
+    ) -> StreamingQuery:
+        """Start appending what ``to_rows`` makes of each batch, by any steps that a batch job has.
+
+        Each batch has a folder of its own, which a replay of that batch replaces.
+        """
+
+        def commit(batch: DataFrame, batch_id: int) -> None:
+            folder = join_path(self._path(name), f"batch-{batch_id:012d}")
+            to_rows(batch).write.parquet(folder, mode="overwrite")
+
+        return self._writer(name, rows).foreachBatch(commit).start()
+
     def upsert(
         self,
         name: str,
@@ -74,7 +87,7 @@ class StreamTables:
         keys: Sequence[str],
         to_rows: Callable[[DataFrame, KeyedTable], DataFrame] | None = None,
     ) -> StreamingQuery:
-        """Start keeping the new and changed rows of a stream in a keyed table.
+        """Start keeping the changed rows of a streaming aggregate in a keyed table.
 
         Each batch is committed under its own number, so a replayed batch changes nothing.
         ``to_rows`` can turn a batch of updates into the rows to store, given the table so far. It
@@ -83,7 +96,10 @@ class StreamTables:
         table = KeyedTable(self.spark, self._path(name), keys)
 
         def commit(batch: DataFrame, batch_id: int) -> None:
-            if batch_id > table.version():
+            stored = table.version()
+            if batch_id < stored:
+                raise ValueError(f"The table {table.path} is ahead of its stream's progress.")
+            if batch_id > stored:
                 table.upsert(to_rows(batch, table) if to_rows else batch, batch_id)
             else:
                 # The table has this batch already, but computing it is what advances the state.
@@ -92,10 +108,10 @@ class StreamTables:
         return self._writer(name, updates).outputMode("update").foreachBatch(commit).start()
 
     def read(self, name: str) -> DataFrame:
-        """The committed rows of a table of either kind."""
+        """The committed rows of a table, however it is written."""
         path = self._path(name)
         if latest_commit(self.spark, path) is None:
-            return self.spark.read.parquet(path)
+            return self.spark.read.parquet(path, recursiveFileLookup=True)
         return KeyedTable.open(self.spark, path).read()
 
     def _path(self, name: str) -> str:

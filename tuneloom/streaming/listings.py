@@ -79,6 +79,4 @@ def start_scoring(
         scored = model.score_listings(primary_listings(rows), [ROW_NO, "track_id"])
         return scored.select(ROW_NO, "track_id", "prediction", "confidence")
 
-    if model.classifier.scores_row_by_row:
-        return [tables.append(SCORED, predict(listings))]
-    return [tables.upsert(SCORED, listings, [ROW_NO], lambda batch, _: predict(batch))]
+    return [tables.append_batches(SCORED, listings, predict)]

@@ -70,13 +70,13 @@ def test_a_quote_that_never_closes_is_an_error(spark, tmp_path):
 
 
 def test_deliveries_follow_each_other_in_natural_order(spark, tmp_path):
-    for name in ("10", "9", "a b+c"):
+    for name in ("10", "9", "a b+c", "later/9"):
         _write(tmp_path / name / "gtzan_features.csv", "label", f"from {name}")
     _write(tmp_path / "9" / "notes.txt", "not a source")
     records = scan_deliveries(spark, str(tmp_path)).orderBy("record_id")
     records = records.where("record_text != 'label'")
     assert [(row.delivery_id, row.record_text) for row in records.collect()] == [
-        (name, f"from {name}") for name in ("9", "10", "a b+c")
+        (name, f"from {name}") for name in ("9", "10", "a b+c", "later/9")
     ]
 
 
@@ -179,6 +179,13 @@ def test_four_plain_csv_files_make_one_catalogue(spark, tmp_path, caplog):
     assert "Rejected 1 records of gtzan_features.csv" in caplog.text
 
 
+def test_a_source_may_be_a_folder_of_csv_files_with_their_own_headers(spark, tmp_path):
+    write_csv(tmp_path / "main.csv" / "b.csv", [listing(3)], TRACK_COLUMNS[::-1])
+    write_csv(tmp_path / "main.csv" / "a.csv", [listing(1), listing(2)])
+    listings = load_catalogue(spark, SourcePaths(str(tmp_path / "main.csv"))).listings()
+    assert [row.track_id for row in listings.orderBy("row_no").collect()] == ["t1", "t2", "t3"]
+
+
 def test_the_primary_source_must_exist_and_be_complete(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="primary source is required"):
         load_catalogue(spark, SourcePaths(str(tmp_path / "absent.csv")))

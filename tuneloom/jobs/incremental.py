@@ -13,7 +13,8 @@ from tuneloom.operators.cleaning import (
     mask_out_of_domain,
     track_key,
 )
-from tuneloom.schema import CLEANED_COLUMNS, FAMILY, ROW_NO, TRACK_KEY
+from tuneloom.operators.joins import join_lookup
+from tuneloom.schema import CLEANED_COLUMNS, FAMILY, ROW_NO
 from tuneloom.sources.keyed_table import KeyedTable
 from tuneloom.storage import join_path, materialize
 
@@ -31,7 +32,7 @@ class MergedTracks:
         self.spark = spark
         self.rules = config.cleaning
         self.taxonomy = load_taxonomy(spark, config)
-        self.table = KeyedTable(spark, join_path(config.output_dir, "merged_tracks"), TRACK_KEY)
+        self.table = KeyedTable(spark, join_path(config.output_dir, "merged_tracks"), ["track"])
 
     def read(self) -> DataFrame:
         """The cleaned table as of the last finished merge."""
@@ -46,7 +47,7 @@ class MergedTracks:
         narrow columns of the stored table.
         """
         version = self.table.version()
-        changes = materialize(self._changes(listings, version))
+        changes = self._changes(listings, version)
         if version >= 0 and changes.isEmpty():
             return
 
@@ -63,22 +64,17 @@ class MergedTracks:
     def _changes(self, listings: DataFrame, version: int) -> DataFrame:
         """The delivery's tracks that are new or listed earlier than the stored ones."""
         firsts = self.taxonomy.with_family(mask_out_of_domain(first_labelled_listings(listings)))
-        arrivals = firsts.select(
-            ROW_NO, *CLEANED_COLUMNS, (~self.rules.duration_is_possible()).alias("is_deleted")
-        )
+        is_deleted = (~self.rules.duration_is_possible()).alias("is_deleted")
+        arrivals = materialize(firsts.select(track_key(), ROW_NO, *CLEANED_COLUMNS, is_deleted))
         if version < 0:
             return arrivals.withColumn("replaced_family", F.lit(None).cast("string"))
-        stored = self.table.read().select(
-            track_key(),
+        stored = self.table.lookup(arrivals, [ROW_NO, FAMILY, "is_deleted"]).select(
+            "track",
             F.col(ROW_NO).alias("stored_row_no"),
             F.when(~F.col("is_deleted"), F.col(FAMILY)).alias("replaced_family"),
         )
-        return (
-            arrivals.select("*", track_key())
-            .join(stored, "track", "left")
-            .where(f"stored_row_no IS NULL OR {ROW_NO} < stored_row_no")
-            .select(*arrivals.columns, "replaced_family")
-        )
+        compared = join_lookup(arrivals, stored, ["track"], "left")
+        return compared.where(f"coalesce({ROW_NO} < stored_row_no, true)").drop("stored_row_no")
 
     def _class_sizes(self, version: int) -> DataFrame:
         reader = self.spark.read.schema(f"{FAMILY} string, class_rows long")

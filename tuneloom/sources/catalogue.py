@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +13,9 @@ from tuneloom.operators.columns import MissingColumnsError
 from tuneloom.operators.integration import Archive, Catalogue
 from tuneloom.schema import PRIMARY_SOURCE
 from tuneloom.sources import csv_listings, tables
+from tuneloom.sources.adapters import DELIVERY
 from tuneloom.sources.csv_records import CsvFiles
-from tuneloom.sources.csv_scan import scan_single_files
+from tuneloom.sources.csv_scan import scan_source
 from tuneloom.sources.kinds import ARCHIVE_FEATURES, ARCHIVE_METADATA, CLIPS, PRIMARY, FileKind
 from tuneloom.storage import exists, materialize
 
@@ -23,7 +24,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SourcePaths:
-    """Where the raw sources lie. A path that ends in ``.csv`` is a CSV file, any other Parquet."""
+    """Each raw source's file or folder. A path that ends in ``.csv`` is CSV, any other Parquet."""
 
     primary: str | None = None
     archive_metadata: str | None = None
@@ -89,14 +90,18 @@ def _load_archive(
     if _is_csv(features) != _is_csv(metadata):
         raise ValueError("The archive's features and metadata must be both CSV or both Parquet.")
     if _is_csv(features):
-        return _parse_archive(_open_csv(spark, paths))
+        files = _open_csv(spark, paths)
+        if not files.headers.where(f"{DELIVERY} > 0").isEmpty():
+            raise ValueError("An archive in several CSV files must be laid out as deliveries.")
+        return _parse_archive(files)
     return tables.archive_listings(
         tables.read_ordered_table(spark, features), tables.read_ordered_table(spark, metadata)
     )
 
 
 def _open_csv(spark: SparkSession, paths: dict[FileKind, str]) -> CsvFiles:
-    files = CsvFiles(scan_single_files(spark, paths))
+    scans = (scan_source(spark, kind, path) for kind, path in paths.items())
+    files = CsvFiles(reduce(DataFrame.union, scans))
     csv_listings.report_rejected_records(files)
     return files
 

@@ -9,8 +9,7 @@ row per block then tells which case applies, and only records of several lines a
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from tuneloom.operators.ordering import number_rows
 from tuneloom.sources.adapters import DELIVERY
 from tuneloom.sources.csv_records import FILE
 from tuneloom.sources.kinds import FILE_KINDS, FileKind
-from tuneloom.storage import join_path, matching_names, materialize
+from tuneloom.storage import locate, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -38,20 +37,22 @@ def scan_deliveries(
     name order, shorter names first so that 9 precedes 10. A sender who numbers the records can pass
     a table ``numbering`` of ``delivery_id``, ``file_name``, ``record_no`` and ``record_id``.
     """
-    pattern = join_path(folder, "*", "{" + ",".join(kind.file_name for kind in FILE_KINDS) + "}")
-    if not any(matching_names(spark, pattern)):
-        raise FileNotFoundError(f"There are no deliveries in {folder}.")
-    records = scan_records(spark, pattern, skip_broken_files=True).selectExpr(
-        f"url_decode(replace(split_part(path, '/', -2), '+', '%2B')) AS {DELIVERY}",
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"There is no folder of deliveries at {folder}.")
+    names = "{" + ",".join(kind.file_name for kind in FILE_KINDS) + "}"
+    depth = file_system.makeQualified(location).depth()
+    subfolder = f"regexp_extract(parse_url(path, 'PATH'), '^(?:/[^/]+){{{depth}}}/(.*)/')"
+    records = scan_records(spark, folder, names, skip_broken_files=True).selectExpr(
+        f"url_decode(replace({subfolder}, '+', '%2B')) AS {DELIVERY}",
         "split_part(path, '/', -1) AS file_name",
         "record_no",
         "record_text",
     )
+    if records.isEmpty():
+        raise FileNotFoundError(f"There are no deliveries in {folder}.")
     if numbering is None:
-        order = [F.length(DELIVERY), *FILE]
-        files = number_rows(settle(records.select(*FILE).distinct()), order, "file_no")
-        record_id = F.col("file_no") * _RECORDS_PER_FILE + F.col("record_no")
-        numbered = join_lookup(records, files, FILE).withColumn("record_id", record_id)
+        numbered = _number_by_file(records, FILE, [F.length(DELIVERY), *FILE])
     else:
         numbering = numbering.withColumn(DELIVERY, F.col(DELIVERY).cast("string"))
         record_id = F.coalesce("record_id", F.raise_error("The numbering misses a record."))
@@ -60,26 +61,26 @@ def scan_deliveries(
     return materialize(numbered.select("record_id", *FILE, "record_text"))
 
 
-def scan_single_files(spark: SparkSession, paths: Mapping[FileKind, str]) -> DataFrame:
-    """The records of one file per kind, whatever their names, as delivery 0."""
-    parts = [
-        scan_records(spark, path).selectExpr(
-            "record_no AS record_id",
-            f"0L AS {DELIVERY}",
-            f"'{kind.file_name}' AS file_name",
-            "record_text",
-        )
-        for kind, path in paths.items()
-    ]
-    return reduce(DataFrame.union, parts)
+def scan_source(spark: SparkSession, kind: FileKind, path: str) -> DataFrame:
+    """The records of a file of any name, or of a folder of such files, each with its own header.
+
+    The files count as deliveries 0, 1, 2 and so on, in name order.
+    """
+    records = _number_by_file(scan_records(spark, path), ["path"], ["path"])
+    return records.selectExpr(
+        "record_id", f"file_no AS {DELIVERY}", f"'{kind.file_name}' AS file_name", "record_text"
+    )
 
 
-def scan_records(spark: SparkSession, pattern: str, skip_broken_files: bool = False) -> DataFrame:
+def scan_records(
+    spark: SparkSession, root: str, names: str = "*", skip_broken_files: bool = False
+) -> DataFrame:
     """``path``, ``record_no`` (from 0) and ``record_text`` of each non-empty record.
 
-    A file that ends inside a quoted field is broken. It is an error, or skipped with a warning.
+    ``root`` is a file, or a folder below which all files are read that match the glob ``names``. A
+    file that ends inside a quoted field is broken. It is an error, or skipped with a warning.
     """
-    lines = materialize(_read_lines(spark, pattern))
+    lines = materialize(_read_lines(spark, root, names))
     blocks = _place_blocks(lines)
     for (path,) in iterate_rows(blocks.where("is_broken AND block = 0").select("path")):
         if not skip_broken_files:
@@ -102,9 +103,19 @@ def scan_records(spark: SparkSession, pattern: str, skip_broken_files: bool = Fa
     return whole.union(rejoined).selectExpr("path", "record_no", text).where("record_text != ''")
 
 
-def _read_lines(spark: SparkSession, pattern: str) -> DataFrame:
+def _number_by_file(
+    records: DataFrame, file: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Add ``file_no``, and a ``record_id`` that follows the files in ``order``."""
+    files = number_rows(settle(records.select(*file).distinct()), order, "file_no")
+    record_id = F.col("file_no") * _RECORDS_PER_FILE + F.col("record_no")
+    return join_lookup(records, files, file).withColumn("record_id", record_id)
+
+
+def _read_lines(spark: SparkSession, root: str, names: str) -> DataFrame:
     """Each line with its place among its block's records, ``if_open`` and ``if_closed``."""
-    lines = spark.read.text(pattern, lineSep="\n").select(
+    text = spark.read.text(root, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
+    lines = text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +33,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """Yield the names of the files that match a glob pattern, last name first."""
-    file_system, location = locate(spark, pattern)
-    for status in reversed(file_system.globStatus(location) or ()):
-        yield status.getPath().getName()
-
-
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
     """Store a small value, such as fitted parameters, as one JSON file."""
     content = json.dumps(document, indent=2).encode()
@@ -73,8 +65,9 @@ def publish_commit(spark: SparkSession, folder: str, version: int, content: dict
 
 def latest_commit(spark: SparkSession, folder: str) -> dict[str, Any] | None:
     """The content and ``version`` of the last :func:`publish_commit`, if there was one."""
-    name = next(matching_names(spark, join_path(folder, "_commits", "*.json")), None)
-    return read_document(spark, join_path(folder, "_commits", name)) if name else None
+    file_system, pattern = locate(spark, join_path(folder, "_commits", "*.json"))
+    in_name_order = file_system.globStatus(pattern)
+    return read_document(spark, in_name_order[-1].getPath().toString()) if in_name_order else None
 
 
 def shared_folder(spark: SparkSession) -> str:

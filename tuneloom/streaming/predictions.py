@@ -16,6 +16,7 @@ CONFUSION_COUNTS = "confusion_counts"
 DAILY_METRICS = "daily_metrics"
 
 _CELL = ["run_id", SPLIT, "label", "prediction"]
+_COUNTS = ["row_count", "confident_count"]
 
 
 def start_confusion_counts(
@@ -65,5 +66,5 @@ def _add_to_cells(new_predictions: DataFrame, table: KeyedTable) -> DataFrame:
     if table.version() < 0:
         return added
     added = settle(added)
-    both = added.unionByName(table.read().join(added, _CELL, "left_semi"))
-    return both.groupBy(*_CELL).agg(*(F.sum(n).alias(n) for n in ("row_count", "confident_count")))
+    both = added.unionByName(table.lookup(added, _COUNTS))
+    return both.groupBy(*_CELL).agg(*(F.sum(name).alias(name) for name in _COUNTS))

@@ -142,6 +142,13 @@ def test_a_forest_too_large_to_broadcast_votes_the_same(trainer, held_out, monke
     assert_same_rows(shuffled, in_place)
 
 
+def test_an_extreme_outlier_does_not_blunt_a_deep_forest(table):
+    stripes = [(float(n), str(n // 20 % 2)) for n in range(600)]
+    rows = table("x double, genre_family string", *stripes, (1e12, "0"))
+    model = Trainer(rows, ModelInputs(["x"], [])).fit(Run("random_forest", {"n_estimators": 5}))
+    assert model.check(rows).where("is_match").count() > 550
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_a_split_is_the_best_of_all_cuts(seed):
     rng = np.random.default_rng(seed)

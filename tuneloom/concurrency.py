@@ -9,9 +9,11 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_THREADS = 16
+
 
 def run_together(
-    spark: SparkSession, steps: Iterable[Callable[[], Any]], at_most: int = 16
+    spark: SparkSession, steps: Iterable[Callable[[], Any]], at_most: int = MAX_THREADS
 ) -> list[Any]:
     """Run the steps in threads that keep the caller's job group, and return their results in order.
 

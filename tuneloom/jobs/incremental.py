@@ -29,7 +29,6 @@ class MergedTracks:
     """
 
     def __init__(self, spark: SparkSession, config: Config):
-        self.spark = spark
         self.rules = config.cleaning
         self.taxonomy = load_taxonomy(spark, config)
         self.table = KeyedTable(spark, join_path(config.output_dir, "merged_tracks"), ["track"])
@@ -37,8 +36,7 @@ class MergedTracks:
     def read(self) -> DataFrame:
         """The cleaned table as of the last finished merge."""
         tracks = self.table.read().where("NOT is_deleted").select(ROW_NO, *CLEANED_COLUMNS)
-        sizes = self._class_sizes(self.table.version())
-        return drop_rare_classes(tracks, self.rules.min_class_rows, sizes=sizes)
+        return drop_rare_classes(tracks, self.rules.min_class_rows, sizes=self.table.summary())
 
     def merge(self, listings: DataFrame) -> None:
         """Apply one delivery of canonical listings. Applying it again changes nothing.
@@ -46,27 +44,23 @@ class MergedTracks:
         ``row_no`` must order the listings across deliveries. No earlier delivery is read, only four
         narrow columns of the stored table.
         """
-        version = self.table.version()
-        changes = self._changes(listings, version)
-        if version >= 0 and changes.isEmpty():
+        is_first = self.table.version() < 0
+        changes = self._changes(listings, is_first)
+        if not is_first and changes.isEmpty():
             return
 
         gains = changes.where("NOT is_deleted").selectExpr(FAMILY, "1L AS class_rows")
         losses = changes.where("replaced_family IS NOT NULL").selectExpr("replaced_family", "-1L")
-        moves = gains.union(losses)
-        if version >= 0:
-            moves = moves.union(self._class_sizes(version))
-        sizes = moves.groupBy(FAMILY).agg(F.sum("class_rows").alias("class_rows"))
-        # The sizes are filed under the coming version, so the table's commit publishes both.
-        sizes.write.parquet(self._sizes_path(version + 1), mode="overwrite")
-        self.table.upsert(changes.drop("replaced_family"), version + 1)
+        terms = gains if is_first else gains.union(losses).union(self.table.summary())
+        sizes = terms.groupBy(FAMILY).agg(F.sum("class_rows").alias("class_rows"))
+        self.table.upsert(changes.drop("replaced_family"), summary=sizes)
 
-    def _changes(self, listings: DataFrame, version: int) -> DataFrame:
+    def _changes(self, listings: DataFrame, is_first: bool) -> DataFrame:
         """The delivery's tracks that are new or listed earlier than the stored ones."""
         firsts = self.taxonomy.with_family(mask_out_of_domain(first_labelled_listings(listings)))
         is_deleted = (~self.rules.duration_is_possible()).alias("is_deleted")
         arrivals = materialize(firsts.select(track_key(), ROW_NO, *CLEANED_COLUMNS, is_deleted))
-        if version < 0:
+        if is_first:
             return arrivals.withColumn("replaced_family", F.lit(None).cast("string"))
         stored = self.table.lookup(arrivals, [ROW_NO, FAMILY, "is_deleted"]).select(
             "track",
@@ -75,10 +69,3 @@ class MergedTracks:
         )
         compared = join_lookup(arrivals, stored, ["track"], "left")
         return compared.where(f"coalesce({ROW_NO} < stored_row_no, true)").drop("stored_row_no")
-
-    def _class_sizes(self, version: int) -> DataFrame:
-        reader = self.spark.read.schema(f"{FAMILY} string, class_rows long")
-        return reader.parquet(self._sizes_path(version))
-
-    def _sizes_path(self, version: int) -> str:
-        return join_path(self.table.path, f"class_sizes-{version:012d}")

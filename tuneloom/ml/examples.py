@@ -82,9 +82,13 @@ class Examples:
         """The number of classes."""
         return len(self.class_sizes)
 
-    def in_larger_tasks(self) -> Examples:
-        """The same rows without tiny partitions, for a fit that makes many light passes."""
-        return replace(self, rows=self.rows.coalesce(math.ceil(self.count / MIN_ROWS_PER_TASK)))
+    def in_larger_tasks(self, concurrent_fits: int = 1) -> Examples:
+        """The same rows without tiny partitions, for fits that make many light passes.
+
+        Fits that run side by side keep the cores busy together, so each needs fewer tasks.
+        """
+        tasks = math.ceil(self.count / (MIN_ROWS_PER_TASK * concurrent_fits))
+        return replace(self, rows=self.rows.coalesce(tasks))
 
     def for_mllib(self, against_rest: int | None = None) -> DataFrame:
         """The rows as MLlib takes them, optionally as one class against all the others.

@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import accumulate
 from typing import ClassVar
 
@@ -29,6 +29,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tuneloom.concurrency import run_together
+from tuneloom.functions.literals import constant
 from tuneloom.ml import kernels
 from tuneloom.ml.examples import Classifier, Examples
 from tuneloom.ml.mllib import MllibClassifier, forest_estimator
@@ -51,14 +53,16 @@ class Trunks:
     model: RandomForestClassificationModel
     parts: np.ndarray
     """The number of branches that grow from each tree's leaves, padded with zeros."""
+    edges: np.ndarray
+    """The quantiles of each feature at which the branches may cut."""
 
     def route(self, rows: DataFrame) -> DataFrame:
         """Add each row's packed feature ``codes`` and its ``branches``, one for each tree."""
-        parts = self.parts
+        parts, edges = self.parts, self.edges
 
         @F.arrow_udf("codes binary, branches array<long>")
         def routes(features: pa.Array, leaves: pa.Array) -> pa.Array:
-            codes = kernels.to_codes(kernels.as_matrix(features))
+            codes = kernels.to_codes(kernels.as_matrix(features), edges)
             branches = kernels.choose_branches(codes, kernels.as_matrix(leaves), parts)
             fields = [kernels.pack_codes(codes), kernels.as_lists(branches)]
             return pa.StructArray.from_arrays(fields, ["codes", "branches"])
@@ -86,14 +90,19 @@ class DeepForest(Classifier):
     def save(self, spark: SparkSession, path: str) -> None:
         self.trunks.model.write().session(spark).save(join_path(path, "trunks"))
         self.branches.write.parquet(join_path(path, "branches"))
-        shape = {"parts": self.trunks.parts.tolist(), "class_count": self.class_count}
+        shape = {
+            "parts": self.trunks.parts.tolist(),
+            "edges": self.trunks.edges.tolist(),
+            "class_count": self.class_count,
+        }
         write_document(spark, join_path(path, "forest.json"), shape)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DeepForest:
         shape = read_document(spark, join_path(path, "forest.json"))
         reader = RandomForestClassificationModel.read().session(spark)
-        trunks = Trunks(reader.load(join_path(path, "trunks")), np.array(shape["parts"]))
+        model = reader.load(join_path(path, "trunks"))
+        trunks = Trunks(model, np.array(shape["parts"]), np.array(shape["edges"]))
         branches = spark.read.schema(_BRANCH_SCHEMA).parquet(join_path(path, "branches"))
         return cls(trunks, branches, shape["class_count"])
 
@@ -110,12 +119,13 @@ class DeepForest(Classifier):
         return self.branches.sparkSession.sparkContext.broadcast((np.concatenate(trees), roots))
 
     def _vote_in_place(self, rows: DataFrame) -> DataFrame:
-        shared, parts, class_count = self._shared, self.trunks.parts, self.class_count
+        shared, class_count = self._shared, self.class_count
+        parts, edges = self.trunks.parts, self.trunks.edges
 
         @F.arrow_udf("array<double>")
         def vote_shares(features: pa.Array, leaves: pa.Array) -> pa.Array:
             nodes, roots = shared.value
-            codes = kernels.to_codes(kernels.as_matrix(features))
+            codes = kernels.to_codes(kernels.as_matrix(features), edges)
             votes = np.zeros((len(codes), class_count))
             for starts in roots[kernels.choose_branches(codes, kernels.as_matrix(leaves), parts).T]:
                 voters = np.flatnonzero(starts >= 0)
@@ -200,7 +210,8 @@ def _fit_trunks(
     """Split nodes for as long as both sides stay large. Also returns the depth of every leaf."""
     smallest_leaf = max(1, min(examples.count // 8, branch_rows // 4))
     estimator = forest_estimator(n_estimators, MAX_TRUNK_DEPTH, seed)
-    model = estimator.setMinInstancesPerNode(smallest_leaf).fit(examples.for_mllib())
+    fit = partial(estimator.setMinInstancesPerNode(smallest_leaf).fit, examples.for_mllib())
+    model, edges = run_together(examples.rows.sparkSession, [fit, partial(_bin_edges, examples)])
 
     # MLlib describes each tree with its leaves in index order, indented by their depth.
     trees = model.toDebugString.split("\n  Tree ")[1:]
@@ -216,7 +227,17 @@ def _fit_trunks(
         # At most 2 ** MAX_TRUNK_DEPTH rows per tree.
         for tree, leaf, size in crowded.collect():
             parts[tree, int(leaf)] = math.ceil(size / branch_rows)
-    return Trunks(model, parts), depths
+    return Trunks(model, parts, edges), depths
+
+
+def _bin_edges(examples: Examples) -> np.ndarray:
+    """255 quantiles of each feature, from its minimum up. Outliers do not widen such bins."""
+    shares = constant([step / 255 for step in range(255)], "array<double>")
+    sketches = [
+        F.percentile_approx(F.expr(f"features[{index}]"), shares, 1000)
+        for index in range(examples.width)
+    ]
+    return np.array(examples.rows.agg(*sketches).first())
 
 
 def _with_leaves(model: RandomForestClassificationModel, rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CODE = np.dtype("<u2")
+CODE = np.dtype(np.uint8)
 
 # A row's node, code and number are sorted as one 64-bit key, of which the number has 24 bits.
 MAX_TREE_ROWS = 2**24
@@ -34,9 +34,10 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def to_codes(features: np.ndarray) -> np.ndarray:
-    """Reduce standardised features to 16-bit codes, in steps of 1/256 of a deviation."""
-    return np.clip(features * 256 + 32768.5, 0, 65535).astype(CODE)
+def to_codes(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Reduce each feature to one byte: the number of its 255 sorted ``edges`` that lie below it."""
+    bins = [np.searchsorted(cuts, column) for cuts, column in zip(edges, features.T)]
+    return np.column_stack(bins).astype(CODE)
 
 
 def pack_codes(codes: np.ndarray) -> pa.Array:
@@ -153,8 +154,8 @@ def _best_splits(
     shares, weights = totals[nodes] / node_weights[:, None], weights / node_weights[node_of]
     starts = np.cumsum(sizes) - sizes
 
-    keys = np.sort(node_of << 40 | values.astype(np.int64) << 24 | np.arange(len(labels)), axis=1)
-    order, codes = keys & (MAX_TREE_ROWS - 1), keys >> 24 & 0xFFFF
+    keys = np.sort(node_of << 32 | values.astype(np.int64) << 24 | np.arange(len(labels)), axis=1)
+    order, codes = keys & (MAX_TREE_ROWS - 1), keys >> 24 & 0xFF
     weight = weights.take(order)
 
     def running(amounts: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneloom.concurrency import run_together
+from tuneloom.concurrency import MAX_THREADS, run_together
 from tuneloom.ml.examples import Classifier, Examples
 from tuneloom.storage import join_path, read_document, write_document
 
@@ -149,6 +149,8 @@ def fit_boosted_trees(
     max_depth: int = 3,
 ) -> BoostedTrees:
     """Boost unweighted trees for each class against the rest, several classes at a time."""
+    at_once = max(1, min(examples.class_count, MAX_THREADS, _MAX_CONCURRENT_ROWS // examples.count))
+    examples = examples.in_larger_tasks(at_once)
 
     def fit_class(index: int) -> GBTClassificationModel:
         return GBTClassifier(
@@ -157,8 +159,7 @@ def fit_boosted_trees(
             stepSize=learning_rate,
             maxDepth=max_depth,
             seed=seed,
-        ).fit(examples.in_larger_tasks().for_mllib(against_rest=index))
+        ).fit(examples.for_mllib(against_rest=index))
 
     fits = [partial(fit_class, index) for index in range(examples.class_count)]
-    at_once = min(16, max(1, _MAX_CONCURRENT_ROWS // examples.count))
     return BoostedTrees(run_together(examples.rows.sparkSession, fits, at_once))

@@ -4,10 +4,12 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import PCA
 from pyspark.sql import functions as F
 
 from tests.catalogues import canonical, learnable_listings
 from tests.support import assert_same_rows, plan_text, tuples
+from tuneloom.concurrency import run_together
 from tuneloom.ml import kernels
 from tuneloom.ml.model import GenreModel
 from tuneloom.ml.training import Run, Trainer, plan_runs
@@ -119,6 +121,20 @@ def test_the_regression_reaches_the_minimum_of_its_objective(trainer, matrix):
     assert fitted[:, 0].sum() == pytest.approx(0, abs=1e-9)
 
 
+def test_concurrent_regressions_take_turns_to_decompose(spark, trainer, monkeypatch):
+    events, fit = [], PCA.fit
+
+    def recorded_fit(*arguments):
+        events.append("start")
+        model = fit(*arguments)
+        events.append("end")
+        return model
+
+    monkeypatch.setattr(PCA, "fit", recorded_fit)
+    run_together(spark, [lambda: trainer.fit(Run("logistic_regression", {"max_iter": 1}))] * 3)
+    assert events == ["start", "end"] * 3
+
+
 def test_the_svm_stops_where_its_gradient_vanishes(trainer, matrix):
     features, labels, weights = matrix
     features = np.roll(features, -1, axis=1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -27,6 +28,10 @@ from tuneloom.storage import join_path, read_document, write_document
 # An axis with a smaller share of the variance only expresses that some inputs are collinear.
 _NEGLIGIBLE_VARIANCE = 1e-12
 
+# Spark's pure-Java LAPACK works out its machine constants on first use, without a lock. If two
+# threads do that at once, every later decomposition in the JVM can fail to converge.
+_ONE_DECOMPOSITION_AT_A_TIME = threading.Lock()
+
 # Each binary fit caches its own binned copy of the rows. This bounds the copies held at one time.
 _MAX_CONCURRENT_ROWS = 50_000_000
 
@@ -79,7 +84,8 @@ def fit_logistic(
     internal scaling remove the correlation.
     """
     rows = examples.in_larger_tasks().for_mllib()
-    rotation = PCA(k=examples.width, inputCol="vector", outputCol="rotated").fit(rows)
+    with _ONE_DECOMPOSITION_AT_A_TIME:
+        rotation = PCA(k=examples.width, inputCol="vector", outputCol="rotated").fit(rows)
     rank = max(1, int(np.sum(rotation.explainedVariance.toArray() > _NEGLIGIBLE_VARIANCE)))
     kept_axes = VectorSlicer(inputCol="rotated", outputCol="axes", indices=list(range(rank)))
     regression = LogisticRegression(

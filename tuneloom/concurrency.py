@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,13 +16,14 @@ MAX_THREADS = 16
 def run_together(
     spark: SparkSession, steps: Iterable[Callable[[], Any]], at_most: int = MAX_THREADS
 ) -> list[Any]:
-    """Run the steps in threads that keep the caller's job group, and return their results in order.
+    """Run the steps in threads, and return their results in order.
 
-    The first failure is raised, and steps that have not started by then are cancelled.
+    The threads keep the caller's job group and scratch scope. The first failure is raised, and
+    steps that have not started by then are cancelled.
     """
     pool = ThreadPoolExecutor(at_most)
     try:
-        futures = [pool.submit(_inheriting(spark, step)) for step in steps]
+        futures = [pool.submit(copy_context().run, _inheriting(spark, step)) for step in steps]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

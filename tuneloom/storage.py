@@ -5,10 +5,15 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def join_path(folder: str, *names: str) -> str:
     """Append names to a local path or a URI."""
@@ -33,9 +38,8 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def write_document(spark: SparkSession, path: str, document: Any) -> None:
-    """Store a small value, such as fitted parameters, as one JSON file."""
-    content = json.dumps(document, indent=2).encode()
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store one small file."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
@@ -44,16 +48,26 @@ def write_document(spark: SparkSession, path: str, document: Any) -> None:
         stream.close()
 
 
-def read_document(spark: SparkSession, path: str) -> Any:
-    """Load a value stored by :func:`write_document`."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Load one small file."""
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_document(spark: SparkSession, path: str, document: Any) -> None:
+    """Store a small value, such as fitted parameters, as one JSON file."""
+    write_bytes(spark, path, json.dumps(document, indent=2).encode())
+
+
+def read_document(spark: SparkSession, path: str) -> Any:
+    """Load a value stored by :func:`write_document`."""
+    return json.loads(read_bytes(spark, path))
+
+
 def publish_commit(spark: SparkSession, folder: str, version: int, content: dict[str, Any]) -> None:
     """Make a new version of something in ``folder`` visible, by renaming one small file."""
     draft = join_path(folder, "_commits", f"draft-{uuid.uuid4().hex}")
@@ -86,23 +100,51 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, uniquely named folder in the shared folder. It goes when the application ends."""
+    """Make a new, uniquely named folder in the shared folder.
+
+    It goes when the enclosing :func:`scratch_scope` ends, or else when the application does.
+    """
     path = join_path(shared_folder(spark), f"tuneloom-{uuid.uuid4().hex}")
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch folders that the block itself makes, and no others, when it ends."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for path in made:
+            file_system, location = locate(spark, path)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return a scan of that table.
 
     The table outlives any executor, and unlike a row-wise checkpoint it lets each later pass read
     only the columns it needs.
     """
-    spark = frame.sparkSession
+    return materialize_step(frame.sparkSession, lambda: frame)
+
+
+def materialize_step(
+    spark: SparkSession, step: Callable[[], DataFrame], compression: str | None = None
+) -> DataFrame:
+    """Materialize what ``step`` returns, then release the scratch tables that it made on the way."""
     path = join_path(scratch_folder(spark), "table")
-    frame.write.parquet(path)
+    with scratch_scope(spark):
+        frame = step()
+        frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 

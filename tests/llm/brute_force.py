@@ -83,8 +83,8 @@ def partition(nodes, links):
 def near_groups(fingerprints, radius):
     """The components of distinct fingerprints, from all their pairs."""
     distinct = set(fingerprints)
-    pairs = combinations(distinct, 2)
-    return partition(distinct, [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= radius])
+    near = [(a, b) for a, b in combinations(distinct, 2) if ((a ^ b) % 2**64).bit_count() <= radius]
+    return partition(distinct, near)
 
 
 def contamination(text, items, length):

@@ -36,8 +36,8 @@ def expected_pieces(rows, vocabulary, capacity):
 
 def assert_gapless(packed, capacity):
     """Assert that pieces follow one another within the capacity; return the number of sequences."""
-    filled = defaultdict(int)
-    for sequence, offset, length in sorted(packed.select("sequence_id", "offset", "length").collect()):
+    filled, places = defaultdict(int), packed.select("sequence_id", "offset", "length")
+    for sequence, offset, length in sorted(places.collect()):
         assert offset == filled[sequence]
         filled[sequence] += length
     assert max(filled.values()) <= capacity
@@ -82,7 +82,8 @@ def test_the_fit_finds_the_patterns_that_best_fit_misses():
     patterns, repeats = fit_patterns(histogram, 4)
     assert patterns.tolist() == [[27, 27, 23, 23], [51, 26, 23, 0]]
     assert repeats == pytest.approx([300, 600], abs=0.1)
-    assert (sequence_count(plan_packing(histogram)), sequence_count(best_fit(histogram))) == (900, 1100)
+    assert sequence_count(plan_packing(histogram)) == 900
+    assert sequence_count(best_fit(histogram)) == 1100
 
 
 def test_a_corpus_sized_histogram_is_packed_almost_without_waste():
@@ -115,7 +116,8 @@ def test_a_hot_length_and_lengths_that_fit_nowhere(table):
 
 
 def test_no_rows_give_no_rows(spark):
-    assert pack_pieces(cut_into_pieces(text_table(spark, []), Vocabulary.word_bpe())).collect() == []
+    pieces = cut_into_pieces(text_table(spark, []), Vocabulary.word_bpe())
+    assert pack_pieces(pieces).collect() == []
 
 
 def test_the_report_has_every_piece_in_nearly_the_fewest_sequences(spark, medium_data):

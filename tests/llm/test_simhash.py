@@ -80,7 +80,7 @@ def test_awkward_rows_match_brute_force(spark):
     long = prose("long", 3000)
     rows = [*awkward_texts(), (30, long), (31, f"{long} more"), (32, "ONE"), (33, "Two Wörds")]
     result = near_duplicate_groups(with_clashes(text_table(spark, rows), "fingerprint"))
-    assert_rows(result, [(key, signed(value), least) for key, value, least in expected_groups(rows)])
+    assert_rows(result, [(key, signed(bits), least) for key, bits, least in expected_groups(rows)])
 
 
 def test_exactly_one_row_of_each_group_stays(spark):

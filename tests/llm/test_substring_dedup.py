@@ -49,8 +49,8 @@ def test_only_later_documents_lose_full_windows(spark):
 
 def test_doubling_goes_on_until_no_candidate_survives(spark):
     words = prose("source", 200).split()
-    rows = [(1, " ".join(words)), (2, " ".join(words[:70])), (3, " ".join(words[100:131])), (4, None)]
-    result = measure_repeats(text_table(spark, rows), shortest=16)
+    rows = [(1, " ".join(words)), (2, " ".join(words[:70])), (3, " ".join(words[100:131]))]
+    result = measure_repeats(text_table(spark, [*rows, (4, None)]), shortest=16)
     assert_rows(result.select("doc_id", "copied_length"), [(1, 0), (2, 64), (3, 16), (4, 0)])
 
 

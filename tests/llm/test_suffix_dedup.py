@@ -62,7 +62,8 @@ def test_a_repeat_needs_the_full_length_and_never_crosses_documents(spark):
 def test_crowded_anchors_are_split_without_losing_a_repeat(spark, monkeypatch):
     generator = random.Random(1)
     noise = [["".join(generator.choices("abc", k=25)) for _ in range(2)] for _ in range(150)]
-    rows = [(n, f"{a}a long line that every one of them shares{b}") for n, (a, b) in enumerate(noise)]
+    line = "a long line that every one of them shares"
+    rows = [(n, before + line + after) for n, (before, after) in enumerate(noise)]
     reaches, search_level = [], suffix_dedup._repeated_starts
 
     def record(texts, search):

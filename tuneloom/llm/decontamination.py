@@ -26,8 +26,8 @@ _ITEM_GROUPS = 2**16
 class ContaminationRule:
     """A window's length in words, and the percentage of hit words that contaminates a document.
 
-    At most about ``broadcast_bytes`` of benchmark text are indexed and broadcast at a time. A larger
-    benchmark takes several passes over the documents, with the same result.
+    At most about ``broadcast_bytes`` of benchmark text are indexed and broadcast at a time. A
+    larger benchmark takes several passes over the documents, with the same result.
     """
 
     window: int = 13
@@ -43,9 +43,9 @@ def find_contamination(
 ) -> DataFrame:
     """Find the words of each document that lie in an occurrence of a benchmark window.
 
-    ``benchmark`` has ``item_id`` and ``text``. Words are runs of ASCII letters, digits and non-ASCII
-    characters, with A to Z lower-cased. An item shorter than a window is one window. Every match of
-    hashes is verified word by word. Documents are not shuffled.
+    ``benchmark`` has ``item_id`` and ``text``. Words are runs of ASCII letters, digits and
+    non-ASCII characters, with A to Z lower-cased. An item shorter than a window is one window.
+    Every match of hashes is verified word by word. Documents are not shuffled.
 
     Adds ``n_words``, ``n_hit``, ``item_ids`` (distinct, as sorted strings), ``hit_spans`` (byte
     offsets) and ``contaminated``. Null and empty texts have no words, on either side, and long ones
@@ -65,7 +65,7 @@ def drop_contaminated(
     rule: ContaminationRule = ContaminationRule(),
     text_column: str = "text",
 ) -> DataFrame:
-    """Drop the documents that :func:`find_contamination` calls contaminated, and change no other."""
+    """Drop the documents that :func:`find_contamination` calls contaminated; change no other."""
     found = spare_name(documents, "found")
     scanned = _scan(documents, benchmark, rule, text_column, found)
     return scanned.where(~_contaminated(found, rule)).drop(found)
@@ -90,7 +90,7 @@ def cut_benchmark_spans(
 
 
 class WindowSet:
-    """The windows of benchmark items: by length, their sorted hashes and where their words stand."""
+    """The windows of benchmark items: by length, their sorted hashes and where they stand."""
 
     def __init__(self, items: Sequence[tuple[str | None, bytes]], window: int):
         self._item_ids = [item_id for item_id, _ in items]
@@ -124,7 +124,7 @@ class WindowSet:
             for spelling, starts in candidates.items():
                 end = np.searchsorted(hashes, probes[starts[0]], side="right")
                 claimed = places[firsts[starts[0]] : end].tolist()
-                if verified := [place for place in claimed if self._text.startswith(spelling, place)]:
+                if verified := [at for at in claimed if self._text.startswith(spelling, at)]:
                     items = np.searchsorted(self._item_ends, verified, side="right")
                     yield starts, length, {self._item_ids[item] for item in items}
 
@@ -135,7 +135,11 @@ def _contaminated(found: str, rule: ContaminationRule) -> Column:
 
 
 def _scan(
-    documents: DataFrame, benchmark: DataFrame, rule: ContaminationRule, text_column: str, found: str
+    documents: DataFrame,
+    benchmark: DataFrame,
+    rule: ContaminationRule,
+    text_column: str,
+    found: str,
 ) -> DataFrame:
     """Add the struct ``found``, in one pass over the documents for each part of the benchmark."""
     context = documents.sparkSession.sparkContext

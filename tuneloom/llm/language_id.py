@@ -64,7 +64,8 @@ class VectorSpace:
         bound, negative = self.bind(grams), np.zeros(self.dimensions)
         for start in range(0, len(grams), _GRAMS_PER_PRODUCT):
             part = slice(start, start + _GRAMS_PER_PRODUCT)
-            negative += weights[part].astype(exact) @ np.unpackbits(bound[part], axis=1).astype(exact)
+            bits = np.unpackbits(bound[part], axis=1)
+            negative += weights[part].astype(exact) @ bits.astype(exact)
         return weights.sum() - 2 * negative
 
 
@@ -91,8 +92,8 @@ class LanguageProfiles:
         ``max_languages`` bounds the model that is broadcast: more labels are an error.
         """
         labelled = documents.select(F.col(language_column).cast("string"), utf8(text_column))
-        counts = map_rows(labelled.dropna(), _count_by_language, "lang string, gram long, count long")
-        totals = counts.groupBy("lang", "gram").agg(F.sum("count"))
+        counts = map_rows(labelled.dropna(), _count_by_language, "lang string, gram long, n long")
+        totals = counts.groupBy("lang", "gram").agg(F.sum("n"))
 
         def bundle_shares(rows: Iterable[tuple]) -> Iterator[tuple]:
             for chunk in in_chunks(rows, lambda _: 1, CHUNK_GRAMS):

@@ -65,7 +65,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, pattern_size: int = 6)
     """
     if capacity < 1 or pattern_size < 2:
         raise ValueError("The capacity must be positive, and a pattern hold at least two pieces.")
-    block, rank, peers, slot = (spare_name(pieces, stem) for stem in ("block", "rank", "of", "slot"))
+    block, rank, peers, slot = (
+        spare_name(pieces, stem) for stem in ("block", "rank", "peers", "slot")
+    )
     pieces = in_blocks(pieces, block)
     length = F.col("length")
     histogram = np.zeros(capacity + 1, np.int64)

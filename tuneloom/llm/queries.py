@@ -13,16 +13,37 @@ from pyspark.sql import functions as F
 
 from tuneloom.llm.decontamination import find_contamination
 from tuneloom.llm.frames import utf8
+from tuneloom.llm.html_text import extract_text
 from tuneloom.llm.language_id import LanguageProfiles, identify_language
 from tuneloom.llm.packing import cut_into_pieces, pack_pieces
 from tuneloom.llm.simhash import near_duplicate_groups
 from tuneloom.llm.substring_dedup import remove_repeated_windows
 from tuneloom.llm.suffix_dedup import cut_repeated_bytes
 from tuneloom.llm.tokens import Vocabulary
+from tuneloom.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from tuneloom.plans.data_folder import read_table
 
-# What the queries of the same names return, in DuckDB's dialect.
+# In DuckDB's dialect: the contamination report, and what rules alone decide about each URL.
 BENCHMARK_CONTAMINATION_SQL = (files(__package__) / "benchmark_contamination.sql").read_text()
+URL_RULES_SQL = (files(__package__) / "url_rules.sql").read_text()
+
+URL_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of each page, with its layout."""
+    return extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by a rule or by the model that they teach."""
+    judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.drop("url")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +53,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word windows of the benchmark, and of which items."""
+    """How many words of each document lie in 13-word windows of which benchmark items."""
     found = find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return found.selectExpr(
         "doc_id",

@@ -1,9 +1,9 @@
 """Find the places in a corpus whose hash also occurs somewhere else.
 
 A corpus has a place for every word, too many to shuffle as rows. So each task packs its sightings
-into one array per hash bucket, and Spark shuffles those. Tasks first settle the repeats within their
-own chunk and send on one sighting per hash: a passage that is in a third of all documents reaches
-its bucket once per chunk, and the bucket holds it only once.
+into one array per hash bucket, and Spark shuffles those. Tasks first settle the repeats within
+their own chunk and send on one sighting per hash: a passage that is in a third of all documents
+reaches its bucket once per chunk, and the bucket holds it only once.
 """
 
 from __future__ import annotations
@@ -146,6 +146,9 @@ def _parcels(
     firsts = np.flatnonzero(run_heads(targets))
     contents = [part.tobytes() for part in np.split(records.take(order), firsts)[1:]]
     return pa.record_batch(
-        [targets[firsts].astype(np.int32), np.full(len(firsts), settled), pa.array(contents, "binary")],
-        names=["bucket", "settled", "content"],
+        {
+            "bucket": targets[firsts].astype(np.int32),
+            "settled": np.full(len(firsts), settled),
+            "content": pa.array(contents, pa.binary()),
+        }
     )

@@ -1,8 +1,8 @@
 """Group near-duplicate documents by their SimHash fingerprints, searched in sharded BK-trees.
 
 Fingerprints within ``radius`` bits agree on one of ``radius + 1`` blocks of bits. So they share a
-*cell*: a block and its value. A crowded cell is cut the same way on its remaining bits. Each cell is
-dealt into shards, each shard grows one BK-tree, and that tree is broadcast to the shards of its
+*cell*: a block and its value. A crowded cell is cut the same way on its remaining bits. Each cell
+is dealt into shards, each shard grows one BK-tree, and that tree is broadcast to the shards of its
 cell, whose fingerprints search it. The trees go from executor to executor in a shuffle: together
 they hold every fingerprint, which no single machine could.
 """
@@ -117,7 +117,8 @@ def drop_near_duplicates(
     kept = join_by_row_key(documents, keepers, id_column, text_column, "left_semi")
     same_key = Window.partitionBy(owner, variant).orderBy(tie)
     return (
-        kept.withColumns(dict(zip((tie, owner, variant), (content, *row_key(id_column, text_column)))))
+        kept.withColumn(tie, content)
+        .withColumns(dict(zip((owner, variant), row_key(id_column, text_column))))
         .withColumn(place, F.row_number().over(same_key))
         .where(F.col(place) == 1)
         .drop(owner, variant, tie, place)
@@ -169,7 +170,11 @@ def _groups(documents: DataFrame, method: SimHash, id_column: str, text_column:
 
 
 def _cells(fingerprints: DataFrame, method: SimHash) -> DataFrame:
-    """Deal fingerprints into cells of bounded size, and leave out those that are alone in theirs."""
+    """Deal fingerprints into cells of bounded size, leaving out those alone in theirs."""
+
+    def cut(mask: int) -> tuple:
+        return (_finer_masks(mask, method.radius),)
+
     # A cell with no more free bits than the radius cannot be cut, and cannot exceed this size.
     limit = min(max(method.cell_size, 2**method.radius), NO_ID)
     blocks = F.array(*(F.lit(mask).cast("long") for mask in _finer_masks(0, method.radius)))
@@ -184,9 +189,7 @@ def _cells(fingerprints: DataFrame, method: SimHash) -> DataFrame:
         too_large = sizes.where(f"count > {limit}")
         if too_large.isEmpty():
             return reduce(DataFrame.unionByName, settled)
-        cuts = annotate(
-            too_large, lambda mask: (_finer_masks(mask, method.radius),), "masks array<long>", "mask"
-        )
+        cuts = annotate(too_large, cut, "masks array<long>", "mask")
         crowded = stored(members.join(cuts, _CELL).select("fingerprint", "masks"))
 
 
@@ -199,7 +202,8 @@ def _finer_masks(mask: int, radius: int) -> list[int]:
 
 def _grow_shard_trees(members: Iterable[tuple]) -> Iterator[tuple]:
     """One row per shard, with its fingerprints and the position of each one's parent."""
-    shards = ((key, [row[4] for row in rows]) for key, rows in groupby(members, lambda row: row[:4]))
+    by_shard = groupby(members, lambda row: row[:4])
+    shards = ((key, [row[4] for row in rows]) for key, rows in by_shard)
     for chunk in in_chunks(shards, lambda shard: len(shard[1]), NODES_PER_FOREST):
         sizes = np.array([len(nodes) for _, nodes in chunk])
         firsts = np.cumsum(sizes) - sizes
@@ -211,10 +215,14 @@ def _grow_shard_trees(members: Iterable[tuple]) -> Iterator[tuple]:
             yield *key, fingerprints[tree].tobytes(), parents[tree].tobytes()
 
 
+def _node_count(trees: list[tuple[bytes, bytes]]) -> int:
+    return sum(len(nodes) for nodes, _ in trees) // 8
+
+
 def _search(trees: Iterable[tuple], radius: int) -> Iterator[list[int]]:
     """Search each received tree with the receiver's fingerprints: the nodes of its last tree."""
     received = ([row[3:] for row in rows] for _, rows in groupby(trees, lambda row: row[:3]))
-    for chunk in in_chunks(received, lambda own: sum(len(n) // 8 for n, _ in own), NODES_PER_FOREST):
+    for chunk in in_chunks(received, _node_count, NODES_PER_FOREST):
         nodes, parents = zip(*(tree for own in chunk for tree in own))
         sizes = np.array([len(packed) // 8 for packed in nodes])
         roots = np.cumsum(sizes) - sizes

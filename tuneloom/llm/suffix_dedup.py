@@ -151,7 +151,8 @@ def _repeated_starts(texts: DataFrame, search: SuffixSearch) -> DataFrame:
     """For rows of ``ROW_KEY`` and ``text``, the ranges ``[first, end)`` where repeats start."""
     spark = texts.sparkSession
     fragments = stored_step(spark, partial(_shared_fragments, texts, search))
-    distinct = stored(fragments.groupBy("anchor", *_DIGEST, "text").agg(F.count("*").alias("copies")))
+    identical = fragments.groupBy("anchor", *_DIGEST, "text")
+    distinct = stored(identical.agg(F.count("*").alias("copies")))
     sizes = distinct.groupBy("anchor").count()
     crowded = stored(sizes.where((F.col("count") > search.crowd) & F.lit(search.reach > 1)))
 
@@ -228,7 +229,7 @@ def _leftmost_minima(hashes: np.ndarray, reach: int) -> np.ndarray:
 def _search_shards(fragments: Iterable[tuple], search: SuffixSearch) -> Iterator[tuple]:
     """Cut rows that are ordered by anchor into shards, and report where repeats start in each."""
     groups = (list(group) for _, group in groupby(fragments, itemgetter(0)))
-    for shard in in_chunks(groups, lambda rows: sum(len(row[3]) for row in rows), search.shard_bytes):
+    for shard in in_chunks(groups, lambda own: sum(len(row[3]) for row in own), search.shard_bytes):
         _, highs, lows, texts, copies = zip(*(row for group in shard for row in group))
         for index, first, end in _repeated_ranges(texts, np.array(copies), search):
             yield highs[index], lows[index], first, end

@@ -62,7 +62,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """
     packed = pack_pieces(cut_into_pieces(docs, Vocabulary.word_bpe()))
     digest = F.crc32("ids").alias("ids_crc32")
-    return packed.select("doc_id", "piece", "start", "length", digest, "sequence_id", "offset", "ids")
+    piece = ["doc_id", "piece", "start", "length", digest]
+    return packed.select(*piece, "sequence_id", "offset", "ids")
 
 
 STAGES = [

@@ -140,7 +140,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 def materialize_step(
     spark: SparkSession, step: Callable[[], DataFrame], compression: str | None = None
 ) -> DataFrame:
-    """Materialize what ``step`` returns, then release the scratch tables that it made on the way."""
+    """Materialize what ``step`` returns, then release the scratch tables that it made."""
     path = join_path(scratch_folder(spark), "table")
     with scratch_scope(spark):
         frame = step()

@@ -24,6 +24,7 @@ TEXTS = [
     (9, f"{prose(4, 50)} {QUESTION}"),
     (None, prose(5, 30)),
     (10, ""),
+    (0, prose(6, 40, "абвгдежз")),
 ]
 KEPT = [TEXTS[0], TEXTS[3], (6, f"{prose(2, 99)}:"), (7, f";{prose(3, 99)}"), TEXTS[-2]]
 
@@ -31,7 +32,7 @@ KEPT = [TEXTS[0], TEXTS[3], (6, f"{prose(2, 99)}:"), (7, f";{prose(3, 99)}"), TE
 @pytest.fixture(scope="module")
 def data_dir(table, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    rows = [(key, text, key and "xx", None, text and len(text) or None) for key, text in TEXTS]
+    rows = [(key, text, "xx" if key else None, None, len(text or "")) for key, text in TEXTS]
     with_clashes(table(DOCUMENTS, *rows)).write.parquet(f"{folder}/documents.parquet")
     table("item_id long, text string", (1, QUESTION)).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

@@ -46,6 +46,11 @@ class VectorSpace:
         if self.dimensions < 8 * GRAM_LETTERS or self.dimensions % 8:
             raise ValueError("The dimensions must be a multiple of 8, and at least 24.")
 
+    @property
+    def chance_level(self) -> float:
+        """Three standard deviations of the cosine between profiles that share no trigram."""
+        return 3 / self.dimensions**0.5
+
     def bind(self, grams: np.ndarray) -> np.ndarray:
         """The vectors of coded trigrams as packed bits, where 1 means -1 and a product is XOR."""
         shifts = _LETTER_BITS * np.arange(GRAM_LETTERS)[:, None]

@@ -27,7 +27,6 @@ from tuneloom.llm.frames import (
     ROW_KEY,
     annotate,
     in_chunks,
-    join_by_row_key,
     map_rows,
     row_key,
     shuffle_partitions,
@@ -114,14 +113,14 @@ def drop_near_duplicates(
         spare_name(documents, stem) for stem in ("id", "text", "tie", "place")
     )
     content = F.xxhash64(F.to_json(F.struct("*").withField(text_column, F.lit(0))))
-    kept = join_by_row_key(documents, keepers, id_column, text_column, "left_semi")
-    same_key = Window.partitionBy(owner, variant).orderBy(tie)
+    key = dict(zip((owner, variant), row_key(id_column, text_column)))
+    # Each task passes on one row per key, and the join reuses the shuffle of the window.
     return (
-        kept.withColumn(tie, content)
-        .withColumns(dict(zip((owner, variant), row_key(id_column, text_column))))
-        .withColumn(place, F.row_number().over(same_key))
+        documents.withColumns({tie: content, **key})
+        .withColumn(place, F.row_number().over(Window.partitionBy(*key).orderBy(tie)))
         .where(F.col(place) == 1)
-        .drop(owner, variant, tie, place)
+        .join(keepers.toDF(*key), list(key), "left_semi")
+        .drop(*key, tie, place)
     )
 
 

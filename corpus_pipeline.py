@@ -24,10 +24,11 @@ from tuneloom.plans.data_folder import read_table
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and keep the documents identified as one.
 
-    Texts that are null or have no letter go. A null or wrong label does not count against a
-    document, but if no document has a label, no language is known and all go.
+    Texts go that are null, have no letter, or resemble no language more than chance would. A null
+    or wrong label does not count against a document, but without any label all go.
     """
-    return keep_languages(docs, LanguageProfiles.learn(docs))
+    profiles = LanguageProfiles.learn(docs)
+    return keep_languages(docs, profiles, min_score=profiles.space.chance_level)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

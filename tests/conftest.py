@@ -12,6 +12,12 @@ from tuneloom.session import get_session
 pytest.register_assert_rewrite("tests.support")
 
 
+def _data_folder(name):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -28,13 +34,13 @@ def spark():
 @pytest.fixture(scope="session")
 def small_data():
     """A data folder with about a thousand primary listings."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
     """A data folder with about ten thousand primary listings."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -9,9 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tuples
+from tuneloom.concurrency import run_together
 from tuneloom.sources.keyed_table import KeyedTable
 from tuneloom.sources.stages import CLEANED, SPLIT_TABLES, Stages
-from tuneloom.storage import latest_commit, materialize, publish_commit, shared_folder
+from tuneloom.storage import (
+    exists,
+    latest_commit,
+    materialize,
+    materialize_step,
+    publish_commit,
+    scratch_folder,
+    shared_folder,
+)
 
 
 def test_a_csv_export_loses_nothing_and_replaces_the_last_one(spark, table, tmp_path):
@@ -99,6 +108,34 @@ def test_two_writers_cannot_both_commit_one_version(spark, tmp_path):
     assert latest_commit(spark, str(tmp_path)) == {"version": 0, "by": "first"}
 
 
+def test_the_last_of_many_commits_is_found_whatever_its_version(spark, tmp_path):
+    assert latest_commit(spark, str(tmp_path)) is None
+    for version in range(0, 60, 3):
+        publish_commit(spark, str(tmp_path), version, {})
+        assert latest_commit(spark, str(tmp_path)) == {"version": version}
+
+
+def test_retention_removes_only_parts_that_the_writer_made_and_no_longer_needs(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["id"]).upsert(spark.range(1), summary=spark.range(1))
+    stored = KeyedTable(spark, str(tmp_path), ["id"], keep_versions=2)
+    for step in range(2, 6):
+        stored.upsert(spark.range(step), summary=spark.range(1))
+    assert sorted(int(path.name.split("-")[1]) for path in tmp_path.glob("summary-*")) == [0, 3, 4]
+    assert stored.read().count() == 5
+
+
+def test_a_step_releases_its_own_scratch_and_keeps_its_result(spark):
+    earlier, made = scratch_folder(spark), []
+
+    def step():
+        made.extend(run_together(spark, [lambda: scratch_folder(spark)] * 2))
+        return materialize(spark.range(3))
+
+    result = materialize_step(spark, step)
+    assert [exists(spark, path) for path in (earlier, *made)] == [True, False, False]
+    assert result.count() == 3
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())

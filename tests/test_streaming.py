@@ -1,5 +1,6 @@
 """Streams that are stopped, replayed and resumed must end where one batch over all rows would."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,6 +16,8 @@ from tuneloom.operators.columns import MissingColumnsError
 from tuneloom.operators.features import FeatureStatistics, ModelInputs, with_features
 from tuneloom.plans.statements import statement
 from tuneloom.plans.streams import queries
+from tuneloom.sources.tables import primary_listings
+from tuneloom.storage import latest_commit
 from tuneloom.streaming.listings import SCORED
 
 STREAMED_TABLES = {
@@ -78,6 +81,23 @@ def test_scoring_a_stream_equals_scoring_a_batch(spark, tmp_path, monkeypatch, r
     assert tuples(streamed) == tuples(batch.select(*streamed.columns))
 
 
+def test_a_resumed_scoring_query_keeps_its_model(spark, small_data, tmp_path):
+    data, output = tmp_path / "data", str(tmp_path / "output")
+    arrivals = data / "spotify_tracks.parquet"
+    arrivals.mkdir(parents=True)
+    shutil.copyfile(f"{small_data}/genre_aliases.parquet", data / "genre_aliases.parquet")
+    rows = pq.read_table(Path(small_data, arrivals.name))
+    for number, part in enumerate((rows[:600], rows[600:])):
+        pq.write_table(part, arrivals / f"{number}.parquet")
+        streamed = queries.stream_score_tracks(spark, str(data), output)
+
+    registry = ModelRegistry(spark, output)
+    assert latest_commit(spark, registry.root)["version"] == 0
+    listings = primary_listings(spark.read.parquet(str(arrivals)))
+    batch = registry.promoted().score_listings(listings, ["row_no", "track_id"])
+    assert tuples(streamed) == tuples(batch.select(*streamed.columns))
+
+
 def test_a_stream_checks_the_columns_of_its_files(spark, tmp_path):
     raw_table(spark, [listing(1)]).drop("key", "tempo").write.parquet(str(tmp_path / "arrivals"))
     with pytest.raises(MissingColumnsError, match="key, tempo"):

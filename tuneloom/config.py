@@ -38,6 +38,8 @@ class Config:
     """The models to train, in order, each with the values to try for its parameters."""
     concurrent_runs: int = 3
     metrics: MetricRules = MetricRules()
+    keep_versions: int | None = None
+    """How many versions of its table a running stream or merge keeps. By default, all."""
 
     def __post_init__(self):
         if not plan_runs(self.models):

@@ -13,10 +13,9 @@ from tuneloom.operators.cleaning import (
     mask_out_of_domain,
     track_key,
 )
-from tuneloom.operators.joins import join_lookup
 from tuneloom.schema import CLEANED_COLUMNS, FAMILY, ROW_NO
 from tuneloom.sources.keyed_table import KeyedTable
-from tuneloom.storage import join_path, materialize
+from tuneloom.storage import join_path, materialize, scratch_scope
 
 
 class MergedTracks:
@@ -31,7 +30,8 @@ class MergedTracks:
     def __init__(self, spark: SparkSession, config: Config):
         self.rules = config.cleaning
         self.taxonomy = load_taxonomy(spark, config)
-        self.table = KeyedTable(spark, join_path(config.output_dir, "merged_tracks"), ["track"])
+        path = join_path(config.output_dir, "merged_tracks")
+        self.table = KeyedTable(spark, path, ["track"], config.keep_versions)
 
     def read(self) -> DataFrame:
         """The cleaned table as of the last finished merge."""
@@ -45,10 +45,12 @@ class MergedTracks:
         narrow columns of the stored table.
         """
         is_first = self.table.version() < 0
-        changes = self._changes(listings, is_first)
-        if not is_first and changes.isEmpty():
-            return
+        with scratch_scope(self.table.spark):
+            changes = self._changes(listings, is_first)
+            if is_first or not changes.isEmpty():
+                self._commit(changes, is_first)
 
+    def _commit(self, changes: DataFrame, is_first: bool) -> None:
         gains = changes.where("NOT is_deleted").selectExpr(FAMILY, "1L AS class_rows")
         losses = changes.where("replaced_family IS NOT NULL").selectExpr("replaced_family", "-1L")
         terms = gains if is_first else gains.union(losses).union(self.table.summary())
@@ -56,7 +58,7 @@ class MergedTracks:
         self.table.upsert(changes.drop("replaced_family"), summary=sizes)
 
     def _changes(self, listings: DataFrame, is_first: bool) -> DataFrame:
-        """The delivery's tracks that are new or listed earlier than the stored ones."""
+        """Store the delivery's tracks that are new or listed earlier than the stored ones."""
         firsts = self.taxonomy.with_family(mask_out_of_domain(first_labelled_listings(listings)))
         is_deleted = (~self.rules.duration_is_possible()).alias("is_deleted")
         arrivals = materialize(firsts.select(track_key(), ROW_NO, *CLEANED_COLUMNS, is_deleted))
@@ -67,5 +69,6 @@ class MergedTracks:
             F.col(ROW_NO).alias("stored_row_no"),
             F.when(~F.col("is_deleted"), F.col(FAMILY)).alias("replaced_family"),
         )
-        compared = join_lookup(arrivals, stored, ["track"], "left")
-        return compared.where(f"coalesce({ROW_NO} < stored_row_no, true)").drop("stored_row_no")
+        is_change = f"coalesce({ROW_NO} < stored_row_no, true)"
+        compared = arrivals.join(stored, "track", "left")
+        return materialize(compared.where(is_change).drop("stored_row_no"))

@@ -35,7 +35,7 @@ def run_stream(
 
     With an ``interval``, this keeps waiting for more files until the stream is stopped.
     """
-    tables = StreamTables(spark, config.output_dir, interval)
+    tables = StreamTables(spark, config.output_dir, interval, config.keep_versions)
     await_all(start_stream(spark, config, name, path, tables))
     return tables
 

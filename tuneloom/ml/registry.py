@@ -35,6 +35,10 @@ class ModelRegistry:
         model.save(self.spark, path)
         self.promote(path)
 
+    def has_promoted(self) -> bool:
+        """Tell whether any model is in use."""
+        return latest_commit(self.spark, self.root) is not None
+
     def promoted(self) -> GenreModel:
         """Load the model in use."""
         pointer = latest_commit(self.spark, self.root)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tuneloom.jobs.streams import run_stream
+from tuneloom.ml.registry import ModelRegistry
 from tuneloom.plans.data_folder import DataFolder, table_path
 from tuneloom.sources.kinds import PRIMARY
 from tuneloom.streaming import listings, predictions
@@ -41,9 +42,10 @@ def stream_class_counts(
 def stream_score_tracks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """A family for every arriving listing, from a regression that is trained and stored first."""
+    """A family for each arriving listing from the stored regression. The first call trains it."""
     folder = DataFolder(spark, data_dir, output_dir)
-    folder.promote("logistic_regression", *folder.model_ready())
+    if not ModelRegistry(spark, folder.config.output_dir).has_promoted():
+        folder.promote("logistic_regression", *folder.model_ready())
     tables = _catch_up(spark, data_dir, folder.config.output_dir, "scoring", PRIMARY.name)
     return tables.read(listings.SCORED)
 

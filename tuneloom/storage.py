@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -72,16 +73,18 @@ def publish_commit(spark: SparkSession, folder: str, version: int, content: dict
     """Make a new version of something in ``folder`` visible, by renaming one small file."""
     draft = join_path(folder, "_commits", f"draft-{uuid.uuid4().hex}")
     write_document(spark, draft, {"version": version, **content})
-    file_system, final = locate(spark, join_path(folder, "_commits", f"{version:012d}.json"))
-    if file_system.exists(final) or not file_system.rename(locate(spark, draft)[1], final):
+    count = _count_commits(spark, folder)
+    is_stale = count and read_document(spark, _commit_path(folder, count - 1))["version"] >= version
+    file_system, final = locate(spark, _commit_path(folder, count))
+    is_taken = is_stale or file_system.exists(final)
+    if is_taken or not file_system.rename(locate(spark, draft)[1], final):
         raise FileExistsError(f"Another writer has committed version {version} of {folder}.")
 
 
 def latest_commit(spark: SparkSession, folder: str) -> dict[str, Any] | None:
     """The content and ``version`` of the last :func:`publish_commit`, if there was one."""
-    file_system, pattern = locate(spark, join_path(folder, "_commits", "*.json"))
-    in_name_order = file_system.globStatus(pattern)
-    return read_document(spark, in_name_order[-1].getPath().toString()) if in_name_order else None
+    count = _count_commits(spark, folder)
+    return read_document(spark, _commit_path(folder, count - 1)) if count else None
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -155,3 +158,19 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return frame.checkpoint()
+
+
+def _commit_path(folder: str, number: int) -> str:
+    return join_path(folder, "_commits", f"{number:012d}.json")
+
+
+def _count_commits(spark: SparkSession, folder: str) -> int:
+    """Commit files are numbered without gaps, so a few probes find the last without a listing."""
+
+    def is_free(number: int) -> bool:
+        return not exists(spark, _commit_path(folder, number))
+
+    low = high = 0
+    while not is_free(high):
+        low, high = high + 1, 2 * high + 1
+    return bisect_left(range(high), True, low, key=is_free)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tuneloom.operators.columns import require_columns
 from tuneloom.sources.keyed_table import KeyedTable
-from tuneloom.storage import join_path, latest_commit
+from tuneloom.storage import join_path, latest_commit, scratch_scope
 
 LISTING_SCHEMA = """
     row_no long, track_id string, track_name string, artists string, album_name string,
@@ -54,11 +54,18 @@ class StreamTables:
     """The tables that streams write below one output folder, each with its stored progress.
 
     Without ``interval``, a stream works through the files that have arrived and then stops. With
-    one, such as ``"1 minute"``, it keeps looking for more.
+    one, such as ``"1 minute"``, it keeps looking for more. Scratch tables go after each batch.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, interval: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        interval: str | None = None,
+        keep_versions: int | None = None,
+    ):
         self.spark = spark
+        self.keep_versions = keep_versions
         self.root = join_path(output_dir, "streams")
         self.trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
@@ -76,7 +83,8 @@ class StreamTables:
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             folder = join_path(self._path(name), f"batch-{batch_id:012d}")
-            to_rows(batch).write.parquet(folder, mode="overwrite")
+            with scratch_scope(self.spark):
+                to_rows(batch).write.parquet(folder, mode="overwrite")
 
         return self._writer(name, rows).foreachBatch(commit).start()
 
@@ -93,14 +101,15 @@ class StreamTables:
         ``to_rows`` can turn a batch of updates into the rows to store, given the table so far. It
         must read the batch only once.
         """
-        table = KeyedTable(self.spark, self._path(name), keys)
+        table = KeyedTable(self.spark, self._path(name), keys, self.keep_versions)
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             stored = table.version()
             if batch_id < stored:
                 raise ValueError(f"The table {table.path} is ahead of its stream's progress.")
             if batch_id > stored:
-                table.upsert(to_rows(batch, table) if to_rows else batch, batch_id)
+                with scratch_scope(self.spark):
+                    table.upsert(to_rows(batch, table) if to_rows else batch, batch_id)
             else:
                 # The table has this batch already, but computing it is what advances the state.
                 batch.write.format("noop").mode("append").save()

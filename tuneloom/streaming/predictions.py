@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tuneloom.operators.joins import settle
 from tuneloom.operators.metrics import MetricRules
 from tuneloom.schema import SPLIT
 from tuneloom.sources.keyed_table import KeyedTable
+from tuneloom.storage import materialize
 from tuneloom.streaming.io import StreamTables, state_on_disk
 
 CONFUSION_COUNTS = "confusion_counts"
@@ -17,6 +17,7 @@ DAILY_METRICS = "daily_metrics"
 
 _CELL = ["run_id", SPLIT, "label", "prediction"]
 _COUNTS = ["row_count", "confident_count"]
+_SALTS = 1024
 
 
 def start_confusion_counts(
@@ -24,17 +25,19 @@ def start_confusion_counts(
 ) -> list[StreamingQuery]:
     """Count distinct labelled predictions, and the confident ones, per confusion cell.
 
-    Streaming ``dropDuplicates`` would send every copy of a prediction to one task. An aggregate
-    merges copies before the shuffle, and a prediction is new if it was seen in this batch alone.
+    Repeats are dropped in two steps, so that no task gets all copies of a prediction: first among
+    those with the same salt, which follows from where a copy is stored, and then across salts.
     """
-    stamped = predictions.where("label IS NOT NULL").withColumns(
-        {"is_confident": rules.is_confident(), "batch_time": F.current_timestamp()}
-    )
-    sightings = stamped.groupBy("prediction_id", *_CELL, "is_confident").agg(
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    origin = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+    firsts = (
+        predictions.where("label IS NOT NULL")
+        .withColumns({"is_confident": rules.is_confident(), "salt": F.pmod(origin, F.lit(_SALTS))})
+        .select("prediction_id", "salt", *_CELL, "is_confident")
+        .dropDuplicates(["prediction_id", "salt"])
+        .dropDuplicates(["prediction_id"])
     )
     with state_on_disk(predictions.sparkSession):
-        return [tables.upsert(CONFUSION_COUNTS, sightings.where("is_new"), _CELL, _add_to_cells)]
+        return [tables.upsert(CONFUSION_COUNTS, firsts, _CELL, _add_to_cells)]
 
 
 def start_daily_metrics(
@@ -65,6 +68,6 @@ def _add_to_cells(new_predictions: DataFrame, table: KeyedTable) -> DataFrame:
     )
     if table.version() < 0:
         return added
-    added = settle(added)
+    added = materialize(added)
     both = added.unionByName(table.lookup(added, _COUNTS))
     return both.groupBy(*_CELL).agg(*(F.sum(name).alias(name) for name in _COUNTS))

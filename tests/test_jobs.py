@@ -11,7 +11,8 @@ from tests.catalogues import FAMILIES, learnable_listings, listing, write_csv
 from tests.support import tuples
 from tuneloom.cli import main
 from tuneloom.config import Config
-from tuneloom.jobs import chain, dashboard, dataset, evaluation, model_ready, training
+from tuneloom.jobs import chain, dashboard, evaluation, model_ready, training
+from tuneloom.jobs.deliveries import build_from_deliveries
 from tuneloom.jobs.run_history import open_ledger
 from tuneloom.ml.model import GenreModel
 from tuneloom.ml.registry import ModelRegistry
@@ -207,7 +208,7 @@ def test_unusable_delivered_files_do_not_stop_the_others(spark, tmp_path, caplog
         str(tmp_path / "output"), taxonomy=FAMILIES, cleaning=CleaningRules(min_class_rows=1)
     )
 
-    dataset.build_from_deliveries(spark, config, str(folder))
+    build_from_deliveries(spark, config, str(folder))
     stages = Stages(spark, config.output_dir)
     assert tuples(stages.load(CLEANED).select("track_id", "genre_family")) == [
         ("gtzan_0", "ambient_chill"),

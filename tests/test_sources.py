@@ -1,7 +1,9 @@
 """Reading raw CSV files and tables. The files, including the malformed ones, are made up."""
 
 import csv
+import gzip
 import random
+from pathlib import Path
 
 import pytest
 
@@ -13,7 +15,8 @@ from tuneloom.schema import TRACK_COLUMNS
 from tuneloom.sources import csv_listings, tables
 from tuneloom.sources.catalogue import SourcePaths, load_catalogue
 from tuneloom.sources.csv_records import CsvFiles
-from tuneloom.sources.csv_scan import scan_deliveries, scan_records
+from tuneloom.sources.csv_scan import scan_deliveries, scan_source
+from tuneloom.sources.kinds import PRIMARY
 
 
 @pytest.fixture
@@ -29,7 +32,8 @@ def files(table):
     return build
 
 
-def _fields(records):
+def _fields(spark, path):
+    records = scan_source(spark, PRIMARY, path).records.orderBy("record_id")
     return [fields for (fields,) in records.select(split_fields("record_text")).collect()]
 
 
@@ -52,28 +56,26 @@ def test_records_are_the_same_however_a_file_is_divided(
     with open(tmp_path / "any.csv", "w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file, lineterminator=line_end).writerows([*rows[:9], [], *rows[9:]])
 
-    records = scan_records(spark, str(tmp_path / "any.csv")).orderBy("record_no")
-    assert _fields(records) == rows
+    assert _fields(spark, str(tmp_path / "any.csv")) == rows
 
 
 def test_a_quote_in_the_middle_of_a_field_is_plain_text(spark, setting, tmp_path):
     setting("spark.sql.files.maxPartitionBytes", "64")
     lines = ['1,12" Mix,a', '2,"two', 'lines",7" edit', "3,plain,b"] * 9
-    records = scan_records(spark, _write(tmp_path / "any.csv", *lines)).orderBy("record_no")
     expected = list(csv.reader(f"{line}\n" for line in lines))
-    assert _fields(records) == expected
+    assert _fields(spark, _write(tmp_path / "any.csv", *lines)) == expected
 
 
 def test_a_quote_that_never_closes_is_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="never closed"):
-        scan_records(spark, _write(tmp_path / "bad.csv", "a,b", '1,"open', "2,x"))
+        _fields(spark, _write(tmp_path / "bad.csv", "a,b", '1,"open', "2,x"))
 
 
 def test_deliveries_follow_each_other_in_natural_order(spark, tmp_path):
     for name in ("10", "9", "a b+c", "later/9"):
         _write(tmp_path / name / "gtzan_features.csv", "label", f"from {name}")
     _write(tmp_path / "9" / "notes.txt", "not a source")
-    records = scan_deliveries(spark, str(tmp_path)).orderBy("record_id")
+    records = scan_deliveries(spark, str(tmp_path)).records.orderBy("record_id")
     records = records.where("record_text != 'label'")
     assert [(row.delivery_id, row.record_text) for row in records.collect()] == [
         (name, f"from {name}") for name in ("9", "10", "a b+c", "later/9")
@@ -194,6 +196,25 @@ def test_the_primary_source_must_exist_and_be_complete(spark, tmp_path):
         load_catalogue(spark, SourcePaths(incomplete))
 
 
+@pytest.mark.parametrize(("good", "bad"), [("a.csv", "b.csv"), ("b.csv", "a.csv")])
+def test_every_primary_file_is_checked(spark, tmp_path, good, bad):
+    write_csv(tmp_path / good, [listing(0)])
+    write_csv(tmp_path / bad, [listing(1)], [c for c in TRACK_COLUMNS if c != "time_signature"])
+    write_csv(tmp_path / "c.csv", [listing(2)], TRACK_COLUMNS[1:])
+    with pytest.raises(MissingColumnsError, match=f"2 of its files .*{bad}.*c.csv") as failure:
+        load_catalogue(spark, SourcePaths(str(tmp_path)))
+    assert failure.value.missing == ("track_id", "time_signature")
+
+
+def test_compressed_files_and_plainly_named_folders_are_read_as_csv(spark, tmp_path):
+    plain = Path(write_csv(tmp_path / "my export" / "a", [listing(1, track_name="two\nlines")]))
+    packed = plain.with_name("b.csv.gz")
+    packed.write_bytes(gzip.compress(plain.read_bytes()))
+    for path, copies in ((packed, 1), (plain.parent, 2)):
+        listings = load_catalogue(spark, SourcePaths(str(path))).listings()
+        assert tuples(listings.select("track_name")) == [("two\nlines",)] * copies
+
+
 def test_absent_and_unlabelled_optional_sources_are_skipped(spark, table, tmp_path, caplog):
     raw_table(spark, [listing(5), listing(9)]).drop("row_no").write.parquet(str(tmp_path / "main"))
     table("row_no long, tempo double", (1, 90.0)).write.parquet(str(tmp_path / "clips"))

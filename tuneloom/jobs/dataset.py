@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,9 @@ from tuneloom.operators.integration import Catalogue
 from tuneloom.operators.reports import validation_report
 from tuneloom.operators.taxonomy import Taxonomy, alias_table
 from tuneloom.schema import CLEANED_COLUMNS, GENRE, META_ROW_NO, ROW_NO, SOURCE
-from tuneloom.sources.catalogue import delivered_catalogue, load_catalogue
-from tuneloom.sources.csv_listings import report_rejected_records
-from tuneloom.sources.csv_records import CsvFiles
-from tuneloom.sources.csv_scan import scan_deliveries
+from tuneloom.sources.catalogue import load_catalogue
 from tuneloom.sources.stages import CLEANED, QUARANTINE, VALIDATION_REPORT, Output, Stages
+from tuneloom.storage import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -39,8 +38,8 @@ def load_raw(spark: SparkSession, config: Config) -> tuple[Catalogue, Taxonomy]:
 
 def clean_catalogue(catalogue: Catalogue, taxonomy: Taxonomy, config: Config) -> DataFrame:
     """The rows and columns of the cleaned table."""
-    cleaned = clean_listings(catalogue.condensed(), taxonomy, config.cleaning)
-    return cleaned.select(ROW_NO, *CLEANED_COLUMNS)
+    columns = [ROW_NO, *CLEANED_COLUMNS]
+    return clean_listings(catalogue.condensed(), taxonomy, config.cleaning, columns)
 
 
 def build_cleaned_table(spark: SparkSession, config: Config) -> None:
@@ -48,27 +47,8 @@ def build_cleaned_table(spark: SparkSession, config: Config) -> None:
 
     An absent or incomplete primary source is an error. Any other is skipped with a warning.
     """
-    _publish(spark, *load_raw(spark, config), config)
-
-
-def build_from_deliveries(
-    spark: SparkSession, config: Config, folder: str, numbering: DataFrame | None = None
-) -> None:
-    """Like :func:`build_cleaned_table`, from a folder with one subfolder of CSV files per delivery.
-
-    Each unusable file is reported and skipped, and rejected records are stored beside the table.
-    See :func:`~tuneloom.sources.csv_scan.scan_deliveries` for the order of records.
-    """
-    files = CsvFiles(scan_deliveries(spark, folder, numbering))
-    catalogue, taxonomy, _ = run_together(
-        spark,
-        [
-            partial(delivered_catalogue, files, config.primary_source),
-            partial(load_taxonomy, spark, config),
-            partial(report_rejected_records, files, Stages(spark, config.output_dir)),
-        ],
-    )
-    _publish(spark, catalogue, taxonomy, config)
+    with scratch_scope(spark):
+        publish_cleaned(spark, *load_raw(spark, config), config)
 
 
 def store_dropped_rows(spark: SparkSession, config: Config) -> DataFrame:
@@ -85,17 +65,20 @@ def export_csv(spark: SparkSession, config: Config, table: Output = CLEANED) ->
     return stages.save(table.as_csv, stages.load(table))
 
 
-def _publish(spark: SparkSession, catalogue: Catalogue, taxonomy: Taxonomy, config: Config) -> None:
+def publish_cleaned(
+    spark: SparkSession,
+    catalogue: Catalogue,
+    taxonomy: Taxonomy,
+    config: Config,
+    annotate: Callable[[DataFrame], DataFrame] = lambda tracks: tracks,
+) -> None:
+    """Store the cleaned table, with what ``annotate`` adds, and its validation report."""
     stages = Stages(spark, config.output_dir)
-    cleaned, raw_rows = run_together(
-        spark,
-        [
-            lambda: stages.save(CLEANED, clean_catalogue(catalogue, taxonomy, config)),
-            catalogue.count,
-        ],
-    )
-    report = validation_report(cleaned, raw_rows, config.inputs, config.acceptance)
-    summary = stages.save(VALIDATION_REPORT, report).first().summary
+    clean = partial(clean_catalogue, catalogue, taxonomy, config)
+    cleaned, raw_rows = run_together(spark, [clean, catalogue.count])
+    validate = partial(validation_report, cleaned, raw_rows, config.inputs, config.acceptance)
+    _, report = run_together(spark, [partial(stages.save, CLEANED, annotate(cleaned)), validate])
+    summary = stages.save(VALIDATION_REPORT, report).select("summary").dropna().first().summary
     logger.info("Kept %d tracks of %d listings.", summary.cleaned_rows, summary.raw_rows)
     if not (summary.meets_minimum_rows and summary.meets_minimum_features):
         path = stages.path(VALIDATION_REPORT)

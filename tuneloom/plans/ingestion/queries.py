@@ -21,7 +21,7 @@ from tuneloom.sources import csv_listings, tables
 from tuneloom.sources.adapters import DELIVERY
 from tuneloom.sources.csv_records import CsvFiles
 from tuneloom.sources.kinds import ARCHIVE_FEATURES, ARCHIVE_METADATA, CLIPS, PRIMARY
-from tuneloom.sources.stages import CLEANED
+from tuneloom.sources.stages import CLEANED, REJECTED_RECORDS
 
 _RECORD_IDS = {ROW_NO: "record_id", META_ROW_NO: "meta_record_id"}
 
@@ -52,7 +52,8 @@ def numeric_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_csv_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every delivered cell under its flattened column name. Rejected records are stored."""
     files = CsvFiles(read_table(spark, data_dir, "csv_records"))
-    csv_listings.report_rejected_records(files, DataFolder(spark, data_dir, output_dir).stages)
+    stages = DataFolder(spark, data_dir, output_dir).stages
+    csv_listings.report_rejected_records(stages.save(REJECTED_RECORDS, files.rejected_records()))
     return files.cells()
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tuneloom.concurrency import run_together
 from tuneloom.operators.columns import MissingColumnsError
@@ -15,16 +17,19 @@ from tuneloom.schema import PRIMARY_SOURCE
 from tuneloom.sources import csv_listings, tables
 from tuneloom.sources.adapters import DELIVERY
 from tuneloom.sources.csv_records import CsvFiles
-from tuneloom.sources.csv_scan import scan_source
-from tuneloom.sources.kinds import ARCHIVE_FEATURES, ARCHIVE_METADATA, CLIPS, PRIMARY, FileKind
-from tuneloom.storage import exists, materialize
+from tuneloom.sources.csv_scan import CsvScan, scan_source
+from tuneloom.sources.kinds import ARCHIVE_FEATURES, ARCHIVE_METADATA, CLIPS, PRIMARY
+from tuneloom.storage import exists, locate
 
 logger = logging.getLogger(__name__)
 
+_FILES_NAMED = 20
+_PARQUET_MAGIC = b"PAR1"
+
 
 @dataclass(frozen=True)
 class SourcePaths:
-    """Each raw source's file or folder. A path that ends in ``.csv`` is CSV, any other Parquet."""
+    """Each raw source's file or folder. It may hold Parquet, or plain or compressed CSV."""
 
     primary: str | None = None
     archive_metadata: str | None = None
@@ -52,9 +57,9 @@ def delivered_catalogue(files: CsvFiles, primary_source: str = PRIMARY_SOURCE) -
     primary, clips, archive = run_together(
         files.records.sparkSession,
         [
-            lambda: materialize(csv_listings.primary_listings(files, primary_source)),
-            lambda: materialize(csv_listings.clip_listings(files)),
-            lambda: _parse_archive(files),
+            partial(csv_listings.primary_listings, files, primary_source),
+            partial(csv_listings.clip_listings, files),
+            partial(csv_listings.archive_listings, files),
         ],
     )
     return Catalogue(primary.unionByName(clips), archive)
@@ -64,21 +69,27 @@ def load_primary(spark: SparkSession, path: str | None, source_name: str) -> Dat
     """The primary source's listings. It is an error if it is absent or lacks any track column."""
     if path is None or not exists(spark, path):
         raise FileNotFoundError(f"The primary source is required, but there is nothing at {path}.")
-    if not _is_csv(path):
+    if not _is_csv(spark, path):
         return tables.primary_listings(tables.read_ordered_table(spark, path), source_name)
-    files = _open_csv(spark, {PRIMARY: path})
-    layout = files.layouts(PRIMARY).first()
-    if missing := layout.missing if layout else PRIMARY.required:
-        raise MissingColumnsError(f"The {source_name} source", missing)
-    return materialize(csv_listings.primary_listings(files, source_name))
+    scan = scan_source(spark, PRIMARY, path)
+    files = _read_headers(scan)
+    if files.headers.isEmpty():
+        raise MissingColumnsError(f"The {source_name} source", PRIMARY.required)
+    incomplete = files.layouts(PRIMARY).where("size(missing) > 0").join(scan.files, DELIVERY)
+    if named := incomplete.orderBy("path").head(_FILES_NAMED):
+        lacking = {name for (name,) in incomplete.select(F.explode("missing")).distinct().collect()}
+        where = f"{incomplete.count()} of its files ({', '.join(row.path for row in named)})"
+        missing = [name for name in PRIMARY.required if name in lacking]
+        raise MissingColumnsError(f"The {source_name} source, in {where},", missing)
+    return csv_listings.primary_listings(files, source_name)
 
 
 def _load_clips(spark: SparkSession, path: str | None) -> DataFrame | None:
     if not _is_present(spark, path, CLIPS.name):
         return None
-    if not _is_csv(path):
+    if not _is_csv(spark, path):
         return tables.clip_listings(tables.read_ordered_table(spark, path))
-    return materialize(csv_listings.clip_listings(_open_csv(spark, {CLIPS: path})))
+    return csv_listings.clip_listings(_read_headers(scan_source(spark, CLIPS, path)))
 
 
 def _load_archive(
@@ -87,30 +98,24 @@ def _load_archive(
     paths = {ARCHIVE_FEATURES: features, ARCHIVE_METADATA: metadata}
     if not all(_is_present(spark, path, kind.name) for kind, path in paths.items()):
         return None
-    if _is_csv(features) != _is_csv(metadata):
+    is_csv = _is_csv(spark, features)
+    if is_csv != _is_csv(spark, metadata):
         raise ValueError("The archive's features and metadata must be both CSV or both Parquet.")
-    if _is_csv(features):
-        files = _open_csv(spark, paths)
-        if not files.headers.where(f"{DELIVERY} > 0").isEmpty():
+    if is_csv:
+        files = _read_headers(*(scan_source(spark, kind, path) for kind, path in paths.items()))
+        if not files.headers.where(f"{DELIVERY} != '0'").isEmpty():
             raise ValueError("An archive in several CSV files must be laid out as deliveries.")
-        return _parse_archive(files)
-    return tables.archive_listings(
-        tables.read_ordered_table(spark, features), tables.read_ordered_table(spark, metadata)
-    )
+        return csv_listings.archive_listings(files)
+    reads = [partial(tables.read_ordered_table, spark, path) for path in (features, metadata)]
+    return tables.archive_listings(*run_together(spark, reads))
 
 
-def _open_csv(spark: SparkSession, paths: dict[FileKind, str]) -> CsvFiles:
-    scans = (scan_source(spark, kind, path) for kind, path in paths.items())
-    files = CsvFiles(reduce(DataFrame.union, scans))
-    csv_listings.report_rejected_records(files)
+def _read_headers(*scans: CsvScan) -> CsvFiles:
+    files = CsvFiles(reduce(DataFrame.union, (scan.records for scan in scans)))
+    csv_listings.report_rejected_records(files.rejected_records())
     return files
 
 
-def _parse_archive(files: CsvFiles) -> Archive:
-    archive = csv_listings.archive_listings(files)
-    return Archive(materialize(archive.features), materialize(archive.metadata))
-
-
 def _is_present(spark: SparkSession, path: str | None, name: str) -> bool:
     if path is not None and exists(spark, path):
         return True
@@ -118,5 +123,16 @@ def _is_present(spark: SparkSession, path: str | None, name: str) -> bool:
     return False
 
 
-def _is_csv(path: str) -> bool:
-    return str(path).lower().endswith(".csv")
+def _is_csv(spark: SparkSession, path: str) -> bool:
+    """Unless its name says Parquet, a source is judged by how its first file begins."""
+    if str(path).rstrip("/").endswith(".parquet"):
+        return False
+    files = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    if not files:
+        return True
+    file_system, first = locate(spark, unquote(min(files)))
+    stream = file_system.open(first)
+    try:
+        return stream.readNBytes(len(_PARQUET_MAGIC)) != _PARQUET_MAGIC
+    finally:
+        stream.close()

@@ -3,20 +3,29 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tuneloom.operators.integration import Archive
-from tuneloom.operators.joins import iterate_rows, settle
+from tuneloom.operators.joins import settle
 from tuneloom.schema import PRIMARY_SOURCE
 from tuneloom.sources.adapters import DELIVERY, SUPPLIED, adapt_archive, adapt_clips, adapt_primary
 from tuneloom.sources.csv_records import FILE, CsvFiles
-from tuneloom.sources.kinds import ARCHIVE_FEATURES, ARCHIVE_METADATA, CLIPS, PRIMARY, FileKind
-from tuneloom.sources.stages import REJECTED_RECORDS, Stages
+from tuneloom.sources.kinds import (
+    ARCHIVE_FEATURES,
+    ARCHIVE_METADATA,
+    CLIPS,
+    FILE_KINDS,
+    PRIMARY,
+    FileKind,
+)
 
 logger = logging.getLogger(__name__)
 
+MAX_WARNINGS = 100
+
 
 def primary_listings(files: CsvFiles, source_name: str = PRIMARY_SOURCE) -> DataFrame:
     """Listings of all primary files that have every required column."""
@@ -43,38 +52,69 @@ def clip_listings(files: CsvFiles) -> DataFrame:
     return adapt_clips(files.resolve(CLIPS, _usable_layouts(files, CLIPS)))
 
 
-def report_rejected_records(files: CsvFiles, stages: Stages | None = None) -> None:
-    """Warn once for each file that has rejected records, and store all of them in ``stages``."""
-    rejected = files.rejected_records()
-    if stages is not None:
-        rejected = stages.save(REJECTED_RECORDS, rejected)
-    per_file = rejected.groupBy(*FILE).agg(F.count("*"), F.min("record_id"))
-    for delivery, file_name, count, first in iterate_rows(per_file):
-        logger.warning(
-            "Rejected %d records of %s in delivery %s for too many fields, first record %d.",
-            count,
-            file_name,
-            delivery,
-            first,
+def report_rejected_records(rejected: DataFrame) -> None:
+    """Warn about the files that have rejected records."""
+    per_file = rejected.groupBy(*FILE).agg(F.expr("count(*) AS n"), F.expr("min(record_id) AS id"))
+    warn_about(
+        per_file.select("n", "file_name", DELIVERY, "id"),
+        "Rejected %d records of %s in delivery %s, first record %d.",
+    )
+
+
+def file_manifest(listing: DataFrame, files: CsvFiles, rejected: DataFrame) -> DataFrame:
+    """One row per file of a scan, with its ``status`` and its kept and rejected data records.
+
+    The status is the first that applies of ``unreadable``, ``missing_columns`` (a primary file),
+    ``no_partner`` (half of the archive), ``no_genre`` and ``loaded``.
+    """
+    layouts = reduce(DataFrame.union, map(files.layouts, FILE_KINDS))
+    sizes = [table.groupBy(*FILE).count() for table in (files.records, rejected)]
+    in_delivery = f"OVER (PARTITION BY {DELIVERY})"
+    status = f"""CASE
+        WHEN missing IS NULL THEN 'unreadable'
+        WHEN file_name = '{PRIMARY.file_name}' AND size(missing) > 0 THEN 'missing_columns'
+        WHEN in_archive AND count(if(in_archive, missing, NULL)) {in_delivery} < 2 THEN 'no_partner'
+        WHEN in_archive AND any(in_archive AND size(missing) > 0) {in_delivery} THEN 'no_genre'
+        WHEN size(missing) > 0 THEN 'no_genre'
+        ELSE 'loaded' END AS status"""
+    archive = [ARCHIVE_FEATURES.file_name, ARCHIVE_METADATA.file_name]
+    return (
+        listing.join(layouts.select(*FILE, "missing", "header_records"), list(FILE), "left")
+        .join(sizes[0].toDF(*FILE, "records"), list(FILE), "left")
+        .join(sizes[1].toDF(*FILE, "rejected_records"), list(FILE), "left")
+        .fillna(0, ["rejected_records"])
+        .withColumn("in_archive", F.col("file_name").isin(archive))
+        .selectExpr(
+            *FILE,
+            "is_compressed",
+            status,
+            "coalesce(records - header_records - rejected_records, 0) AS data_records",
+            "rejected_records",
+            "missing AS missing_columns",
         )
+    )
+
+
+def warn_about(faults: DataFrame, message: str) -> None:
+    """Log ``message`` with the values of each of the first rows, and then how many there are."""
+    first = faults.head(MAX_WARNINGS + 1)
+    for row in first[:MAX_WARNINGS]:
+        logger.warning(message, *row)
+    if len(first) > MAX_WARNINGS:
+        logger.warning("There are %d such cases in all; a job's manifest has each.", faults.count())
 
 
 def _usable_layouts(files: CsvFiles, kind: FileKind) -> DataFrame:
     _warn_about_absent_files(files, kind)
-    layouts = files.layouts(kind)
-    unusable = layouts.where("size(missing) > 0").select(DELIVERY, "missing")
-    for delivery, missing in iterate_rows(unusable):
-        logger.warning(
-            "Skipping %s of delivery %s: it has no column for %s.",
-            kind.file_name,
-            delivery,
-            ", ".join(missing),
-        )
+    layouts = settle(files.layouts(kind))
+    warn_about(
+        layouts.where("size(missing) > 0").select(DELIVERY, F.array_join("missing", ", ")),
+        f"Skipping {kind.file_name} of delivery %s: it has no column for %s.",
+    )
     return layouts.where("size(missing) = 0")
 
 
 def _warn_about_absent_files(files: CsvFiles, kind: FileKind) -> None:
     has_file = F.bool_or(F.col("file_name") == kind.file_name).alias("has_file")
-    lacking = files.headers.groupBy(DELIVERY).agg(has_file).where("NOT has_file")
-    for delivery, _ in iterate_rows(lacking):
-        logger.warning("Delivery %s has no %s; skipping that source.", delivery, kind.file_name)
+    lacking = files.headers.groupBy(DELIVERY).agg(has_file).where("NOT has_file").select(DELIVERY)
+    warn_about(lacking, f"Delivery %s has no {kind.file_name}; skipping that source.")

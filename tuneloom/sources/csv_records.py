@@ -22,6 +22,7 @@ from tuneloom.operators.ordering import top_per_group
 from tuneloom.schema import FLAG_COLUMN, ROW_NO
 from tuneloom.sources.adapters import DELIVERY, SUPPLIED
 from tuneloom.sources.kinds import FILE_KINDS, FileKind
+from tuneloom.storage import materialize
 
 FILE = (DELIVERY, "file_name")
 
@@ -106,7 +107,8 @@ class CsvFiles:
     def resolve(self, kind: FileKind, layouts: DataFrame) -> DataFrame:
         """The data records of the files in ``layouts`` as the resolved rows that adapters take.
 
-        Of repeated column names, the leftmost counts.
+        The records are split once, into a scratch table. Of repeated column names, the leftmost
+        counts.
         """
         targets = list(kind.candidates)
         indexes = F.transform(
@@ -120,7 +122,8 @@ class CsvFiles:
             records.where("NOT is_rejected"),
             [DELIVERY, SUPPLIED],
             {ROW_NO: F.col("record_id"), **fields},
-        ).withColumns({name: cell_text(name) for name in targets})
+        )
+        rows = materialize(rows.withColumns({name: cell_text(name) for name in targets}))
         has_flags = not layouts.where(F.array_contains(SUPPLIED, FLAG_COLUMN)).isEmpty()
         return _read_flags_per_file(rows) if has_flags else rows
 

@@ -4,124 +4,203 @@ A quoted field may hold line breaks, so Spark's own multi-line reader gives each
 Here files are read as plain lines, block by block. Whether a block starts inside a quoted field
 depends on all that comes before it, so each block is worked through for both cases. A pass over one
 row per block then tells which case applies, and only records of several lines are put together.
+
+A file may be compressed, though one gzip stream can only be read by one task. A delivered file may
+also be a folder of parts, as Spark writes them, which continue each other in name order.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
+import re
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tuneloom.functions.csv import leaves_field_open
 from tuneloom.operators.columns import project
-from tuneloom.operators.joins import iterate_rows, join_lookup, salted_join, settle
-from tuneloom.operators.ordering import number_rows
+from tuneloom.operators.joins import join_lookup, local_table, settle
+from tuneloom.schema import ROW_NO
 from tuneloom.sources.adapters import DELIVERY
 from tuneloom.sources.csv_records import FILE
 from tuneloom.sources.kinds import FILE_KINDS, FileKind
 from tuneloom.storage import locate, materialize
 
-logger = logging.getLogger(__name__)
+# The endings by which Spark recognises a compressed text file.
+COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zst)"
 
 _RECORDS_PER_FILE = 2**38
+_LISTING = f"file_no long, {DELIVERY} string, file_name string, path string, is_compressed boolean"
+_SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
+_DELIVERED = re.compile(
+    rf"(?:(?:{DELIVERY}=)?(?P<delivery>.*?)/)??(?:file_name=)?"
+    rf"(?P<name>{'|'.join(re.escape(kind.file_name) for kind in FILE_KINDS)})"
+    rf"(?P<ending>{COMPRESSED})?(?:/[^/]+)?"
+)
+
+
+@dataclass(frozen=True)
+class CsvScan:
+    """Files whose text has been read into one scratch table."""
+
+    files: DataFrame
+    """``file_no``, ``delivery_id``, ``file_name``, ``path``, ``is_compressed`` and ``fault``."""
+
+    records: DataFrame
+    """The records table of the readable files. ``record_id`` follows ``file_no``."""
+
+    stranded: DataFrame
+    """In the same columns, the single lines of the files that end inside a quoted field."""
+
+    def with_origin(self, listings: DataFrame) -> DataFrame:
+        """Put in front of listings their ``delivery_id``, and their ``record_no`` from 1."""
+        placed = listings.withColumn("file_no", F.expr(f"{ROW_NO} div {_RECORDS_PER_FILE}"))
+        located = join_lookup(placed, self.files.select("file_no", DELIVERY), ["file_no"])
+        record_no = F.expr(f"{ROW_NO} % {_RECORDS_PER_FILE} + 1 AS record_no")
+        return located.select(DELIVERY, record_no, *listings.columns)
 
 
-def scan_deliveries(
-    spark: SparkSession, folder: str, numbering: DataFrame | None = None
-) -> DataFrame:
-    """The records of a folder that has one subfolder of CSV files per delivery.
+def scan_deliveries(spark: SparkSession, folder: str) -> CsvScan:
+    """Read a folder that has one subfolder of CSV files per delivery.
 
-    The subfolder's name is the ``delivery_id``. By default ``record_id`` follows the deliveries in
-    name order, shorter names first so that 9 precedes 10. A sender who numbers the records can pass
-    a table ``numbering`` of ``delivery_id``, ``file_name``, ``record_no`` and ``record_id``.
+    The subfolder's name is the ``delivery_id``. Numbers come first, by value, then other names. A
+    file is unreadable if it is empty, truncated or corrupt, or is there both plain and compressed.
     """
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         raise FileNotFoundError(f"There is no folder of deliveries at {folder}.")
-    names = "{" + ",".join(kind.file_name for kind in FILE_KINDS) + "}"
     depth = file_system.makeQualified(location).depth()
-    subfolder = f"regexp_extract(parse_url(path, 'PATH'), '^(?:/[^/]+){{{depth}}}/(.*)/')"
-    records = scan_records(spark, folder, names, skip_broken_files=True).selectExpr(
-        f"url_decode(replace({subfolder}, '+', '%2B')) AS {DELIVERY}",
-        "split_part(path, '/', -1) AS file_name",
-        "record_no",
-        "record_text",
-    )
-    if records.isEmpty():
+    text, paths = _open(spark, folder)
+    found = defaultdict(lambda: defaultdict(list))
+    for path in paths:
+        if match := _DELIVERED.fullmatch(unquote(path.split("/", depth + 1)[-1])):
+            found[match["delivery"] or "", match["name"]][match["ending"]].append(path)
+    if not found:
         raise FileNotFoundError(f"There are no deliveries in {folder}.")
-    if numbering is None:
-        numbered = _number_by_file(records, FILE, [F.length(DELIVERY), *FILE])
-    else:
-        numbering = numbering.withColumn(DELIVERY, F.col(DELIVERY).cast("string"))
-        record_id = F.coalesce("record_id", F.raise_error("The numbering misses a record."))
-        matched = salted_join(records, numbering, [*FILE, "record_no"], "left")
-        numbered = matched.withColumn("record_id", record_id)
-    return materialize(numbered.select("record_id", *FILE, "record_text"))
+
+    def order(file: tuple[str, str]) -> tuple:
+        is_number = re.fullmatch(r"-?[0-9]+", file[0])
+        return not is_number, int(file[0]) if is_number else len(file[0]), file
+
+    files = {file: sum(found[file].values(), []) for file in sorted(found, key=order)}
+    return _scan(text, files, [files[file][0] for file in files if len(found[file]) > 1])
 
 
-def scan_source(spark: SparkSession, kind: FileKind, path: str) -> DataFrame:
-    """The records of a file of any name, or of a folder of such files, each with its own header.
+def scan_source(spark: SparkSession, kind: FileKind, path: str) -> CsvScan:
+    """Read a file of any name, or a folder of such files, each with its own header.
 
-    The files count as deliveries 0, 1, 2 and so on, in name order.
+    The files count as deliveries 0, 1, 2 and so on, in name order. An unreadable one is an error.
     """
-    records = _number_by_file(scan_records(spark, path), ["path"], ["path"])
-    return records.selectExpr(
-        "record_id", f"file_no AS {DELIVERY}", f"'{kind.file_name}' AS file_name", "record_text"
+    text, paths = _open(spark, path)
+    files = {(str(place), kind.file_name): [own] for place, own in enumerate(sorted(paths))}
+    scan = _scan(text, files)
+    if broken := scan.files.where("fault IS NOT NULL").first():
+        raise ValueError(f"{broken.path} {broken.fault}.")
+    return scan
+
+
+def _open(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
+    """The lines below ``root`` with their ``path`` and ``block``, and Spark's list of the paths."""
+    text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
+    lines = text.select(
+        F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
     )
+    paths = (re.sub(_SCHEME_AND_HOST, "", uri) for uri in text.inputFiles())
+    return lines, sorted(paths, key=lambda path: (len(path), path))
 
 
-def scan_records(
-    spark: SparkSession, root: str, names: str = "*", skip_broken_files: bool = False
-) -> DataFrame:
-    """``path``, ``record_no`` (from 0) and ``record_text`` of each non-empty record.
+def _scan(
+    text: DataFrame, files: Mapping[tuple[str, str], Sequence[str]], unusable: Sequence[str] = ()
+) -> CsvScan:
+    """Read the parts of each file, in the given order. One bad part makes a file unreadable."""
+    spark, bad = text.sparkSession, set(unusable)
 
-    ``root`` is a file, or a folder below which all files are read that match the glob ``names``. A
-    file that ends inside a quoted field is broken. It is an error, or skipped with a warning.
-    """
-    lines = materialize(_read_lines(spark, root, names))
-    blocks = _place_blocks(lines)
-    for (path,) in iterate_rows(blocks.where("is_broken AND block = 0").select("path")):
-        if not skip_broken_files:
-            raise ValueError(f"{path} has a quoted field that is never closed.")
-        logger.warning("Skipping %s: it has a quoted field that is never closed.", path)
-
-    placed = join_lookup(lines, blocks.where("NOT is_broken"), ["path", "block"]).selectExpr(
-        "path",
-        "struct(block, serial, line) AS piece",
-        "records_before + if(starts_open, if_open, if_closed).ends_before AS record_no",
+    def read_usable() -> tuple[DataFrame, DataFrame]:
+        usable = [(n, paths) for n, paths in enumerate(files.values()) if bad.isdisjoint(paths)]
+        rows = [(path, n, place) for n, paths in usable for place, path in enumerate(paths)]
+        parts = local_table(spark, rows, "path string, file_no long, part_no long")
+        others = {re.sub(_SCHEME_AND_HOST, "", uri) for uri in text.inputFiles()}
+        others -= {path for path, _, _ in rows}
+        return parts, materialize(_read_lines(text.where(~F.col("path").isin(sorted(others)))))
+
+    try:
+        parts, lines = read_usable()
+    except (Py4JJavaError, PySparkException) as error:
+        _raise_unless_unreadable(error)
+        bad.update(_corrupt_paths(text, sorted(path for own in files.values() for path in own)))
+        parts, lines = read_usable()
+
+    described = [
+        (n, *file, paths[0], bool(re.search(f"{COMPRESSED}$", paths[0])))
+        for n, (file, paths) in enumerate(files.items())
+    ]
+    listing = local_table(spark, described, _LISTING)
+    blocks = _place_blocks(lines, parts.join(listing.select("file_no", *FILE), "file_no"))
+    whole = blocks.groupBy("file_no").agg(F.expr("any(is_broken) AS is_broken"))
+    fault = F.expr("""CASE
+        WHEN is_broken THEN 'has a quoted field that is never closed'
+        WHEN is_broken IS NULL THEN 'is empty, corrupt, or there both plain and compressed'
+        END AS fault""")
+    placed = join_lookup(lines, blocks, ["path", "block"]).selectExpr(
+        f"file_no * {_RECORDS_PER_FILE} + records_before"
+        " + if(starts_open, if_open, if_closed).ends_before AS record_id",
+        *FILE,
+        "line",
+        "struct(part_no, block, serial, line) AS piece",
         "if(starts_open, if_open, if_closed).is_whole AS is_whole",
+        "is_broken",
+    )
+    return CsvScan(
+        settle(listing.join(whole, "file_no", "left").select(*listing.columns, fault)),
+        _join_lines(placed.where("NOT is_broken")),
+        placed.where("is_broken").selectExpr("record_id", *FILE, "line AS record_text"),
     )
-    whole = placed.where("is_whole").select("path", "record_no", "piece.line")
+
+
+def _join_lines(placed: DataFrame) -> DataFrame:
+    """The non-empty records, without their line ends."""
+    whole = placed.where("is_whole").select("record_id", *FILE, "line")
     rejoined = (
         placed.where("NOT is_whole")
-        .groupBy("path", "record_no")
+        .groupBy("record_id", *FILE)
         .agg(F.array_join(F.sort_array(F.collect_list("piece"))["line"], "\n").alias("line"))
     )
     text = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record_text"
-    return whole.union(rejoined).selectExpr("path", "record_no", text).where("record_text != ''")
+    return whole.union(rejoined).selectExpr("record_id", *FILE, text).where("record_text != ''")
+
 
+def _corrupt_paths(text: DataFrame, paths: Sequence[str]) -> list[str]:
+    """Find by halving the files that cannot be read to their end. Only a failed read needs this."""
+    try:
+        text.where(F.col("path").isin(paths)).count()
+        return []
+    except (Py4JJavaError, PySparkException) as error:
+        _raise_unless_unreadable(error)
+    if len(paths) == 1:
+        return list(paths)
+    middle = len(paths) // 2
+    return _corrupt_paths(text, paths[:middle]) + _corrupt_paths(text, paths[middle:])
 
-def _number_by_file(
-    records: DataFrame, file: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """Add ``file_no``, and a ``record_id`` that follows the files in ``order``."""
-    files = number_rows(settle(records.select(*file).distinct()), order, "file_no")
-    record_id = F.col("file_no") * _RECORDS_PER_FILE + F.col("record_no")
-    return join_lookup(records, files, file).withColumn("record_id", record_id)
 
+def _raise_unless_unreadable(error: Exception) -> None:
+    if "FAILED_READ_FILE" not in str(error):
+        raise error
 
-def _read_lines(spark: SparkSession, root: str, names: str) -> DataFrame:
+
+def _read_lines(text: DataFrame) -> DataFrame:
     """Each line with its place among its block's records, ``if_open`` and ``if_closed``."""
-    text = spark.read.text(root, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
     lines = text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
+        "*",
         F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
-        leaves_field_open("value", starts_open=False).alias("opens"),
-        leaves_field_open("value", starts_open=True).alias("keeps_open"),
+        leaves_field_open("line", starts_open=False).alias("opens"),
+        leaves_field_open("line", starts_open=True).alias("keeps_open"),
     )
     in_block = Window.partitionBy("path", "block").orderBy("serial")
 
@@ -138,7 +217,7 @@ def _read_lines(spark: SparkSession, root: str, names: str) -> DataFrame:
     return project(_follow_quotes(lines, in_block), ["path", "block", "serial", "line"], places)
 
 
-def _place_blocks(lines: DataFrame) -> DataFrame:
+def _place_blocks(lines: DataFrame, parts: DataFrame) -> DataFrame:
     """Per block, whether it starts inside a quoted field and how many records end before it."""
     blocks = lines.groupBy("path", "block").agg(
         F.expr("NOT max_by(if_closed.ends, serial) AS opens"),
@@ -146,15 +225,15 @@ def _place_blocks(lines: DataFrame) -> DataFrame:
         F.expr("count_if(if_closed.ends) AS ends_if_closed"),
         F.expr("count_if(if_open.ends) AS ends_if_open"),
     )
-    in_file = Window.partitionBy("path").orderBy("block")
+    in_file = Window.partitionBy("file_no").orderBy("part_no", "block")
     ends_open = _is_open_after(starts_open=False)
     ends = F.expr("if(starts_open, ends_if_open, ends_if_closed)")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return settle(
-        _follow_quotes(blocks, in_file)
+        _follow_quotes(blocks.join(parts, "path"), in_file)
         .withColumn("starts_open", F.lag(ends_open, default=False).over(in_file))
         .select(
-            "path",
+            *parts.columns,
             "block",
             "starts_open",
             (F.sum(ends).over(in_file) - ends).alias("records_before"),

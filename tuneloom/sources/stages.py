@@ -60,6 +60,10 @@ class Output:
 
 CLEANED = Output("cleaned", "data")
 REJECTED_RECORDS = Output("rejected_records", "data")
+MANIFEST = Output("manifest", "data")
+LANDED_TRACKS = Output("landed/tracks", "land")
+LANDED_REJECTS = Output("landed/rejected_records", "land")
+LANDED_MANIFEST = Output("landed/manifest", "land")
 QUARANTINE = Output("quarantine", "quarantine")
 MODEL_READY = Output("model_ready", "features")
 SPLIT_TABLES = Output("splits", "features", partition_by=(SPLIT,))

@@ -6,15 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_text, tuples
-from tuneloom.operators.joins import (
-    attach,
-    iterate_rows,
-    join_lookup,
-    keep_matching,
-    salted_join,
-    settle,
-)
-from tuneloom.operators.ordering import keep_first, number_rows, top_per_group
+from tuneloom.operators import joins
+from tuneloom.operators.joins import attach, join_lookup, keep_matching, salted_join, settle
+from tuneloom.operators.ordering import keep_first, number_rows, running_sums, top_per_group
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -35,6 +29,29 @@ def test_salting_spreads_a_hot_key_over_the_tasks(spark):
     assert max(loads) < 2500
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**28, 0])
+def test_each_of_many_thousand_hot_keys_is_split(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    left = spark.range(80_000).selectExpr("id", "id % 20000 AS key")
+    right = spark.range(20_000).toDF("key")
+    assert joins._hot_key_grids(left, right, ["key"], 1).where("_row_salts = 4").count() == 20_000
+    joined = salted_join(left, right, ["key"], pairs_per_salt=1)
+    assert joined.selectExpr("count(*)", "count(DISTINCT id)").first() == (80_000, 80_000)
+
+
+def test_an_oversized_row_never_leaves_the_executors(spark, monkeypatch):
+    arrived, head = [], joins._head
+
+    def recorded(rows):
+        arrived.append(head(rows))
+        return arrived[-1]
+
+    monkeypatch.setattr(joins, "_head", recorded)
+    rows = settle(spark.range(2).selectExpr("repeat('x', int(id) * 1000000) AS text"))
+    assert [local.collect() for local, _ in arrived] == [[(("",),), (None,)]]
+    assert tuples(rows.select(F.length("text"))) == [(0,), (1_000_000,)]
+
+
 def test_a_small_lookup_is_broadcast_even_if_the_session_would_not(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert "BroadcastHashJoin" in plan_text(join_lookup(spark.range(9), spark.range(3), ["id"]))
@@ -47,7 +64,6 @@ def test_a_large_lookup_is_stored_and_shuffled(spark, nothing_is_small):
     assert "Broadcast" not in plan_text(joined)
     assert tuples(joined) == [(2, 20), (3, None)]
     assert tuples(keep_matching(spark.range(2, 4), lookup, "id")) == [(2,)]
-    assert len(list(iterate_rows(lookup))) == 3
 
 
 @pytest.mark.parametrize(("length", "is_broadcast"), [(600, True), (6000, False)])
@@ -63,10 +79,10 @@ def test_a_lookup_of_long_rows_is_judged_by_its_bytes(
 
 
 @pytest.mark.parametrize("size", [3, 300])
-def test_attach_adds_a_dictionary_of_any_length(table, size):
-    entries = {str(n): (2**63 - 1 - n, n / 2) for n in range(size)}
+def test_attach_adds_a_table_of_any_length(table, size):
+    entries = [(str(n), 2**63 - 1 - n, n / 2) for n in range(size)]
     rows = table("place int, name string", *enumerate(["1", "none", None]))
-    attached = attach(rows, "name", entries, "a long, b double")
+    attached = attach(rows, table("name string, a long, b double", *entries), "name")
     assert attached.columns == ["place", "name", "a", "b"]
     assert [row[2:] for row in tuples(attached)] == [(2**63 - 2, 0.5), (None, None), (None, None)]
 
@@ -79,8 +95,11 @@ def test_keep_first_takes_whole_rows_and_treats_null_keys_as_equal(table):
         (None, 4, "x", "x"),
         (None, 3, "y", None),
     )
-    firsts = keep_first(rows, ["key"], ["place"], "n", apart=["a"])
+    firsts = keep_first(rows, ["key"], ["place"], "n")
     assert tuples(firsts) == [(None, 3, "y", None, 2), ("k", 1, None, "first", 2)]
+    uncounted = keep_first(rows, ["key"], ["place"])
+    assert "row_number(), 1, Partial" in plan_text(uncounted)
+    assert tuples(uncounted) == tuples(firsts.drop("n"))
 
 
 def test_top_per_group_trims_before_the_shuffle(spark):
@@ -99,3 +118,11 @@ def test_number_rows_is_dense_across_ranges(table, setting):
 
 def test_number_rows_accepts_an_empty_table(spark):
     assert number_rows(spark.range(0), ["id"], "place").count() == 0
+
+
+def test_running_sums_go_on_across_ranges(spark, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(300).selectExpr("id % 2 AS parity", "id", "id AS amount")
+    assert tuples(running_sums(rows, ["parity"], "id", ["amount"]).drop("parity", "amount")) == [
+        (n, sum(range(n, -1, -2)), sum(range(n % 2, 300, 2))) for n in range(300)
+    ]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.catalogues import canonical, learnable_listings
 from tests.support import assert_same_rows, plan_text, tuples
 from tuneloom.concurrency import run_together
-from tuneloom.ml import kernels
+from tuneloom.ml import forest_growth, kernels, trees
 from tuneloom.ml.model import GenreModel
 from tuneloom.ml.training import Run, Trainer, plan_runs
 from tuneloom.operators.features import FeatureStatistics, ModelInputs, with_features
@@ -55,7 +55,7 @@ def held_out(listings, statistics):
 @pytest.fixture(scope="module")
 def matrix(trainer):
     """The training rows in NumPy: features with a leading 1, labels and weights."""
-    rows = trainer.examples.rows.collect()
+    rows = trainer.examples.weighted("balanced").collect()
     features = np.array([[1.0, *row.features] for row in rows])
     return features, np.array([row.label for row in rows]), np.array([row.weight for row in rows])
 
@@ -147,17 +147,105 @@ def test_the_svm_stops_where_its_gradient_vanishes(trainer, matrix):
 
 def test_a_forest_too_large_to_broadcast_votes_the_same(trainer, held_out, monkeypatch):
     model = trainer.fit(RUNS["deep forest"])
-    assert model.classifier.trunks.parts.max() > 1
+    assert model.classifier.parts.where("graft > 0").count() > 10
     rows = held_out.union(held_out.where("row_no < 605"))
     in_place = tuples(model.score(rows, ["row_no"]))
 
-    monkeypatch.setattr("tuneloom.ml.forest.MAX_BROADCAST_FOREST_BYTES", 0)
+    monkeypatch.setattr("tuneloom.ml.forest.MAX_BROADCAST_FOREST_BYTES", 2000)
+    monkeypatch.setattr("tuneloom.ml.forest.VISITS_PER_TASK", 10)
     large = replace(model, classifier=replace(model.classifier))
     shuffled = large.score(rows, ["row_no"])
     assert "Join" in plan_text(shuffled)
     assert_same_rows(shuffled, in_place)
 
 
+def _nested(nodes, index):
+    feature, threshold, left = nodes[index].tolist()
+    assert left >= trees.LEAF
+    return (feature, threshold, _nested(nodes, left), _nested(nodes, left + 1)) if left else feature
+
+
+def _forest(trainer, **params):
+    run = Run("random_forest", {"n_estimators": 3, **params})
+    nodes, roots = trainer.fit(run).classifier.whole_trees()
+    return [_nested(nodes, root) for root in roots]
+
+
+@pytest.mark.parametrize("params", [{"max_features": 1}, {"min_samples_leaf": 7, "max_depth": 4}])
+def test_the_trees_are_the_same_wherever_their_cuts_are_computed(held_out, monkeypatch, params):
+    trainer = Trainer(held_out.union(held_out.where("row_no % 5 = 0")), INPUTS)
+    in_one_task = _forest(trainer, **params)
+    monkeypatch.setattr(forest_growth, "TRUNK_NODES_PER_GROUP", 100)
+    assert _forest(trainer, branch_rows=30, **params) == in_one_task
+    assert len(set(in_one_task)) == 3
+
+
+def test_the_depth_limit_changes_only_the_depth(trainer):
+    def cuts(tree, depth):
+        is_cut = depth and isinstance(tree, tuple)
+        return (*tree[:2], *(cuts(side, depth - 1) for side in tree[2:])) if is_cut else None
+
+    limited = [cuts(tree, 99) for tree in _forest(trainer, max_depth=3)]
+    assert limited == [cuts(tree, 3) for tree in _forest(trainer)]
+
+
+@pytest.mark.parametrize(
+    ("name", "changes"),
+    [
+        ("logistic", {"class_weight": "none"}),
+        ("svm", {"class_weight": {"pop": 9}}),
+        ("shallow forest", {"class_weight": None, "min_samples_leaf": 30, "max_features": 0.9}),
+        ("boosting", {"subsample": 0.5, "min_samples_leaf": 90, "max_features": "log2"}),
+    ],
+)
+def test_each_parameter_changes_the_fit(trainer, name, changes):
+    def scores(**change):
+        model = trainer.fit(replace(RUNS[name], params={**RUNS[name].params, **change}))
+        return np.array([row[-1] for row in tuples(model.classifier.with_scores(rows))])
+
+    rows = trainer.examples.rows
+    usual = scores()
+    for parameter, value in changes.items():
+        assert np.abs(scores(**{parameter: value}) - usual).max() > 1e-3
+
+
+def test_a_boosting_stage_takes_the_newton_step_of_each_class(table):
+    rows = table("x double, genre_family string", *[(0.0, "a")] * 6, *[(1.0, "b")] * 2)
+    run = Run("gradient_boosting", {"n_estimators": 1, "learning_rate": 1.0})
+    model = Trainer(rows, ModelInputs(["x"], [])).fit(run)
+    log_odds = np.log(3) + np.array([1.5 / (6 * 3 / 16 + 1), -1.5 / (2 * 3 / 16 + 1)])
+    scored = model.score(rows.distinct(), ["x"]).selectExpr("x", "probabilities[0]")
+    assert_same_rows(scored, zip([0.0, 1.0], (1 / (1 + np.exp(-log_odds))).tolist()))
+
+
+def test_boosting_takes_no_more_jobs_for_more_classes(spark):
+    def jobs(classes):
+        label = f"string(id * {classes} div 600) AS genre_family"
+        trainer = Trainer(spark.range(600).selectExpr("id", label), ModelInputs(["id"], []))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"boosting {classes}")
+        trainer.fit(Run("gradient_boosting", {"n_estimators": 2, "max_depth": 2}))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"boosting {classes}"))
+
+    assert 0 < jobs(3) == jobs(60)
+
+
+def test_the_svm_scores_without_python(trainer, matrix):
+    classifier = trainer.fit(RUNS["svm"]).classifier
+    scored = classifier.with_scores(trainer.examples.rows)
+    assert "Python" not in plan_text(scored)
+    expected = np.roll(matrix[0], -1, axis=1) @ classifier.planes.T
+    assert np.array([row.scores for row in scored.collect()]) == pytest.approx(expected)
+
+
+def test_the_limit_on_categories_is_a_setting(spark):
+    rows = spark.range(30).selectExpr("string(id) AS name", "'a' AS genre_family")
+    with pytest.raises(ValueError, match="inputs.max_categories"):
+        Trainer(rows, ModelInputs([], ["name"], max_categories=29))
+    assert Trainer(rows, ModelInputs([], ["name"], max_categories=30)).examples.width == 30
+
+
 def test_an_extreme_outlier_does_not_blunt_a_deep_forest(table):
     stripes = [(float(n), str(n // 20 % 2)) for n in range(600)]
     rows = table("x double, genre_family string", *stripes, (1e12, "0"))
@@ -176,7 +264,7 @@ def test_a_split_is_the_best_of_all_cuts(seed):
         totals = [np.bincount(labels[side], weights[side]) for side in sides]
         return sum(side.sum() - side @ side / side.sum() for side in totals)
 
-    nodes = kernels.grow_tree(codes, labels, weights, 3, [seed])
+    nodes = trees.GiniRules(np.ones(4), 1, 1, 3).grow(codes, labels, weights, np.ones(60), seed)
     pending = [(0, np.ones(60, bool))]
     for index, rows in pending:
         _, threshold, left = nodes[index]
@@ -192,14 +280,17 @@ def test_a_full_tree_tells_all_different_rows_apart():
     rng = np.random.default_rng(0)
     codes = np.unique(rng.integers(0, 3, (400, 9)), axis=0).astype(kernels.CODE)
     labels = rng.choice([2, 5, 300], len(codes))
-    nodes = kernels.grow_tree(codes, labels, rng.random(len(codes)) + 0.1, np.inf, [0])
+    rules, ones = trees.GiniRules(np.ones(301), 9, 3), np.ones(len(codes))
+    nodes = rules.grow(codes, labels, rng.random(len(codes)) + 0.1, ones, 0)
     unpacked = kernels.unpack_codes(kernels.pack_codes(codes))
-    assert (kernels.descend(nodes, np.zeros(len(codes), int), unpacked) == labels).all()
+    leaves = trees.descend(nodes, np.zeros(len(codes), int), unpacked)
+    assert (nodes["feature"][leaves] == labels).all()
 
 
 def test_equal_rows_end_in_a_leaf_of_their_heaviest_class():
     codes = np.zeros((3, 4), kernels.CODE)
-    nodes = kernels.grow_tree(codes, np.array([0, 0, 1]), np.array([1.0, 1.0, 3.0]), np.inf, [0])
+    rules = trees.GiniRules(np.array([1.0, 3.0]), 4, 2)
+    nodes = rules.grow(codes, np.array([0, 0, 1]), np.ones(3), np.ones(3), 0)
     assert nodes.tolist() == [(1, 0, 0)]
 
 

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_text, tuples
+from tuneloom.ml.examples import with_class_weights
+from tuneloom.operators.reports import flatten_validation_report, validation_report
 from tuneloom.operators.splitting import SplitRules, assign_splits, share_out
 
 
@@ -29,10 +31,36 @@ def _sizes(split, by_class=True):
     )
 
 
-def test_places_go_to_the_largest_remainders_and_ties_to_the_first_name():
-    assert share_out(4, {"b": 10, "a": 10, "c": 10}) == {"a": 2, "b": 1, "c": 1}
-    assert share_out(3, {"a": 2, "b": 9, "c": 5}) == {"a": 0, "b": 2, "c": 1}
-    assert sum(share_out(15 * 10**11, {"a": 10**13 - 7, "b": 7}).values()) == 15 * 10**11
+def test_places_go_to_the_largest_remainders_and_ties_to_the_first_name(table):
+    def quotas(places, sizes):
+        strata = table("_stratum string, size long", *sizes.items())
+        return dict(share_out(places, strata, sum(sizes.values())).drop("size").collect())
+
+    assert quotas(4, {"b": 10, "a": 10, "c": 10}) == {"a": 2, "b": 1, "c": 1}
+    assert quotas(3, {"a": 2, "b": 9, "c": 5}) == {"a": 0, "b": 2, "c": 1}
+    assert sum(quotas(15 * 10**11, {"a": 10**13 - 7, "b": 7}).values()) == 15 * 10**11
+
+
+def test_splits_weights_and_reports_take_more_classes_than_are_ever_collected(spark):
+    rows = spark.range(400_000).selectExpr(
+        "'spotify' AS source_dataset",
+        "id AS row_no",
+        "string(id) AS track_id",
+        "string(id % 20000) AS genre_family",
+    )
+    per_class = assign_splits(rows).groupBy("genre_family", "split_name").count()
+    shapes = per_class.groupBy("split_name", "count").agg(F.count("*"))
+    assert tuples(shapes) == [("test", 3, 20_000), ("train", 14, 20_000), ("validation", 3, 20_000)]
+
+    weighted = with_class_weights(rows, "genre_family")
+    assert tuples(weighted.select("class_rows", "weight").distinct()) == [(20, 1.0)]
+
+    report = validation_report(rows, 400_000)
+    assert report.count() == 2
+    sections = flatten_validation_report(report).groupBy("section", "item_value").count()
+    assert tuples(sections.where("section LIKE '%distribution'")) == [
+        *[("source_distribution", 400_000, 1), ("target_distribution", 20, 20_000)]
+    ]
 
 
 def test_each_class_gives_its_exact_share(tracks):

@@ -5,19 +5,27 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneloom.operators.joins import attach
-from tuneloom.operators.splitting import count_classes
+from tuneloom.functions.literals import constant
+from tuneloom.ml import kernels
+from tuneloom.operators.cleaning import class_sizes
+from tuneloom.operators.joins import join_lookup, local_table, settle, summarize
+from tuneloom.shipping import ship_package
 from tuneloom.storage import checkpoint
 
 MIN_ROWS_PER_TASK = 20_000
 
+# "balanced" makes all classes count alike, None or "none" all rows. A mapping names class weights.
+ClassWeight = str | Mapping[str, float] | None
+
 
 class Classifier(ABC):
     """A fitted classifier. Classes are known by their index in code point order."""
@@ -41,36 +49,42 @@ class Classifier(ABC):
         """Restore a stored classifier."""
 
 
-def balanced_weights(class_sizes: Mapping[str, int]) -> dict[str, float]:
-    """The row weight of each class that makes all classes count alike. The mean weight is 1."""
-    total = sum(class_sizes.values())
-    return {name: total / (len(class_sizes) * size) for name, size in class_sizes.items()}
+def with_class_weights(rows: DataFrame, label: str) -> DataFrame:
+    """Add ``class_rows`` and the ``weight`` that makes all classes count alike. Its mean is 1."""
+    sizes = settle(class_sizes(rows.where(F.col(label).isNotNull()), label))
+    total, classes = summarize(sizes, "sum(class_rows)", "count(*)")
+    weights = sizes.withColumn("weight", F.lit(total) / (float(classes) * F.col("class_rows")))
+    return join_lookup(rows, weights, [label], "left")
 
 
-def with_class_weights(rows: DataFrame, label: str) -> DataFrame:
-    """Add the size of each row's class as ``class_rows``, and its balancing ``weight``."""
-    sizes = count_classes(rows.where(F.col(label).isNotNull()), label)
-    entries = {name: (sizes[name], weight) for name, weight in balanced_weights(sizes).items()}
-    return attach(rows, label, entries, "class_rows long, weight double")
+def with_codes(rows: DataFrame, edges: np.ndarray) -> DataFrame:
+    """Add ``codes``: for each of the ``features``, one byte that tells its bin."""
+    ship_package(rows.sparkSession)
+
+    @F.arrow_udf("binary")
+    def codes(features: pa.Array) -> pa.Array:
+        return kernels.pack_codes(kernels.to_codes(kernels.as_matrix(features), edges))
+
+    return rows.withColumn("codes", codes("features"))
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Checkpointed rows of ``features`` (an array), ``label`` (a class index) and ``weight``."""
+    """Checkpointed rows of ``features`` (an array) and ``label`` (an index into ``classes``)."""
 
     rows: DataFrame
+    classes: tuple[str, ...]
     class_sizes: tuple[int, ...]
     width: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, class_sizes: Mapping[str, int], width: int) -> Examples:
-        """Index and weigh rows of ``features`` and ``class_name``."""
-        classes = sorted(class_sizes)
-        weights = balanced_weights(class_sizes)
-        entries = {name: (index, weights[name]) for index, name in enumerate(classes)}
-        rows = attach(vectors, "class_name", entries, "label int, weight double")
-        stored = checkpoint(rows.select("features", "label", "weight"))
-        return cls(stored, tuple(class_sizes[name] for name in classes), width)
+    def build(cls, vectors: DataFrame, sizes: Mapping[str, int], width: int) -> Examples:
+        """Index rows of ``features`` and ``class_name``."""
+        classes = tuple(sorted(sizes))
+        schema = "label int, class_name string"
+        labels = local_table(vectors.sparkSession, enumerate(classes), schema)
+        rows = checkpoint(join_lookup(vectors, labels, ["class_name"], "left").drop("class_name"))
+        return cls(rows, classes, tuple(sizes[name] for name in classes), width)
 
     @property
     def count(self) -> int:
@@ -82,26 +96,34 @@ class Examples:
         """The number of classes."""
         return len(self.class_sizes)
 
-    def in_larger_tasks(self, concurrent_fits: int = 1) -> Examples:
-        """The same rows without tiny partitions, for fits that make many light passes.
-
-        Fits that run side by side keep the cores busy together, so each needs fewer tasks.
-        """
-        tasks = math.ceil(self.count / (MIN_ROWS_PER_TASK * concurrent_fits))
-        return replace(self, rows=self.rows.coalesce(tasks))
-
-    def for_mllib(self, against_rest: int | None = None) -> DataFrame:
-        """The rows as MLlib takes them, optionally as one class against all the others.
-
-        The metadata spares MLlib its own passes to count the features and classes.
-        """
-        label, classes = F.col("label"), self.class_count
-        if against_rest is not None:
-            label, classes = label == against_rest, 2
+    def class_weights(self, choice: ClassWeight) -> np.ndarray:
+        """The weight of a row of each class. A class that a mapping does not name weighs 1."""
+        if choice in ("balanced", "balanced_subsample"):
+            return self.count / (self.class_count * np.array(self.class_sizes, float))
+        named = {} if choice in (None, "none") else choice
+        if not isinstance(named, Mapping) or min(named.values(), default=1) <= 0:
+            raise ValueError(f"class_weight is 'balanced', 'none' or positive weights: {choice!r}")
+        return np.array([float(named.get(name, 1)) for name in self.classes])
+
+    def weighted(self, choice: ClassWeight) -> DataFrame:
+        """The rows with their ``weight``, without tiny partitions, for many light passes."""
+        weights = constant(self.class_weights(choice).tolist(), "array<double>")
+        rows = self.rows.coalesce(math.ceil(self.count / MIN_ROWS_PER_TASK))
+        return rows.withColumn("weight", weights[F.col("label")])
+
+    def for_mllib(self, choice: ClassWeight) -> DataFrame:
+        """The weighted rows, with metadata that spares MLlib counting features and classes."""
         vector = {"ml_attr": {"num_attrs": self.width}}
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": classes}}
-        return self.rows.select(
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": self.class_count}}
+        return self.weighted(choice).select(
             array_to_vector("features").alias("vector", metadata=vector),
-            label.cast("double").alias("label", metadata=nominal),
+            F.col("label").cast("double").alias("label", metadata=nominal),
             "weight",
         )
+
+    def bin_edges(self, bins: int) -> np.ndarray:
+        """``bins - 1`` quantiles of each feature, from its minimum up, whatever its outliers."""
+        shares = constant([step / (bins - 1) for step in range(bins - 1)], "array<double>")
+        features = (F.expr(f"features[{index}]") for index in range(self.width))
+        sketches = [F.percentile_approx(feature, shares, 1000) for feature in features]
+        return np.array(self.rows.agg(*sketches).first())

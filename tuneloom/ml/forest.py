@@ -1,269 +1,168 @@
-"""Random forests of unlimited depth.
+"""A fitted random forest: a table of tree parts, and two ways to let them vote.
 
-Fully grown trees have about as many nodes as there are rows. MLlib exchanges a histogram for every
-node and keeps the whole forest in one process, which suits the first levels and no more. So, as in
-PLANET (Panda et al., 2009), a tree is grown in two parts:
-
-* MLlib grows its *trunk* with data-parallel passes over all rows.
-* Each tree's bootstrap sample is shuffled by trunk leaf, and one task finishes each *branch* from
-  at most about ``branch_rows`` rows. A leaf with more is first divided by a hash of the features.
-
-The branches are a table. They are broadcast for scoring only if they are small enough.
+A tree is a trunk and the branches that are grafted onto it (see :mod:`tuneloom.ml.forest_growth`).
+A forest of a checked size is broadcast. For a larger one, the rows travel to its branches.
 """
 
 from __future__ import annotations
 
-import math
-import re
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import accumulate
+from functools import cached_property, partial, reduce
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneloom.concurrency import run_together
-from tuneloom.functions.literals import constant
-from tuneloom.ml import kernels
-from tuneloom.ml.examples import Classifier, Examples
-from tuneloom.ml.mllib import MllibClassifier, forest_estimator
+from tuneloom.ml import kernels, trees
+from tuneloom.ml.examples import Classifier, with_codes
 from tuneloom.operators.joins import join_lookup, salted_join, settle
-from tuneloom.storage import join_path, materialize, read_document, write_document
+from tuneloom.shipping import ship_package
+from tuneloom.storage import join_path, materialize, materialize_step, read_document, write_document
 
-BRANCH_ROWS = 100_000
-MAX_TRUNK_DEPTH = 10
 MAX_BROADCAST_FOREST_BYTES = 256 * 2**20
+VISITS_PER_TASK = 100_000
 
-_SAMPLE_ROWS_PER_TASK = 1_000_000
-_MAX_TASKS = 200_000
-_BRANCH_SCHEMA = "branch long, nodes binary"
+# `graft` is the trunk node that a branch continues, or TRUNK for the trunk itself.
+PART_SCHEMA = "tree long, graft long, nodes binary"
+TRUNK = -1
 
 
 @dataclass(frozen=True, eq=False)
-class Trunks:
-    """The first levels of every tree."""
-
-    model: RandomForestClassificationModel
-    parts: np.ndarray
-    """The number of branches that grow from each tree's leaves, padded with zeros."""
-    edges: np.ndarray
-    """The quantiles of each feature at which the branches may cut."""
-
-    def route(self, rows: DataFrame) -> DataFrame:
-        """Add each row's packed feature ``codes`` and its ``branches``, one for each tree."""
-        parts, edges = self.parts, self.edges
-
-        @F.arrow_udf("codes binary, branches array<long>")
-        def routes(features: pa.Array, leaves: pa.Array) -> pa.Array:
-            codes = kernels.to_codes(kernels.as_matrix(features), edges)
-            branches = kernels.choose_branches(codes, kernels.as_matrix(leaves), parts)
-            fields = [kernels.pack_codes(codes), kernels.as_lists(branches)]
-            return pa.StructArray.from_arrays(fields, ["codes", "branches"])
-
-        routed = _with_leaves(self.model, rows).withColumn("route", routes("features", "leaves"))
-        return routed.select(*rows.columns, "route.*")
-
-
-@dataclass(frozen=True)
-class DeepForest(Classifier):
-    """Trunks and a table of branches. A class's probability is its share of the trees' votes."""
+class Forest(Classifier):
+    """A class's probability is its share of the votes. A tree with an empty sample casts none."""
 
-    kind: ClassVar[str] = "deep_forest"
+    kind: ClassVar[str] = "forest"
 
-    trunks: Trunks
-    branches: DataFrame
+    parts: DataFrame
+    edges: np.ndarray
+    """The quantiles of each feature at which the trees may cut."""
+    tree_count: int
     class_count: int
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
-        voted = self._vote_in_place(rows) if self._shared else self._vote_by_shuffle(rows)
-        # A branch whose bootstrap sample was empty does not exist, so a tiny forest may not vote.
-        undecided = F.array_repeat(F.lit(1 / self.class_count), self.class_count)
-        return voted.select(*rows.columns, F.coalesce("scores", undecided).alias("scores"))
+        ship_package(rows.sparkSession)
+        return self._vote_in_place(rows) if self._shared else self._vote_by_shuffle(rows)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.trunks.model.write().session(spark).save(join_path(path, "trunks"))
-        self.branches.write.parquet(join_path(path, "branches"))
-        shape = {
-            "parts": self.trunks.parts.tolist(),
-            "edges": self.trunks.edges.tolist(),
-            "class_count": self.class_count,
-        }
+        self.parts.write.parquet(join_path(path, "parts"))
+        shape = dict(edges=self.edges.tolist(), trees=self.tree_count, classes=self.class_count)
         write_document(spark, join_path(path, "forest.json"), shape)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> DeepForest:
+    def load(cls, spark: SparkSession, path: str) -> Forest:
         shape = read_document(spark, join_path(path, "forest.json"))
-        reader = RandomForestClassificationModel.read().session(spark)
-        model = reader.load(join_path(path, "trunks"))
-        trunks = Trunks(model, np.array(shape["parts"]), np.array(shape["edges"]))
-        branches = spark.read.schema(_BRANCH_SCHEMA).parquet(join_path(path, "branches"))
-        return cls(trunks, branches, shape["class_count"])
+        parts = spark.read.schema(PART_SCHEMA).parquet(join_path(path, "parts"))
+        return cls(parts, np.array(shape["edges"]), shape["trees"], shape["classes"])
+
+    def whole_trees(self) -> tuple[np.ndarray, np.ndarray] | None:
+        """All nodes and the root of each tree, if the forest is small enough for one machine."""
+        if self.parts.agg(F.sum(F.length("nodes"))).first()[0] > MAX_BROADCAST_FOREST_BYTES:
+            return None
+        table = self.parts.toArrow().sort_by([("graft", "ascending"), ("tree", "ascending")])
+        nodes, roots = _read_nodes(table)
+        tree, graft = (table[name].to_numpy()[self.tree_count :] for name in ("tree", "graft"))
+        nodes[roots[tree] + graft] = nodes[roots[self.tree_count :]]
+        return nodes, roots[: self.tree_count]
 
     @cached_property
     def _shared(self) -> Broadcast | None:
-        """All nodes and each branch's root among them, if the forest is small enough to copy."""
-        size = self.branches.agg(F.sum(F.length("nodes"))).first()[0]
-        if size is None or size > MAX_BROADCAST_FOREST_BYTES:
-            return None
-        table = self.branches.toArrow()
-        trees = [np.frombuffer(nodes, kernels.NODE) for nodes in table["nodes"].to_pylist()]
-        roots = np.full(self.trunks.parts.sum(), -1)
-        roots[table["branch"].to_numpy()] = np.cumsum([0, *map(len, trees[:-1])])
-        return self.branches.sparkSession.sparkContext.broadcast((np.concatenate(trees), roots))
+        whole = self.whole_trees()
+        return whole and self.parts.sparkSession.sparkContext.broadcast(whole)
 
     def _vote_in_place(self, rows: DataFrame) -> DataFrame:
-        shared, class_count = self._shared, self.class_count
-        parts, edges = self.trunks.parts, self.trunks.edges
+        shared, edges, class_count = self._shared, self.edges, self.class_count
 
         @F.arrow_udf("array<double>")
-        def vote_shares(features: pa.Array, leaves: pa.Array) -> pa.Array:
+        def vote_shares(features: pa.Array) -> pa.Array:
             nodes, roots = shared.value
             codes = kernels.to_codes(kernels.as_matrix(features), edges)
             votes = np.zeros((len(codes), class_count))
-            for starts in roots[kernels.choose_branches(codes, kernels.as_matrix(leaves), parts).T]:
-                voters = np.flatnonzero(starts >= 0)
-                votes[voters, kernels.descend(nodes, starts[voters], codes[voters])] += 1
+            for root in roots[nodes["left"][roots] != trees.GRAFT]:
+                leaves = trees.descend(nodes, np.full(len(codes), root), codes)
+                votes[np.arange(len(codes)), nodes["feature"][leaves]] += 1
             votes[~votes.any(axis=1)] = 1
             return kernels.as_lists(votes / votes.sum(axis=1, keepdims=True))
 
-        placed = _with_leaves(self.trunks.model, rows)
-        return placed.withColumn("scores", vote_shares("features", "leaves"))
+        return rows.withColumn("scores", vote_shares("features"))
 
     def _vote_by_shuffle(self, rows: DataFrame) -> DataFrame:
-        """Send each distinct vector to its branches. A much-visited branch is copied per salt."""
-        routed = self.trunks.route(rows)
-        vectors = materialize(routed.select("codes", "branches").distinct())
-        visits = vectors.select("codes", F.explode("branches").alias("branch"))
-        needed = F.ceil(F.count("*") / BRANCH_ROWS).alias("salts")
-        salts = settle(visits.groupBy("branch").agg(needed))
-        visitors = join_lookup(visits, salts, ["branch"]).selectExpr(
-            "branch", "pmod(xxhash64(codes), salts) AS salt", "codes"
+        coded = materialize(with_codes(rows, self.edges))
+        scores = materialize_step(rows.sparkSession, partial(self._score_vectors, coded))
+        undecided = F.array_repeat(F.lit(1 / self.class_count), self.class_count)
+        voted = salted_join(coded, scores, ["codes"], "left")
+        return voted.select(*rows.columns, F.coalesce("scores", undecided).alias("scores"))
+
+    def _score_vectors(self, coded: DataFrame) -> DataFrame:
+        """The scores of each distinct vector. Its votes carry only a short id."""
+        distinct = coded.select("codes").distinct()
+        vectors = materialize(distinct.withColumn("vector", F.monotonically_increasing_id()))
+        trunks = self.parts.where(F.col("graft") == TRUNK)
+        step = max(1, MAX_BROADCAST_FOREST_BYTES // trunks.agg(F.max(F.length("nodes"))).first()[0])
+        visits = [
+            _climb_trunks(vectors, trunks.where(F.col("tree").between(first, first + step - 1)))
+            for first in range(0, self.tree_count, step)
+        ]
+        votes = self._finish_visits(reduce(DataFrame.union, visits))
+        counts = votes.groupBy("vector", "vote").count().groupBy("vector")
+        tallies = counts.agg(
+            F.expr("map_from_entries(collect_list(struct(vote, count))) AS tally"),
+            F.expr("sum(count) AS voters"),
         )
-        copies = self.branches.join(salts, "branch").selectExpr(
-            "branch AS copied_branch", "explode(sequence(0L, salts - 1)) AS copy", "nodes"
+        share = "class -> coalesce(try_element_at(tally, class), 0) / voters"
+        shares = f"transform(sequence(0, {self.class_count - 1}), {share}) AS scores"
+        return tallies.join(vectors, "vector").selectExpr("codes", shares)
+
+    def _finish_visits(self, visits: DataFrame) -> DataFrame:
+        """Every ``vector`` and ``vote``. A much-visited branch is copied for each salt."""
+        branch = ["tree", "graft"]
+        waiting = visits.where("vote IS NULL")
+        needed = F.ceil(F.count("*") / VISITS_PER_TASK).alias("salts")
+        salts = settle(waiting.groupBy(*branch).agg(needed))
+        visitors = join_lookup(waiting, salts, branch).selectExpr(
+            *branch, "pmod(xxhash64(vector), salts) AS salt", "vector", "codes"
         )
-
-        def vote(rows: pa.Table, branch: pa.Table) -> pa.Table:
-            if not (len(rows) and len(branch)):
-                return pa.table({"codes": rows["codes"][:0], "vote": pa.array([], pa.int32())})
-            nodes = np.frombuffer(branch["nodes"][0].as_py(), kernels.NODE)
-            codes = kernels.unpack_codes(rows["codes"])
-            votes = kernels.descend(nodes, np.zeros(len(rows), int), codes)
-            return pa.table({"codes": rows["codes"], "vote": votes})
-
-        groups = visitors.groupBy("branch", "salt").cogroup(copies.groupBy("copied_branch", "copy"))
-        votes = groups.applyInArrow(vote, "codes binary, vote int")
-        shares = ", ".join(f"avg(int(vote = {index}))" for index in range(self.class_count))
-        scores = materialize(votes.groupBy("codes").agg(F.expr(f"array({shares}) AS scores")))
-        return salted_join(routed.drop("branches"), scores, ["codes"], "left")
-
-
-def fit_forest(
-    examples: Examples,
-    seed: int,
-    n_estimators: int = 100,
-    max_depth: int | None = None,
-    branch_rows: int = BRANCH_ROWS,
-) -> MllibClassifier | DeepForest:
-    """Grow class-balanced trees on bootstrap samples. Without ``max_depth``, leaves end up pure."""
-    if max_depth is not None and max_depth <= MAX_TRUNK_DEPTH:
-        forest = forest_estimator(n_estimators, max_depth, seed).fit(examples.for_mllib())
-        return MllibClassifier(PipelineModel([forest]))
-
-    if not 0 < branch_rows <= kernels.MAX_TREE_ROWS // 2:
-        raise ValueError(f"branch_rows must be from 1 to {kernels.MAX_TREE_ROWS // 2}.")
-    trunks, leaf_depths = _fit_trunks(examples, n_estimators, seed, branch_rows)
-    levels_below_leaf = (max_depth or math.inf) - leaf_depths.ravel()
-    last_branch_of_leaf = trunks.parts.cumsum() - 1
-
-    def grow(rows: pa.Table) -> pa.Table:
-        branch = rows["branch"][0].as_py()
-        rows = rows.sort_by("draw")
-        nodes = kernels.grow_tree(
-            kernels.unpack_codes(rows["codes"]),
-            rows["label"].to_numpy(),
-            rows["weight"].to_numpy(),
-            levels=levels_below_leaf[np.searchsorted(last_branch_of_leaf, branch)],
-            seed=[abs(seed), branch],
+        copies = self.parts.join(salts, branch).selectExpr(
+            "tree AS own_tree", "graft AS own_graft", "explode(sequence(0L, salts - 1))", "nodes"
         )
-        return pa.table({"branch": [branch], "nodes": [nodes.tobytes()]})
-
-    # Growing costs far more than the rows' size suggests, so Spark is not left to size the tasks.
-    cores = examples.rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, min(examples.count * n_estimators // _SAMPLE_ROWS_PER_TASK, _MAX_TASKS))
-    samples = _bootstrap_samples(trunks.route(examples.rows), seed, tasks)
-    groups = samples.repartition(tasks, "branch").groupBy("branch")
-    branches = materialize(groups.applyInArrow(grow, _BRANCH_SCHEMA))
-    return DeepForest(trunks, branches, examples.class_count)
-
-
-def _fit_trunks(
-    examples: Examples, n_estimators: int, seed: int, branch_rows: int
-) -> tuple[Trunks, np.ndarray]:
-    """Split nodes for as long as both sides stay large. Also returns the depth of every leaf."""
-    smallest_leaf = max(1, min(examples.count // 8, branch_rows // 4))
-    estimator = forest_estimator(n_estimators, MAX_TRUNK_DEPTH, seed)
-    fit = partial(estimator.setMinInstancesPerNode(smallest_leaf).fit, examples.for_mllib())
-    model, edges = run_together(examples.rows.sparkSession, [fit, partial(_bin_edges, examples)])
-
-    # MLlib describes each tree with its leaves in index order, indented by their depth.
-    trees = model.toDebugString.split("\n  Tree ")[1:]
-    indents = [re.findall(r"^    ( *)Predict:", tree, re.MULTILINE) for tree in trees]
-    depths, parts = np.zeros((2, len(trees), max(map(len, indents))), np.int64)
-    for tree, leaves in enumerate(indents):
-        depths[tree, : len(leaves)] = [len(indent) for indent in leaves]
-        parts[tree, : len(leaves)] = 1
-
-    if examples.count > branch_rows:
-        visits = _with_leaves(model, examples.rows).select(F.posexplode("leaves"))
-        crowded = visits.groupBy("pos", "col").count().where(F.col("count") > branch_rows)
-        # At most 2 ** MAX_TRUNK_DEPTH rows per tree.
-        for tree, leaf, size in crowded.collect():
-            parts[tree, int(leaf)] = math.ceil(size / branch_rows)
-    return Trunks(model, parts, edges), depths
-
-
-def _bin_edges(examples: Examples) -> np.ndarray:
-    """255 quantiles of each feature, from its minimum up. Outliers do not widen such bins."""
-    shares = constant([step / 255 for step in range(255)], "array<double>")
-    sketches = [
-        F.percentile_approx(F.expr(f"features[{index}]"), shares, 1000)
-        for index in range(examples.width)
-    ]
-    return np.array(examples.rows.agg(*sketches).first())
-
-
-def _with_leaves(model: RandomForestClassificationModel, rows: DataFrame) -> DataFrame:
-    vectors = rows.withColumn("vector", array_to_vector("features"))
-    placed = model.setLeafCol("leaves").transform(vectors)
-    return placed.select(*rows.columns, vector_to_array("leaves").alias("leaves"))
-
-
-def _bootstrap_samples(routed: DataFrame, seed: int, tasks: int) -> DataFrame:
-    """One row per tree and drawn example, weighted by the number of times it is drawn.
-
-    Equal examples are merged first, so that no run of copies can crowd a branch. Draws are hashes
-    of the example, and a retried task repeats them exactly.
-    """
-    distinct = routed.groupBy("codes", "label", "branches").agg(F.sum("weight").alias("weight"))
-    visits = distinct.repartition(tasks, "codes").select(
-        "codes", "label", "weight", F.explode("branches").alias("branch")
-    )
-    drawn = visits.withColumn("draw", F.xxhash64(F.lit(seed), "branch", "codes", "label"))
-    weighted = drawn.withColumn("weight", F.col("weight") * _poisson_count("draw"))
-    return weighted.where("weight > 0")
-
 
-def _poisson_count(uniform_long: str) -> Column:
-    """Turn a uniform 64-bit number into a Poisson count with mean 1."""
-    shares = accumulate(math.exp(-1) / math.factorial(count) for count in range(10))
-    edges = [int((share - 0.5) * 2**64) for share in shares]
-    steps = [f"WHEN {uniform_long} < {edge}L THEN {count}" for count, edge in enumerate(edges)]
-    return F.expr(f"CASE {' '.join(steps)} ELSE {len(steps)} END")
+        def vote(rows: pa.Table, part: pa.Table) -> pa.Table:
+            if not (len(rows) and len(part)):
+                return pa.table({"vector": rows["vector"][:0], "vote": pa.array([], pa.int32())})
+            nodes, codes = _read_nodes(part)[0], kernels.unpack_codes(rows["codes"])
+            leaves = trees.descend(nodes, np.zeros(len(rows), int), codes)
+            return pa.table({"vector": rows["vector"], "vote": nodes["feature"][leaves]})
+
+        groups = visitors.groupBy(*branch, "salt").cogroup(copies.groupBy(*copies.columns[:3]))
+        from_trunks = visits.where("vote IS NOT NULL").select("vector", "vote")
+        return groups.applyInArrow(vote, "vector long, vote int").union(from_trunks)
+
+
+def _read_nodes(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return trees.concatenate([np.frombuffer(own, trees.NODE) for own in parts["nodes"].to_pylist()])
+
+
+def _climb_trunks(vectors: DataFrame, trunks: DataFrame) -> DataFrame:
+    """Store where each vector leaves each of the trunks: with a ``vote``, or at a ``graft``."""
+    table = trunks.toArrow()
+    context = vectors.sparkSession.sparkContext
+    shared = context.broadcast((*_read_nodes(table), table["tree"].to_pylist()))
+
+    def climb(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, roots, numbers = shared.value
+        for batch in batches:
+            codes = kernels.unpack_codes(batch["codes"])
+            for root, number in zip(roots, numbers):
+                ends = trees.descend(nodes, np.full(len(codes), root), codes)
+                votes = pa.array(nodes["feature"][ends], mask=nodes["left"][ends] == trees.GRAFT)
+                columns = [*batch.columns, np.full(len(codes), number), ends - root, votes]
+                yield pa.record_batch(columns, names=["codes", "vector", "tree", "graft", "vote"])
+
+    fields = "codes binary, vector long, tree long, graft long, vote int"
+    try:
+        return materialize(vectors.mapInArrow(climb, fields))
+    finally:
+        shared.destroy()

@@ -1,26 +1,16 @@
-"""NumPy steps that run inside Spark tasks, each on one batch or one bounded group of rows.
-
-This module travels with the tasks, so the executors do not need the package installed.
-"""
+"""Conversions between Arrow columns and NumPy matrices, for steps that run inside Spark tasks."""
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CODE = np.dtype(np.uint8)
 
-# A row's node, code and number are sorted as one 64-bit key, of which the number has 24 bits.
-MAX_TREE_ROWS = 2**24
-
-# A tree is an array of nodes, root first. Codes up to `threshold` go to node `left` and the others
-# to the node after it. A leaf has `left` 0 and keeps the class it votes for in `feature`.
-NODE = np.dtype([("feature", "<i4"), ("threshold", "<i4"), ("left", "<i4")])
+# A task slices its batches so that no working matrix has more cells than this.
+MAX_MATRIX_CELLS = 2**22
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
@@ -35,7 +25,7 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
 
 
 def to_codes(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Reduce each feature to one byte: the number of its 255 sorted ``edges`` that lie below it."""
+    """Reduce each feature to one byte: the number of its sorted ``edges`` that lie below it."""
     bins = [np.searchsorted(cuts, column) for cuts, column in zip(edges, features.T)]
     return np.column_stack(bins).astype(CODE)
 
@@ -53,136 +43,16 @@ def unpack_codes(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(joined, CODE).reshape(len(packed), -1)
 
 
-def choose_branches(codes: np.ndarray, leaves: np.ndarray, parts: np.ndarray) -> np.ndarray:
-    """The branch that each row takes in each tree, given the trunk ``leaves`` that it reaches.
-
-    ``parts[tree, leaf]`` branches grow from a leaf, and all are numbered in that order. Where there
-    are several, a hash of the row's codes picks one.
-    """
-    trees = np.arange(len(parts))
-    random = np.random.PCG64(0)
-    row_hash = codes @ (random.random_raw(codes.shape[1]) | np.uint64(1))
-    hashes = np.outer(row_hash, random.random_raw(len(parts)) | np.uint64(1)) >> np.uint64(32)
-    first = parts.cumsum().reshape(parts.shape) - parts
-    leaves = leaves.astype(np.intp)
-    return first[trees, leaves] + hashes.astype(np.int64) % parts[trees, leaves]
-
-
-def margin_moments(batch: pa.RecordBatch, planes: dict[int, np.ndarray]) -> np.ndarray:
-    """Per class, the weighted products of ``[features, 1, side]`` over rows inside its margin."""
-    labels, roots = batch["label"].to_numpy(), np.sqrt(batch["weight"].to_numpy())
-    rows = np.column_stack([as_matrix(batch["features"]), np.ones((len(labels), 2))])
-    moments = []
-    for index, plane in planes.items():
-        rows[:, -1] = np.where(labels == index, 1.0, -1.0)
-        inside = rows[:, -1] * (rows[:, :-1] @ plane) < 1
-        weighted = rows[inside] * roots[inside, None]
-        moments.append(weighted.T @ weighted)
-    return np.stack(moments)
-
-
-def grow_tree(
-    codes: np.ndarray, labels: np.ndarray, weights: np.ndarray, levels: int, seed: list[int]
-) -> np.ndarray:
-    """Grow a Gini tree, all nodes of a level at once, until its leaves are pure or ``levels`` deep.
-
-    Each node chooses among a random square-root subset of the features. A node whose subset cannot
-    tell its rows apart tries all features before it gives up.
-    """
-    random = np.random.default_rng(seed)
-    width = codes.shape[1]
-    classes, labels = np.unique(labels, return_inverse=True)
-    labels = labels.astype(np.min_scalar_type(len(classes)))
-    rows, node_of = np.arange(len(codes)), np.zeros(len(codes), np.int64)
-    tree, size = [], 0
-    while len(rows):
-        count = node_of.max() + 1
-        cells = node_of * len(classes) + labels[rows]
-        totals = np.bincount(cells, weights[rows], count * len(classes)).reshape(count, -1)
-        nodes = np.zeros(count, NODE)
-        nodes["feature"] = classes[totals.argmax(axis=1)]
-        is_open = (np.count_nonzero(totals, axis=1) > 1) & (len(tree) < levels)
-        is_split = np.zeros(count, bool)
-        shuffled = random.random((count, width)).argsort(axis=1)
-        for subsets in (shuffled[:, : max(1, int(width**0.5))], shuffled):
-            pending = (is_open & ~is_split)[node_of]
-            if pending.any():
-                at, of = rows[pending], node_of[pending]
-                values = codes.take(at * width + subsets.T.take(of, axis=1))
-                split, slot, threshold = _best_splits(values, of, labels[at], weights[at], totals)
-                nodes["feature"][split], nodes["threshold"][split] = subsets[split, slot], threshold
-                is_split[split] = True
-
-        size += count
-        first_child = 2 * (np.cumsum(is_split) - 1)
-        nodes["left"][is_split] = size + first_child[is_split]
-        tree.append(nodes)
-        rows, node_of = rows[is_split[node_of]], node_of[is_split[node_of]]
-        goes_right = codes[rows, nodes["feature"][node_of]] > nodes["threshold"][node_of]
-        node_of = first_child[node_of] + goes_right
-    return np.concatenate(tree)
-
-
-def descend(nodes: np.ndarray, roots: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """The class that each row reaches in the tree that starts at its entry of ``roots``."""
-    votes = np.empty(len(roots), np.int32)
-    rows, node = np.arange(len(roots)), nodes.take(roots)
-    while len(rows):
-        votes[rows] = node["feature"]
-        going_on = np.flatnonzero(node["left"])
-        rows, node = rows.take(going_on), node.take(going_on)
-        goes_right = codes.take(rows * codes.shape[1] + node["feature"]) > node["threshold"]
-        node = nodes.take(roots.take(rows) + node["left"] + goes_right)
-    return votes
-
-
-def _best_splits(
-    values: np.ndarray,
-    node_of: np.ndarray,
-    labels: np.ndarray,
-    weights: np.ndarray,
-    totals: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The nodes that can be split, each with its best slot and threshold.
-
-    ``values[slot, row]`` is the row's code for its node's feature in that slot, and
-    ``totals[node, label]`` the weight of each class. Every slot is sorted by node and code, so that
-    running sums describe the left side of all possible cuts.
-    """
-    nodes, node_of, sizes = np.unique(node_of, return_inverse=True, return_counts=True)
-    node_weights = totals[nodes].sum(axis=1)
-    shares, weights = totals[nodes] / node_weights[:, None], weights / node_weights[node_of]
-    starts = np.cumsum(sizes) - sizes
-
-    keys = np.sort(node_of << 32 | values.astype(np.int64) << 24 | np.arange(len(labels)), axis=1)
-    order, codes = keys & (MAX_TREE_ROWS - 1), keys >> 24 & 0xFF
-    weight = weights.take(order)
-
-    def running(amounts: np.ndarray) -> np.ndarray:
-        sums = amounts.cumsum(axis=1)
-        return sums - (sums[:, starts] - amounts[:, starts]).repeat(sizes, axis=1)
-
-    # The weight of a row's own class up to that row comes from a running sum in class order.
-    by_class = labels.take(order).argsort(axis=1, kind="stable")
-    by_class += np.arange(len(values))[:, None] * len(labels)
-    own_left = np.empty(weight.shape)
-    own_left.put(by_class, weight.take(by_class).cumsum(axis=1))
-    earlier_cells = shares.T.cumsum().reshape(shares.T.shape) - shares.T
-    own_left -= earlier_cells[labels, node_of].take(order)
-    own_right = shares[node_of, labels].take(order) - own_left
-
-    # Moving one row across a cut changes the sum of squared class weights only through its class.
-    left = running(weight)
-    left_squares = running(weight * (2 * own_left - weight))
-    all_squares = (shares**2).sum(axis=1).repeat(sizes)
-    right_squares = all_squares - running(weight * (2 * own_right + weight))
-    purity = left_squares / np.maximum(left, 1e-12) + right_squares / np.maximum(1 - left, 1e-12)
-    purity[:, :-1][codes[:, :-1] == codes[:, 1:]] = -np.inf
-    purity[:, starts + sizes - 1] = -np.inf
-
-    best_at = purity.max(axis=0)
-    highest = np.maximum.reduceat(best_at, starts)
-    winners = np.flatnonzero(best_at == highest.repeat(sizes))
-    cuts = winners[np.searchsorted(winners, starts)][highest > -np.inf]
-    slots = purity[:, cuts].argmax(axis=0)
-    return nodes[highest > -np.inf], slots, (codes[slots, cuts] + codes[slots, cuts + 1]) // 2
+def in_slices(batches: Iterable[pa.RecordBatch], cells_per_row: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into non-empty slices of at most ``MAX_MATRIX_CELLS``, or of one row."""
+    step = max(1, MAX_MATRIX_CELLS // cells_per_row)
+    for batch in batches:
+        yield from (batch.slice(start, step) for start in range(0, len(batch), step))
+
+
+def mix(seeds: np.ndarray, salts: np.ndarray | int) -> np.ndarray:
+    """Derive independent 64-bit numbers from seeds and salts, as SplitMix64 does."""
+    values = seeds + (np.array(salts, np.uint64, ndmin=1) + 1) * np.uint64(0x9E3779B97F4A7C15)
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31

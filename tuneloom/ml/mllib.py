@@ -1,29 +1,19 @@
-"""The classifiers that MLlib fits: logistic regression, shallow forests and boosted trees."""
+"""Multinomial logistic regression, fitted by MLlib."""
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import ClassVar
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tuneloom.concurrency import MAX_THREADS, run_together
-from tuneloom.ml.examples import Classifier, Examples
-from tuneloom.storage import join_path, read_document, write_document
+from tuneloom.ml.examples import Classifier, ClassWeight, Examples
 
 # An axis with a smaller share of the variance only expresses that some inputs are collinear.
 _NEGLIGIBLE_VARIANCE = 1e-12
@@ -32,15 +22,12 @@ _NEGLIGIBLE_VARIANCE = 1e-12
 # threads do that at once, every later decomposition in the JVM can fail to converge.
 _ONE_DECOMPOSITION_AT_A_TIME = threading.Lock()
 
-# Each binary fit caches its own binned copy of the rows. This bounds the copies held at one time.
-_MAX_CONCURRENT_ROWS = 50_000_000
-
 
 @dataclass(frozen=True)
-class MllibClassifier(Classifier):
-    """A fitted MLlib pipeline from the column ``vector`` to the column ``probability``."""
+class LogisticClassifier(Classifier):
+    """A rotation of the inputs, followed by a multinomial logistic regression."""
 
-    kind: ClassVar[str] = "mllib"
+    kind: ClassVar[str] = "logistic"
 
     model: PipelineModel
 
@@ -52,16 +39,9 @@ class MllibClassifier(Classifier):
         self.model.write().session(spark).save(path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> MllibClassifier:
+    def load(cls, spark: SparkSession, path: str) -> LogisticClassifier:
         return cls(PipelineModel.read().session(spark).load(path))
 
-
-@dataclass(frozen=True)
-class LogisticClassifier(MllibClassifier):
-    """A rotation of the inputs, followed by a multinomial logistic regression."""
-
-    kind: ClassVar[str] = "logistic"
-
     def coefficients(self) -> np.ndarray:
         """One row per class: its intercept, then its weight for each of the unrotated inputs.
 
@@ -75,15 +55,19 @@ class LogisticClassifier(MllibClassifier):
 
 
 def fit_logistic(
-    examples: Examples, c: float = 1.0, max_iter: int = 1000, tol: float = 1e-3
+    examples: Examples,
+    c: float = 1.0,
+    max_iter: int = 1000,
+    tol: float = 1e-3,
+    class_weight: ClassWeight = "balanced",
 ) -> LogisticClassifier:
-    """Minimise ``c`` times the class-balanced log loss plus half the squared coefficients.
+    """Minimise ``c`` times the weighted log loss plus half the squared coefficients.
 
     The inputs are strongly correlated, which costs the optimiser hundreds of passes. Rotating them
     onto their principal axes leaves the penalty, and so the optimum, as it is, but lets MLlib's
     internal scaling remove the correlation.
     """
-    rows = examples.in_larger_tasks().for_mllib()
+    rows = examples.for_mllib(class_weight)
     with _ONE_DECOMPOSITION_AT_A_TIME:
         rotation = PCA(k=examples.width, inputCol="vector", outputCol="rotated").fit(rows)
     rank = max(1, int(np.sum(rotation.explainedVariance.toArray() > _NEGLIGIBLE_VARIANCE)))
@@ -98,74 +82,3 @@ def fit_logistic(
         tol=tol,
     ).fit(kept_axes.transform(rotation.transform(rows)))
     return LogisticClassifier(PipelineModel([rotation, kept_axes, regression]))
-
-
-def forest_estimator(n_estimators: int, max_depth: int, seed: int) -> RandomForestClassifier:
-    """Class-balanced trees on bootstrap samples, with a square-root feature subset per node."""
-    return RandomForestClassifier(
-        featuresCol="vector",
-        weightCol="weight",
-        numTrees=n_estimators,
-        maxDepth=max_depth,
-        featureSubsetStrategy="sqrt",
-        seed=seed,
-    )
-
-
-@dataclass(frozen=True)
-class BoostedTrees(Classifier):
-    """One boosted ensemble per class against the rest, with probabilities scaled to sum to 1."""
-
-    kind: ClassVar[str] = "boosted_trees"
-
-    ensembles: Sequence[GBTClassificationModel]
-
-    def with_scores(self, rows: DataFrame) -> DataFrame:
-        scored = rows.withColumn("vector", array_to_vector("features"))
-        chances = [f"chance_{index}" for index in range(len(self.ensembles))]
-        for name, ensemble in zip(chances, self.ensembles):
-            chance = vector_to_array("probability")[1].alias(name)
-            scored = ensemble.transform(scored).select(*scored.columns, chance)
-        shares = ", ".join(f"{name} / total" for name in chances)
-        return scored.withColumn("total", F.expr(" + ".join(chances))).select(
-            *rows.columns, F.expr(f"array({shares}) AS scores")
-        )
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        saves = [
-            partial(ensemble.write().session(spark).save, join_path(path, str(index)))
-            for index, ensemble in enumerate(self.ensembles)
-        ]
-        run_together(spark, saves)
-        write_document(spark, join_path(path, "ensembles.json"), len(self.ensembles))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
-        count = read_document(spark, join_path(path, "ensembles.json"))
-        load = GBTClassificationModel.read().session(spark).load
-        loads = [partial(load, join_path(path, str(index))) for index in range(count)]
-        return cls(run_together(spark, loads))
-
-
-def fit_boosted_trees(
-    examples: Examples,
-    seed: int,
-    n_estimators: int = 100,
-    learning_rate: float = 0.1,
-    max_depth: int = 3,
-) -> BoostedTrees:
-    """Boost unweighted trees for each class against the rest, several classes at a time."""
-    at_once = max(1, min(examples.class_count, MAX_THREADS, _MAX_CONCURRENT_ROWS // examples.count))
-    examples = examples.in_larger_tasks(at_once)
-
-    def fit_class(index: int) -> GBTClassificationModel:
-        return GBTClassifier(
-            featuresCol="vector",
-            maxIter=n_estimators,
-            stepSize=learning_rate,
-            maxDepth=max_depth,
-            seed=seed,
-        ).fit(examples.for_mllib(against_rest=index))
-
-    fits = [partial(fit_class, index) for index in range(examples.class_count)]
-    return BoostedTrees(run_together(examples.rows.sparkSession, fits, at_once))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tuneloom.functions.literals import constant
 from tuneloom.ml.baseline import MajorityClass
+from tuneloom.ml.boosting import BoostedTrees
 from tuneloom.ml.examples import Classifier
-from tuneloom.ml.forest import DeepForest
-from tuneloom.ml.mllib import BoostedTrees, LogisticClassifier, MllibClassifier
+from tuneloom.ml.forest import Forest
+from tuneloom.ml.mllib import LogisticClassifier
 from tuneloom.ml.preprocessing import Preprocessor
 from tuneloom.ml.svm import LinearSvm
 from tuneloom.operators.cleaning import mask_out_of_domain
@@ -22,14 +23,7 @@ from tuneloom.storage import exists, join_path, read_document, write_document
 
 _CLASSIFIER_TYPES = {
     classifier.kind: classifier
-    for classifier in (
-        MajorityClass,
-        LogisticClassifier,
-        MllibClassifier,
-        DeepForest,
-        BoostedTrees,
-        LinearSvm,
-    )
+    for classifier in (MajorityClass, LogisticClassifier, Forest, BoostedTrees, LinearSvm)
 }
 _MANIFEST = "model.json"
 

@@ -22,8 +22,6 @@ from tuneloom.operators.features import ModelInputs
 from tuneloom.operators.joins import settle
 from tuneloom.operators.quantiles import exact_quantiles
 
-MAX_ONE_HOT_SLOTS = 10_000
-
 
 @dataclass(frozen=True)
 class NumericInput:
@@ -66,7 +64,7 @@ class Preprocessor:
         """Learn fills, scales and categories. An input that is all null is left out."""
         require_columns(rows, inputs.features, "The training table")
         numbers = partial(_fit_numbers, rows, inputs.numeric)
-        categories = partial(_fit_categories, rows, inputs.categorical)
+        categories = partial(_fit_categories, rows, inputs.categorical, inputs.max_categories)
         return cls(*run_together(rows.sparkSession, [numbers, categories]))
 
     @classmethod
@@ -106,17 +104,16 @@ def scaling_statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     The fill is the exact median. The scale is the population deviation, or 1 for a constant column.
     The filled rows are folded into the moments of the others by formula, which saves a pass.
     """
-    # Grouping by the feature's position is much cheaper than by its name.
-    values = coerce_numbers(rows, features).select(
-        F.posexplode(F.array(*features)).alias("position", "value")
-    )
-    moments = values.groupBy("position").agg(
-        F.expr("count(*) - count(value) AS filled_rows"),
-        F.expr("count(value) / count(*) AS known"),
-        F.expr("avg(value) AS mean"),
-        F.expr("var_pop(value) AS variance"),
-        F.expr("min(value) = max(value) AS is_constant"),
+    numbers = coerce_numbers(rows, features)
+    of_each = ", ".join(
+        f"""struct({position} AS position, count(*) - count({name}) AS filled_rows,
+            try_divide(count({name}), count(*)) AS known, avg({name}) AS mean,
+            var_pop({name}) AS variance, min({name}) = max({name}) AS is_constant)"""
+        for position, name in enumerate(map(sql_name, features))
     )
+    moments = numbers.selectExpr(f"array({of_each}) AS moments").select(F.inline("moments"))
+    # Grouping by the feature's position is much cheaper than by its name.
+    values = numbers.select(F.posexplode(F.array(*features)).alias("position", "value"))
     find_medians = partial(exact_quantiles, values, ["position"], {"fill_value": 0.5})
     moments, medians = run_together(rows.sparkSession, [partial(settle, moments), find_medians])
     names = ", ".join(map(sql_text, features))
@@ -187,12 +184,12 @@ def _fit_numbers(rows: DataFrame, features: Sequence[str]) -> list[NumericInput]
     return [fitted[name] for name in features if name in fitted]
 
 
-def _fit_categories(rows: DataFrame, features: Sequence[str]) -> list[CategoricalInput]:
+def _fit_categories(rows: DataFrame, features: Sequence[str], limit: int) -> list[CategoricalInput]:
     if not features:
         return []
-    slots = category_slots(rows, features).limit(MAX_ONE_HOT_SLOTS + 1).collect()
-    if len(slots) > MAX_ONE_HOT_SLOTS:
-        raise ValueError(f"The categorical inputs have more than {MAX_ONE_HOT_SLOTS} categories.")
+    slots = category_slots(rows, features).head(limit + 1)
+    if len(slots) > limit:
+        raise ValueError(f"The inputs have over {limit} categories. Raise inputs.max_categories.")
     fills = {slot.feature: slot.category for slot in slots if slot.is_fill}
     return [
         CategoricalInput(name, fills[name], sorted(s.category for s in slots if s.feature == name))

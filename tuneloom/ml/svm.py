@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
@@ -16,8 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneloom.ml.examples import Classifier, Examples
-from tuneloom.ml.kernels import as_lists, as_matrix, margin_moments
+from tuneloom.functions.literals import constant
+from tuneloom.ml import kernels
+from tuneloom.ml.examples import Classifier, ClassWeight, Examples
+from tuneloom.shipping import ship_package
 from tuneloom.storage import join_path, read_document, write_document
 
 
@@ -31,13 +34,13 @@ class LinearSvm(Classifier):
     planes: np.ndarray
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
-        weights, intercepts = self.planes[:, :-1].T, self.planes[:, -1]
-
-        @F.arrow_udf("array<double>")
-        def decision_values(features: pa.Array) -> pa.Array:
-            return as_lists(as_matrix(features) @ weights + intercepts)
-
-        return rows.withColumn("scores", decision_values("features"))
+        slopes = constant(self.planes[:, :-1].T.tolist(), "array<array<double>>")
+        scores = F.aggregate(
+            F.arrays_zip(F.col("features").alias("value"), slopes.alias("slopes")),
+            constant(self.planes[:, -1].tolist(), "array<double>"),
+            lambda sums, term: F.zip_with(sums, term.slopes, lambda s, w: s + w * term.value),
+        )
+        return rows.withColumn("scores", scores)
 
     def save(self, spark: SparkSession, path: str) -> None:
         write_document(spark, join_path(path, "planes.json"), self.planes.tolist())
@@ -48,19 +51,24 @@ class LinearSvm(Classifier):
 
 
 def fit_linear_svm(
-    examples: Examples, c: float = 1.0, max_iter: int = 100, tol: float = 1e-4
+    examples: Examples,
+    c: float = 1.0,
+    max_iter: int = 100,
+    tol: float = 1e-4,
+    class_weight: ClassWeight = "balanced",
 ) -> LinearSvm:
-    """Per class, minimise ``c`` times the balanced squared hinge loss plus half the squared plane.
+    """Per class, minimise ``c`` times the weighted squared hinge loss plus half the squared plane.
 
     A class is done when a further step promises to lower its objective by less than the share
     ``tol``. A step that overshoots is halved.
     """
-    examples, size = examples.in_larger_tasks(), examples.width + 1
+    rows, size = examples.weighted(class_weight), examples.width + 1
+    ship_package(rows.sparkSession)
     best = np.zeros((examples.class_count, size))
     lowest = np.full(examples.class_count, np.inf)
     trials = {index: np.zeros(size) for index in range(examples.class_count)}
     for _ in range(max_iter):
-        for (index, plane), moments in zip(list(trials.items()), _sum_moments(examples, trials)):
+        for (index, plane), moments in _with_moments(rows, list(trials.items()), size + 1):
             residual = np.append(plane, -1.0)
             objective = plane @ plane / 2 + c * residual @ moments @ residual
             if objective > lowest[index]:
@@ -77,14 +85,27 @@ def fit_linear_svm(
     return LinearSvm(best)
 
 
-def _sum_moments(examples: Examples, planes: dict[int, np.ndarray]) -> np.ndarray:
-    """One scan. Each task adds up its own batches, and a shuffle adds up the tasks cell by cell."""
-    shape = (len(planes), examples.width + 2, examples.width + 2)
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = sum((margin_moments(batch, planes) for batch in batches), np.zeros(shape))
-        yield pa.record_batch({"cell": np.arange(sums.size), "amount": sums.ravel()})
-
-    cells = examples.rows.mapInArrow(partial_sums, "cell long, amount double")
-    totals = cells.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
-    return totals.sort_by("cell")["amount"].to_numpy().reshape(shape)
+def _with_moments(rows: DataFrame, planes: list[tuple], side: int) -> Iterator[tuple]:
+    """Each class and plane with its sums. A scan takes as many classes as fit a bounded matrix."""
+    at_once = max(1, kernels.MAX_MATRIX_CELLS // side**2)
+    for first in range(0, len(planes), at_once):
+        some = planes[first : first + at_once]
+        cells = rows.mapInArrow(partial(_sum_moments, some, side), "cell long, amount double")
+        totals = cells.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
+        yield from zip(some, totals.sort_by("cell")["amount"].to_numpy().reshape(-1, side, side))
+
+
+def _sum_moments(
+    planes: list[tuple], side: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per class, a task's weighted products of ``[features, 1, side]`` inside the margin."""
+    sums = np.zeros((len(planes), side, side))
+    for batch in kernels.in_slices(batches, side):
+        labels, roots = batch["label"].to_numpy(), np.sqrt(batch["weight"].to_numpy())
+        rows = np.column_stack([kernels.as_matrix(batch["features"]), np.ones((len(labels), 2))])
+        for moments, (index, plane) in zip(sums, planes):
+            rows[:, -1] = np.where(labels == index, 1.0, -1.0)
+            inside = rows[:, -1] * (rows[:, :-1] @ plane) < 1
+            weighted = rows[inside] * roots[inside, None]
+            moments += weighted.T @ weighted
+    yield pa.record_batch({"cell": np.arange(sums.size), "amount": sums.ravel()})

@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 
 from tuneloom.concurrency import run_together
 from tuneloom.ml.baseline import fit_majority
+from tuneloom.ml.boosting import fit_boosted_trees
 from tuneloom.ml.examples import Classifier, Examples
-from tuneloom.ml.forest import fit_forest
-from tuneloom.ml.mllib import fit_boosted_trees, fit_logistic
+from tuneloom.ml.forest_growth import fit_forest
+from tuneloom.ml.mllib import fit_logistic
 from tuneloom.ml.model import GenreModel
 from tuneloom.ml.preprocessing import Preprocessor
 from tuneloom.ml.svm import fit_linear_svm
 from tuneloom.operators.columns import require_columns
 from tuneloom.operators.features import FeatureStatistics, ModelInputs
-from tuneloom.operators.splitting import DEFAULT_SEED, count_classes
+from tuneloom.operators.splitting import DEFAULT_SEED
 
 Grid = Mapping[str, Sequence[Any]]
 
@@ -108,10 +109,11 @@ class Trainer:
         labelled = train.withColumn("class_name", F.col(inputs.target).cast("string")).where(
             "class_name IS NOT NULL"
         )
-        count = partial(count_classes, labelled, "class_name")
+        # A model has parameters for every class, so the class sizes are smaller than the model.
+        count = labelled.groupBy("class_name").count().collect
         prepare = partial(Preprocessor.fit, labelled, inputs)
-        sizes, self.preprocessor = run_together(train.sparkSession, [count, prepare])
-        if not sizes:
+        counted, self.preprocessor = run_together(train.sparkSession, [count, prepare])
+        if not (sizes := dict(counted)):
             raise ValueError("There are no labelled rows to train on.")
         self.classes = sorted(sizes)
         vectors = self.preprocessor.transform(labelled).select("features", "class_name")

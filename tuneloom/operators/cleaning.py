@@ -15,6 +15,7 @@ listing is valid.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +32,6 @@ from tuneloom.schema import (
     META_ROW_NO,
     NUMERIC_COLUMNS,
     ROW_NO,
-    SCREENING_COLUMNS,
     SOURCE,
     TRACK_KEY,
     UNIT_DESCRIPTORS,
@@ -65,7 +65,7 @@ class CleaningRules:
 def first_labelled_listings(listings: DataFrame, count_as: str | None = None) -> DataFrame:
     """Rules 1 and 2: one row per source and track id. All null ids of a source are one track."""
     labelled = listings.where(has_text(GENRE))
-    return keep_first(labelled, TRACK_KEY, _listing_order(listings), count_as, SCREENING_COLUMNS)
+    return keep_first(labelled, TRACK_KEY, _listing_order(listings), count_as)
 
 
 def track_key() -> Column:
@@ -114,14 +114,20 @@ def drop_rare_classes(
 
 
 def clean_listings(
-    listings: DataFrame, taxonomy: Taxonomy, rules: CleaningRules = CleaningRules()
+    listings: DataFrame,
+    taxonomy: Taxonomy,
+    rules: CleaningRules = CleaningRules(),
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Apply all six rules and append ``genre_family``.
+    """Apply all six rules and append ``genre_family``, or return only the given ``columns``.
 
-    Classes are counted right away, in a pass that reads five narrow columns. The full rows are read
-    and shuffled once, when the result is used.
+    The listings are read and shuffled once, right away. Classes are counted in the stored result,
+    which any number of later passes can scan.
     """
-    return drop_rare_classes(screen_tracks(listings, taxonomy, rules), rules.min_class_rows)
+    screened = screen_tracks(listings, taxonomy, rules)
+    columns = columns or screened.columns
+    stored = materialize(screened.select(*dict.fromkeys([*columns, FAMILY])))
+    return drop_rare_classes(stored, rules.min_class_rows).select(*columns)
 
 
 def dropped_listings(

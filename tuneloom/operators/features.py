@@ -89,6 +89,8 @@ class ModelInputs:
     numeric: Sequence[str] = (*NUMERIC_COLUMNS, *DERIVED_NUMBERS)
     categorical: Sequence[str] = (FLAG_COLUMN, *DERIVED_CATEGORIES)
     target: str = FAMILY
+    max_categories: int = 10_000
+    """Guards against naming an id as a category: each one widens every vector by a slot."""
 
     @property
     def features(self) -> tuple[str, ...]:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +17,9 @@ from tuneloom.schema import (
     META_ROW_NO,
     METADATA_COLUMNS,
     ROW_NO,
-    SCREENING_COLUMNS,
     SOURCE,
     TRACK_COLUMNS,
+    TRACK_KEY,
 )
 
 PAIR_KEY = "pair_key"
@@ -59,13 +58,21 @@ class Archive:
         return counted.listings().fillna(0, ["match_count"])
 
     def condensed(self) -> DataFrame:
-        """Per key, the first labelled listing (else the first) and the number of listings."""
-        first = partial(keep_first, keys=[PAIR_KEY], apart=SCREENING_COLUMNS)
-        features = first(self.features, order=[ROW_NO], count_as="feature_rows")
+        """Per key, the first labelled listing, or else the first."""
+        features = keep_first(self.features, [PAIR_KEY], [ROW_NO])
         ranked = self.metadata.withColumn("is_unlabelled", ~has_text(GENRE))
-        metadata = first(ranked, order=["is_unlabelled", META_ROW_NO], count_as="metadata_rows")
-        joined = _apply_metadata(features.join(_set_apart(metadata), PAIR_KEY, "left"))
-        return joined.withColumn(LISTING_COUNT, F.expr("feature_rows * coalesce(metadata_rows, 1)"))
+        metadata = keep_first(ranked, [PAIR_KEY], ["is_unlabelled", META_ROW_NO])
+        return _apply_metadata(features.join(_set_apart(metadata), PAIR_KEY, "left"))
+
+    def listing_counts(self) -> DataFrame:
+        """Per key, the source, the track id and ``listing_count``, from the keys alone."""
+        sides = self.features.select(PAIR_KEY, *TRACK_KEY).unionByName(
+            self.metadata.select(PAIR_KEY).dropna(), allowMissingColumns=True
+        )
+        pairs = F.expr(f"count({SOURCE}) * greatest(count_if({SOURCE} IS NULL), 1)")
+        track = (F.max(name).alias(name) for name in TRACK_KEY)
+        counts = sides.groupBy(PAIR_KEY).agg(*track, pairs.alias(LISTING_COUNT))
+        return counts.where(F.col(LISTING_COUNT) > 0).drop(PAIR_KEY)
 
     def null_counts(self) -> DataFrame:
         """Per key, the source, the number of listings and the nulls among them in each column."""
@@ -103,18 +110,22 @@ class Catalogue:
     def condensed(self) -> DataFrame:
         """The listings without the archive pairs that can never be a track's first labelled one.
 
-        Cleaning these gives the same tracks as cleaning :meth:`listings`, and ``listing_count``
-        says how many listings each row stands for. There is at most one row per source row.
+        Cleaning these gives the same tracks as cleaning :meth:`listings`. There is at most one row
+        per source row.
         """
-        columns = [ROW_NO, *CANONICAL_COLUMNS, LISTING_COUNT]
-        flat = self.flat.withColumn(LISTING_COUNT, F.lit(1).cast("long")).select(*columns)
+        flat = self.flat.select(ROW_NO, *CANONICAL_COLUMNS)
         if self.archive is None:
             return flat
-        return flat.unionByName(self.archive.condensed().select(*columns))
+        return flat.union(self.archive.condensed().select(*flat.columns))
+
+    def listing_counts(self) -> DataFrame:
+        """Sources and track ids, each row standing for ``listing_count`` of :meth:`listings`."""
+        flat = self.flat.selectExpr(*TRACK_KEY, f"1L AS {LISTING_COUNT}")
+        return flat if self.archive is None else flat.union(self.archive.listing_counts())
 
     def count(self) -> int:
         """The number of :meth:`listings`, without forming them."""
-        return self.condensed().agg(F.sum(LISTING_COUNT)).first()[0] or 0
+        return self.listing_counts().agg(F.sum(LISTING_COUNT)).first()[0] or 0
 
     def null_counts(self) -> DataFrame:
         """Per source, ``row_count`` and the number of listings that lack each track column."""

@@ -7,7 +7,7 @@ the plan, a broadcast from a scratch table, or a salted shuffle. The result is t
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -20,13 +20,14 @@ from tuneloom.functions.literals import constant
 from tuneloom.storage import materialize
 
 MAX_INLINE_ENTRIES = 64
-MAX_LOCAL_ROWS = 100_000
-MAX_LOCAL_BYTES = 32 * 2**20
+MAX_LOCAL_ROWS = 16_000
+MAX_LOCAL_BYTES = 64 * 2**20
 MAX_BROADCAST_BYTES = 256 * 2**20
 
 PAIRS_PER_SALT = 100_000
-MAX_SALTED_KEYS = 10_000
-MAX_SALTS_PER_SIDE = 10_000
+
+# A generous measure of a row's size in memory, of which compressed files say little.
+_ROW_BYTES = "octet_length(to_json(struct(*)))"
 
 
 def local_table(
@@ -45,20 +46,21 @@ def settle(summary: DataFrame) -> DataFrame:
     """Compute a table that is expected to be small, so that it can be used many times.
 
     Within the local limits the result is a local relation (``isLocal()`` is true). A table that
-    turns out to be larger is written to the shared folder instead.
+    turns out to be larger is written to the shared folder instead. Executors measure each row, and
+    send a null in place of one that exceeds its share of the bytes.
     """
     if summary.isLocal():
         return summary
-    head = summary.limit(MAX_LOCAL_ROWS + 1).toArrow()
-    if _fits_in_plan(head):
-        return summary.sparkSession.createDataFrame(head, summary.schema)
-    return materialize(summary)
+    share = MAX_LOCAL_BYTES // (MAX_LOCAL_ROWS + 1)
+    head, count = _head(summary.selectExpr(f"if({_ROW_BYTES} <= {share}, struct(*), NULL) AS row"))
+    if count > MAX_LOCAL_ROWS or not head.where("row IS NULL").isEmpty():
+        return materialize(summary)
+    return _head(head.select("row.*"))[0]
 
 
-def iterate_rows(summary: DataFrame) -> Iterator[Row]:
-    """Go through a table that is expected to be small; a partition at a time if it is not."""
-    head = summary.limit(MAX_LOCAL_ROWS + 1).collect()
-    return iter(head) if len(head) <= MAX_LOCAL_ROWS else summary.toLocalIterator()
+def summarize(table: DataFrame, *aggregates: str) -> Row:
+    """Aggregate a whole table. A local relation is known to be small and needs no shuffle."""
+    return (table.coalesce(1) if table.isLocal() else table).selectExpr(*aggregates).first()
 
 
 def join_lookup(
@@ -70,7 +72,7 @@ def join_lookup(
     cannot be counted ahead of time, so a stream meets a large lookup in a plain join.
     """
     lookup = settle(lookup)
-    if lookup.isLocal() or _unpacked_bytes(lookup) <= MAX_BROADCAST_BYTES:
+    if _can_broadcast(lookup):
         joined = rows.join(F.broadcast(lookup), list(on), how)
     elif rows.isStreaming:
         joined = rows.join(lookup, list(on), how)
@@ -91,21 +93,19 @@ def keep_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return join_lookup(rows, keys, [key])
 
 
-def attach(
-    rows: DataFrame, key: str, entries: Mapping[str, Sequence[Any]], fields: str
-) -> DataFrame:
-    """Add the columns declared in ``fields`` from a dictionary keyed by the text column ``key``.
+def attach(rows: DataFrame, numbers: DataFrame, key: str) -> DataFrame:
+    """Left-join a table of numbers that has one row for each value of the text column ``key``.
 
-    A short dictionary becomes a map literal, which saves a broadcast in every later pass.
+    A short table becomes a map literal, which saves a broadcast in every later pass.
     """
-    schema = StructType.fromDDL(fields)
-    if len(entries) > MAX_INLINE_ENTRIES:
-        table = [(*values, name) for name, values in entries.items()]
-        lookup = local_table(rows.sparkSession, table, schema.add(key, "string"))
-        return join_lookup(rows, lookup, [key], "left")
-    records = {name: dict(zip(schema.names, values)) for name, values in entries.items()}
-    entry = F.try_element_at(constant(records, f"map<string, {schema.simpleString()}>"), F.col(key))
-    return rows.withColumn("_entry", entry).select(*rows.columns, "_entry.*")
+    numbers = settle(numbers)
+    few = [row.asDict() for row in numbers.head(MAX_INLINE_ENTRIES + 1)]
+    if len(few) > MAX_INLINE_ENTRIES:
+        return join_lookup(rows, numbers, [key], "left")
+    fields = numbers.drop(key).schema.simpleString()
+    entries = constant({entry.pop(key): entry for entry in few}, f"map<string, {fields}>")
+    attached = rows.withColumn("_entry", F.try_element_at(entries, F.col(key)))
+    return attached.select(*rows.columns, "_entry.*")
 
 
 def salted_join(
@@ -135,9 +135,12 @@ def salted_join(
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def spread(side: DataFrame, picked: str, copied: str) -> DataFrame:
+        if _can_broadcast(grids):
+            gridded = side.join(F.broadcast(grids), on, "left")
+        else:
+            gridded = salted_join(side, grids, on, "left", 100 * pairs_per_salt)
         return (
-            join_lookup(side, grids, on, "left")
-            .fillna(1, ["_row_salts", "_column_salts"])
+            gridded.fillna(1, ["_row_salts", "_column_salts"])
             .withColumn(picked, F.pmod(F.xxhash64(*side.columns), F.col(f"{picked}_salts")))
             .withColumn(copied, F.expr(f"explode(sequence(0L, {copied}_salts - 1))"))
             .repartition(tasks, *cell)
@@ -156,13 +159,24 @@ def _fits_in_plan(table: pa.Table) -> bool:
     return table.num_rows <= MAX_LOCAL_ROWS and table.nbytes <= MAX_LOCAL_BYTES
 
 
-def _unpacked_bytes(table: DataFrame) -> int:
-    """A generous measure of a table's size in memory, of which its compressed files say little."""
-    return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+def _head(table: DataFrame) -> tuple[DataFrame, int]:
+    """Up to one row more than may be local, as a local relation, and their number.
+
+    Partitions are read until there are enough rows, and those never leave the JVM.
+    """
+    spark, rows = table.sparkSession, table._jdf.takeAsList(MAX_LOCAL_ROWS + 1)
+    local = spark._jsparkSession.createDataFrame(rows, table._jdf.schema())
+    return DataFrame(local, spark), rows.size()
+
+
+def _can_broadcast(table: DataFrame) -> bool:
+    if table.isLocal():
+        return True
+    return (summarize(table, f"sum({_ROW_BYTES})")[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def _hot_key_grids(left: DataFrame, right: DataFrame, on: list[str], cell_pairs: int) -> DataFrame:
-    """Grid sizes for the heaviest keys. The remaining keys are joined without salt."""
+    """The grid size of every key that yields more than ``cell_pairs`` rows."""
     sides = left.select(*on, F.lit(True).alias("_left")).unionByName(
         right.select(*on, F.lit(False).alias("_left"))
     )
@@ -173,16 +187,10 @@ def _hot_key_grids(left: DataFrame, right: DataFrame, on: list[str], cell_pairs:
 
     def salts(own: str, other: str) -> Column:
         rows_per_salt = F.greatest(cell_pairs / F.col(other), F.lit(math.sqrt(cell_pairs)))
-        return F.least(F.ceil(F.col(own) / rows_per_salt), F.lit(MAX_SALTS_PER_SIDE))
-
-    pairs = F.col("_left_rows") * F.col("_right_rows")
-    return (
-        sizes.where(pairs > cell_pairs)
-        .orderBy(pairs.desc())
-        .limit(MAX_SALTED_KEYS)
-        .select(
-            *on,
-            salts("_left_rows", "_right_rows").alias("_row_salts"),
-            salts("_right_rows", "_left_rows").alias("_column_salts"),
-        )
+        return F.ceil(F.col(own) / rows_per_salt)
+
+    return sizes.where(F.col("_left_rows") * F.col("_right_rows") > cell_pairs).select(
+        *on,
+        salts("_left_rows", "_right_rows").alias("_row_salts"),
+        salts("_right_rows", "_left_rows").alias("_column_salts"),
     )

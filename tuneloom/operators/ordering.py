@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,33 +14,22 @@ from tuneloom.storage import materialize
 
 
 def keep_first(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    count_as: str | None = None,
-    apart: Collection[str] = (),
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
 ) -> DataFrame:
     """Keep the row of each key that comes first in ``order``. Null keys count as equal.
 
-    This is an aggregation, so every task reduces a key to one row before the shuffle. ``count_as``
-    adds the number of rows per key. The columns in ``apart`` travel separately from the others, so
-    that a query which needs only one of the two bundles does not read the other.
+    Every task reduces a key to one row before the shuffle. ``count_as`` adds the number of rows per
+    key; that form is an aggregation, and works on a stream too.
     """
+    if count_as is None:
+        return top_per_group(rows, keys, order, 1, "_place").drop("_place")
     position = ", ".join(map(sql_name, order))
     if len(order) > 1:
         position = f"struct({position})"
-    bundles = defaultdict(list)
-    for name in rows.columns:
-        if name not in keys:
-            bundles["_apart" if name in apart else "_rest"].append(sql_name(name))
-    firsts = [
-        F.expr(f"min_by(struct({', '.join(names)}), {position}) AS {bundle}")
-        for bundle, names in bundles.items()
-    ]
-    groups = rows.groupBy(*keys).agg(*firsts, F.expr("count(*) AS _rows"))
-    unpacked = groups.select(*keys, *(f"{bundle}.*" for bundle in bundles), "_rows")
-    count = [F.col("_rows").alias(count_as)] if count_as else []
-    return unpacked.select(*rows.columns, *count)
+    others = ", ".join(sql_name(name) for name in rows.columns if name not in keys)
+    first = F.expr(f"min_by(struct({others}), {position}) AS _rest")
+    groups = rows.groupBy(*keys).agg(first, F.count("*").alias(count_as))
+    return groups.select(*keys, "_rest.*", count_as).select(*rows.columns, count_as)
 
 
 def top_per_group(
@@ -78,3 +66,25 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], number_as: str)
     return join_lookup(ranged, lookup, ["_range"]).select(
         *rows.columns, (F.col("_serial") + F.col("_shift")).alias(number_as)
     )
+
+
+def running_sums(
+    rows: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str]
+) -> DataFrame:
+    """Add ``<amount>_so_far`` and ``<amount>_total`` within non-null keys, for a unique ``order``.
+
+    The rows are stored in ranges, and each range goes on from the sums of those before it.
+    """
+    ranged = materialize(
+        rows.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id())
+    )
+    group, part = Window.partitionBy(*keys), [*keys, "_range"]
+    starts, sums = {}, {}
+    for name in amounts:
+        starts[f"{name}_so_far"] = F.sum(name).over(group.orderBy("_range")) - F.col(name)
+        starts[f"{name}_total"] = F.sum(name).over(group)
+        within = F.sum(name).over(Window.partitionBy(*part).orderBy(order))
+        sums[f"{name}_so_far"] = F.col(f"{name}_so_far") + within
+    ranges = ranged.groupBy(*part).agg(*(F.sum(name).alias(name) for name in amounts))
+    started = ranged.join(ranges.withColumns(starts).drop(*amounts), part)
+    return started.withColumns(sums).drop("_range")

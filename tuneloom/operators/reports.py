@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,9 +13,8 @@ from pyspark.sql import functions as F
 from tuneloom.concurrency import run_together
 from tuneloom.operators.features import DERIVED_FEATURES, ModelInputs
 from tuneloom.operators.integration import count_nulls
-from tuneloom.operators.joins import local_table, settle
+from tuneloom.operators.joins import local_table, settle, summarize
 from tuneloom.operators.metrics import MetricRules, class_report, confusion_rows, headline_metrics
-from tuneloom.operators.splitting import count_classes
 from tuneloom.schema import CANONICAL_COLUMNS, FAMILY, ROW_NO, SOURCE, SPLIT, TRACK_KEY
 
 _VALIDATION_SCHEMA = """
@@ -22,9 +22,9 @@ _VALIDATION_SCHEMA = """
         raw_rows long, cleaned_rows long, raw_columns int, cleaned_columns int,
         usable_feature_count int, duplicate_track_source_pairs long,
         meets_minimum_rows boolean, meets_minimum_features boolean>,
-    missing_values map<string, long>,
-    source_distribution map<string, long>,
-    target_distribution map<string, long>"""
+    missing_values map<string, long>"""
+
+CLASSES_PER_PAGE = 10_000
 
 
 @dataclass(frozen=True)
@@ -41,17 +41,22 @@ def validation_report(
     inputs: ModelInputs = ModelInputs(),
     acceptance: Acceptance = Acceptance(),
 ) -> DataFrame:
-    """One row that describes a cleaned table: a summary, its nulls, its sources and its classes."""
+    """Describe a cleaned table: a summary, its nulls, its sources and its classes.
+
+    That is one row, unless there are over ``CLASSES_PER_PAGE`` classes. Then further rows, which
+    have nothing else, continue ``target_distribution``.
+    """
     columns = tuple(name for name in cleaned.columns if name != ROW_NO)
-    (rows, *nulls), distinct_tracks, sources, classes = run_together(
+    keyed = cleaned.withColumns({"source": F.col(SOURCE), "target": F.col(FAMILY)})
+    counts, distinct_tracks = run_together(
         cleaned.sparkSession,
         [
-            count_nulls(cleaned, [], columns).first,
+            partial(settle, count_nulls(keyed, ["source", "target"], columns)),
             cleaned.select(*TRACK_KEY).distinct().count,
-            partial(count_classes, cleaned, SOURCE),
-            partial(count_classes, cleaned, FAMILY),
         ],
     )
+    sums = (f"coalesce(sum({name}), 0)" for name in ("row_count", *columns))
+    cells, rows, *nulls = summarize(counts, "count(*)", *sums)
     usable = sum(name in (*columns, *DERIVED_FEATURES) for name in inputs.features)
     summary = {
         "raw_rows": raw_rows,
@@ -63,8 +68,9 @@ def validation_report(
         "meets_minimum_rows": rows >= acceptance.min_rows,
         "meets_minimum_features": usable >= acceptance.min_features,
     }
-    report = (summary, list(zip(columns, nulls)), _largest_first(sources), _largest_first(classes))
-    return local_table(cleaned.sparkSession, [report], _VALIDATION_SCHEMA)
+    head = [(summary, list(zip(columns, nulls)))]
+    head = local_table(cleaned.sparkSession, head, _VALIDATION_SCHEMA)
+    return _with_distributions(head, counts, max(1, math.ceil(cells / CLASSES_PER_PAGE)))
 
 
 def flatten_validation_report(report: DataFrame) -> DataFrame:
@@ -141,5 +147,25 @@ def _total(name: str) -> Column:
     return F.expr(f"coalesce(sum({name}), 0)")
 
 
-def _largest_first(sizes: dict[str, int]) -> list[tuple[str, int]]:
-    return sorted(sizes.items(), key=lambda entry: (-entry[1], entry[0]))
+def _with_distributions(head: DataFrame, counts: DataFrame, pages: int) -> DataFrame:
+    """Join the report's one-row ``head`` with maps of the sources and classes, largest first."""
+    page = f"pmod(xxhash64(target), {pages})"
+    items = f"stack(2, 0L, 'source', source, {page}, 'target', target) AS (page, section, item)"
+    entries = counts.selectExpr(items, "row_count").unionByName(
+        head.withColumn("page", F.lit(0)), allowMissingColumns=True
+    )
+    carried = [F.any_value(name, True).alias(name) for name in head.columns]
+    maps = [
+        F.expr(f"""map_from_entries(transform(
+            sort_array(collect_list(struct(-size, item, size)) FILTER (WHERE section = '{name}')),
+            entry -> struct(entry.item, entry.size))) AS {name}_distribution""")
+        for name in ("source", "target")
+    ]
+    return (
+        (entries.coalesce(1) if pages == 1 else entries)
+        .groupBy("page", "section", "item")
+        .agg(F.sum("row_count").alias("size"), *carried)
+        .groupBy("page")
+        .agg(*carried, *maps)
+        .drop("page")
+    )

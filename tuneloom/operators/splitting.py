@@ -3,20 +3,21 @@
 Every row gets a *ticket*, a seeded hash of its row number, and a draw takes the smallest tickets of
 each class. Tickets are uniform, so the last one to be drawn lies in a narrow band that can be named
 beforehand. Only that band, about ten times the square root of the class size, is sorted. Rows are
-then assigned by comparing their ticket with the cutoff, and none of them is shuffled.
+then assigned by comparing their ticket with the cutoff, and none of them is shuffled. Sizes, quotas
+and cutoffs are tables, so there may be any number of classes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tuneloom.operators.joins import attach
+from tuneloom.operators.joins import attach, local_table, settle, summarize
+from tuneloom.operators.ordering import number_rows
 from tuneloom.schema import (
     EXTERNAL,
     FAMILY,
@@ -30,7 +31,6 @@ from tuneloom.schema import (
 )
 
 DEFAULT_SEED = 42
-MAX_CLASSES = 1_000_000
 
 # By Hoeffding's inequality a cutoff lies outside a band of this half-width, in units of
 # 1 / sqrt(class size), with a probability below 1e-21.
@@ -63,22 +63,17 @@ def ticket(purpose: str, seed: int, row_id: str = ROW_NO) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), F.col(row_id).cast("long"))
 
 
-def count_classes(rows: DataFrame, label: str) -> dict[str, int]:
-    """Collect the size of each class, refusing a column with too many values to be a target."""
-    counts = rows.groupBy(label).count().limit(MAX_CLASSES + 1).collect()
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"The target has more than {MAX_CLASSES} classes.")
-    return dict(counts)
+def share_out(places: int, sizes: DataFrame, total: int) -> DataFrame:
+    """Add each ``_stratum``'s ``quota`` of the places, in proportion to its ``size`` of ``total``.
 
-
-def share_out(places: int, sizes: Mapping[str, int]) -> dict[str, int]:
-    """Divide places in proportion to size, by largest remainder. The first name wins a tie."""
-    total = sum(sizes.values())
-    quotas = {name: size * places // total for name, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda name: (-(sizes[name] * places % total), name))
-    for name in by_remainder[: places - sum(quotas.values())]:
-        quotas[name] += 1
-    return quotas
+    Spare places go to the largest remainders, and the first name wins a tie.
+    """
+    exact = f"cast(size AS decimal(19)) * cast({places} AS decimal(18))"
+    parts = [f"{exact} div {total} AS quota", f"bigint({exact} % {total}) AS remainder"]
+    shares = settle(sizes.selectExpr("_stratum", "size", *parts))
+    spare = places - summarize(shares, "sum(quota)")[0]
+    ranked = number_rows(shares, [F.desc("remainder"), "_stratum"], "place")
+    return settle(ranked.selectExpr("_stratum", "size", f"quota + int(place < {spare}) AS quota"))
 
 
 def assign_splits(
@@ -101,23 +96,24 @@ def assign_splits(
             "_class": F.coalesce(F.col(label).cast("string"), F.lit("")),
         }
     )
-    sizes = count_classes(_undrawn(rows), "_class")
-    if not sizes:
+    sizes = _class_sizes(rows)
+    if sizes.isEmpty():
         raise ValueError(f"There are no rows of the primary source {primary_source!r} to split.")
 
     for name, share in rules.draws():
-        sizes = sizes or count_classes(_undrawn(rows), "_class")
-        total = sum(sizes.values())
+        sizes = _class_sizes(rows) if sizes is None else sizes
+        total, smallest = summarize(sizes, "coalesce(sum(size), 0)", "min(size)")
         places = math.ceil(share * total)
         if places == 0:
             continue
-        if min(sizes.values()) >= 2:
-            quotas = share_out(places, sizes)
-            rows = _draw(rows, name, seed, F.col("_class"), sizes, quotas)
-            sizes = {c: size - quotas[c] for c, size in sizes.items() if size > quotas[c]}
+        if smallest >= 2:
+            quotas = share_out(places, sizes, total)
+            rows = _draw(rows, name, seed, F.col("_class"), quotas)
+            sizes = settle(quotas.selectExpr("_stratum", "size - quota AS size").where("size > 0"))
         else:
-            rows = _draw(rows, name, seed, F.lit(""), {"": total}, {"": places})
-            sizes = {}
+            schema = "_stratum string, size long, quota long"
+            quotas = local_table(rows.sparkSession, [("", total, places)], schema)
+            rows, sizes = _draw(rows, name, seed, F.lit(""), quotas), None
     return rows.drop("_class")
 
 
@@ -125,45 +121,37 @@ def _undrawn(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(SPLIT) == TRAIN)
 
 
-def _draw(
-    rows: DataFrame,
-    name: str,
-    seed: int,
-    stratum: Column,
-    sizes: Mapping[str, int],
-    quotas: Mapping[str, int],
-) -> DataFrame:
+def _class_sizes(rows: DataFrame) -> DataFrame:
+    return settle(_undrawn(rows).groupBy("_class").count().toDF("_stratum", "size"))
+
+
+def _draw(rows: DataFrame, name: str, seed: int, stratum: Column, quotas: DataFrame) -> DataFrame:
     """Move each stratum's quota of undrawn rows into the split ``name``."""
     entrants = rows.withColumns({"_stratum": stratum, "_ticket": ticket(name, seed)})
-    cutoffs = _find_cutoffs(_undrawn(entrants), sizes, quotas)
+    cutoffs = _find_cutoffs(_undrawn(entrants), quotas)
     is_drawn = (F.col(SPLIT) == TRAIN) & F.expr("_ticket <= _cutoff")
     return (
-        attach(entrants, "_stratum", cutoffs, "_cutoff long")
+        attach(entrants, cutoffs, "_stratum")
         .withColumn(SPLIT, F.when(is_drawn, name).otherwise(F.col(SPLIT)))
         .select(*rows.columns)
     )
 
 
-def _find_cutoffs(
-    pool: DataFrame, sizes: Mapping[str, int], quotas: Mapping[str, int]
-) -> dict[str, tuple[int]]:
-    """The largest ticket that each stratum draws."""
-    bands = {c: (quota, *_band(quota, sizes[c])) for c, quota in quotas.items() if quota}
-    tickets = attach(
-        pool.select("_stratum", "_ticket"), "_stratum", bands, "quota long, low long, high long"
+def _find_cutoffs(pool: DataFrame, quotas: DataFrame) -> DataFrame:
+    """The largest ticket that each stratum draws, looked for between ``low`` and ``high``."""
+
+    def edge(sign: str, extreme: int) -> str:
+        share = f"quota / size {sign} {_BAND_HALF_WIDTH}D / sqrt(size)"
+        return f"coalesce(try_cast(({share} - 0.5D) * pow(2, 64) AS long), {extreme}L)"
+
+    bands = quotas.where("quota > 0").selectExpr(
+        "_stratum", "quota", f"{edge('-', -(2**63))} AS low", f"{edge('+', 2**63 - 1)} AS high"
     )
+    tickets = attach(pool.select("_stratum", "_ticket"), bands, "_stratum")
     cutoff = F.expr("""
-        get(sort_array(collect_list(_ticket) FILTER (WHERE _ticket >= low)),
-            int(quota - count_if(_ticket < low) - 1))""")
-    found = tickets.where("_ticket <= high").groupBy("_stratum", "quota").agg(cutoff).collect()
-    cutoffs = {stratum: (last,) for stratum, _, last in found if last is not None}
-    if len(cutoffs) < len(bands):
+        get(sort_array(collect_list(_ticket) FILTER (WHERE _ticket >= low AND _ticket <= high)),
+            int(quota - count_if(_ticket < low) - 1)) AS _cutoff""")
+    cutoffs = settle(tickets.groupBy("_stratum", "quota").agg(cutoff)).where("quota > 0")
+    if not cutoffs.where("_cutoff IS NULL").isEmpty():
         raise ValueError(f"Cannot draw an exact split: is {ROW_NO} unique in the primary source?")
-    return cutoffs
-
-
-def _band(quota: int, size: int) -> tuple[int, int]:
-    """Bounds for the ``quota``-th smallest of ``size`` tickets."""
-    margin = _BAND_HALF_WIDTH / math.sqrt(size)
-    low, high = (int((quota / size + shift) * 2**64) - 2**63 for shift in (-margin, margin))
-    return max(low, -(2**63)), min(high, 2**63 - 1)
+    return cutoffs.drop("quota")

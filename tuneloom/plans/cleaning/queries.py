@@ -84,7 +84,7 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often track ids repeat in each source before cleaning."""
-    listings = DataFolder(spark, data_dir).catalogue().condensed()
+    listings = DataFolder(spark, data_dir).catalogue().listing_counts()
     return profiling.key_repeats(listings, F.col(LISTING_COUNT))
 
 

@@ -20,7 +20,7 @@ from tuneloom.jobs.model_ready import derive_and_split
 from tuneloom.ml.model import GenreModel
 from tuneloom.ml.registry import ModelRegistry
 from tuneloom.ml.training import Trainer, plan_runs
-from tuneloom.operators.cleaning import clean_listings, drop_rare_classes, screen_tracks
+from tuneloom.operators.cleaning import clean_listings
 from tuneloom.operators.features import FeatureStatistics
 from tuneloom.operators.integration import Catalogue
 from tuneloom.operators.taxonomy import Taxonomy
@@ -30,7 +30,6 @@ from tuneloom.schema import (
     FLAG_COLUMN,
     NUMERIC_COLUMNS,
     ROW_NO,
-    SCREENING_COLUMNS,
     SOURCE,
     SPLIT,
     TRAIN,
@@ -38,7 +37,7 @@ from tuneloom.schema import (
 from tuneloom.sources.catalogue import SourcePaths, load_catalogue
 from tuneloom.sources.kinds import ARCHIVE_FEATURES, ARCHIVE_METADATA, CLIPS, PRIMARY
 from tuneloom.sources.stages import CLEANED, Stages
-from tuneloom.storage import join_path, materialize, scratch_folder
+from tuneloom.storage import join_path, scratch_folder
 
 MODELLING_COLUMNS = (SOURCE, ROW_NO, FAMILY, FLAG_COLUMN, *NUMERIC_COLUMNS)
 
@@ -64,15 +63,9 @@ class DataFolder:
         return load_catalogue(self.spark, self.config.sources)
 
     def cleaned(self, columns: Sequence[str] = (ROW_NO, *CLEANED_COLUMNS)) -> DataFrame:
-        """The cleaned tracks, for a query that reads them once."""
-        return clean_listings(*self._raw(columns), self.config.cleaning).select(*columns)
-
-    def cleaned_table(self, columns: Sequence[str]) -> DataFrame:
-        """The cleaned tracks from a scratch table, for a query that makes several passes."""
-        rules = self.config.cleaning
-        screened = screen_tracks(*self._raw(columns), rules)
-        stored = materialize(screened.select(*dict.fromkeys([*columns, FAMILY])))
-        return drop_rare_classes(stored, rules.min_class_rows).select(*columns)
+        """The cleaned tracks, from a scratch table of just these columns."""
+        catalogue, taxonomy = load_raw(self.spark, self.config)
+        return clean_listings(catalogue.condensed(), taxonomy, self.config.cleaning, columns)
 
     def store_cleaned(self) -> None:
         """Store the cleaned table where the later jobs look for it."""
@@ -80,7 +73,7 @@ class DataFolder:
 
     def model_ready(self) -> tuple[DataFrame, FeatureStatistics]:
         """The model inputs, family and split of every cleaned track, and the feature statistics."""
-        return derive_and_split(self.cleaned_table(MODELLING_COLUMNS), self.config)
+        return derive_and_split(self.cleaned(MODELLING_COLUMNS), self.config)
 
     def trainer(self, tracks: DataFrame, statistics: FeatureStatistics | None) -> Trainer:
         """Prepare the train split of model-ready tracks for fitting."""
@@ -99,13 +92,6 @@ class DataFolder:
         registry = ModelRegistry(self.spark, self.config.output_dir)
         registry.add_and_promote(self.fit(model_name, tracks, statistics))
 
-    def _raw(self, columns: Sequence[str]) -> tuple[DataFrame, Taxonomy]:
-        """The listings to clean, with only the columns asked for and those that cleaning needs."""
-        catalogue, taxonomy = load_raw(self.spark, self.config)
-        listings = catalogue.condensed()
-        needed = [name for name in listings.columns if name in (*columns, *SCREENING_COLUMNS)]
-        return listings.select(*needed), taxonomy
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""

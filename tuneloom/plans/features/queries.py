@@ -53,7 +53,7 @@ def frozen_scale_features(
 ) -> DataFrame:
     """The scaled features of external tracks, from stored statistics of the primary source."""
     folder = DataFolder(spark, data_dir, output_dir)
-    tracks = folder.cleaned_table([SOURCE, ROW_NO, "loudness", "tempo", "popularity", "energy"])
+    tracks = folder.cleaned([SOURCE, ROW_NO, "loudness", "tempo", "popularity", "energy"])
     save_statistics(spark, folder.config, FeatureStatistics.measure(tracks.where(_is_primary())))
     scaled = with_features(tracks.where(~_is_primary()), load_statistics(spark, folder.config))
     return scaled.select(SOURCE, ROW_NO, *SCALED_FEATURES)
@@ -61,7 +61,7 @@ def frozen_scale_features(
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned track's split: 70 / 15 / 15 by family for the primary source, else external."""
-    return assign_splits(DataFolder(spark, data_dir).cleaned_table([SOURCE, ROW_NO, FAMILY]))
+    return assign_splits(DataFolder(spark, data_dir).cleaned([SOURCE, ROW_NO, FAMILY]))
 
 
 def fit_numeric_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_category_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-hot slots learnt from primary tracks, and how the external tracks fall into them."""
     features = ModelInputs().categorical
-    tracks = with_row_features(DataFolder(spark, data_dir).cleaned_table(MODELLING_COLUMNS))
+    tracks = with_row_features(DataFolder(spark, data_dir).cleaned(MODELLING_COLUMNS))
     slots = preprocessing.category_slots(tracks.where(_is_primary()), features)
     external = tracks.where(~_is_primary())
     return preprocessing.with_slot_usage(slots, external, features, "external_rows")
@@ -87,7 +87,7 @@ def fit_category_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned track's feature vector, with preprocessing fitted on the primary source."""
     inputs = ModelInputs()
-    tracks = with_features(DataFolder(spark, data_dir).cleaned_table(MODELLING_COLUMNS))
+    tracks = with_features(DataFolder(spark, data_dir).cleaned(MODELLING_COLUMNS))
     require_columns(tracks, [*inputs.features, inputs.target], "The model-ready table")
     fitted = preprocessing.Preprocessor.fit(tracks.where(_is_primary()), inputs)
     return fitted.transform(tracks).select(SOURCE, ROW_NO, FAMILY, "features")
@@ -95,7 +95,7 @@ def preprocess_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of each primary track that makes all families count alike in training."""
-    tracks = DataFolder(spark, data_dir).cleaned_table([SOURCE, ROW_NO, FAMILY])
+    tracks = DataFolder(spark, data_dir).cleaned([SOURCE, ROW_NO, FAMILY])
     return with_class_weights(tracks.where(_is_primary()).drop(SOURCE), FAMILY)
 
 

@@ -47,7 +47,7 @@ TUNING_GRIDS = {
 def train_majority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary tracks scored by the baseline, which always names the largest training family."""
     folder = DataFolder(spark, data_dir, inputs=ModelInputs(numeric=(), categorical=()))
-    tracks = assign_splits(folder.cleaned_table([SOURCE, ROW_NO, FAMILY]))
+    tracks = assign_splits(folder.cleaned([SOURCE, ROW_NO, FAMILY]))
     return _score_primary(folder.fit("dummy", tracks), tracks)
 
 
@@ -93,7 +93,7 @@ def train_shared_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per family, the intercept (term 0) and weights of a regression on all primary tracks."""
-    tracks = with_features(DataFolder(spark, data_dir).cleaned_table(MODELLING_COLUMNS))
+    tracks = with_features(DataFolder(spark, data_dir).cleaned(MODELLING_COLUMNS))
     trainer = Trainer(tracks.where(F.col(SOURCE) == PRIMARY_SOURCE))
     classifier = trainer.fit(Run(LOGISTIC, {"tol": COEFFICIENT_TOLERANCE})).classifier
     if isinstance(classifier, LogisticClassifier):

@@ -47,9 +47,6 @@ CLEANED_COLUMNS = (*CANONICAL_COLUMNS, FAMILY)
 # The id comes first because Spark's sorter compares a prefix of the first key before whole rows.
 TRACK_KEY = ("track_id", SOURCE)
 
-# All that is needed to tell whether a listing survives cleaning, and in which class.
-SCREENING_COLUMNS = (ROW_NO, META_ROW_NO, *TRACK_KEY, "duration_ms", GENRE)
-
 METADATA_COLUMNS = ("track_name", "artists", "album_name", GENRE)
 TEXT_COLUMNS = ("track_id", *METADATA_COLUMNS)
 FLAG_COLUMN = "explicit"

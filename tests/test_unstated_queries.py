@@ -241,3 +241,31 @@ def test_estimated_distinct_counts_are_within_five_percent(spark, medium_data):
     assert [row[:2] for row in estimates] == [row[:2] for row in exact]
     for estimate, truth in zip(estimates, exact):
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
+
+
+def test_each_tuned_parameter_changes_how_far_a_run_overfits(spark, medium_data):
+    runs = QUERIES["tune_estimator_parameters"](spark, medium_data).orderBy("run_order").collect()
+    assert [tuple(value for value in run[3:7] if value is not None) for run in runs] == [
+        *[("balanced",), ("none",), (1, 0.1), (1, 0.3), (10, 0.1), (10, 0.3), (1.0,), (0.5,)]
+    ]
+    fits = [run.train_true_probability for run in runs]
+    assert len(set(fits)) == 8
+    assert fits[4] < fits[2] and fits[5] < fits[3]
+    assert [run.is_best for run in runs].count(True) == 1
+    validation = QUERIES["stratified_split"](spark, medium_data).where("split_name = 'validation'")
+    largest = max(count for _, count in validation.groupBy("genre_family").count().collect())
+    assert all(run.accuracy >= largest / run.validation_rows + 0.2 for run in runs)
+
+
+def test_hiding_inputs_costs_the_stored_model_accuracy(run, splits):
+    rows = {row.scenario: row for row in run("missing_input_impact")}
+    validation = Counter(family for family, split in splits.values() if split == "validation")
+    usual = rows["none"]
+    assert len(rows) == 18
+    assert (usual.changed_rows, usual.macro_f1_drop) == (0, 0)
+    largest_share = max(validation.values()) / validation.total()
+    assert usual.accuracy >= 0.2 + max(rows["like_gtzan"].accuracy, largest_share)
+    for row in rows.values():
+        assert row.row_count == validation.total()
+        assert row.macro_f1_drop == pytest.approx(usual.macro_f1 - row.macro_f1)
+        assert round(abs(usual.accuracy - row.accuracy) * row.row_count) <= row.changed_rows

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tuneloom.config import Config
 from tuneloom.jobs import chain, dashboard, dataset, evaluation, model_ready, streams, training
+from tuneloom.jobs.deliveries import build_from_deliveries, land_deliveries
 from tuneloom.jobs.incremental import MergedTracks
+from tuneloom.operators.drift import drift_from_primary
 from tuneloom.operators.exploration import overview
 from tuneloom.operators.joins import local_table
 from tuneloom.plans.index import all_queries
+from tuneloom.schema import ARCHIVE_SOURCE, CLIP_SOURCE
 from tuneloom.session import get_session
 from tuneloom.sources.stages import CLEANED, MODEL_READY, SPLIT_TABLES
 from tuneloom.sources.tables import primary_listings
@@ -59,8 +62,11 @@ def _parser() -> argparse.ArgumentParser:
     stages.add_argument("--to", dest="last", choices=chain.STAGES, default="evaluate")
     data = add("data", _build_data, "clean the raw sources and validate the result")
     data.add_argument("--deliveries", help="read this folder of CSV deliveries instead")
+    land = add("land", land_deliveries, "store CSV deliveries uncleaned, with a manifest of files")
+    land.add_argument("folder", help="folder with one subfolder of CSV files per delivery")
     add("features", model_ready.build_splits, "derive the features and write the splits")
     add("train", training.train_and_promote, "rebuild the splits, train, promote the best model")
+    add("tune", _show_tuning, "record every run with its fit on the train split; promote none")
     add("evaluate", evaluation.evaluate_promoted, "score the test and external splits")
     add("score", evaluation.label_unlabelled_listings, "predict the listings that have no genre")
     add("quarantine", dataset.store_dropped_rows, "store the listings that cleaning drops")
@@ -79,6 +85,8 @@ def _parser() -> argparse.ArgumentParser:
     plot.add_argument("kind", choices=_PLOTS)
     plot.add_argument("--sources", nargs="*", help="plot only these sources")
     add("metrics", _show_metrics, "show the stored evaluation report")
+    add("drift", _show_drift, "show how far the external sources lie from the primary one")
+    add("impact", _show_impact, "show what the model loses when input columns are missing")
     search = add("search", _show_search, "find test tracks by title or artist and predict them")
     search.add_argument("texts", nargs="+")
     sample = add("sample", _show_sample, "predict random test tracks")
@@ -105,7 +113,7 @@ def _build_data(spark: SparkSession, config: Config, deliveries: str | None) ->
     if deliveries is None:
         dataset.build_cleaned_table(spark, config)
     else:
-        dataset.build_from_deliveries(spark, config, deliveries)
+        build_from_deliveries(spark, config, deliveries)
 
 
 def _export(spark: SparkSession, config: Config, table: str) -> None:
@@ -130,6 +138,20 @@ def _show_metrics(spark: SparkSession, config: Config) -> None:
     _show(dashboard.latest_metrics(spark, config))
 
 
+def _show_tuning(spark: SparkSession, config: Config) -> None:
+    _show(training.tune_models(spark, config).drop("features", "model_path").orderBy("run_order"))
+
+
+def _show_drift(spark: SparkSession, config: Config) -> None:
+    tracks, sources = dashboard.latest_tracks(spark, config), [ARCHIVE_SOURCE, CLIP_SOURCE]
+    drift = drift_from_primary(tracks, sources, primary_source=config.primary_source)
+    _show(drift.orderBy(drift["ks_distance"].desc()))
+
+
+def _show_impact(spark: SparkSession, config: Config) -> None:
+    _show(evaluation.measure_missing_inputs(spark, config).orderBy("macro_f1"))
+
+
 def _show_search(spark: SparkSession, config: Config, texts: Sequence[str]) -> None:
     searches = local_table(spark, enumerate(texts, start=1), "search_id long, query_text string")
     hits = dashboard.predict_search_hits(spark, config, searches)

@@ -9,11 +9,12 @@ from tuneloom.config import Config
 from tuneloom.functions.text import has_text
 from tuneloom.jobs.model_ready import build_splits
 from tuneloom.jobs.run_history import REPORTED_SPLITS
+from tuneloom.ml.ablation import hidden_input_scores
 from tuneloom.ml.registry import ModelRegistry
 from tuneloom.operators.joins import local_table
 from tuneloom.operators.metrics import count_outcomes
 from tuneloom.operators.reports import evaluation_details, nest_splits
-from tuneloom.schema import GENRE, ROW_NO, SPLIT
+from tuneloom.schema import GENRE, ROW_NO, SPLIT, VALIDATION
 from tuneloom.sources.catalogue import load_primary
 from tuneloom.sources.stages import EVALUATION_REPORT, SCORED_LISTINGS, SPLIT_TABLES, Stages
 
@@ -36,6 +37,12 @@ def evaluate_promoted(spark: SparkSession, config: Config) -> DataFrame:
     return stages.save(EVALUATION_REPORT, report)
 
 
+def measure_missing_inputs(spark: SparkSession, config: Config) -> DataFrame:
+    """What the promoted model loses on the validation split when input columns are hidden."""
+    model = ModelRegistry(spark, config.output_dir).promoted()
+    return hidden_input_scores(model, Stages(spark, config.output_dir).load_splits(VALIDATION))
+
+
 def label_unlabelled_listings(spark: SparkSession, config: Config) -> DataFrame:
     """Store and return a predicted class for every primary listing that has no genre."""
     model = ModelRegistry(spark, config.output_dir).promoted()

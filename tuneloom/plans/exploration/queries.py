@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloom.operators import exploration
+from tuneloom.operators.drift import drift_from_primary
 from tuneloom.operators.features import ModelInputs, with_features
 from tuneloom.operators.search import search
 from tuneloom.operators.splitting import DEFAULT_SEED, assign_splits
 from tuneloom.plans.data_folder import MODELLING_COLUMNS, DataFolder, read_table
 from tuneloom.schema import (
+    ARCHIVE_SOURCE,
+    CLIP_SOURCE,
     FAMILY,
+    NUMERIC_COLUMNS,
     ROW_NO,
     SHARED_DESCRIPTORS,
     SOURCE,
@@ -29,14 +33,14 @@ _TRACK = (ROW_NO, "track_id", "track_name", "artists")
 
 def class_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact box plot of danceability per genre family."""
-    tracks = DataFolder(spark, data_dir).cleaned_table([ROW_NO, FAMILY, "danceability"])
+    tracks = DataFolder(spark, data_dir).cleaned([ROW_NO, FAMILY, "danceability"])
     return exploration.box_statistics(tracks, ["danceability"]).drop("feature")
 
 
 def class_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks that lie beyond their family's whiskers in any unit descriptor."""
     track = [SOURCE, ROW_NO, "track_id"]
-    tracks = DataFolder(spark, data_dir).cleaned_table([*track, FAMILY, *UNIT_DESCRIPTORS])
+    tracks = DataFolder(spark, data_dir).cleaned([*track, FAMILY, *UNIT_DESCRIPTORS])
     return exploration.outlying_values(tracks, UNIT_DESCRIPTORS, track).select(
         SOURCE, ROW_NO, "feature", "track_id", FAMILY, "feature_value", "side"
     )
@@ -68,12 +72,18 @@ def search_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_tracks(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A hundred test tracks, drawn at random for spot checks."""
-    tracks = assign_splits(DataFolder(spark, data_dir).cleaned_table([SOURCE, *_TRACK, FAMILY]))
+    tracks = assign_splits(DataFolder(spark, data_dir).cleaned([SOURCE, *_TRACK, FAMILY]))
     held_out = tracks.where(F.col(SPLIT) == TEST).select(*_TRACK, FAMILY)
     return exploration.draw_sample(held_out, SAMPLE_SIZE, seed)
 
 
 def track_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned track's model inputs as rows, the audio descriptors apart from the rest."""
-    tracks = with_features(DataFolder(spark, data_dir).cleaned_table(MODELLING_COLUMNS))
+    tracks = with_features(DataFolder(spark, data_dir).cleaned(MODELLING_COLUMNS))
     return exploration.feature_profile(tracks, ModelInputs().features, [SOURCE, ROW_NO])
+
+
+def source_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each external source's descriptors are distributed from the primary catalogue's."""
+    tracks = DataFolder(spark, data_dir).cleaned([SOURCE, *NUMERIC_COLUMNS])
+    return drift_from_primary(tracks, [ARCHIVE_SOURCE, CLIP_SOURCE])

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tuneloom.config import Config
 from tuneloom.jobs import chain, dashboard
 from tuneloom.jobs.dataset import build_cleaned_table
-from tuneloom.jobs.evaluation import evaluate_promoted
+from tuneloom.jobs.evaluation import evaluate_promoted, measure_missing_inputs
 from tuneloom.jobs.model_ready import build_splits, load_statistics
-from tuneloom.jobs.training import latest_runs, train_and_promote
+from tuneloom.jobs.training import latest_runs, train_and_promote, tune_models
 from tuneloom.ml.training import DEFAULT_GRIDS
 from tuneloom.operators.diagnostics import ranked_classes
 from tuneloom.operators.exploration import overview
@@ -21,6 +21,19 @@ from tuneloom.sources.stages import SPLIT_TABLES, VALIDATION_REPORT
 
 SPOT_CHECKS = 100
 QUICK_MODELS = {name: DEFAULT_GRIDS[name] for name in ("dummy", "logistic_regression")}
+PARAMETER_GRIDS = {
+    "logistic_regression": {"class_weight": ["balanced", "none"]},
+    "random_forest": {
+        "n_estimators": [20],
+        "min_samples_leaf": [1, 10],
+        "max_features": [0.1, 0.3],
+    },
+    "gradient_boosting": {
+        **DEFAULT_GRIDS["gradient_boosting"],
+        "n_estimators": [20],
+        "subsample": [1.0, 0.5],
+    },
+}
 
 
 def build_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,6 +64,26 @@ def train_and_select(
     return latest_runs(spark, folder.config).select(*run, *folder.config.metrics.names, "is_best")
 
 
+def tune_estimator_parameters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Vary class weights, leaf size and sampling, and show each run's train and validation fit."""
+    folder = DataFolder(spark, data_dir, output_dir, models=PARAMETER_GRIDS)
+    folder.store_cleaned()
+    varied = "class_weight string, min_samples_leaf int, max_features double, subsample double"
+    runs = tune_models(spark, folder.config).withColumn("params", F.from_json("params", varied))
+    fit = ["train_accuracy", "train_true_probability", "accuracy", "macro_f1", "is_best"]
+    return runs.select("run_name", "run_order", "model_name", "params.*", "validation_rows", *fit)
+
+
+def missing_input_impact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """What the stored regression loses without each input column, and without those of a source."""
+    config = _store_splits_and_regression(DataFolder(spark, data_dir, output_dir))
+    return measure_missing_inputs(spark, config)
+
+
 def evaluate_best_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.corpora import assert_clashes_survive, assert_rows, with_clashes
+from tests.llm.corpora import assert_clashes_survive, assert_rows, prose, with_clashes
 from tuneloom.llm.fingerprints import (
     DEFAULT_CELLS,
     compare_fingerprints,
@@ -48,6 +48,14 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(table):
     assert len({len(row.fingerprint) for row in found}) == 1
 
 
+def test_an_edit_in_a_text_without_line_breaks_changes_few_paragraphs():
+    sentences = [f"{prose(number, 5 + number % 30)}." for number in range(200)]
+    old, new = " ".join(sentences), " ".join(sentences[:90] + ["An insertion!"] + sentences[90:])
+    assert len(digests(old)) > 100
+    assert 0 < len(digests(old) ^ digests(new)) < 8
+    assert len(digests("word " * 1000)) == 10
+
+
 def test_stored_fingerprints_are_compared_without_the_texts(table):
     pairs = table(PAIRS, (lines(0, 99), lines(1, 100)), (lines(0, 99), lines(50, 100)))
 

@@ -4,13 +4,16 @@ A sketch adds the digest of each paragraph into a few cells. When two sketches a
 paragraphs they share cancel out. The rest can be *peeled* out of cells that hold only one, provided
 the sketch has about 1.3 cells per difference. Its size does not depend on the document's length.
 
-A paragraph is a line that is not blank, without the white space around it. Repeated paragraphs
-count each time, and their order does not matter.
+A paragraph is a line that is not blank, without the white space around it. So that texts with few
+line breaks can be compared too, a paragraph also ends with any sentence of over 64 bytes. At the
+latest it ends with its 17th sentence, or 512 bytes into one. Repeated paragraphs count each time,
+and their order does not matter.
 """
 
 from __future__ import annotations
 
 import base64
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -26,6 +29,7 @@ from tuneloom.llm.frames import annotate_slices, utf8
 BANDS = 4
 DEFAULT_CELLS = 24
 
+_PARAGRAPH = re.compile(rb"\S(?:[^\n.!?]{0,64}+[.!?]++){0,16}+[^\n.!?]{0,512}+\S*+")
 _CELL = np.dtype([("count", "<i4"), ("digest", "<u8"), ("check", "<u4")])
 _CHANGE = "removed: array<long>, added: array<long>, likeness: double"
 
@@ -85,7 +89,7 @@ def compare_fingerprints(rows: DataFrame, old: str, new: str) -> DataFrame:
 
 def paragraph_digests(text: bytes) -> np.ndarray:
     """A 64-bit digest of each paragraph, different for each time that it is repeated."""
-    times = Counter(filter(None, map(bytes.strip, text.split(b"\n"))))
+    times = Counter(map(bytes.rstrip, _PARAGRAPH.findall(text)))
     digests = [xxh3_64_intdigest(line, time) for line in times for time in range(times[line])]
     return np.array(digests, np.uint64)
 

@@ -59,8 +59,8 @@ def format_conversations(
     cut: one that does not fit gets a window of its own with ``over_budget`` set.
 
     A null role or text is empty, and null ids are one conversation. Rows are ordered by turn, nulls
-    last, then by role and text; repeated rows are separate turns. Further input columns are
-    ignored; no rows give no rows.
+    last, then by role and by the start and hash of the text; repeated rows are separate turns.
+    Further input columns are ignored; no rows give no rows.
     """
     size = budget.segment_turns
     own, last = f"position div {size}", f"(turns - 1) div {size}"
@@ -109,11 +109,12 @@ def _measured_turns(turns: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return [(len(ids) // TOKEN_TYPE.itemsize,) for ids in encode(texts)]
 
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    order = [F.asc_nulls_last("turn"), "role", "body"]
-    # Range bounds are sampled to one place, so they hold only the start of a text.
-    ranged = turns.select("conv_id", "turn", role.alias("role"), *turn_parts(role, text))
-    ranged = ranged.repartitionByRange(
-        shuffle_partitions(turns), "conv_id", *order[:-1], F.substring("body", 1, 32)
+    # Sort keys are sampled for the range bounds, so they are short. The origin divides equal rows.
+    order = [F.asc_nulls_last("turn"), "role", F.substring("body", 1, 32), F.xxhash64("body")]
+    ranged = (
+        turns.select("conv_id", "turn", role.alias("role"), *turn_parts(role, text))
+        .withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(turns), "conv_id", *order, "origin")
     )
     whole = F.concat("opening", "body", "closing").cast("binary")
     measured = in_blocks(annotate_slices(ranged, count_tokens, "tokens long", whole), "block")

@@ -6,8 +6,17 @@ from pathlib import Path
 from tests.catalogues import FAMILIES, learnable_listings, listing, write_csv
 from tests.support import tuples
 from tuneloom.config import Config
+from tuneloom.jobs.dataset import build_cleaned_table
 from tuneloom.jobs.deliveries import build_from_deliveries, land_deliveries
-from tuneloom.sources.stages import CLEANED, LANDED_REJECTS, LANDED_TRACKS, MANIFEST, Stages
+from tuneloom.sources.catalogue import SourcePaths
+from tuneloom.sources.stages import (
+    CLEANED,
+    LANDED_REJECTS,
+    LANDED_TRACKS,
+    MANIFEST,
+    REJECTED_RECORDS,
+    Stages,
+)
 
 
 def test_the_manifest_accounts_for_every_file(spark, tmp_path):
@@ -37,7 +46,7 @@ def test_the_manifest_accounts_for_every_file(spark, tmp_path):
 
     config = Config(str(tmp_path / "output"))
     manifest = land_deliveries(spark, config, str(tmp_path / "inbox.parquet"))
-    assert tuples(manifest.drop("missing_columns")) == [
+    assert tuples(manifest.drop("missing_columns", "fault", "path")) == [
         ("1", "fma_echonest.csv", True, "loaded", 2, 1, 3, 2),
         ("1", "fma_tracks.csv", False, "loaded", 2, 0, 0, 0),
         ("1", "gtzan_features.csv", False, "loaded", 0, 0, 0, 0),
@@ -70,6 +79,20 @@ def test_a_file_in_ordered_parts_gives_the_same_tracks(spark, tmp_path):
         config = Config(str(tmp_path / "output"), taxonomy=FAMILIES)
         build_from_deliveries(spark, config, str(tmp_path / name))
         stages = Stages(spark, config.output_dir)
-        results.append((tuples(stages.load(CLEANED)), tuples(stages.load(MANIFEST))))
+        results.append((tuples(stages.load(CLEANED)), tuples(stages.load(MANIFEST).drop("path"))))
     assert results[0] == results[1]
     assert [row[:2] for row in results[0][0]] == [("7", number) for number in range(2, 62)]
+
+
+def test_skipped_files_of_configured_sources_are_recorded_too(spark, tmp_path):
+    primary = write_csv(tmp_path / "main.csv", [listing(1)])
+    (tmp_path / "clips").mkdir()
+    for name, content in {"a": "label\nrock\ntoo,many\n", "b": "tempo\n90\n", "c": ""}.items():
+        (tmp_path / "clips" / name).write_text(content)
+    config = Config(str(tmp_path / "output"), SourcePaths(primary, clips=str(tmp_path / "clips")))
+    build_cleaned_table(spark, config)
+
+    stages = Stages(spark, config.output_dir)
+    statuses = {Path(row.path).name: row.status for row in stages.load(MANIFEST).collect()}
+    assert statuses == {"main.csv": "loaded", "a": "loaded", "b": "no_genre", "c": "unreadable"}
+    assert tuples(stages.load(REJECTED_RECORDS).select("record_text")) == [("too,many",)]

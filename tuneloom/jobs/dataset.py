@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +15,19 @@ from tuneloom.operators.integration import Catalogue
 from tuneloom.operators.reports import validation_report
 from tuneloom.operators.taxonomy import Taxonomy, alias_table
 from tuneloom.schema import CLEANED_COLUMNS, GENRE, META_ROW_NO, ROW_NO, SOURCE
-from tuneloom.sources.catalogue import load_catalogue
-from tuneloom.sources.stages import CLEANED, QUARANTINE, VALIDATION_REPORT, Output, Stages
+from tuneloom.sources.catalogue import ScanListener, load_catalogue
+from tuneloom.sources.csv_records import CsvFiles
+from tuneloom.sources.csv_scan import CsvScan
+from tuneloom.sources.manifest import file_manifest, unused_records
+from tuneloom.sources.stages import (
+    CLEANED,
+    MANIFEST,
+    QUARANTINE,
+    REJECTED_RECORDS,
+    VALIDATION_REPORT,
+    Output,
+    Stages,
+)
 from tuneloom.storage import scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -29,9 +40,11 @@ def load_taxonomy(spark: SparkSession, config: Config) -> Taxonomy:
     return Taxonomy(alias_table(spark, config.taxonomy))
 
 
-def load_raw(spark: SparkSession, config: Config) -> tuple[Catalogue, Taxonomy]:
+def load_raw(
+    spark: SparkSession, config: Config, on_scan: ScanListener = lambda scan: None
+) -> tuple[Catalogue, Taxonomy]:
     """The configured sources and taxonomy."""
-    sources = partial(load_catalogue, spark, config.sources, config.primary_source)
+    sources = partial(load_catalogue, spark, config.sources, config.primary_source, on_scan)
     catalogue, taxonomy = run_together(spark, [sources, partial(load_taxonomy, spark, config)])
     return catalogue, taxonomy
 
@@ -45,10 +58,17 @@ def clean_catalogue(catalogue: Catalogue, taxonomy: Taxonomy, config: Config) ->
 def build_cleaned_table(spark: SparkSession, config: Config) -> None:
     """Clean the configured sources, and store the table and its validation report.
 
-    An absent or incomplete primary source is an error. Any other is skipped with a warning.
+    An absent or incomplete primary source is an error. Any other is skipped with a warning. CSV
+    sources also leave a manifest of their files, and their rejected records.
     """
+    scans: list[CsvScan] = []
     with scratch_scope(spark):
-        publish_cleaned(spark, *load_raw(spark, config), config)
+        publish_cleaned(spark, *load_raw(spark, config, scans.append), config)
+        if scans:
+            scan, stages = reduce(CsvScan.union, scans), Stages(spark, config.output_dir)
+            files = CsvFiles(scan.records)
+            rejected = stages.save(REJECTED_RECORDS, unused_records(scan, files))
+            stages.save(MANIFEST, file_manifest(scan, files, rejected))
 
 
 def store_dropped_rows(spark: SparkSession, config: Config) -> DataFrame:

@@ -24,6 +24,7 @@ from tuneloom.sources.catalogue import delivered_catalogue
 from tuneloom.sources.csv_records import FILE, CsvFiles
 from tuneloom.sources.csv_scan import CsvScan, scan_deliveries
 from tuneloom.sources.kinds import ARCHIVE_FEATURES, CLIPS, PRIMARY
+from tuneloom.sources.manifest import file_manifest, unused_records
 from tuneloom.sources.stages import Output, Stages
 from tuneloom.storage import scratch_scope
 
@@ -67,11 +68,10 @@ def _take_in(
     files = CsvFiles(scan.records)
 
     def account() -> DataFrame:
-        unused = files.rejected_records().unionByName(scan.stranded, allowMissingColumns=True)
-        rejected = Stages(spark, config.output_dir).save(quarantine, unused)
+        rejected = Stages(spark, config.output_dir).save(quarantine, unused_records(scan, files))
         csv_listings.report_rejected_records(rejected)
         csv_listings.warn_about(scan.files.select("path", "fault").dropna(), "Skipping %s: it %s.")
-        return csv_listings.file_manifest(scan.files, files, rejected)
+        return file_manifest(scan, files, rejected)
 
     parse = partial(delivered_catalogue, files, config.primary_source)
     catalogue, manifest = run_together(spark, [parse, account])

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from tuneloom.storage import exists, locate
 
 logger = logging.getLogger(__name__)
 
+ScanListener = Callable[[CsvScan], None]
+
 _FILES_NAMED = 20
 _PARQUET_MAGIC = b"PAR1"
 
@@ -38,15 +41,21 @@ class SourcePaths:
 
 
 def load_catalogue(
-    spark: SparkSession, paths: SourcePaths, primary_source: str = PRIMARY_SOURCE
+    spark: SparkSession,
+    paths: SourcePaths,
+    primary_source: str = PRIMARY_SOURCE,
+    on_scan: ScanListener = lambda scan: None,
 ) -> Catalogue:
-    """Read the primary source, which must be complete, and whichever others are usable."""
+    """Read the primary source, which must be complete, and whichever others are usable.
+
+    ``on_scan`` is told of every CSV source that is read, so that a job can account for its files.
+    """
     primary, clips, archive = run_together(
         spark,
         [
-            partial(load_primary, spark, paths.primary, primary_source),
-            partial(_load_clips, spark, paths.clips),
-            partial(_load_archive, spark, paths.archive_features, paths.archive_metadata),
+            partial(load_primary, spark, paths.primary, primary_source, on_scan),
+            partial(_load_clips, spark, paths.clips, on_scan),
+            partial(_load_archive, spark, paths.archive_features, paths.archive_metadata, on_scan),
         ],
     )
     return Catalogue(primary if clips is None else primary.unionByName(clips), archive)
@@ -65,14 +74,19 @@ def delivered_catalogue(files: CsvFiles, primary_source: str = PRIMARY_SOURCE) -
     return Catalogue(primary.unionByName(clips), archive)
 
 
-def load_primary(spark: SparkSession, path: str | None, source_name: str) -> DataFrame:
+def load_primary(
+    spark: SparkSession,
+    path: str | None,
+    source_name: str,
+    on_scan: ScanListener = lambda scan: None,
+) -> DataFrame:
     """The primary source's listings. It is an error if it is absent or lacks any track column."""
     if path is None or not exists(spark, path):
         raise FileNotFoundError(f"The primary source is required, but there is nothing at {path}.")
     if not _is_csv(spark, path):
         return tables.primary_listings(tables.read_ordered_table(spark, path), source_name)
     scan = scan_source(spark, PRIMARY, path)
-    files = _read_headers(scan)
+    files = _read_headers(scan, on_scan)
     if files.headers.isEmpty():
         raise MissingColumnsError(f"The {source_name} source", PRIMARY.required)
     incomplete = files.layouts(PRIMARY).where("size(missing) > 0").join(scan.files, DELIVERY)
@@ -84,16 +98,16 @@ def load_primary(spark: SparkSession, path: str | None, source_name: str) -> Dat
     return csv_listings.primary_listings(files, source_name)
 
 
-def _load_clips(spark: SparkSession, path: str | None) -> DataFrame | None:
+def _load_clips(spark: SparkSession, path: str | None, on_scan: ScanListener) -> DataFrame | None:
     if not _is_present(spark, path, CLIPS.name):
         return None
     if not _is_csv(spark, path):
         return tables.clip_listings(tables.read_ordered_table(spark, path))
-    return csv_listings.clip_listings(_read_headers(scan_source(spark, CLIPS, path)))
+    return csv_listings.clip_listings(_read_headers(scan_source(spark, CLIPS, path), on_scan))
 
 
 def _load_archive(
-    spark: SparkSession, features: str | None, metadata: str | None
+    spark: SparkSession, features: str | None, metadata: str | None, on_scan: ScanListener
 ) -> Archive | None:
     paths = {ARCHIVE_FEATURES: features, ARCHIVE_METADATA: metadata}
     if not all(_is_present(spark, path, kind.name) for kind, path in paths.items()):
@@ -102,7 +116,8 @@ def _load_archive(
     if is_csv != _is_csv(spark, metadata):
         raise ValueError("The archive's features and metadata must be both CSV or both Parquet.")
     if is_csv:
-        files = _read_headers(*(scan_source(spark, kind, path) for kind, path in paths.items()))
+        scans = (scan_source(spark, kind, path) for kind, path in paths.items())
+        files = _read_headers(CsvScan.union(*scans), on_scan)
         if not files.headers.where(f"{DELIVERY} != '0'").isEmpty():
             raise ValueError("An archive in several CSV files must be laid out as deliveries.")
         return csv_listings.archive_listings(files)
@@ -110,8 +125,9 @@ def _load_archive(
     return tables.archive_listings(*run_together(spark, reads))
 
 
-def _read_headers(*scans: CsvScan) -> CsvFiles:
-    files = CsvFiles(reduce(DataFrame.union, (scan.records for scan in scans)))
+def _read_headers(scan: CsvScan, on_scan: ScanListener) -> CsvFiles:
+    on_scan(scan)
+    files = CsvFiles(scan.records)
     csv_listings.report_rejected_records(files.rejected_records())
     return files
 

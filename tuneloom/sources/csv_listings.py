@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +12,7 @@ from tuneloom.operators.joins import settle
 from tuneloom.schema import PRIMARY_SOURCE
 from tuneloom.sources.adapters import DELIVERY, SUPPLIED, adapt_archive, adapt_clips, adapt_primary
 from tuneloom.sources.csv_records import FILE, CsvFiles
-from tuneloom.sources.kinds import (
-    ARCHIVE_FEATURES,
-    ARCHIVE_METADATA,
-    CLIPS,
-    FILE_KINDS,
-    PRIMARY,
-    FileKind,
-)
+from tuneloom.sources.kinds import ARCHIVE_FEATURES, ARCHIVE_METADATA, CLIPS, PRIMARY, FileKind
 
 logger = logging.getLogger(__name__)
 
@@ -61,47 +53,13 @@ def report_rejected_records(rejected: DataFrame) -> None:
     )
 
 
-def file_manifest(listing: DataFrame, files: CsvFiles, rejected: DataFrame) -> DataFrame:
-    """One row per file of a scan, with its ``status`` and its kept and rejected data records.
-
-    The status is the first that applies of ``unreadable``, ``missing_columns`` (a primary file),
-    ``no_partner`` (half of the archive), ``no_genre`` and ``loaded``.
-    """
-    layouts = reduce(DataFrame.union, map(files.layouts, FILE_KINDS))
-    sizes = [table.groupBy(*FILE).count() for table in (files.records, rejected)]
-    in_delivery = f"OVER (PARTITION BY {DELIVERY})"
-    status = f"""CASE
-        WHEN missing IS NULL THEN 'unreadable'
-        WHEN file_name = '{PRIMARY.file_name}' AND size(missing) > 0 THEN 'missing_columns'
-        WHEN in_archive AND count(if(in_archive, missing, NULL)) {in_delivery} < 2 THEN 'no_partner'
-        WHEN in_archive AND any(in_archive AND size(missing) > 0) {in_delivery} THEN 'no_genre'
-        WHEN size(missing) > 0 THEN 'no_genre'
-        ELSE 'loaded' END AS status"""
-    archive = [ARCHIVE_FEATURES.file_name, ARCHIVE_METADATA.file_name]
-    return (
-        listing.join(layouts.select(*FILE, "missing", "header_records"), list(FILE), "left")
-        .join(sizes[0].toDF(*FILE, "records"), list(FILE), "left")
-        .join(sizes[1].toDF(*FILE, "rejected_records"), list(FILE), "left")
-        .fillna(0, ["rejected_records"])
-        .withColumn("in_archive", F.col("file_name").isin(archive))
-        .selectExpr(
-            *FILE,
-            "is_compressed",
-            status,
-            "coalesce(records - header_records - rejected_records, 0) AS data_records",
-            "rejected_records",
-            "missing AS missing_columns",
-        )
-    )
-
-
 def warn_about(faults: DataFrame, message: str) -> None:
     """Log ``message`` with the values of each of the first rows, and then how many there are."""
     first = faults.head(MAX_WARNINGS + 1)
     for row in first[:MAX_WARNINGS]:
         logger.warning(message, *row)
     if len(first) > MAX_WARNINGS:
-        logger.warning("There are %d such cases in all; a job's manifest has each.", faults.count())
+        logger.warning("There are %d such cases in all.", faults.count())
 
 
 def _usable_layouts(files: CsvFiles, kind: FileKind) -> DataFrame:

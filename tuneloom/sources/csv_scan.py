@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -35,7 +35,10 @@ from tuneloom.storage import locate, materialize
 COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zst)"
 
 _RECORDS_PER_FILE = 2**38
-_LISTING = f"file_no long, {DELIVERY} string, file_name string, path string, is_compressed boolean"
+_LISTING = f"""
+    file_no long, {DELIVERY} string, file_name string, path string, is_compressed boolean,
+    fault string"""
+_EMPTY = "is empty"
 _SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
 _DELIVERED = re.compile(
     rf"(?:(?:{DELIVERY}=)?(?P<delivery>.*?)/)??(?:file_name=)?"
@@ -57,6 +60,14 @@ class CsvScan:
     stranded: DataFrame
     """In the same columns, the single lines of the files that end inside a quoted field."""
 
+    def union(self, other: CsvScan) -> CsvScan:
+        """Both scans together, which must be of different kinds of file."""
+        return CsvScan(
+            self.files.union(other.files),
+            self.records.union(other.records),
+            self.stranded.union(other.stranded),
+        )
+
     def with_origin(self, listings: DataFrame) -> DataFrame:
         """Put in front of listings their ``delivery_id``, and their ``record_no`` from 1."""
         placed = listings.withColumn("file_no", F.expr(f"{ROW_NO} div {_RECORDS_PER_FILE}"))
@@ -88,18 +99,20 @@ def scan_deliveries(spark: SparkSession, folder: str) -> CsvScan:
         return not is_number, int(file[0]) if is_number else len(file[0]), file
 
     files = {file: sum(found[file].values(), []) for file in sorted(found, key=order)}
-    return _scan(text, files, [files[file][0] for file in files if len(found[file]) > 1])
+    doubled = [file for file in files if len(found[file]) > 1]
+    return _scan(text, files, dict.fromkeys(doubled, "is there both plain and compressed"))
 
 
 def scan_source(spark: SparkSession, kind: FileKind, path: str) -> CsvScan:
     """Read a file of any name, or a folder of such files, each with its own header.
 
-    The files count as deliveries 0, 1, 2 and so on, in name order. An unreadable one is an error.
+    The files count as deliveries 0, 1, 2 and so on, in name order. A truncated or corrupt one is an
+    error, and an empty one is passed over.
     """
     text, paths = _open(spark, path)
     files = {(str(place), kind.file_name): [own] for place, own in enumerate(sorted(paths))}
-    scan = _scan(text, files)
-    if broken := scan.files.where("fault IS NOT NULL").first():
+    scan = _scan(text, files, {})
+    if broken := scan.files.where(F.col("fault") != _EMPTY).first():
         raise ValueError(f"{broken.path} {broken.fault}.")
     return scan
 
@@ -112,42 +125,33 @@ def _open(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
-    paths = (re.sub(_SCHEME_AND_HOST, "", uri) for uri in text.inputFiles())
-    return lines, sorted(paths, key=lambda path: (len(path), path))
+    return lines, sorted(_paths(text), key=lambda path: (len(path), path))
 
 
-def _scan(
-    text: DataFrame, files: Mapping[tuple[str, str], Sequence[str]], unusable: Sequence[str] = ()
-) -> CsvScan:
-    """Read the parts of each file, in the given order. One bad part makes a file unreadable."""
-    spark, bad = text.sparkSession, set(unusable)
+def _paths(text: DataFrame) -> set[str]:
+    return {re.sub(_SCHEME_AND_HOST, "", uri) for uri in text.inputFiles()}
 
-    def read_usable() -> tuple[DataFrame, DataFrame]:
-        usable = [(n, paths) for n, paths in enumerate(files.values()) if bad.isdisjoint(paths)]
-        rows = [(path, n, place) for n, paths in usable for place, path in enumerate(paths)]
-        parts = local_table(spark, rows, "path string, file_no long, part_no long")
-        others = {re.sub(_SCHEME_AND_HOST, "", uri) for uri in text.inputFiles()}
-        others -= {path for path, _, _ in rows}
-        return parts, materialize(_read_lines(text.where(~F.col("path").isin(sorted(others)))))
 
+def _scan(text: DataFrame, files: Mapping[tuple, Sequence[str]], faults: dict) -> CsvScan:
+    """Read the parts of each file that has no known fault. One corrupt part spoils its file."""
     try:
-        parts, lines = read_usable()
+        parts, lines = _store_lines(text, files, faults)
     except (Py4JJavaError, PySparkException) as error:
         _raise_unless_unreadable(error)
-        bad.update(_corrupt_paths(text, sorted(path for own in files.values() for path in own)))
-        parts, lines = read_usable()
+        corrupt = set(_corrupt_paths(text, [path for paths in files.values() for path in paths]))
+        faults = faults | {file: "is corrupt" for file in files if corrupt & set(files[file])}
+        parts, lines = _store_lines(text, files, faults)
 
     described = [
-        (n, *file, paths[0], bool(re.search(f"{COMPRESSED}$", paths[0])))
-        for n, (file, paths) in enumerate(files.items())
+        (number, *file, paths[0], bool(re.search(f"{COMPRESSED}$", paths[0])), faults.get(file))
+        for number, (file, paths) in enumerate(files.items())
     ]
-    listing = local_table(spark, described, _LISTING)
-    blocks = _place_blocks(lines, parts.join(listing.select("file_no", *FILE), "file_no"))
+    listing = local_table(text.sparkSession, described, _LISTING)
+    blocks = _place_blocks(lines, parts)
     whole = blocks.groupBy("file_no").agg(F.expr("any(is_broken) AS is_broken"))
-    fault = F.expr("""CASE
+    fault = F.expr(f"""CASE
         WHEN is_broken THEN 'has a quoted field that is never closed'
-        WHEN is_broken IS NULL THEN 'is empty, corrupt, or there both plain and compressed'
-        END AS fault""")
+        WHEN is_broken IS NULL THEN coalesce(fault, '{_EMPTY}') END""")
     placed = join_lookup(lines, blocks, ["path", "block"]).selectExpr(
         f"file_no * {_RECORDS_PER_FILE} + records_before"
         " + if(starts_open, if_open, if_closed).ends_before AS record_id",
@@ -158,12 +162,28 @@ def _scan(
         "is_broken",
     )
     return CsvScan(
-        settle(listing.join(whole, "file_no", "left").select(*listing.columns, fault)),
+        settle(listing.join(whole, "file_no", "left").withColumn("fault", fault).drop("is_broken")),
         _join_lines(placed.where("NOT is_broken")),
         placed.where("is_broken").selectExpr("record_id", *FILE, "line AS record_text"),
     )
 
 
+def _store_lines(
+    text: DataFrame, files: Mapping[tuple, Sequence[str]], skipped: Container[tuple]
+) -> tuple[DataFrame, DataFrame]:
+    """A table of the parts to read, and the stored table of their lines."""
+    rows = [
+        (path, number, *file, place)
+        for number, (file, paths) in enumerate(files.items())
+        if file not in skipped
+        for place, path in enumerate(paths)
+    ]
+    fields = f"path string, file_no long, {DELIVERY} string, file_name string, part_no long"
+    unwanted = sorted(_paths(text).difference(row[0] for row in rows))
+    lines = materialize(_read_lines(text.where(~F.col("path").isin(unwanted))))
+    return local_table(text.sparkSession, rows, fields), lines
+
+
 def _join_lines(placed: DataFrame) -> DataFrame:
     """The non-empty records, without their line ends."""
     whole = placed.where("is_whole").select("record_id", *FILE, "line")

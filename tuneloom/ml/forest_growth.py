@@ -36,6 +36,7 @@ BRANCH_ROWS = 100_000
 TRUNK_NODES_PER_GROUP = 2**20
 
 _SAMPLE_ROWS_PER_TASK = 500_000
+_BLOCK_BYTES = 2**25
 _MAX_TASKS = 200_000
 # A childless trunk node, with what is needed to go on from it.
 _BUD = np.dtype([(name, "<i8") for name in ("tree", "node", "seed", "depth", "attempt", "rows")])
@@ -182,19 +183,18 @@ class _Grower:
         return []
 
     def _visits(self, shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Per batch and tree, the drawn rows that reach a bud: its index, and their columns."""
+        """Per block and tree, the drawn rows that reach a bud: its index, and their columns."""
         nodes, roots, bud_of_node, _ = shared.value
-        for batch in kernels.in_slices(batches, self.rules.width):
-            codes, labels = kernels.unpack_codes(batch["codes"]), batch["label"].to_numpy()
-            draws, tracks = (kernels.as_matrix(batch[name]) for name in ("draws", "tracks"))
+        for codes, labels, draws, tracks in _in_blocks(batches):
             for tree, root in enumerate(roots):
                 buds = bud_of_node[trees.descend(nodes, np.full(len(codes), root), codes)]
                 at = np.flatnonzero((buds >= 0) & (draws[:, tree] > 0))
                 if len(at):
-                    yield buds[at], codes[at], labels[at], draws[at, tree], tracks[at, tree]
+                    counts = (matrix[at, tree].astype(np.int64) for matrix in (draws, tracks))
+                    yield buds[at], codes[at], labels[at], *counts
 
     def _count(self, shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator:
-        """Add up each batch's rows by bud, slot of the bud's subset, code and class."""
+        """Add up each block's rows by bud, slot of the bud's subset, code and class."""
         for buds, codes, *columns in self._visits(shared, batches):
             reached, places = np.unique(buds, return_inverse=True)
             own = shared.value[-1][reached]
@@ -240,6 +240,21 @@ class _Grower:
         return pa.table({"tree": [self.numbers[tree]], "graft": [node], "nodes": [nodes.tobytes()]})
 
 
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The sample's columns as compact matrices. The larger a block, the more counts it merges."""
+    held, size = [], 0
+    for batch in batches:
+        counts = (kernels.as_matrix(batch[name]) for name in ("draws", "tracks"))
+        narrow = (matrix.astype(np.min_scalar_type(matrix.max())) for matrix in counts)
+        held.append([kernels.unpack_codes(batch["codes"]), np.array(batch["label"]), *narrow])
+        size += sum(column.nbytes for column in held[-1])
+        if size >= _BLOCK_BYTES:
+            yield list(map(np.concatenate, zip(*held)))
+            held, size = [], 0
+    if held:
+        yield list(map(np.concatenate, zip(*held)))
+
+
 def _share(sample: DataFrame, trunks: list[np.ndarray], buds: np.ndarray) -> Broadcast:
     """Broadcast the trunks' nodes and roots, each node's index among the buds or -1, and those."""
     nodes, roots = trees.concatenate(trunks)

@@ -98,7 +98,10 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tuneloom-"))
+    own = tempfile.mkdtemp(prefix="tuneloom-")
+    file_system, location = locate(spark, own)
+    file_system.deleteOnExit(location)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 

@@ -19,6 +19,7 @@ ROW_KEY = ["owner", "variant"]
 NO_ID = 2**63 - 1
 
 SLICE_BYTES = 2**20
+_ROW_OVERHEAD_BYTES = 128
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -143,30 +144,26 @@ def annotate_slices(
 
 
 def map_rows(
-    rows: DataFrame,
-    function: Callable[[Iterator[tuple]], Iterable[Sequence[Any]]],
-    fields: str,
-    rows_per_batch: int = 2048,
+    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[Sequence[Any]]], fields: str
 ) -> DataFrame:
     """Stream the rows of each partition through ``function``, as tuples over Arrow batches."""
     ship_package(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
+    long = [at for at, kind in enumerate(arrow_schema.types) if kind in (pa.binary(), pa.string())]
+
+    def weigh(row: Sequence[Any]) -> int:
+        return _ROW_OVERHEAD_BYTES + sum([len(row[at] or "") for at in long])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for results in in_chunks(function(iterate_tuples(batches)), lambda _: 1, rows_per_batch):
-            yield pa.record_batch(list(map(list, zip(*results))), schema=arrow_schema)
+        slices = (lists for batch in batches for lists in _slices(batch.columns))
+        results = function(row for lists in slices for row in zip(*lists))
+        for chunk in in_chunks(results, weigh, SLICE_BYTES):
+            yield pa.record_batch(list(map(list, zip(*chunk))), schema=arrow_schema)
 
     return rows.mapInArrow(apply, schema)
 
 
-def iterate_tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of Arrow batches, of which only a slice at a time is turned into Python values."""
-    for batch in batches:
-        for lists in _slices(batch.columns):
-            yield from zip(*lists)
-
-
 def in_chunks(items: Iterable[Any], weigh: Callable[[Any], int], enough: int) -> Iterator[list]:
     """Group consecutive items into lists, closing each as soon as it weighs ``enough``."""
     chunk, weight = [], 0

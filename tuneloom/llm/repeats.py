@@ -1,9 +1,11 @@
 """Find the places in a corpus whose hash also occurs somewhere else.
 
-A corpus has a place for every word, too many to shuffle as rows. So each task packs its sightings
-into one array per hash bucket, and Spark shuffles those. Tasks first settle the repeats within
-their own chunk and send on one sighting per hash: a passage that is in a third of all documents
-reaches its bucket once per chunk, and the bucket holds it only once.
+A corpus has a place for every word, too many to shuffle as rows. So a task numbers the *sightings*
+of a chunk of rows, and packs them into one parcel per hash bucket. The buckets compare hashes, and
+send the numbers of the repeated ones back to the chunk, where they meet its list of rows again.
+
+A chunk first settles its own repeats and sends on one sighting per hash. So a passage that is in a
+third of all documents reaches its bucket once per chunk, and the bucket holds it only once.
 """
 
 from __future__ import annotations
@@ -11,103 +13,126 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tuneloom.llm.arrays import run_heads, scramble
-from tuneloom.llm.frames import in_chunks, iterate_tuples, shuffle_partitions
-from tuneloom.shipping import ship_package
+from tuneloom.llm.arrays import run_heads
+from tuneloom.llm.frames import ROW_KEY, in_chunks, map_rows, shuffle_partitions
+
+CHUNK_SIGHTINGS = 1_000_000
+BUCKET_SIGHTINGS = 2_000_000
+MAX_TASKS = 200_000
+
+_SIGHTINGS, _HITS, _ROW = range(3)
+_ROUGH = np.dtype([("hash", "<u4"), ("number", "<u4")])
+_EXACT = np.dtype([("hash", "<u8"), ("check", "<u8"), ("number", "<u4"), ("owner", "<i8")])
+_PARCEL = "bucket int, chunk long, kind int, content binary, owner long, variant long, end long"
 
-CHUNK_SIGHTINGS = 500_000
-BUCKET_SIGHTINGS = 1_000_000
 
-_PARCELS = "bucket int, settled boolean, content binary"
-_OWNER = [("owner", "<i8"), ("variant", "<i8")]
+class _Parcel(NamedTuple):
+    """Sightings, the numbers of hits, or one row: its notes, key and the end of its numbers."""
+
+    bucket: int
+    chunk: int
+    kind: int
+    content: bytes | None
+    owner: int = 0
+    variant: int = 0
+    end: int = 0
 
 
 @dataclass(frozen=True)
 class RepeatSearch:
-    """What to look for in rows of ``owner``, ``variant`` and further inputs.
+    """What to look for in rows of ``ROW_KEY`` and further inputs.
 
-    ``sight`` turns a row's further inputs into equally long arrays: a 64-bit ``hash``, and the
-    fields of ``place``, among them ``start``. ``summarize`` turns a row's repeated places, ordered
-    by start, into bytes.
+    ``sight`` turns a row's further inputs into notes, as bytes, and an array of uniform 64-bit
+    hashes. ``summarize`` turns the notes and the sorted indices of the repeated hashes into bytes.
 
-    By default the search is a filter: it reports every repeated place, and also about one in
-    4,000 others, since only the bucket and 32 more bits of a hash are compared. A ``decisive``
-    search compares the whole hash and a further 64-bit array ``check``, and reports only the
-    places that a smaller ``owner`` has too.
+    By default the search is a filter: it reports every repeated hash, and also up to one in 2,000
+    others, since only the bucket and 32 more bits are compared. For a ``decisive`` search,
+    ``sight`` gives a second array of hashes. All 128 bits are compared, and only what a smaller
+    ``owner`` has too is reported.
     """
 
-    sight: Callable[..., dict[str, np.ndarray]]
-    place: list[tuple[str, str]]
-    summarize: Callable[[np.ndarray], bytes]
+    sight: Callable[..., tuple]
+    summarize: Callable[[bytes | None, np.ndarray], bytes]
     decisive: bool = False
 
     def run(self, rows: DataFrame, expected_sightings: float) -> DataFrame:
-        """Return ``owner``, ``variant`` and ``found`` for each key whose summary is not empty."""
-        ship_package(rows.sparkSession)
-        buckets = max(shuffle_partitions(rows), math.ceil(expected_sightings / BUCKET_SIGHTINGS))
-        return (
-            rows.mapInArrow(lambda batches: self._send(batches, buckets), _PARCELS)
-            .repartitionById(buckets, "bucket")
-            .mapInArrow(lambda batches: self._match(batches, buckets), _PARCELS)
-            .repartitionById(buckets, "bucket")
-            .mapInArrow(self._report, "owner long, variant long, found binary")
-        )
+        """Return ``ROW_KEY`` and ``found``, once for each key whose summary is not empty."""
+        least = shuffle_partitions(rows)
+        buckets = max(least, math.ceil(expected_sightings / BUCKET_SIGHTINGS))
+        tasks = max(least, min(buckets, MAX_TASKS))
+        # In sorted order, a task that is run again cuts and numbers its chunks as before.
+        sent = map_rows(rows.sortWithinPartitions(*ROW_KEY), partial(self._send, buckets), _PARCEL)
+        by_bucket = sent.repartitionById(tasks, "bucket").sortWithinPartitions("bucket", "kind")
+        matched = map_rows(by_bucket, self._match, _PARCEL)
+        by_chunk = matched.repartition(least, "chunk").sortWithinPartitions("chunk", "end")
+        return map_rows(by_chunk, self._report, "owner long, variant long, found binary").distinct()
 
     @property
-    def _hit_type(self) -> np.dtype:
-        return np.dtype([*self.place, *_OWNER])
+    def _record(self) -> np.dtype:
+        return _EXACT if self.decisive else _ROUGH
 
-    @property
-    def _sighting_type(self) -> np.dtype:
-        key = [("hash", "<u8"), ("check", "<u8")] if self.decisive else [("hash", "<u4")]
-        return np.dtype([*key, *self.place, *_OWNER])
-
-    def _send(self, batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    def _send(self, buckets: int, rows: Iterable[tuple]) -> Iterator[_Parcel]:
         """Settle each chunk's own repeats, and address the rest to the buckets of their hashes."""
-        seen = ((row[:2], self.sight(*row[2:])) for row in iterate_tuples(batches))
-        for chunk in in_chunks(seen, lambda item: 16 + len(item[1]["hash"]), CHUNK_SIGHTINGS):
-            keys, arrays = zip(*chunk)
-            columns = {name: np.concatenate([one[name] for one in arrays]) for name in arrays[0]}
-            sizes = [len(one["hash"]) for one in arrays]
-            columns["owner"], columns["variant"] = np.repeat(np.array(keys).T, sizes, axis=1)
+        seen = ((*row[:2], *self.sight(*row[2:])) for row in rows)
+        chunks = in_chunks((row for row in seen if len(row[3])), _weight, CHUNK_SIGHTINGS)
+        for chunk, own in enumerate(chunks, TaskContext.get().partitionId() << 32):
+            owners, variants, notes, *keys = zip(*own)
+            sizes = list(map(len, keys[0]))
+            columns = dict(zip(("hash", "check"), map(np.concatenate, keys)))
+            columns |= {"number": np.arange(sum(sizes)), "owner": np.repeat(owners, sizes)}
             repeated, pending = self._judge(columns)
-            hits = _records(columns, repeated, self._hit_type)
-            yield _parcels(hits, _owner_hashes(hits), buckets, settled=True)
-            sightings = _records(columns, pending, self._sighting_type)
-            yield _parcels(sightings, columns["hash"][pending], buckets, settled=False)
-
-    def _match(self, batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-        """Compare the sightings of one bucket, and address the hits to their owners."""
-        held = b""
-        enough = BUCKET_SIGHTINGS * self._sighting_type.itemsize
-        for chunk in in_chunks(iterate_tuples(batches), lambda row: len(row[2]), enough):
-            arrived = [content for _, settled, content in chunk if not settled]
-            sightings = np.frombuffer(b"".join([held, *arrived]), self._sighting_type)
-            repeated, pending = self._judge(sightings)
-            held = np.compress(pending, sightings).tobytes()
-            found = [content for _, settled, content in chunk if settled]
-            found.append(_records(sightings, repeated, self._hit_type).tobytes())
-            hits = np.frombuffer(b"".join(found), self._hit_type)
-            yield _parcels(hits, _owner_hashes(hits), buckets, settled=True)
-
-    def _report(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Gather the distinct hits of each owner in one bucket."""
-        hits = np.empty(0, self._hit_type)
-        contents = (content for _, _, content in iterate_tuples(batches))
-        for chunk in in_chunks(contents, len, BUCKET_SIGHTINGS * hits.itemsize):
-            hits = np.frombuffer(b"".join([hits.tobytes(), *chunk]), hits.dtype)
-            hits = hits.take(np.lexsort((hits["start"], hits["variant"], hits["owner"])))
-            hits = np.compress(run_heads(hits["owner"], hits["variant"], hits["start"]), hits)
-        firsts = np.flatnonzero(run_heads(hits["owner"], hits["variant"]))
-        found = [self.summarize(places) for places in np.split(hits, firsts)[1:]]
-        columns = [hits["owner"][firsts], hits["variant"][firsts], pa.array(found, pa.binary())]
-        batch = pa.record_batch(columns, names=["owner", "variant", "found"])
-        yield batch.filter(pa.array(map(bool, found), pa.bool_()))
+
+            # Rows and settled hits only pass through a bucket, so any will do.
+            for *row, end in zip(notes, owners, variants, np.cumsum(sizes).tolist()):
+                yield _Parcel(hash((chunk, end)) % buckets, chunk, _ROW, *row, end)
+            hits = np.flatnonzero(repeated).astype("<u4")
+            yield _Parcel(hash((chunk, 0)) % buckets, chunk, _HITS, hits.tobytes())
+
+            sightings = np.empty(np.count_nonzero(pending), self._record)
+            for name in self._record.names:
+                sightings[name] = columns[name][pending]
+            targets = (columns["hash"][pending] >> 32) * np.uint64(buckets) >> 32
+            for bucket, content in _deal(sightings, targets.astype(np.min_scalar_type(buckets))):
+                yield _Parcel(bucket, chunk, _SIGHTINGS, content)
+
+    def _match(self, parcels: Iterable[tuple]) -> Iterator[tuple]:
+        """Compare the sightings of each bucket, and address the hits to their chunks."""
+        enough = BUCKET_SIGHTINGS * _ROUGH.itemsize
+        for (bucket, kind), own in groupby(parcels, itemgetter(0, 2)):
+            if kind != _SIGHTINGS:
+                yield from own
+                continue
+            held, senders = np.empty(0, self._record), np.empty(0, np.int64)
+            for arrived in in_chunks(own, lambda parcel: 256 + len(parcel[3]), enough):
+                _, chunks, _, contents, *_ = zip(*arrived)
+                sizes = [len(content) // held.itemsize for content in contents]
+                held = np.frombuffer(b"".join([held.tobytes(), *contents]), held.dtype)
+                senders = np.append(senders, np.repeat(chunks, sizes))
+                repeated, pending = self._judge(held)
+                for chunk, hits in _deal(held["number"][repeated], senders[repeated]):
+                    yield _Parcel(bucket, chunk, _HITS, hits)
+                held, senders = np.compress(pending, held), senders[pending]
+
+    def _report(self, parcels: Iterable[tuple]) -> Iterator[tuple]:
+        """Share out each chunk's hits among its rows."""
+        for _, chunk in groupby(parcels, itemgetter(1)):
+            own = list(map(_Parcel._make, chunk))
+            numbers = b"".join(parcel.content for parcel in own if parcel.kind == _HITS)
+            is_hit, first = np.zeros(own[-1].end, bool), 0
+            is_hit[np.frombuffer(numbers, "<u4")] = True
+            for row in (parcel for parcel in own if parcel.kind == _ROW):
+                indices, first = np.flatnonzero(is_hit[first : row.end]), row.end
+                if len(indices) and (found := self.summarize(row.content, indices)):
+                    yield row.owner, row.variant, found
 
     def _judge(self, sightings: dict | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Mark the sightings known to be repeats, and those that others must still meet."""
@@ -125,30 +150,14 @@ class RepeatSearch:
         return repeated, pending
 
 
-def _records(columns: dict | np.ndarray, chosen: np.ndarray, record_type: np.dtype) -> np.ndarray:
-    records = np.empty(np.count_nonzero(chosen), record_type)
-    for name in record_type.names:
-        records[name] = columns[name][chosen]
-    return records
-
-
-def _owner_hashes(hits: np.ndarray) -> np.ndarray:
-    return scramble((hits["owner"] ^ hits["variant"]).view(np.uint64))
+def _weight(row: tuple) -> int:
+    return 32 + sum(map(len, row[3:]))
 
 
-def _parcels(
-    records: np.ndarray, hashes: np.ndarray, buckets: int, settled: bool
-) -> pa.RecordBatch:
-    """One row per bucket. Records keep their order, so that repeated owners compress away."""
-    targets = ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
+def _deal(records: np.ndarray, targets: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Each target with the bytes of its records."""
     order = np.argsort(targets, kind="stable")
     targets = targets[order]
     firsts = np.flatnonzero(run_heads(targets))
-    contents = [part.tobytes() for part in np.split(records.take(order), firsts)[1:]]
-    return pa.record_batch(
-        {
-            "bucket": targets[firsts].astype(np.int32),
-            "settled": np.full(len(firsts), settled),
-            "content": pa.array(contents, pa.binary()),
-        }
-    )
+    parts = np.split(records.take(order), firsts)[1:]
+    return zip(targets[firsts].tolist(), map(np.ndarray.tobytes, parts))

@@ -124,7 +124,7 @@ class _Level:
 
     def _search(self, summarize: partial, decisive: bool) -> DataFrame:
         sight = partial(_sight, length=self.length, decisive=decisive)
-        search = RepeatSearch(sight, [("start", "<i4")], summarize, decisive)
+        search = RepeatSearch(sight, summarize, decisive)
         return search.run(self.rows, total(self.rows, F.length("content")) / _BYTES_PER_WORD)
 
 
@@ -152,28 +152,27 @@ def _words(starts: bytes | None, content: bytes, length: int) -> tuple[np.ndarra
     return _positions(starts, length), np.frombuffer(content, np.uint64)
 
 
-def _sight(starts: bytes | None, content: bytes, length: int, decisive: bool) -> dict:
+def _candidates(starts: bytes) -> np.ndarray:
+    return arrays.expand(*arrays.read_spans(starts).T)
+
+
+def _sight(starts: bytes | None, content: bytes, length: int, decisive: bool) -> tuple:
     positions, words = _words(starts, content, length)
-    hashes = arrays.window_hashes(words, length)
-    if starts is None:
-        chosen = slice(len(hashes))
-    else:
-        chosen = np.searchsorted(positions, arrays.expand(*arrays.read_spans(starts).T))
-    seen = {"hash": hashes[chosen], "start": positions[chosen]}
-    if decisive:
-        seen["check"] = arrays.window_hashes(arrays.scramble(~words), length)[chosen]
-    return seen
-
-
-def _extendable(places: np.ndarray, slack: int) -> bytes:
-    """The spans of starts that are followed by ``slack`` more repeated starts."""
-    runs = arrays.merge_spans(places["start"], places["start"] + 1)
-    runs[:, 1] -= slack
-    return runs[runs[:, 0] < runs[:, 1]].tobytes()
+    chosen = slice(None) if starts is None else np.searchsorted(positions, _candidates(starts))
+    lanes = [words, arrays.scramble(~words)] if decisive else [words]
+    return starts, *(arrays.window_hashes(lane, length)[chosen] for lane in lanes)
 
 
-def _covered(places: np.ndarray, length: int) -> bytes:
-    return arrays.merge_spans(places["start"], places["start"] + length).tobytes()
+def _covered(starts: bytes | None, repeated: np.ndarray, length: int) -> bytes:
+    """The spans that the candidates with the given indices cover."""
+    firsts = repeated if starts is None else _candidates(starts)[repeated]
+    return arrays.merge_spans(firsts, firsts + length).tobytes()
+
+
+def _extendable(starts: bytes | None, repeated: np.ndarray, slack: int) -> bytes:
+    """The spans of repeated candidates that are followed by ``slack`` more of them."""
+    runs = arrays.read_spans(_covered(starts, repeated, 1)) - np.array([0, slack], np.int32)
+    return runs[runs[:, 0] < runs[:, 1]].tobytes()
 
 
 def _narrow(starts: bytes | None, content: bytes, found: bytes, length: int, longer: int) -> tuple:

@@ -46,7 +46,7 @@ from tuneloom.llm.suffix_sort import SuffixSorter
 
 MAX_FRAGMENT_WINDOWS = 2**14
 
-_RUN = [("start", "<i4"), ("windows", "<i4"), ("anchor", "<i8")]
+_RUN = np.dtype([("start", "<i4"), ("windows", "<i4"), ("anchor", "<i8")])
 _DIGEST = ["high", "low"]
 _NARROWING = 12
 
@@ -187,18 +187,19 @@ def _shared_fragments(texts: DataFrame, search: SuffixSearch) -> DataFrame:
                 digest = struct.unpack("<qq", xxh3_128_digest(fragment))
                 yield owner, variant, start, anchor, *digest, fragment
 
-    anchors = RepeatSearch(partial(_anchor_runs, search=search), _RUN, _pack_runs)
+    anchors = RepeatSearch(partial(_anchor_runs, search=search), _choose_runs)
     runs = anchors.run(texts, total(texts, F.length("text")) * 2 / (search.reach + 1))
     fields = "owner long, variant long, start int, anchor long, high long, low long, text binary"
     return map_rows(texts.join(stored(runs), ROW_KEY), cut_out, fields)
 
 
-def _pack_runs(places: np.ndarray) -> bytes:
-    return places[[name for name, _ in _RUN]].astype(_RUN).tobytes()
+def _choose_runs(runs: bytes, repeated: np.ndarray) -> bytes:
+    chosen = np.frombuffer(runs, _RUN)[repeated]
+    return chosen[np.unique(chosen["start"], return_index=True)[1]].tobytes()
 
 
-def _anchor_runs(text: bytes, search: SuffixSearch) -> dict[str, np.ndarray]:
-    """The runs of windows with one anchor. A run that sees its anchor twice is listed twice."""
+def _anchor_runs(text: bytes, search: SuffixSearch) -> tuple[bytes, np.ndarray]:
+    """The runs of windows with one anchor, and those. A run that sees it twice is listed twice."""
     data = np.frombuffer(text, np.uint8)
     runs = [np.empty((3, 0), np.int64)]
     for block in range(0, len(text) - search.length + 1, MAX_FRAGMENT_WINDOWS):
@@ -211,8 +212,10 @@ def _anchor_runs(text: bytes, search: SuffixSearch) -> dict[str, np.ndarray]:
         edges = np.append(moves, len(chosen))[changes]
         found = np.array([block + edges[:-1], edges[1:] - edges[:-1], anchors[changes[:-1]]])
         runs += [found, found[:, changes[1:] - changes[:-1] > 1]]
-    starts, windows, anchors = np.concatenate(runs, axis=1)
-    return {"hash": anchors.view(np.uint64), "start": starts, "windows": windows, "anchor": anchors}
+    columns = np.concatenate(runs, axis=1)
+    packed = np.empty(columns.shape[1], _RUN)
+    packed["start"], packed["windows"], packed["anchor"] = columns
+    return packed.tobytes(), packed["anchor"].view(np.uint64)
 
 
 def _leftmost_minima(hashes: np.ndarray, reach: int) -> np.ndarray:

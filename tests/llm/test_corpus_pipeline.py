@@ -26,7 +26,7 @@ TEXTS = [
     (10, ""),
     (0, prose(6, 40, "абвгдежз")),
 ]
-KEPT = [TEXTS[0], TEXTS[3], (6, f"{prose(2, 99)}:"), (7, f";{prose(3, 99)}"), TEXTS[-2]]
+KEPT = [TEXTS[0], TEXTS[3], (6, f"{prose(2, 99)}:"), (7, f";{prose(3, 99)}"), TEXTS[10]]
 
 
 @pytest.fixture(scope="module")

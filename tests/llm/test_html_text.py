@@ -43,6 +43,7 @@ TABLES = {
     "<table><tr><td>a<br>bb<td>c<tr hidden><td>never<tr><td><td>d": "a   c\nbb\n    d",
     "<table>stray<tr><td>日本<td>a<tr><td>b<td>c</table>": "stray\n\n日本  a\nb     c",
     "<table><td><table><td>a<td>b</table><td>c<tr><td>d<td>e": "a  b  c\nd     e",
+    "<table><tr><td>a</td><table>b<td>c": "a\n\nb\n\nc",
     "<td>a</td><td>b</td>": "a b",
 }
 FORMS = ["<{}>", "</{}>", "<{}/>"]

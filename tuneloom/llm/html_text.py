@@ -230,16 +230,16 @@ def _table_lines(table: Element, style: _Style) -> Iterator[str]:
 
 def _place_cells(rows: Iterable[tuple[Element, _Style]]) -> list[list[_Cell]]:
     """The cells with text of one row group, in the columns that spans leave free for them."""
-    placed, taken_until = [], {}
+    placed, spanned = [], {}
     for number, (row, row_style) in enumerate(rows):
         placed.append([])
         column = 0
         for cell, style in _shown(row, row_style):
-            while taken_until.get(column, 0) > number:
-                column += 1
+            while column in spanned and spanned[column][0] > number:
+                column = spanned[column][1]
             end = column + min(max(_number(cell, "colspan", 1), 1), _MAX_SPAN)
             height = min(_number(cell, "rowspan", 1), _MAX_SPAN)
-            taken_until.update(dict.fromkeys(range(column, end), number + height))
+            spanned[column] = number + height, end
             if lines := _lines(cell, style):
                 placed[-1].append(_Cell(column, end, lines))
             column = end

@@ -127,6 +127,8 @@ class _TreeBuilder:
             self._close(*_IMPLIED_ENDS[tag])
         if tag in BLOCKS:
             self._close({"p"}, _SCOPES)
+        if tag == "table" and self.current.tag in _TABLE_FRAME:
+            self._close({"table"}, ())
         too_deep = len(self._stack) >= MAX_DEPTH
         element = Element("div" if too_deep and tag == "table" else tag, attributes)
         if too_deep and self.current.tag not in _TABLE_FRAME | _TABLE_PARTS:

@@ -12,6 +12,7 @@ from tuneloom.operators.cleaning import CleaningRules, mask_out_of_domain
 from tuneloom.operators.ordering import keep_first
 from tuneloom.operators.taxonomy import Taxonomy
 from tuneloom.schema import FAMILY, GENRE, ROW_NO, TRACK_COLUMNS
+from tuneloom.shipping import ship_package
 from tuneloom.sources.tables import primary_listings
 from tuneloom.streaming.io import StreamTables, state_on_disk
 
@@ -79,4 +80,6 @@ def start_scoring(
         scored = model.score_listings(primary_listings(rows), [ROW_NO, "track_id"])
         return scored.select(ROW_NO, "track_id", "prediction", "confidence")
 
+    # What a batch would send to the executors could be tied to this one stream.
+    ship_package(listings.sparkSession)
     return [tables.append_batches(SCORED, listings, predict)]

@@ -205,9 +205,10 @@ def _anchor_runs(text: bytes, search: SuffixSearch) -> tuple[bytes, np.ndarray]:
     for block in range(0, len(text) - search.length + 1, MAX_FRAGMENT_WINDOWS):
         values = data[block : block + MAX_FRAGMENT_WINDOWS + search.length - 1].astype(np.uint64)
         hashes = arrays.window_hashes(values, search.length - search.reach + 1)
+        # Minima are taken in scrambled order. The anchors stay uniform, and so do their buckets.
         chosen = _leftmost_minima(arrays.scramble(hashes), search.reach)
         moves = np.flatnonzero(arrays.run_heads(chosen))
-        anchors = arrays.scramble(hashes[chosen[moves]]).view(np.int64)
+        anchors = hashes[chosen[moves]].view(np.int64)
         changes = np.append(np.flatnonzero(arrays.run_heads(anchors)), len(moves))
         edges = np.append(moves, len(chosen))[changes]
         found = np.array([block + edges[:-1], edges[1:] - edges[:-1], anchors[changes[:-1]]])

@@ -46,12 +46,18 @@ def spare_name(frame: DataFrame, stem: str) -> str:
 
 
 def join_by_row_key(
-    documents: DataFrame, facts: DataFrame, id_column: str, text_column: str, how: str = "left"
+    documents: DataFrame, facts: DataFrame, id_column: str, text_column: str
 ) -> DataFrame:
-    """Append the other columns of ``facts``, which has one row per ``ROW_KEY``."""
+    """Append the other columns of ``facts``, which has at most one row per ``ROW_KEY``."""
     names = [spare_name(documents, name) for name in ROW_KEY]
     keyed = documents.withColumns(dict(zip(names, row_key(id_column, text_column))))
-    return keyed.join(facts.withColumnsRenamed(dict(zip(ROW_KEY, names))), names, how).drop(*names)
+    renamed = facts.withColumnsRenamed(dict(zip(ROW_KEY, names)))
+    return keyed.join(never_broadcast(renamed), names, "left").drop(*names)
+
+
+def never_broadcast(facts: DataFrame) -> DataFrame:
+    """Mark a side that grows with the corpus, and that Spark would judge by its compressed size."""
+    return facts.hint("merge")
 
 
 def shuffle_partitions(frame: DataFrame) -> int:

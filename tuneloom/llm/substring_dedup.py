@@ -21,6 +21,7 @@ from tuneloom.llm.frames import (
     ROW_KEY,
     annotate,
     join_by_row_key,
+    never_broadcast,
     row_key,
     spare_name,
     stored,
@@ -113,7 +114,8 @@ class _Level:
     def extend(self, longer: int) -> _Level:
         """The windows of ``longer`` words that consist only of repeated windows of this level."""
         summarize = partial(_extendable, slack=longer - self.length)
-        survivors = self.rows.join(stored(self._search(summarize, decisive=False)), ROW_KEY)
+        found = stored(self._search(summarize, decisive=False))
+        survivors = self.rows.join(never_broadcast(found), ROW_KEY)
         narrow = partial(_narrow, length=self.length, longer=longer)
         rows = annotate(survivors, narrow, "content binary", "starts", "content", "found")
         return _Level(stored(rows.selectExpr(*ROW_KEY, "found AS starts", "content")), longer)

@@ -33,6 +33,7 @@ from tuneloom.llm.frames import (
     in_chunks,
     join_by_row_key,
     map_rows,
+    never_broadcast,
     row_key,
     shuffle_partitions,
     spare_name,
@@ -190,7 +191,7 @@ def _shared_fragments(texts: DataFrame, search: SuffixSearch) -> DataFrame:
     anchors = RepeatSearch(partial(_anchor_runs, search=search), _choose_runs)
     runs = anchors.run(texts, total(texts, F.length("text")) * 2 / (search.reach + 1))
     fields = "owner long, variant long, start int, anchor long, high long, low long, text binary"
-    return map_rows(texts.join(stored(runs), ROW_KEY), cut_out, fields)
+    return map_rows(texts.join(never_broadcast(stored(runs)), ROW_KEY), cut_out, fields)
 
 
 def _choose_runs(runs: bytes, repeated: np.ndarray) -> bytes:

@@ -25,10 +25,9 @@ from pyspark.sql import DataFrame
 from tuneloom.llm.arrays import run_heads
 from tuneloom.llm.frames import ROW_KEY, in_chunks, map_rows, shuffle_partitions
 
-CHUNK_SIGHTINGS = 1_000_000
-BUCKET_SIGHTINGS = 2_000_000
 MAX_TASKS = 200_000
 
+_HITS_PER_PARCEL = 4096
 _SIGHTINGS, _HITS, _ROW = range(3)
 _ROUGH = np.dtype([("hash", "<u4"), ("number", "<u4")])
 _EXACT = np.dtype([("hash", "<u8"), ("check", "<u8"), ("number", "<u4"), ("owner", "<i8")])
@@ -63,11 +62,13 @@ class RepeatSearch:
     sight: Callable[..., tuple]
     summarize: Callable[[bytes | None, np.ndarray], bytes]
     decisive: bool = False
+    chunk_sightings: int = 1_000_000
+    bucket_sightings: int = 2_000_000
 
     def run(self, rows: DataFrame, expected_sightings: float) -> DataFrame:
         """Return ``ROW_KEY`` and ``found``, once for each key whose summary is not empty."""
         least = shuffle_partitions(rows)
-        buckets = max(least, math.ceil(expected_sightings / BUCKET_SIGHTINGS))
+        buckets = max(least, math.ceil(expected_sightings / self.bucket_sightings))
         tasks = max(least, min(buckets, MAX_TASKS))
         # In sorted order, a task that is run again cuts and numbers its chunks as before.
         sent = map_rows(rows.sortWithinPartitions(*ROW_KEY), partial(self._send, buckets), _PARCEL)
@@ -83,7 +84,7 @@ class RepeatSearch:
     def _send(self, buckets: int, rows: Iterable[tuple]) -> Iterator[_Parcel]:
         """Settle each chunk's own repeats, and address the rest to the buckets of their hashes."""
         seen = ((*row[:2], *self.sight(*row[2:])) for row in rows)
-        chunks = in_chunks((row for row in seen if len(row[3])), _weight, CHUNK_SIGHTINGS)
+        chunks = in_chunks((row for row in seen if len(row[3])), _weight, self.chunk_sightings)
         for chunk, own in enumerate(chunks, TaskContext.get().partitionId() << 32):
             owners, variants, notes, *keys = zip(*own)
             sizes = list(map(len, keys[0]))
@@ -95,7 +96,9 @@ class RepeatSearch:
             for *row, end in zip(notes, owners, variants, np.cumsum(sizes).tolist()):
                 yield _Parcel(hash((chunk, end)) % buckets, chunk, _ROW, *row, end)
             hits = np.flatnonzero(repeated).astype("<u4")
-            yield _Parcel(hash((chunk, 0)) % buckets, chunk, _HITS, hits.tobytes())
+            for first in range(0, len(hits), _HITS_PER_PARCEL):
+                content = hits[first : first + _HITS_PER_PARCEL].tobytes()
+                yield _Parcel(hash((chunk, first)) % buckets, chunk, _HITS, content)
 
             sightings = np.empty(np.count_nonzero(pending), self._record)
             for name in self._record.names:
@@ -106,7 +109,7 @@ class RepeatSearch:
 
     def _match(self, parcels: Iterable[tuple]) -> Iterator[tuple]:
         """Compare the sightings of each bucket, and address the hits to their chunks."""
-        enough = BUCKET_SIGHTINGS * _ROUGH.itemsize
+        enough = self.bucket_sightings * _ROUGH.itemsize
         for (bucket, kind), own in groupby(parcels, itemgetter(0, 2)):
             if kind != _SIGHTINGS:
                 yield from own

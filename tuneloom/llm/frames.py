@@ -18,8 +18,10 @@ from tuneloom.storage import materialize_step
 ROW_KEY = ["owner", "variant"]
 NO_ID = 2**63 - 1
 
+BATCH_BYTES = 2**23
 SLICE_BYTES = 2**20
 _ROW_OVERHEAD_BYTES = 128
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -131,7 +133,7 @@ def annotate_slices(
 
     Only the inputs travel to Python, as Arrow batches. The other columns stay in the JVM.
     """
-    ship_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 
@@ -153,7 +155,7 @@ def map_rows(
     rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[Sequence[Any]]], fields: str
 ) -> DataFrame:
     """Stream the rows of each partition through ``function``, as tuples over Arrow batches."""
-    ship_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
     long = [at for at, kind in enumerate(arrow_schema.types) if kind in (pa.binary(), pa.string())]
@@ -183,6 +185,13 @@ def in_chunks(items: Iterable[Any], weigh: Callable[[Any], int], enough: int) ->
         yield chunk
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and keep batches of long texts small unless the session sizes them."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
+
 def _slices(columns: Sequence[pa.Array]) -> Iterator[list[list]]:
     count = len(columns[0])
     step = max(1, count * SLICE_BYTES // max(1, sum(column.nbytes for column in columns)))

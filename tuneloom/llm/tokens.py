@@ -18,7 +18,7 @@ from tuneloom.storage import read_bytes
 TOKEN_TYPE = np.dtype("<u4")
 WORD_VOCABULARY_FILE = "word_bpe_49k.json"
 
-CACHED_BYTES = 160 * 2**20
+CACHED_BYTES = 96 * 2**20
 _ENTRY_OVERHEAD_BYTES = 130
 _WORDS_PER_CALL = 128
 

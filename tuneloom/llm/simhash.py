@@ -35,7 +35,9 @@ from tuneloom.llm.frames import (
     stored_step,
     utf8,
 )
+from tuneloom.operators.joins import salted_join
 
+COPIES_PER_SALT = 100_000
 NODES_PER_FOREST = 2**16
 PROBES_PER_SEARCH = 2**11
 
@@ -149,7 +151,11 @@ def near_links(fingerprints: DataFrame, method: SimHash) -> DataFrame:
 
 
 def _groups(documents: DataFrame, method: SimHash, id_column: str, text_column: str) -> DataFrame:
-    """Each row's ``ROW_KEY`` and ``fingerprint``, and as ``keeper`` the least key of its group."""
+    """Each row's ``ROW_KEY`` and ``fingerprint``, and as ``keeper`` the least key of its group.
+
+    Keepers are found by aggregation, and handed to large groups of copies in salted joins.
+    """
+    hand_out = partial(salted_join, pairs_per_salt=COPIES_PER_SALT)
 
     def group() -> DataFrame:
         texts = documents.select(*row_key(id_column, text_column), utf8(text_column).alias("text"))
@@ -162,8 +168,8 @@ def _groups(documents: DataFrame, method: SimHash, id_column: str, text_column:
             .withColumn("component", F.coalesce("component", "fingerprint"))
         )
         keepers = stored(labelled.groupBy("component").agg(F.min("least").alias("keeper")))
-        chosen = labelled.join(keepers, "component").select("fingerprint", "keeper")
-        return rows.join(chosen, "fingerprint")
+        chosen = stored(hand_out(labelled, keepers, ["component"]).select("fingerprint", "keeper"))
+        return hand_out(rows, chosen, ["fingerprint"])
 
     return stored_step(documents.sparkSession, group)
 

@@ -73,6 +73,7 @@ def test_windows_keep_the_budget_the_system_turn_and_limited_history(table):
         targets = [window.text[start:end] for start, end in window.loss_spans]
         assert targets == [text for role, text in new if role == "assistant"]
         reached += window.new_turns
+        assert window.is_last == (reached == len(turns))
     assert reached == len(turns)
     assert max(histories.values()) == 2
     assert all(histories[start] for start in (16, 32, 48, 64))
@@ -89,5 +90,32 @@ def test_awkward_rows_are_read_back(table):
     assert_rows(audit.drop("formatted_chars", "n_windows"), digests(rows))
 
 
+def test_short_and_long_conversations_need_no_broadcast(table, nothing_is_small):
+    lengths = {None: 9, 1: 3, 2: 4, 3: 5, 4: 8}
+    rows = [
+        (conv_id, n, ("user", "assistant")[n % 2], f"turn {n}")
+        for conv_id, length in lengths.items()
+        for n in range(length)
+    ]
+    rows += [(5, 0, "assistant", "again")] * 6
+    budget = WindowBudget(segment_turns=4)
+    audit = audit_windows(format_conversations(table(TURNS, *rows), Vocabulary.word_bpe(), budget))
+    expected = [(*row, windows) for row, windows in zip(digests(rows), [3, 1, 1, 2, 2, 2])]
+    assert_rows(audit.drop("formatted_chars"), expected)
+
+
+def test_stored_short_conversations_are_shuffled_once(spark, table, tmp_path):
+    rows = [(n // 4, n, "assistant", f"turn {n}") for n in range(40)]
+    table(TURNS, *rows).write.parquet(f"{tmp_path}/turns")
+    windows = format_conversations(spark.read.parquet(f"{tmp_path}/turns"), Vocabulary.word_bpe())
+    assert windows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert_rows(audit_windows(windows).drop("formatted_chars", "n_windows"), digests(rows))
+
+
+def test_a_doubled_window_shows_in_the_audit(table):
+    windows = format_conversations(table(TURNS, (1, 0, "user", "hello")), Vocabulary.word_bpe())
+    assert [row.n_turns for row in audit_windows(windows.union(windows)).collect()] == [1, 1]
+
+
 def test_no_rows_give_no_rows(table):
     assert audit_windows(format_conversations(table(TURNS), Vocabulary.word_bpe())).collect() == []

@@ -6,27 +6,28 @@ import hashlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, groupby
-from operator import itemgetter
+from operator import attrgetter, itemgetter
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneloom.llm.arrays import SPANS
 from tuneloom.llm.chat_template import ASSISTANT, SYSTEM, read_turns, turn_parts, unescape
-from tuneloom.llm.frames import (
-    annotate,
-    annotate_slices,
-    in_blocks,
-    map_rows,
-    number_within,
-    shuffle_partitions,
-)
-from tuneloom.llm.tokens import TOKEN_TYPE, Vocabulary
+from tuneloom.llm.frames import SLICE_BYTES, annotate, in_chunks, map_rows
+from tuneloom.llm.tokens import TOKEN_TYPE, Encoder, Vocabulary
+from tuneloom.operators.joins import join_lookup, settle
+from tuneloom.operators.ordering import number_rows
 
 _WINDOW = (
-    "first_turn: long, context_turns: int, new_turns: int, n_tokens: long, over_budget: boolean, "
-    f"text: string, loss_spans: {SPANS}"
+    "first_turn long, context_turns int, new_turns int, is_last boolean, n_tokens long, "
+    f"over_budget boolean, text string, loss_spans {SPANS}"
+)
+_AUDIT = (
+    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+    "formatted_chars long, n_windows long"
 )
 
 
@@ -48,38 +49,44 @@ class WindowBudget:
             raise ValueError("The budget must be positive, and the history shorter than a segment.")
 
 
+class _Turn(NamedTuple):
+    """A formatted turn in the segment that begins at position ``start`` of its conversation."""
+
+    conv_id: object
+    start: int
+    is_last: bool
+    position: int | None
+    role: str
+    opening: str
+    body: str
+    closing: str
+    tokens: int
+
+
 def format_conversations(
     turns: DataFrame, vocabulary: Vocabulary, budget: WindowBudget = WindowBudget()
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training windows.
 
     A window's ``text`` has ``context_turns`` repeated turns, which are the opening system turn and
-    the latest history, and then ``new_turns`` from position ``first_turn`` on. ``loss_spans``
-    marks, in characters, the new assistant texts, so each is a target exactly once. Turns are never
-    cut: one that does not fit gets a window of its own with ``over_budget`` set.
+    the latest history, and then ``new_turns`` from position ``first_turn`` on; ``is_last`` ends the
+    conversation. ``loss_spans`` marks, in characters, the new assistant texts, so each is a target
+    exactly once. Turns are never cut: one that does not fit gets a window of its own with
+    ``over_budget`` set.
 
     A null role or text is empty, and null ids are one conversation. Rows are ordered by turn, nulls
     last, then by role and by the start and hash of the text; repeated rows are separate turns.
     Further input columns are ignored; no rows give no rows.
     """
-    size = budget.segment_turns
-    own, last = f"position div {size}", f"(turns - 1) div {size}"
-    needed_until = f"""CASE
-        WHEN position = 0 AND role = '{SYSTEM}' THEN {last}
-        ELSE least((position + {budget.history_turns}) div {size}, {last}) END"""
-    turn = F.struct("position", "role", "tokens", "opening", "body", "closing")
-    segments = (
-        _measured_turns(turns, vocabulary)
-        .withColumn("segment", F.expr(f"explode(sequence({own}, {needed_until}))"))
-        .groupBy("conv_id", "segment")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    ordered = (
+        _in_segments(turns, budget)
+        .repartition("conv_id", "start")
+        .sortWithinPartitions("conv_id", "start", "position", *_turn_order())
     )
-
-    def cut(members: list[dict], segment: int) -> tuple:
-        return (list(_windows(members, segment * size, budget)),)
-
-    windows = annotate(segments, cut, f"windows array<struct<{_WINDOW}>>", "turns", "segment")
-    return windows.select("conv_id", F.inline("windows"))
+    parts = turn_parts(F.col("role"), F.col("text"))
+    formatted = ordered.select("conv_id", "start", "is_last", "position", "role", *parts)
+    cut = partial(_cut_segments, encode=vocabulary.encoder(turns.sparkSession), budget=budget)
+    return map_rows(formatted, cut, f"conv_id {dict(turns.dtypes)['conv_id']}, {_WINDOW}")
 
 
 def audit_windows(windows: DataFrame) -> DataFrame:
@@ -87,83 +94,139 @@ def audit_windows(windows: DataFrame) -> DataFrame:
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role and text, each followed by a line
     break), ``loss_chars`` and ``loss_sha256`` (of all targets, unescaped), ``formatted_chars`` and
-    ``n_windows``. A digest is sequential, so one task reads a conversation, a window at a time.
+    ``n_windows``. A window that is a whole conversation is read where it lies, and only its digests
+    are shuffled; if it is repeated, so is its row. A digest is sequential, so one task reads a
+    longer conversation, a window at a time.
     """
+
+    def read_whole(context_turns: int, text: str | None, loss_spans: list[dict]) -> tuple:
+        return (None if text is None else _read_back([(context_turns, text, loss_spans)]),)
+
+    is_whole = F.expr("first_turn = 0 AND is_last")
+    inputs = "context_turns", F.when(is_whole, F.col("text")), "loss_spans"
     ordered = (
-        windows.repartition("conv_id")
+        annotate(windows, read_whole, f"audit struct<{_AUDIT}>", *inputs)
+        .withColumn("text", F.when(~is_whole, F.col("text")))
+        .repartition("conv_id")
         .sortWithinPartitions("conv_id", "first_turn")
-        .select("conv_id", "context_turns", "text", "loss_spans")
+        .select("conv_id", "audit", "context_turns", "text", "loss_spans")
     )
-    fields = (
-        f"conv_id {dict(windows.dtypes)['conv_id']}, n_turns long, turns_sha256 string, "
-        "loss_chars long, loss_sha256 string, formatted_chars long, n_windows long"
+    return map_rows(ordered, _audit, f"conv_id {dict(windows.dtypes)['conv_id']}, {_AUDIT}")
+
+
+def _in_segments(turns: DataFrame, budget: WindowBudget) -> DataFrame:
+    """Give each turn the ``start`` of its segment, and say whether that ``is_last``.
+
+    A count of the ids finds the conversations of several segments. Only their turns are shuffled
+    here, to get a ``position``.
+    """
+    filled = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
+    # Unlike a bare id, a struct matches in a join even if it holds a null.
+    keyed = turns.select("conv_id", "turn", *filled, F.struct("conv_id").alias("key"))
+    lengths = keyed.groupBy("key").agg(F.count("*").alias("length"))
+    long = settle(lengths.where(F.col("length") > budget.segment_turns))
+    in_one = ("*", "0L AS start", "true AS is_last", "bigint(NULL) AS position")
+    if long.isEmpty():
+        return keyed.selectExpr(*in_one)
+    marked = join_lookup(keyed, long, ["key"], "left")
+    short = marked.where("length IS NULL").selectExpr(*in_one)
+    split = _in_several_segments(marked.where("length IS NOT NULL"), budget)
+    return short.unionByName(split.select(*short.columns))
+
+
+def _in_several_segments(turns: DataFrame, budget: WindowBudget) -> DataFrame:
+    """Send each turn to its own segment, and to the later ones that repeat it."""
+    size = budget.segment_turns
+    own, last = f"position div {size}", f"(length - 1) div {size}"
+    needed_until = f"""CASE
+        WHEN position = 0 AND role = '{SYSTEM}' THEN {last}
+        ELSE least((position + {budget.history_turns}) div {size}, {last}) END"""
+    # The origin spreads equal rows over several ranges.
+    traced = turns.withColumn("origin", F.spark_partition_id())
+    numbered = number_rows(traced, ["conv_id", *_turn_order(), "origin"], "number")
+    firsts = numbered.groupBy("key").agg(F.min("number").alias("first"))
+    return (
+        join_lookup(numbered, firsts, ["key"])
+        .withColumn("position", F.col("number") - F.col("first"))
+        .withColumn("segment", F.expr(f"explode(sequence({own}, {needed_until}))"))
+        .withColumns({"start": F.col("segment") * size, "is_last": F.expr(f"segment = {last}")})
     )
-    return map_rows(ordered, _audit, fields)
 
 
-def _measured_turns(turns: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Formatted turns with ``tokens``, ``position`` and the conversation's ``turns``."""
-    encode = vocabulary.encoder(turns.sparkSession)
+def _turn_order() -> list[Column | str]:
+    """Sort keys are sampled for the bounds of ranges, so they are short."""
+    return [F.asc_nulls_last("turn"), "role", F.substring("text", 1, 32), F.xxhash64("text")]
 
-    def count_tokens(texts: list[bytes]) -> list[tuple]:
-        return [(len(ids) // TOKEN_TYPE.itemsize,) for ids in encode(texts)]
 
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    # Sort keys are sampled for the range bounds, so they are short. The origin divides equal rows.
-    order = [F.asc_nulls_last("turn"), "role", F.substring("body", 1, 32), F.xxhash64("body")]
-    ranged = (
-        turns.select("conv_id", "turn", role.alias("role"), *turn_parts(role, text))
-        .withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(shuffle_partitions(turns), "conv_id", *order, "origin")
-    )
-    whole = F.concat("opening", "body", "closing").cast("binary")
-    measured = in_blocks(annotate_slices(ranged, count_tokens, "tokens long", whole), "block")
-    return number_within(measured, "conv_id", "block", order, "position", "turns")
+def _cut_segments(rows: Iterable[tuple], encode: Encoder, budget: WindowBudget) -> Iterator[tuple]:
+    """The windows of ordered rows, holding one segment at a time."""
+    for _, segment in groupby(_measured(rows, encode), attrgetter("conv_id", "start")):
+        turns = list(segment)
+        if turns[0].position is None:
+            turns = [turn._replace(position=at) for at, turn in enumerate(turns)]
+        yield from _windows(turns, budget)
+
+
+def _measured(rows: Iterable[tuple], encode: Encoder) -> Iterator[_Turn]:
+    spelled = ((row, "".join(row[-3:]).encode()) for row in rows)
+    for chunk in in_chunks(spelled, lambda pair: len(pair[1]), SLICE_BYTES):
+        own, texts = zip(*chunk)
+        for row, ids in zip(own, encode(texts)):
+            yield _Turn(*row, len(ids) // TOKEN_TYPE.itemsize)
 
 
-def _windows(turns: list[dict], first_position: int, budget: WindowBudget) -> Iterator[tuple]:
-    """The windows of one segment. Turns before ``first_position`` serve only as context."""
-    sums = [0, *accumulate(turn["tokens"] for turn in turns)]
-    has_system = turns[0]["position"] == 0 and turns[0]["role"] == SYSTEM
-    start = bisect_left(turns, first_position, key=itemgetter("position"))
+def _windows(turns: list[_Turn], budget: WindowBudget) -> Iterator[tuple]:
+    """The windows of one segment. Turns before its start serve only as context."""
+    first = turns[0]
+    sums = [0, *accumulate(turn.tokens for turn in turns)]
+    has_system = first.position == 0 and first.role == SYSTEM
+    start = bisect_left(turns, first.start, key=attrgetter("position"))
     while start < len(turns):
         pinned = int(has_system and start > 0)
         room = budget.tokens - sums[pinned]
-        history = min(budget.history_tokens, room - turns[start]["tokens"])
+        history = min(budget.history_tokens, room - turns[start].tokens)
         earliest = max(pinned, start - budget.history_turns)
         back = bisect_left(sums, sums[start] - history, earliest, start)
         end = max(start + 1, bisect_right(sums, sums[back] + room) - 1)
         if end < len(turns):
             # A prompt at the end would teach nothing here, so it waits for its reply.
-            replies = (at + 1 for at in range(start, end) if turns[at]["role"] == ASSISTANT)
+            replies = (at + 1 for at in range(start, end) if turns[at].role == ASSISTANT)
             end = max(replies, default=end)
 
         context, new = turns[:pinned] + turns[back:start], turns[start:end]
         tokens = sums[pinned] + sums[end] - sums[back]
-        shape = (new[0]["position"], len(context), len(new), tokens, tokens > budget.tokens)
-        yield *shape, *_render(context, new)
+        place = (new[0].position, len(context), len(new), first.is_last and end == len(turns))
+        yield first.conv_id, *place, tokens, tokens > budget.tokens, *_render(context, new)
         start = end
 
 
-def _render(context: list[dict], new: list[dict]) -> tuple[str, list[tuple[int, int]]]:
-    parts = [turn[name] for turn in context + new for name in ("opening", "body", "closing")]
+def _render(context: list[_Turn], new: list[_Turn]) -> tuple[str, list[tuple[int, int]]]:
+    parts = [part for turn in context + new for part in (turn.opening, turn.body, turn.closing)]
     ends = list(accumulate(map(len, parts)))[3 * len(context) :]
     bodies = zip(new, ends[::3], ends[1::3])
-    targets = [(start, end) for turn, start, end in bodies if turn["role"] == ASSISTANT]
+    targets = [(start, end) for turn, start, end in bodies if turn.role == ASSISTANT]
     return "".join(parts), targets
 
 
 def _audit(windows: Iterable[tuple]) -> Iterator[tuple]:
-    for conv_id, own in groupby(windows, itemgetter(0)):
-        said, learned = hashlib.sha256(), hashlib.sha256()
-        turns = loss_chars = chars = count = 0
-        for _, context_turns, text, loss_spans in own:
-            for role, content in read_turns(text)[context_turns:]:
-                said.update(f"{role}\n{content}\n".encode())
-                turns += 1
-            for span in loss_spans:
-                target = unescape(text[span["start"] : span["end"]])
-                learned.update(target.encode())
-                loss_chars += len(target)
-            chars, count = chars + len(text), count + 1
-        yield conv_id, turns, said.hexdigest(), loss_chars, learned.hexdigest(), chars, count
+    for (conv_id, audit), own in groupby(windows, itemgetter(0, 1)):
+        if audit is None:
+            yield conv_id, *_read_back(window[2:] for window in own)
+        else:
+            yield from ((conv_id, *audit.values()) for _ in own)
+
+
+def _read_back(windows: Iterable[tuple]) -> tuple:
+    """The audit of one conversation, from its windows in order."""
+    said, learned = hashlib.sha256(), hashlib.sha256()
+    turns = loss_chars = chars = count = 0
+    for context_turns, text, loss_spans in windows:
+        for role, content in read_turns(text)[context_turns:]:
+            said.update(f"{role}\n{content}\n".encode())
+            turns += 1
+        for span in loss_spans:
+            target = unescape(text[span["start"] : span["end"]])
+            learned.update(target.encode())
+            loss_chars += len(target)
+        chars, count = chars + len(text), count + 1
+    return turns, said.hexdigest(), loss_chars, learned.hexdigest(), chars, count

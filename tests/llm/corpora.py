@@ -14,7 +14,7 @@ TEXTS = "doc_id long, text string"
 # Names that the operators use for their working columns.
 CLASHING = (
     "owner variant _owner _variant found _found _FOUND_ _result _rest _block _rank _slot _share "
-    "_tie _place _language _score count content start"
+    "_serial _tie _place _language _score count content start"
 ).split()
 
 

@@ -21,6 +21,8 @@ NO_ID = 2**63 - 1
 BATCH_BYTES = 2**23
 SLICE_BYTES = 2**20
 _ROW_OVERHEAD_BYTES = 128
+# In Spark's monotonically increasing ids, the partition's number stands above this many bits.
+_SERIAL_ROW_BITS = 33
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -87,35 +89,24 @@ def stored_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
-def in_blocks(rows: DataFrame, block: str) -> DataFrame:
-    """Store the rows with their partition's number, which then stays the same under any retry."""
-    return stored(rows.withColumn(block, F.spark_partition_id()))
+def with_serials(rows: DataFrame, serial: str) -> DataFrame:
+    """Store the rows with a unique number each, which then stays the same under any retry."""
+    return stored(rows.withColumn(serial, F.monotonically_increasing_id()))
 
 
-def number_within(
-    rows: DataFrame,
-    key: str,
-    block: str,
-    order: Sequence[Column | str],
-    number_as: str,
-    size_as: str,
-) -> DataFrame:
-    """Number the rows of each key from 0 and add their count, without gathering a key in one task.
+def number_within(rows: DataFrame, key: str, serial: str, number_as: str) -> DataFrame:
+    """Number the rows of each key from 0 by their serials, without gathering a key in one task.
 
-    Each block of :func:`in_blocks` numbers its own share of a key in ``order``, and counts on from
-    the shares of earlier blocks. Null keys count as equal.
+    Each partition that :func:`with_serials` stored numbers its own share of a key, and counts on
+    from the shares of earlier ones. Null keys count as equal.
     """
     share, before = spare_name(rows, "share"), spare_name(rows, "before")
-    rows = rows.withColumn(share, F.struct(F.col(key).alias("key"), F.col(block).alias("block")))
-    same_key = Window.partitionBy(F.col(share)["key"])
-    up_to_here = same_key.orderBy(F.col(share)["block"])
+    block = F.shiftright(serial, _SERIAL_ROW_BITS).alias("block")
+    rows = rows.withColumn(share, F.struct(F.col(key).alias("key"), block))
+    up_to_here = Window.partitionBy(F.col(share)["key"]).orderBy(F.col(share)["block"])
     sizes = rows.groupBy(share).count()
-    shares = sizes.select(
-        share,
-        (F.sum("count").over(up_to_here) - F.col("count")).alias(before),
-        F.sum("count").over(same_key).alias(size_as),
-    )
-    place = F.row_number().over(Window.partitionBy(share).orderBy(*order)) - 1
+    shares = sizes.select(share, (F.sum("count").over(up_to_here) - F.col("count")).alias(before))
+    place = F.row_number().over(Window.partitionBy(share).orderBy(serial)) - 1
     return rows.join(shares, share).withColumn(number_as, F.col(before) + place).drop(share, before)
 
 

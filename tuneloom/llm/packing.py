@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tuneloom.llm.frames import annotate_slices, in_blocks, number_within, spare_name, utf8
+from tuneloom.llm.frames import annotate_slices, number_within, spare_name, utf8, with_serials
 from tuneloom.llm.patterns import Plan, plan_packing
 from tuneloom.llm.tokens import TOKEN_TYPE, Vocabulary
 from tuneloom.operators.joins import local_table
@@ -59,16 +59,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, pattern_size: int = 6)
 
     Only the histogram of lengths, at most ``capacity`` numbers, leaves the cluster to be planned
     (:func:`~tuneloom.llm.patterns.plan_packing`). The n-th piece of a length then takes the n-th
-    slot that the plan has for it. Tied and repeated rows get slots of their own. A length that is
-    null or not from 1 to ``capacity`` gives a null sequence and offset. Input columns with the
-    added names are replaced; no rows give no rows.
+    slot that the plan has for it. Tied and repeated rows get slots of their own, and the same ones
+    when a task is retried. A length that is null or not from 1 to ``capacity`` gives a null
+    sequence and offset. Input columns with the added names are replaced; no rows give no rows.
     """
     if capacity < 1 or pattern_size < 2:
         raise ValueError("The capacity must be positive, and a pattern hold at least two pieces.")
-    block, rank, peers, slot = (
-        spare_name(pieces, stem) for stem in ("block", "rank", "peers", "slot")
-    )
-    pieces = in_blocks(pieces, block)
+    serial, rank, slot = (spare_name(pieces, stem) for stem in ("serial", "rank", "slot"))
+    pieces = with_serials(pieces, serial)
     length = F.col("length")
     histogram = np.zeros(capacity + 1, np.int64)
     for size, count in pieces.where(length.between(1, capacity)).groupBy(length).count().collect():
@@ -79,11 +77,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, pattern_size: int = 6)
     own, turn = F.col(slot), F.col(rank) - F.col(slot)["first"]
     fits = (own["length"] == length) & (turn >= 0) & (F.col(rank) < own["end"])
     return (
-        number_within(pieces, "length", block, [length], rank, peers)
+        number_within(pieces, "length", serial, rank)
         .join(F.broadcast(slots.select(F.struct("*").alias(slot))), fits, "left")
         .withColumn("sequence_id", own["sequence"] + F.call_function("div", turn, own["copies"]))
         .withColumn("offset", own["offset"] + turn % own["copies"] * length)
-        .drop(block, rank, peers, slot)
+        .drop(serial, rank, slot)
     )
 
 

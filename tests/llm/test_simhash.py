@@ -83,6 +83,15 @@ def test_awkward_rows_match_brute_force(spark):
     assert_rows(result, [(key, signed(bits), least) for key, bits, least in expected_groups(rows)])
 
 
+def test_salting_large_groups_of_copies_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr("tuneloom.llm.simhash.COPIES_PER_SALT", 2)
+    rows = [(100 - n, f"{prose('long', 800)} {prose(n, 3)}") for n in range(30)]
+    rows += [(200 + n % 20, "one of many copies") for n in range(30)] + [(None, None), (1, "alone")]
+    expected = [(key, signed(bits), least) for key, bits, least in expected_groups(rows)]
+    assert len({bits for _, bits, least in expected if least == expected[0][2]}) > 2
+    assert_rows(near_duplicate_groups(text_table(spark, rows)), expected)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second, third = (prose(seed, 40) for seed in range(3))
     rows = [(7, first), (4, first), (4, first), (None, first), (4, second), (None, third)]

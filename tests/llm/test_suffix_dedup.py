@@ -76,6 +76,12 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(spark, monkeypatch):
     assert reaches == [24, 2, 1]
 
 
+def test_salting_a_passage_of_many_documents_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "COPIES_PER_SALT", 4)
+    rows = [(n, f"{prose(n, 20)} {prose('shared', 120)} {prose(-n - 1, 20)}") for n in range(40)]
+    assert_matches_brute_force(spark, [*rows, (None, prose("alone", 90))], SuffixSearch())
+
+
 def test_passages_leave_whole_characters_and_other_columns_alone(spark):
     shared = prose("shared", 60, "abcdef")
     rows = [(1, f"one {shared}é end"), (2, f"two:{shared}è fin"), (3, f"{shared}\n"), (4, None)]

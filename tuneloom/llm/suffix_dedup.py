@@ -44,7 +44,9 @@ from tuneloom.llm.frames import (
 )
 from tuneloom.llm.repeats import RepeatSearch
 from tuneloom.llm.suffix_sort import SuffixSorter
+from tuneloom.operators.joins import salted_join
 
+COPIES_PER_SALT = 100_000
 MAX_FRAGMENT_WINDOWS = 2**14
 
 _RUN = np.dtype([("start", "<i4"), ("windows", "<i4"), ("anchor", "<i8")])
@@ -173,7 +175,8 @@ def _repeated_starts(texts: DataFrame, search: SuffixSearch) -> DataFrame:
         )
         narrower = replace(search, reach=-(-search.reach // _NARROWING))
         ranges = ranges.union(_repeated_starts(finer, narrower))
-    return fragments.join(ranges, _DIGEST).selectExpr(
+    places = fragments.select(*ROW_KEY, "start", *_DIGEST)
+    return salted_join(places, stored(ranges), _DIGEST, pairs_per_salt=COPIES_PER_SALT).selectExpr(
         *ROW_KEY, "start + first AS first", "start + end AS end"
     )
 

@@ -1,5 +1,6 @@
 """URL rules and the character models. All addresses are made up for the tests."""
 
+import math
 import random
 import sys
 from collections import Counter
@@ -72,6 +73,46 @@ def test_the_model_is_bounded_by_the_rarest_share(table):
     assert good > 0 > bad
 
 
+def test_a_rare_blocked_name_stays_blocked_among_many_unrelated_urls(table):
+    rules = [UrlRule(ALLOW, "good.test"), UrlRule(BLOCK, "bad.test")]
+    name = "librarian-story"
+    rows = [(f"http://{name}.bad.test/{page}", BLOCK) for page in range(3)]
+    rows += [(f"http://{name}.test/", BLOCK)]
+    for unrelated in (150, 8000):
+        more = addresses(ALLOW, "good.test", unrelated) + addresses(BLOCK, "bad.test", unrelated)
+        judged = judge_urls(table("url string, truth string", *rows, *more), rules)
+        assert_rows(judged.where("rule IS NULL").select("verdict"), [(BLOCK,)])
+
+
+@pytest.mark.parametrize("rarest_share", [0, 1 / 60, 1])
+def test_scores_rest_on_all_counts_whatever_is_broadcast(table, monkeypatch, rarest_share):
+    monkeypatch.setattr("tuneloom.llm.url_filter.LOOKUPS_PER_SALT", 25)
+    rows = addresses(ALLOW, "good.test", 40) + addresses(BLOCK, "bäd🙂\x03\n.test", 40)
+    rows += [("http://new.test/casino", None)] * 60
+    rows += [(None, None), ("", ALLOW), ("🙂x" * 5000, None)]
+    examples = table("url string, verdict string", *rows)
+    counts = {ALLOW: Counter(), BLOCK: Counter()}
+    for url, verdict in examples.dropna().where("pmod(xxhash64(url), 5) != 0").collect():
+        text = f"\x02{url}\x03"
+        longest = (text[at : at + 5] for at in range(len(text)))
+        counts[verdict].update(gram[:size] for gram in longest for size in range(len(gram) + 1))
+    allowed, blocked = MarkovModel(counts[ALLOW]), MarkovModel(counts[BLOCK])
+
+    def score(url):
+        text = f"\x02{url or ''}\x03"
+        grams = [text[max(0, at - 4) : at + 1] for at in range(1, len(text))]
+        ratios = (allowed.probability(gram) / blocked.probability(gram) for gram in grams)
+        return sum(map(math.log, ratios)) / len(grams)
+
+    model = UrlModel.fit(examples, rarest_share=rarest_share)
+    pages = with_clashes(examples, "gram", "grams").repartition(3)
+    scored = model.with_scores(pages)
+    assert scored.columns == [*pages.columns, "url_score", "allow_probability"]
+    assert_clashes_survive(scored)
+    assert_rows(scored.select("url", "url_score"), [(url, score(url)) for url, _ in rows])
+    assert model.scores(url or "" for url, _ in rows) == [score(url) for url, _ in rows]
+
+
 @pytest.mark.parametrize("rules", [[], [UrlRule(BLOCK, "bad.test")]])
 def test_awkward_rows_are_allowed_without_evidence(table, rules):
     urls = [None, "", "://", "http://a.test/" + "🙂x" * 50_000, "same", "same"]

@@ -11,19 +11,31 @@ import math
 import string
 import sys
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tuneloom.llm.frames import annotate_slices, stored
+from tuneloom.llm.frames import (
+    annotate_slices,
+    never_broadcast,
+    spare_name,
+    stored,
+    stored_step,
+    total,
+    with_serials,
+)
+from tuneloom.operators.joins import keep_matching, local_table, salted_join
 from tuneloom.storage import scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
 
+LOOKUPS_PER_SALT = 100_000
+
 _START, _END = "\x02", "\x03"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _CALIBRATION_FOLDS = 5
@@ -56,8 +68,7 @@ class UrlRule:
 class MarkovModel:
     """Predicts a character from the longest known context, smoothed by Witten-Bell interpolation.
 
-    ``counts`` has the frequent strings, and under ``""`` the number of all characters. So the order
-    varies: it is high only after common contexts. What rare strings weigh goes to shorter contexts.
+    ``counts`` has the strings, and under ``""`` the number of all characters.
     """
 
     def __init__(self, counts: Mapping[str, int]):
@@ -71,6 +82,20 @@ class MarkovModel:
             for context, kind in kinds.items()
         }
 
+    def including(self, tallies: Mapping[str, Sequence[int]]) -> MarkovModel:
+        """A copy that also holds some strings of a larger model, weighted as they are there.
+
+        A tally is a string's count, how many kinds of characters follow it, and how many in all.
+        """
+        model = MarkovModel({})
+        model.counts, model._contexts = dict(self.counts), dict(self._contexts)
+        for gram, (count, kinds, followed) in tallies.items():
+            if count:
+                model.counts[gram] = count
+            if kinds:
+                model._contexts[gram] = count + kinds, count + kinds - followed
+        return model
+
     def probability(self, gram: str) -> float:
         """The probability of the last character after those before it."""
         chance = 1 / (sys.maxunicode + 1)
@@ -84,13 +109,18 @@ class MarkovModel:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The two Markov models, and the line that turns a score into the log odds of ``allow``."""
+    """The two Markov models, and the line that turns a score into the log odds of ``allow``.
+
+    ``allowed`` and ``blocked`` hold the frequent strings. The table ``rare`` has the tallies of all
+    others, if there are any. A score does not depend on where its strings are held.
+    """
 
     order: int
     allowed: MarkovModel
     blocked: MarkovModel
     slope: float = 1.0
     intercept: float = 0.0
+    rare: DataFrame | None = None
 
     @classmethod
     def fit(
@@ -103,42 +133,103 @@ class UrlModel:
     ) -> UrlModel:
         """Learn from all rows with a verdict; a fifth of the URLs, by hash, is kept to calibrate.
 
-        Contexts reach up to ``order`` characters. Spark counts all strings, and a model keeps those
-        at ``rarest_share`` of its positions or more: at most ``1 / rarest_share`` of each length.
+        Contexts reach up to ``order`` characters, and every string is kept. ``rarest_share`` only
+        bounds what is broadcast: the strings at that share of all positions or more, so at most
+        ``1 / rarest_share`` of each length. The others stay in a table in the shared folder.
         """
         labelled = examples.select(
             F.coalesce(url_column, F.lit("")).alias("url"),
             (F.col(verdict_column) == ALLOW).alias("is_allowed"),
         ).dropna()
         held_out = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
-        model = cls(order, *_fit_markov_models(labelled.where(~held_out), order, rarest_share))
-        scored = model.with_scores(labelled.where(held_out))
-        histogram = scored.groupBy(F.round("url_score", _SCORE_DECIMALS), "is_allowed").count()
-        slope, intercept = _platt_scaling(np.array(sorted(histogram.collect())).reshape(-1, 3))
+        model = _fit_markov_models(labelled.where(~held_out), order, rarest_share)
+        with scratch_scope(examples.sparkSession):
+            scored = model.with_scores(labelled.where(held_out))
+            bins = scored.groupBy(F.round("url_score", _SCORE_DECIMALS), "is_allowed").count()
+            histogram = np.array(sorted(bins.collect())).reshape(-1, 3)
+        slope, intercept = _platt_scaling(histogram)
         return replace(model, slope=slope, intercept=intercept)
 
     def scores(self, urls: Iterable[str]) -> list[float]:
-        """The log-likelihood ratio per character of each URL; 0 unless both classes were seen."""
+        """The log-likelihood ratio per character of each URL; 0 unless both classes were seen.
+
+        Spark fetches their rare strings, so for a column of URLs use :meth:`with_scores`.
+        """
+        urls, tallies = list(urls), []
+        if self.rare is not None:
+            grams = set(chain.from_iterable(self._missing_strings(urls)))
+            wanted = local_table(self.rare.sparkSession, zip(grams), "gram string")
+            tallies = keep_matching(self.rare, wanted, "gram").collect()
+        return self._including(tallies)._scores_in_memory(urls)
+
+    def with_scores(self, rows: DataFrame, url_column: str = "url") -> DataFrame:
+        """Add ``url_score`` and ``allow_probability``. Null is an empty URL.
+
+        If the model has rare strings, the rows are stored, and shuffled once to meet their own.
+        """
+        spark, url = rows.sparkSession, F.coalesce(url_column, F.lit(""))
+        shared = spark.sparkContext.broadcast(replace(self, rare=None))
+        serial, found = spare_name(rows, "serial"), spare_name(rows, "found")
+
+        def missing(urls: list[str]) -> Iterable[tuple]:
+            return zip(shared.value._missing_strings(urls))
+
+        def look_up() -> DataFrame:
+            asked = annotate_slices(rows, missing, "grams array<string>", url)
+            asked = stored(asked.select(serial, "grams"))
+            wanted = asked.select(serial, F.explode("grams").alias("gram"))
+            rare = never_broadcast(self.rare)
+            met = salted_join(wanted, rare, ["gram"], pairs_per_salt=LOOKUPS_PER_SALT)
+            return met.groupBy(serial).agg(F.collect_list(F.struct(*rare.columns)).alias(found))
+
+        def score(urls: list[str], tallies: Iterable[list | None] = ()) -> Iterable[tuple]:
+            model = shared.value._including(chain.from_iterable(filter(None, tallies)))
+            return zip(model._scores_in_memory(urls))
+
+        inputs = [url]
+        if self.rare is not None:
+            rows = with_serials(rows, serial)
+            rows = rows.join(never_broadcast(stored_step(spark, look_up)), serial, "left")
+            inputs.append(F.col(found))
+        scored = annotate_slices(rows, score, "url_score double", *inputs).drop(serial, found)
+        log_odds = self.slope * F.col("url_score") + self.intercept
+        return scored.withColumn("allow_probability", 1 / (1 + F.exp(-log_odds)))
+
+    def _grams(self, url: str) -> Iterator[str]:
+        """Each character, and the end mark, with its longest context."""
+        text = _START + url + _END
+        return (text[max(0, at - self.order) : at + 1] for at in range(1, len(text)))
+
+    def _missing_strings(self, urls: Iterable[str]) -> list[list[str]]:
+        """For each URL, the distinct strings that its score rests on and that are not in memory."""
+
+        @cache
+        def missing(gram: str) -> list[str]:
+            parts = (gram[start:end] for start in range(len(gram)) for end in (-1, None))
+            allowed, blocked = self.allowed.counts, self.blocked.counts
+            return [part for part in parts if part not in allowed and part not in blocked]
+
+        return [sorted(set(chain.from_iterable(map(missing, self._grams(url))))) for url in urls]
+
+    def _including(self, tallies: Iterable[Mapping]) -> UrlModel:
+        """A copy that also holds these rows of :func:`_tally_strings` in memory."""
+        rows = {row["gram"]: row for row in tallies}
+        allowed = self.allowed.including({gram: row["allowed"] for gram, row in rows.items()})
+        blocked = self.blocked.including({gram: row["blocked"] for gram, row in rows.items()})
+        return replace(self, allowed=allowed, blocked=blocked)
+
+    def _scores_in_memory(self, urls: Iterable[str]) -> list[float]:
+        """The scores of URLs whose rare strings have been included."""
 
         @cache
         def log_ratio(gram: str) -> float:
             return math.log(self.allowed.probability(gram) / self.blocked.probability(gram))
 
         def score(url: str) -> float:
-            text = _START + url + _END
-            grams = (text[max(0, at - self.order) : at + 1] for at in range(1, len(text)))
-            return sum(map(log_ratio, grams)) / (len(text) - 1)
+            return sum(map(log_ratio, self._grams(url))) / (len(url) + 1)
 
         return [score(url) if self.allowed.counts and self.blocked.counts else 0.0 for url in urls]
 
-    def with_scores(self, rows: DataFrame, url_column: str = "url") -> DataFrame:
-        """Add ``url_score`` and ``allow_probability``, without a shuffle. Null is an empty URL."""
-        shared = rows.sparkSession.sparkContext.broadcast(self)
-        url, field = F.coalesce(url_column, F.lit("")), "url_score double"
-        rows = annotate_slices(rows, lambda urls: zip(shared.value.scores(urls)), field, url)
-        log_odds = self.slope * F.col("url_score") + self.intercept
-        return rows.withColumn("allow_probability", 1 / (1 + F.exp(-log_odds)))
-
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule], url_column: str = "url") -> DataFrame:
     """Add ``host``, ``path``, and the longest fitting ``rule`` with its ``verdict``, else nulls.
@@ -174,27 +265,46 @@ def judge_urls(
     return scored.withColumn("verdict", F.coalesce("verdict", predicted))
 
 
-def _fit_markov_models(labelled: DataFrame, order: int, rarest_share: float) -> list[MarkovModel]:
-    """Count the longest string at each position, then add those counts up for all its prefixes."""
+def _fit_markov_models(labelled: DataFrame, order: int, rarest_share: float) -> UrlModel:
+    """Store the tallies of all strings, and load the frequent ones."""
+    tallies = stored_step(labelled.sparkSession, lambda: _tally_strings(labelled, order))
+    count = F.col("allowed")[0] + F.col("blocked")[0]
+    is_frequent = count >= total(tallies.where("gram = ''"), count) * rarest_share
+    rare = tallies.where(~is_frequent)
+    model = UrlModel(order, MarkovModel({}), MarkovModel({}), rare=None if rare.isEmpty() else rare)
+    return model._including(tallies.where(is_frequent).collect())
+
+
+def _tally_strings(labelled: DataFrame, order: int) -> DataFrame:
+    """Each ``gram`` with its ``allowed`` and ``blocked`` tally, for :meth:`MarkovModel.including`.
+
+    The longest string at each position is counted, and those counts are added up for its prefixes.
+    """
     text = F.concat(F.lit(_START), "url", F.lit(_END))
     longest = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{order + 1}}}))."))
     prefixes = F.expr("transform(sequence(0, length(longest)), size -> left(longest, size))")
-    with scratch_scope(labelled.sparkSession):
-        counts = stored(
-            labelled.select("is_allowed", F.explode(longest).alias("longest"))
-            .groupBy("is_allowed", "longest")
-            .count()
-            .withColumn("gram", F.explode(prefixes))
-            .groupBy("is_allowed", "gram")
-            .agg(F.sum("count").alias("count"))
-        )
-        totals = Counter(dict(counts.where("gram = ''").drop("gram").collect()))
-        positions = F.when(F.col("is_allowed"), totals[True]).otherwise(totals[False])
-        frequent = counts.where(F.col("count") >= positions * rarest_share).collect()
-    return [
-        MarkovModel({gram: count for is_allowed, gram, count in frequent if is_allowed == side})
-        for side in (True, False)
-    ]
+    counts = stored(
+        labelled.select("is_allowed", F.explode(longest).alias("longest"))
+        .groupBy("is_allowed", "longest")
+        .count()
+        .withColumn("gram", F.explode(prefixes))
+        .groupBy("is_allowed", "gram")
+        .agg(F.sum("count").alias("count"))
+    )
+    followers = counts.where("gram != ''").selectExpr(
+        "is_allowed", "left(gram, length(gram) - 1) AS gram", "1L AS kinds", "count AS followed"
+    )
+
+    def tally(side: Column) -> Column:
+        sums = (F.sum(F.when(side, F.col(name))) for name in ("count", "kinds", "followed"))
+        return F.array(*map(F.zeroifnull, sums))
+
+    is_allowed = F.col("is_allowed")
+    return (
+        counts.unionByName(followers, allowMissingColumns=True)
+        .groupBy("gram")
+        .agg(tally(is_allowed).alias("allowed"), tally(~is_allowed).alias("blocked"))
+    )
 
 
 def _platt_scaling(histogram: np.ndarray) -> tuple[float, float]:

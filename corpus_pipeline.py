@@ -24,11 +24,12 @@ from tuneloom.plans.data_folder import read_table
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and keep the documents identified as one.
 
-    Texts go that are null, have no letter, or resemble no language more than chance would. A null
-    or wrong label does not count against a document, but without any label all go.
+    Texts go that are null, have no letter, or resemble no language more than chance would. A text
+    too short to show that resemblance stays if one language has all its letters. A null or wrong
+    label does not count against a document, but without any label all go.
     """
     profiles = LanguageProfiles.learn(docs)
-    return keep_languages(docs, profiles, min_score=profiles.space.chance_level)
+    return keep_languages(docs, profiles, min_score=profiles.space.chance_level, keep_short=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import corpus_pipeline
 from tests.llm.corpora import assert_clashes_survive, assert_rows, prose, with_clashes
 from tests.llm.test_packing import assert_gapless, expected_pieces
 from tuneloom.llm.frames import stored
+from tuneloom.llm.language_id import LanguageProfiles
 from tuneloom.llm.tokens import Vocabulary
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -55,6 +56,20 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, data_dir):
     assert_rows(docs.select("doc_id", "text", "n_chars"), [(*row, len(row[1])) for row in KEPT])
 
 
+def test_short_texts_of_a_learned_language_stay(spark, table, data_dir):
+    # The language and the junk are made up for the test.
+    lesson = prose("lesson", 1000)
+    words = lesson.split()
+    clean = [" ".join(words[at : at + size]) for size in (1, 2, 3, 5, 20, 50) for at in range(100)]
+    long_junk = "".join(letter * 3 for letter in "abcdefghijklmnopqrstuvwxyzéñ")
+    junk = ["да", "aд", "12", "", None, long_junk]
+    docs = table("text string, lang string", (lesson, "xx"), *((t, None) for t in clean + junk))
+    profiles = LanguageProfiles.learn(docs)
+    assert min(profiles.predict(text.encode())[1] for text in clean) < profiles.space.chance_level
+    kept = corpus_pipeline.filter_languages(spark, docs, data_dir)
+    assert_rows(kept.select("text"), zip([lesson, *clean]))
+
+
 def test_the_whole_run_packs_what_the_stages_keep(spark, data_dir):
     packed = corpus_pipeline.run(spark, data_dir)
     expected = expected_pieces(KEPT, Vocabulary.word_bpe(), 4096)

@@ -20,7 +20,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tuneloom.llm.frames import annotate, in_chunks, map_rows, spare_name, utf8
+from tuneloom.llm.frames import annotate, in_chunks, map_rows, spare_name, stored, utf8
+from tuneloom.storage import scratch_scope
 
 UNDETERMINED = "und"
 
@@ -76,11 +77,17 @@ class VectorSpace:
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """The sorted languages, and for each a prototype of unit length."""
+    """The sorted languages, and for each a prototype of unit length, its letters and its variety.
+
+    The variety is the effective number of trigrams: their summed weights, squared, over the sum of
+    their squared weights. If all are equally frequent, that is simply their number.
+    """
 
     space: VectorSpace
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    alphabets: tuple[frozenset[int], ...]
+    varieties: tuple[float, ...]
 
     @classmethod
     def learn(
@@ -98,28 +105,37 @@ class LanguageProfiles:
         """
         labelled = documents.select(F.col(language_column).cast("string"), utf8(text_column))
         counts = map_rows(labelled.dropna(), _count_by_language, "lang string, gram long, n long")
-        totals = counts.groupBy("lang", "gram").agg(F.sum("n"))
 
         def bundle_shares(rows: Iterable[tuple]) -> Iterator[tuple]:
             for chunk in in_chunks(rows, lambda _: 1, CHUNK_GRAMS):
                 for language, entries in _by_language(chunk).items():
                     yield language, space.bundle(*np.array(entries).T).astype(np.int64)
 
-        sums = (
-            map_rows(totals, bundle_shares, "lang string, share array<long>")
-            .select("lang", F.posexplode("share"))
-            .groupBy("lang", "pos")
-            .agg(F.sum("col").alias("value"))
-            .groupBy("lang")
-            .agg(F.expr("sort_array(collect_list(struct(pos, value))).value AS profile"))
-        )
-        table = sums.orderBy("lang").limit(max_languages + 1).toArrow()
+        last_letter = F.col("gram") % 2**_LETTER_BITS
+        weight = F.rint(_WEIGHT_SCALE * F.sqrt("n")).cast("long")
+        with scratch_scope(documents.sparkSession):
+            totals = stored(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+            sums = (
+                map_rows(totals, bundle_shares, "lang string, share array<long>")
+                .select("lang", F.posexplode("share"))
+                .groupBy("lang", "pos")
+                .agg(F.sum("col").alias("value"))
+                .groupBy("lang")
+                .agg(F.expr("sort_array(collect_list(struct(pos, value))).value AS profile"))
+            )
+            spellings = totals.groupBy("lang").agg(
+                F.collect_set(last_letter).alias("alphabet"),
+                (F.sum(weight) ** 2 / F.sum(weight * weight)).alias("variety"),
+            )
+            table = sums.join(spellings, "lang").orderBy("lang").limit(max_languages + 1).toArrow()
         if len(table) > max_languages:
             raise ValueError(f"{language_column} has over max_languages={max_languages} values.")
         values = table["profile"].combine_chunks().flatten().to_numpy()
         profiles = values.reshape(len(table), space.dimensions).astype(float)
         prototypes = profiles / np.linalg.norm(profiles, axis=1, keepdims=True).clip(1)
-        return cls(space, tuple(table["lang"].to_pylist()), prototypes)
+        alphabets = tuple(map(frozenset, table["alphabet"].to_pylist()))
+        varieties = tuple(table["variety"].to_pylist())
+        return cls(space, tuple(table["lang"].to_pylist()), prototypes, alphabets, varieties)
 
     def predict(self, text: bytes) -> tuple[str, float]:
         """The nearest language, the first in sorted order on a tie, and its cosine from 0 to 1."""
@@ -130,6 +146,21 @@ class LanguageProfiles:
         cosines = self.prototypes @ profile / max(np.linalg.norm(profile), 1)
         return self.languages[cosines.argmax()], float(cosines.max().clip(0, 1))
 
+    def too_short_to_rule_out(self, text: bytes, min_score: float) -> set[str]:
+        """The languages that have all letters of a text too short to be sure of ``min_score``.
+
+        A text with ``n`` distinct trigrams of a language scores about ``sqrt(n / variety)``, or
+        more. It is long enough once that exceeds ``min_score`` by the chance level.
+        """
+        grams = np.unique(_coded_grams(text))
+        letters = set((grams % 2**_LETTER_BITS).tolist())
+        needed_share = (min_score + self.space.chance_level) ** 2
+        return {
+            language
+            for language, alphabet, variety in zip(self.languages, self.alphabets, self.varieties)
+            if 0 < len(grams) < needed_share * variety and letters <= alphabet
+        }
+
 
 def identify_language(
     documents: DataFrame, profiles: LanguageProfiles, text_column: str = "text"
@@ -140,7 +171,9 @@ def identify_language(
     learned. Repeated rows get equal results. Input columns with the added names are replaced; no
     rows give no rows.
     """
-    return _predicted(documents, profiles, text_column, "lang_pred", "score")
+    shared = documents.sparkSession.sparkContext.broadcast(profiles)
+    fields = "lang_pred string, score double"
+    return annotate(documents, lambda text: shared.value.predict(text), fields, utf8(text_column))
 
 
 def keep_languages(
@@ -149,24 +182,26 @@ def keep_languages(
     languages: Iterable[str] | None = None,
     min_score: float = 0.0,
     text_column: str = "text",
+    keep_short: bool = False,
 ) -> DataFrame:
     """Keep, unchanged, the documents identified with ``min_score`` as one of ``languages``.
 
     By default all learned languages are kept. Texts that are null or have no letter always go.
+    With ``keep_short``, a text too short to be sure of ``min_score`` also stays if one of
+    ``languages`` has all its letters.
     """
-    language, score = spare_name(documents, "language"), spare_name(documents, "score")
     wanted = set(profiles.languages if languages is None else languages) - {UNDETERMINED}
-    predicted = _predicted(documents, profiles, text_column, language, score)
-    accepted = F.col(language).isin(sorted(wanted)) & (F.col(score) >= min_score)
-    return predicted.where(accepted).drop(language, score)
+    shared = documents.sparkSession.sparkContext.broadcast(profiles)
 
+    def accepts(text: bytes) -> bool:
+        language, score = shared.value.predict(text)
+        if language in wanted and score >= min_score:
+            return True
+        return keep_short and bool(wanted & shared.value.too_short_to_rule_out(text, min_score))
 
-def _predicted(
-    documents: DataFrame, profiles: LanguageProfiles, text_column: str, language: str, score: str
-) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(profiles)
-    fields = f"{language} string, {score} double"
-    return annotate(documents, lambda text: shared.value.predict(text), fields, utf8(text_column))
+    kept, texts = spare_name(documents, "kept"), utf8(text_column)
+    judged = annotate(documents, lambda text: (accepts(text),), f"{kept} boolean", texts)
+    return judged.where(F.col(kept)).drop(kept)
 
 
 @lru_cache(maxsize=2**16)

@@ -3,11 +3,15 @@
 Each stage adds one regression tree per class to a softmax. The rows are binned once, and one pass
 gathers the histograms of one level of all the stage's trees. So a fit takes stages times depth
 passes, however many classes there are. Executors add up the histograms and choose the cuts.
+
+Three things keep a pass short, and none changes a sum: rows are stored in blocks, several features
+are counted in one go, and the larger child of a cut is its parent less its sibling.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -19,7 +23,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneloom.functions.literals import constant
 from tuneloom.ml import kernels, trees
 from tuneloom.ml.examples import Classifier, ClassWeight, Examples, with_codes
 from tuneloom.shipping import ship_package
@@ -32,7 +35,12 @@ STAGES_PER_CHECKPOINT = 5
 _LEAF_PENALTY = 1.0
 # Gradients are rounded to this grain, so that their sums do not depend on the order of tasks.
 _GRAIN = 2.0**-20
-_CUT = "node long, feature long, threshold long, left_step double, right_step double"
+_BLOCK_ROWS = 2**15
+# The sums of a bundle should fit the processor's nearest cache.
+_BUNDLE_CELLS = 1024
+# Up to this many nodes per tree, applying every cut to every row beats following each row's path.
+_SMALL_TREE_NODES = 127
+_CUT = "node long, feature long, threshold long, left_step double, right_step double, sums binary"
 
 
 @dataclass(frozen=True, eq=False)
@@ -42,10 +50,26 @@ class Stage:
     nodes: np.ndarray
     steps: np.ndarray
 
-    def leaves(self, codes: np.ndarray, class_count: int) -> np.ndarray:
-        """The leaf that each row reaches in each class's tree, one column per row."""
-        roots = np.broadcast_to(np.arange(class_count)[:, None], (class_count, len(codes)))
-        return trees.descend(self.nodes, roots, codes)
+    def leaves(self, columns: np.ndarray, class_count: int) -> np.ndarray:
+        """The leaf that each row reaches in each class's tree, from ``columns[feature, row]``."""
+        roots = np.broadcast_to(np.arange(class_count)[:, None], (class_count, columns.shape[1]))
+        if len(self.nodes) > _SMALL_TREE_NODES * class_count:
+            return trees.descend(self.nodes, roots, np.ascontiguousarray(columns.T))
+        reached = roots.astype(np.min_scalar_type(len(self.nodes)), order="C")
+        classes = self.classes(class_count)
+        for node, (feature, threshold, left) in enumerate(self.nodes.tolist()):
+            if left:
+                own, goes_right = reached[classes[node]], columns[feature] > threshold
+                own += (own == node) * (goes_right + own.dtype.type(left - node))
+        return reached
+
+    def classes(self, class_count: int) -> list[int]:
+        """For each node, the class to whose tree it belongs."""
+        classes = list(range(len(self.nodes)))
+        for node, left in enumerate(self.nodes["left"].tolist()):
+            if left >= class_count:
+                classes[left] = classes[left + 1] = classes[node]
+        return classes
 
     def with_cuts(self, cuts: Sequence[tuple]) -> Stage:
         """The stage with two new leaves below each of the cut nodes."""
@@ -73,7 +97,8 @@ class BoostedTrees(Classifier):
         def probabilities(features: pa.Array) -> pa.Array:
             codes = kernels.to_codes(kernels.as_matrix(features), self.edges)
             margins = np.repeat(self.priors[:, None], len(codes), axis=1)
-            return kernels.as_lists(_softmax(_advance(margins, self.stages, codes)).T)
+            margins = _advance(margins, self.stages, np.ascontiguousarray(codes.T))
+            return kernels.as_lists(_softmax(margins).T)
 
         return rows.withColumn("scores", probabilities("features"))
 
@@ -110,16 +135,16 @@ def fit_boosted_trees(
     class_weights, edges = examples.class_weights(class_weight), examples.bin_edges(max_bins)
     priors = np.log(class_weights * examples.class_sizes / (class_weights @ examples.class_sizes))
     subset = trees.subset_size(max_features, examples.width)
+    bundles = _Bundles.plan(edges)
     booster = _Booster(
-        class_weights, max_bins, subset, min_samples_leaf, subsample, learning_rate, seed % 2**63
+        class_weights, bundles, subset, min_samples_leaf, subsample, learning_rate, seed % 2**63
     )
+    block_rows = max(1, min(_BLOCK_ROWS, kernels.MAX_MATRIX_CELLS // max(len(priors), len(edges))))
     rows = checkpoint(
-        with_codes(examples.rows, edges).select(
-            "codes",
-            "label",
-            F.xxhash64("features", "label").alias("key"),
-            constant(priors.tolist(), "array<double>").alias("margins"),
-        )
+        with_codes(examples.rows, edges)
+        .select("codes", "label", F.xxhash64("features", "label").alias("key"))
+        .repartition(examples.task_count)
+        .mapInArrow(partial(_first_blocks, bundles, priors, block_rows), kernels.BLOCK)
     )
     stages, recent = [], []
     for number in range(n_estimators):
@@ -130,12 +155,54 @@ def fit_boosted_trees(
     return BoostedTrees(edges, priors, stages)
 
 
+@dataclass(frozen=True, eq=False)
+class _Bundles:
+    """Groups of features that are counted together, with a cell for each combination of codes."""
+
+    bins: int
+    codes: Sequence[np.ndarray]
+    """The codes that each feature can take, which are few where its edges repeat."""
+    members: Sequence[Sequence[int]]
+
+    @classmethod
+    def plan(cls, edges: np.ndarray) -> _Bundles:
+        """Fill one bundle after the other, starting with the features of most codes."""
+        codes = [np.append(np.unique(own, return_index=True)[1], len(own)) for own in edges]
+        members, size = [], math.inf
+        for feature in sorted(range(len(codes)), key=lambda feature: -len(codes[feature])):
+            if size * len(codes[feature]) > _BUNDLE_CELLS:
+                members.append([])
+                size = 1
+            members[-1].append(feature)
+            size *= len(codes[feature])
+        return cls(edges.shape[1] + 1, codes, members)
+
+    def cells(self, columns: np.ndarray) -> np.ndarray:
+        """``cells[bundle, row]``, from ``columns[feature, row]``."""
+        cells = np.zeros((len(self.members), columns.shape[1]), np.uint16)
+        for own, features in zip(cells, self.members):
+            for feature in features:
+                ranks = np.searchsorted(self.codes[feature], np.arange(self.bins))
+                own[:] = own * len(self.codes[feature]) + ranks.take(columns[feature])
+        return cells
+
+    def by_feature(self, sums: np.ndarray) -> np.ndarray:
+        """Turn ``sums[n, bundle, cell]`` into ``sums[n, feature, code]``."""
+        spread = np.zeros((len(sums), len(self.codes), self.bins))
+        for bundle, features in enumerate(self.members):
+            rest = sums[:, bundle, : math.prod(len(self.codes[feature]) for feature in features)]
+            for feature in features:
+                grid = rest.reshape(len(sums), len(self.codes[feature]), -1)
+                spread[:, feature, self.codes[feature]], rest = grid.sum(axis=2), grid.sum(axis=1)
+        return spread
+
+
 @dataclass(frozen=True, eq=False)
 class _Booster:
     """The settings of one fit, and its passes."""
 
     class_weights: np.ndarray
-    bins: int
+    bundles: _Bundles
     subset: int
     min_samples_leaf: int
     subsample: float
@@ -146,111 +213,166 @@ class _Booster:
         """Grow all classes' trees together. ``recent`` stages are not yet in the rows' margins."""
         class_count = len(self.class_weights)
         salt = kernels.mix(np.array([self.seed], np.uint64), number)
-        stage, first_open = Stage(np.zeros(class_count, trees.NODE), np.zeros(class_count)), 0
-        for _ in range(depth):
-            gather = partial(self._histograms, recent, stage, first_open, salt)
+        stage = Stage(np.zeros(class_count, trees.NODE), np.zeros(class_count))
+        counted, siblings = list(range(class_count)), {}
+        for level in range(1, depth + 1):
+            # The sums of a very wide level stay on the executors, and all children are counted.
+            cells = (len(counted) + len(siblings)) * 3 * len(self.bundles.codes) * self.bundles.bins
+            keep_sums = level < depth and cells <= kernels.MAX_MATRIX_CELLS
+            gather = partial(self._histograms, recent, stage, counted, salt)
             cuts = (
                 rows.mapInArrow(gather, "node long, sums binary")
                 .repartition("node")
                 .sortWithinPartitions("node")
-                .mapInArrow(partial(self._choose_cuts, salt), _CUT)
+                .mapInArrow(partial(self._choose_cuts, salt, siblings, keep_sums), _CUT)
                 .collect()
             )
             if not cuts:
                 break
-            stage, first_open = stage.with_cuts(cuts), len(stage.nodes)
+            stage = stage.with_cuts([cut[:-1] for cut in cuts])
+            counted, siblings = self._children(stage, cuts)
         return stage
 
+    def _children(self, stage: Stage, cuts: Sequence[tuple]) -> tuple[list[int], dict[int, tuple]]:
+        """The new leaves to count, and for those with an uncounted sibling: it, and their sums."""
+        counted, siblings = [], {}
+        for node, feature, threshold, *_, sums in cuts:
+            left = int(stage.nodes["left"][node])
+            if sums is None:
+                counted += [left, left + 1]
+                continue
+            rows = self._read_sums(sums)[2, feature]
+            left_is_larger = int(2 * rows[: threshold + 1].sum() > rows.sum())
+            counted.append(left + left_is_larger)
+            siblings[counted[-1]] = (left + 1 - left_is_larger, sums)
+        return counted, siblings
+
+    def _read_sums(self, sums: bytes) -> np.ndarray:
+        return np.frombuffer(sums).reshape(3, -1, self.bundles.bins)
+
     def _histograms(
         self,
         recent: Sequence[Stage],
         stage: Stage,
-        first_open: int,
+        counted: Sequence[int],
         salt: np.ndarray,
         batches: Iterator[pa.RecordBatch],
     ) -> Iterator[pa.RecordBatch]:
-        """Per open node, the task's sums of gradient, curvature and rows by feature and code."""
-        held: dict[int, np.ndarray] = {}
-        class_count = len(self.class_weights)
-        for batch in kernels.in_slices(batches, class_count):
-            keys = batch["key"].to_numpy().astype(np.uint64)
-            batch = batch.filter(kernels.mix(keys, salt) / 2.0**64 <= self.subsample)
-            if not len(batch):
-                continue
-            codes, labels = kernels.unpack_codes(batch["codes"]), batch["label"].to_numpy()
-            chances = _softmax(_advance(kernels.as_matrix(batch["margins"]).T, recent, codes))
-            errors = (labels == np.arange(class_count)[:, None]) - chances
-            amounts = np.stack([errors, chances * (1 - chances)]) * self.class_weights[labels]
-            amounts = np.rint(amounts / _GRAIN) * _GRAIN
-            leaves = stage.leaves(codes, class_count)
-
-            at_once = max(1, kernels.MAX_MATRIX_CELLS // (3 * codes.shape[1] * self.bins))
-            for first in range(first_open, len(stage.nodes), at_once):
-                nodes = range(len(stage.nodes))[first : first + at_once]
-                for node, sums in zip(nodes, self._add_up(codes, leaves, amounts, nodes)):
-                    held[node] = held.get(node, 0) + sums
-                if len(held) > at_once:
-                    yield _hand_over(held)
+        """Per counted node, the task's sums of gradient, curvature and rows by feature and code."""
+        held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        class_count, shape = len(self.class_weights), (len(self.bundles.members), _BUNDLE_CELLS)
+        classes = stage.classes(class_count)
+        for keys, *block in kernels.blocks_of(batches):
+            if self.subsample < 1:
+                drawn = np.flatnonzero(kernels.mix(keys, salt) / 2.0**64 <= self.subsample)
+                block = [array.take(drawn, axis=-1) for array in block]
+            labels, cells, columns, margins = block
+            chances = _softmax(_advance(margins, recent, columns))
+            weights, leaves = self.class_weights[labels], stage.leaves(columns, class_count)
+            all_rows = _count_cells(cells) if counted[0] < class_count else None
+            for node in counted:
+                own = [cells, labels == classes[node], chances[classes[node]], weights]
+                if node >= class_count:
+                    inside = np.flatnonzero(leaves[classes[node]] == node)
+                    own = [array.take(inside, axis=-1) for array in own]
+                if node not in held:
+                    held[node] = np.zeros(shape, complex), np.zeros(shape, np.int64)
+                (sums, rows), amounts = held[node], _amounts(*own[1:])
+                for total, column in zip(sums, own[0]):
+                    np.add.at(total, column.astype(np.intp), amounts)
+                rows += all_rows if node < class_count else _count_cells(own[0])
+                if 3 * sums.size * len(held) > kernels.MAX_MATRIX_CELLS:
+                    yield self._hand_over(held)
         if held:
-            yield _hand_over(held)
-
-    def _add_up(
-        self, codes: np.ndarray, leaves: np.ndarray, amounts: np.ndarray, nodes: range
-    ) -> np.ndarray:
-        """``sums[node, kind, feature, code]`` over the rows whose leaves are among ``nodes``."""
-        classes, rows = np.nonzero((leaves >= nodes.start) & (leaves < nodes.stop))
-        origins = (leaves[classes, rows] - nodes.start) * self.bins
-        kinds = [amount[classes, rows] for amount in amounts] + [None]
-        sums = np.empty((len(nodes), len(kinds), codes.shape[1], self.bins))
-        for feature, column in enumerate(np.ascontiguousarray(codes.T)):
-            cells = origins + column.take(rows)
-            for kind, amount in enumerate(kinds):
-                totals = np.bincount(cells, amount, len(nodes) * self.bins)
-                sums[:, kind, feature] = totals.reshape(len(nodes), self.bins)
-        return sums
+            yield self._hand_over(held)
+
+    def _hand_over(self, held: dict[int, tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        kinds = np.array([kind for z, rows in held.values() for kind in (z.real, z.imag, rows)])
+        sums = self.bundles.by_feature(kinds).reshape(len(held), -1)
+        batch = pa.record_batch({"node": list(held), "sums": [own.tobytes() for own in sums]})
+        held.clear()
+        return batch
 
     def _choose_cuts(
-        self, salt: np.ndarray, batches: Iterator[pa.RecordBatch]
+        self,
+        salt: np.ndarray,
+        siblings: Mapping[int, tuple],
+        keep_sums: bool,
+        batches: Iterator[pa.RecordBatch],
     ) -> Iterator[pa.RecordBatch]:
         """Add up the tasks' sums, which arrive by node, and cut each node where that gains most."""
         shares = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        cuts = []
-        for node, own in groupby(shares, itemgetter(0)):
-            sums = sum(np.frombuffer(share) for _, share in own).reshape(3, -1, self.bins)
-            order = trees.feature_orders(kernels.mix(salt, node), sums.shape[1])
-            features = np.sort(order[0, : self.subset])
-            left = sums[:, features].cumsum(axis=2)
-            gradient, curvature, rows = np.stack([left, left[..., -1:] - left], axis=1)
-            steps = gradient / (curvature + _LEAF_PENALTY)
-            gains = (gradient * steps).sum(axis=0)
-            gains = (gains - gains[:, -1:]) * (rows.min(axis=0) >= self.min_samples_leaf)
-            slot, code = np.unravel_index(gains.argmax(), gains.shape)
-            if gains[slot, code] > 0:
-                # All classes step at once, so each takes only its share of a Newton step.
-                rate = self.learning_rate * (1 - 1 / len(self.class_weights))
-                cuts.append((node, features[slot], code, *(rate * steps[:, slot, code])))
+        cuts, kept = [], []
+        for counted, own in groupby(shares, itemgetter(0)):
+            totals = {counted: sum(self._read_sums(share) for _, share in own)}
+            if counted in siblings:
+                sibling, both = siblings[counted]
+                totals[sibling] = self._read_sums(both) - totals[counted]
+            for node, sums in totals.items():
+                if cut := self._best_cut(kernels.mix(salt, node), sums):
+                    cuts.append((node, *cut))
+                    kept.append(sums.tobytes() if keep_sums else None)
         if cuts:
             names = [field.split()[0] for field in _CUT.split(",")]
-            yield pa.record_batch(list(map(np.array, zip(*cuts))), names=names)
+            yield pa.record_batch([*map(np.array, zip(*cuts)), pa.array(kept, pa.binary())], names)
+
+    def _best_cut(self, seed: np.ndarray, sums: np.ndarray) -> tuple | None:
+        """The feature, threshold and two steps of a node's best cut, if any cut gains."""
+        features = np.sort(trees.feature_orders(seed, sums.shape[1])[0, : self.subset])
+        left = sums[:, features].cumsum(axis=2)
+        gradient, curvature, rows = np.stack([left, left[..., -1:] - left], axis=1)
+        steps = gradient / (curvature + _LEAF_PENALTY)
+        gains = (gradient * steps).sum(axis=0)
+        gains = (gains - gains[:, -1:]) * (rows.min(axis=0) >= self.min_samples_leaf)
+        slot, code = np.unravel_index(gains.argmax(), gains.shape)
+        # All classes step at once, so each takes only its share of a Newton step.
+        rate = self.learning_rate * (1 - 1 / len(self.class_weights))
+        cut = (features[slot], code, *(rate * steps[:, slot, code]))
+        return cut if gains[slot, code] > 0 else None
 
 
-def _hand_over(held: dict[int, np.ndarray]) -> pa.RecordBatch:
-    batch = pa.record_batch({"node": list(held), "sums": [own.tobytes() for own in held.values()]})
-    held.clear()
-    return batch
+def _amounts(is_own: np.ndarray, chances: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each row's gradient and curvature as one complex number, so that one sum adds up both."""
+    amounts = np.empty(len(chances), complex)
+    amounts.real = np.rint((is_own - chances) * weights / _GRAIN) * _GRAIN
+    amounts.imag = np.rint(chances * (1 - chances) * weights / _GRAIN) * _GRAIN
+    return amounts
 
 
-def _advance(margins: np.ndarray, stages: Sequence[Stage], codes: np.ndarray) -> np.ndarray:
-    return sum((stage.steps[stage.leaves(codes, len(margins))] for stage in stages), margins)
+def _count_cells(cells: np.ndarray) -> np.ndarray:
+    return np.array([np.bincount(column, minlength=_BUNDLE_CELLS) for column in cells])
+
+
+def _advance(margins: np.ndarray, stages: Sequence[Stage], columns: np.ndarray) -> np.ndarray:
+    """Add the stages' steps to the margins, in place."""
+    for stage in stages:
+        for own, leaves in zip(margins, stage.leaves(columns, len(margins))):
+            own += stage.steps.take(leaves)
+    return margins
 
 
 def _softmax(margins: np.ndarray) -> np.ndarray:
-    odds = np.exp(margins - margins.max(axis=0))
-    return odds / sum(odds)
+    """Turn the margins into probabilities, in place."""
+    margins -= margins.max(axis=0)
+    odds = np.exp(margins, out=margins)
+    return np.divide(odds, sum(odds), out=odds)
+
+
+def _first_blocks(
+    bundles: _Bundles, priors: np.ndarray, block_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Blocks of keys, labels, cells, codes and margins, each with its rows along the last axis."""
+    for batch in kernels.in_blocks(batches, block_rows):
+        keys, labels = batch["key"].to_numpy().astype(np.uint64), batch["label"].to_numpy()
+        columns = np.ascontiguousarray(kernels.unpack_codes(batch["codes"]).T)
+        margins = np.repeat(priors[:, None], len(batch), axis=1)
+        yield _block(keys, kernels.narrow(labels), bundles.cells(columns), columns, margins)
 
 
 def _store(stages: Sequence[Stage], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        codes = kernels.unpack_codes(batch["codes"])
-        margins = _advance(kernels.as_matrix(batch["margins"]).T, stages, codes)
-        yield batch.drop_columns("margins").append_column("margins", kernels.as_lists(margins.T))
+    for *fixed, columns, margins in kernels.blocks_of(batches):
+        yield _block(*fixed, columns, _advance(margins, stages, columns))
+
+
+def _block(*arrays: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"block": [kernels.pack(*arrays, compress=False)]})

@@ -22,6 +22,7 @@ from tuneloom.shipping import ship_package
 from tuneloom.storage import checkpoint
 
 MIN_ROWS_PER_TASK = 20_000
+MAX_ROWS_PER_TASK = 500_000
 
 # "balanced" makes all classes count alike, None or "none" all rows. A mapping names class weights.
 ClassWeight = str | Mapping[str, float] | None
@@ -96,6 +97,13 @@ class Examples:
         """The number of classes."""
         return len(self.class_sizes)
 
+    @property
+    def task_count(self) -> int:
+        """The tasks for a pass over binned rows: full waves on all cores, if there are enough."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        waves = math.ceil(self.count / (cores * MAX_ROWS_PER_TASK))
+        return min(cores * waves, math.ceil(self.count / MIN_ROWS_PER_TASK))
+
     def class_weights(self, choice: ClassWeight) -> np.ndarray:
         """The weight of a row of each class. A class that a mapping does not name weighs 1."""
         if choice in ("balanced", "balanced_subsample"):

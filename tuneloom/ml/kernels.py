@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 CODE = np.dtype(np.uint8)
+BLOCK = "block binary"
 
 # A task slices its batches so that no working matrix has more cells than this.
 MAX_MATRIX_CELLS = 2**22
@@ -50,6 +52,45 @@ def in_slices(batches: Iterable[pa.RecordBatch], cells_per_row: int) -> Iterator
         yield from (batch.slice(start, step) for start in range(0, len(batch), step))
 
 
+def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Regroup batches so that each but the last has exactly so many rows."""
+    held, size = [], 0
+    for batch in batches:
+        while len(batch):
+            held.append(batch.slice(0, rows - size))
+            batch, size = batch.slice(len(held[-1])), size + len(held[-1])
+            if size == rows:
+                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                held, size = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
+def pack(*arrays: np.ndarray, compress: bool = True) -> bytes:
+    """Arrays as one value of a scratch column, which Spark moves without a cost for each row."""
+    content = pickle.dumps(arrays, protocol=5)
+    if not compress:
+        return bytes(8) + content
+    return len(content).to_bytes(8, "little") + pa.compress(content, "zstd", asbytes=True)
+
+
+def unpack(value: pa.BinaryScalar) -> tuple[np.ndarray, ...]:
+    """The reverse of :func:`pack`."""
+    content = memoryview(value.as_buffer())
+    size = int.from_bytes(content[:8], "little")
+    return pickle.loads(pa.decompress(content[8:], size, "zstd") if size else content[8:])
+
+
+def blocks_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The arrays in each value of the column ``block``."""
+    return (unpack(value) for batch in batches for value in batch["block"])
+
+
+def narrow(counts: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 up, in the smallest type that holds them."""
+    return counts.astype(np.min_scalar_type(int(counts.max())), order="C")
+
+
 def mix(seeds: np.ndarray, salts: np.ndarray | int) -> np.ndarray:
     """Derive independent 64-bit numbers from seeds and salts, as SplitMix64 does."""
     values = seeds + (np.array(salts, np.uint64, ndmin=1) + 1) * np.uint64(0x9E3779B97F4A7C15)

@@ -1,9 +1,39 @@
 """Forests take the cheapest route for each size, and every route gives the same result."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+
+from tests.support import tuples
+from tuneloom.ml import forest, kernels, trees
+from tuneloom.ml.examples import Examples
+from tuneloom.ml.forest_growth import fit_forest
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    features = "array(double(id % 290), double(id % 290 % 7)) AS features"
+    return spark.range(300, numPartitions=2).selectExpr(features, "int(id % 3) AS label")
+
+
+@pytest.fixture(scope="module")
+def fitted(rows):
+    return fit_forest(Examples(rows, ("a", "b", "c"), (100,) * 3, 2), 1, 3, 5, branch_rows=150)
+
 
-from tuneloom.ml import kernels, trees
+@pytest.mark.parametrize(("spare", "unused"), [(0, "_score_vectors"), (-1, "_score_in_turns")])
+def test_rows_travel_only_to_a_tree_that_cannot_be_broadcast(
+    rows, fitted, monkeypatch, spare, unused
+):
+    assert fitted.parts.where("graft > 0").count() >= 3
+    in_place = tuples(fitted.with_scores(rows))
+    sizes = fitted.parts.groupBy("tree").agg(F.sum(F.length("nodes"))).collect()
+    monkeypatch.setattr(forest, "MAX_BROADCAST_FOREST_BYTES", max(n for _, n in sizes) + spare)
+    monkeypatch.setattr(forest, "VISITS_PER_TASK", 10)
+    monkeypatch.delattr(forest.Forest, unused)
+    assert tuples(replace(fitted).with_scores(rows)) == in_place
 
 
 @pytest.mark.parametrize("min_samples_leaf", [1, 9])

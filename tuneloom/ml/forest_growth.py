@@ -104,6 +104,8 @@ class _Grower:
         sample = checkpoint(distinct.mapInArrow(self._sample, kernels.BLOCK))
         trunks, grafts = self._grow_trunks(sample, row_bound)
         rows = [(number, TRUNK, trunk.tobytes()) for number, trunk in zip(self.numbers, trunks)]
+        if not len(grafts):
+            return local_table(spark, rows, PART_SCHEMA)
 
         # Growing costs far more than the rows' size suggests, so Spark is not left to size tasks.
         needed = int(grafts["rows"].sum()) // _SAMPLE_ROWS_PER_TASK
@@ -186,9 +188,12 @@ class _Grower:
         trunk, seeds = trunks[tree], np.array([seed]).astype(np.uint64)
         is_open = not is_pure and depth < self.rules.max_depth
         if is_open and cut:
-            slot, threshold, *sizes = cut
+            (slot, threshold), sizes, votes = cut[:2], cut[2:4], cut[4:]
             left = len(trunk)
             trunk[node] = (self.rules.features(seeds, attempt)[0, slot], threshold, left)
+            if depth + 1 >= self.rules.max_depth:
+                trunk += [(own, 0, LEAF) for own in votes]
+                return []
             trunk += [(0, 0, GRAFT)] * 2
             children = zip((left, left + 1), trees.child_seeds(seeds).astype(np.int64), sizes)
             return [(tree, child, own, depth + 1, 0, size) for child, own, size in children]
@@ -213,7 +218,7 @@ class _Grower:
         return _in_batches(count(*visit) for visit in _visits(shared, batches))
 
     def _decide(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per bud: its heaviest class, and its best cut with each side's size."""
+        """Per bud: its heaviest class, and its best cut with each side's size and vote."""
         weights = self.rules.class_weights
         for bud, blocks in _by_bud(batches):
             draws = np.zeros((len(weights), self.rules.subset, 256))
@@ -226,7 +231,8 @@ class _Grower:
             classes = np.flatnonzero(totals)
             if cut := self.rules.cut_histogram(classes, draws[classes], tracks):
                 slot, sides = cut[0], (slice(cut[1] + 1), slice(cut[1] + 1, None))
-                cut = [*cut, *(rows[slot, side].sum() for side in sides)]
+                votes = [(draws[:, slot, side].sum(axis=1) * weights).argmax() for side in sides]
+                cut = [*cut, *(rows[slot, side].sum() for side in sides), *votes]
             decision = [[bud], [int((totals * weights).argmax())], [len(classes) == 1]]
             cuts = pa.array([cut], pa.list_(pa.int64()))
             yield pa.record_batch([*decision, cuts], names=["bud", "vote", "is_pure", "cut"])

@@ -23,6 +23,9 @@ from tuneloom.ml.examples import Classifier, ClassWeight, Examples
 from tuneloom.shipping import ship_package
 from tuneloom.storage import join_path, read_document, write_document
 
+# Every class reads each slice of rows, so slices are cut this much smaller to stay in the cache.
+_CACHE_SHARE = 32
+
 
 @dataclass(frozen=True, eq=False)
 class LinearSvm(Classifier):
@@ -100,12 +103,22 @@ def _sum_moments(
 ) -> Iterator[pa.RecordBatch]:
     """Per class, a task's weighted products of ``[features, 1, side]`` inside the margin."""
     sums = np.zeros((len(planes), side, side))
-    for batch in kernels.in_slices(batches, side):
+    classes, slopes = map(np.array, zip(*planes))
+    for batch in kernels.in_slices(batches, _CACHE_SHARE * max(side, len(planes))):
         labels, roots = batch["label"].to_numpy(), np.sqrt(batch["weight"].to_numpy())
-        rows = np.column_stack([kernels.as_matrix(batch["features"]), np.ones((len(labels), 2))])
-        for moments, (index, plane) in zip(sums, planes):
-            rows[:, -1] = np.where(labels == index, 1.0, -1.0)
-            inside = rows[:, -1] * (rows[:, :-1] @ plane) < 1
-            weighted = rows[inside] * roots[inside, None]
-            moments += weighted.T @ weighted
+        rows = np.ones((len(labels), side))
+        rows[:, :-2] = kernels.as_matrix(batch["features"])
+        sides = np.where(labels == classes[:, None], 1.0, -1.0)
+        is_inside = sides * (slopes @ rows[:, :-1].T) < 1
+        rows *= roots[:, None]
+        of_all = rows.T @ rows if is_inside.all(axis=1).any() else None
+        for moments, own_sides, inside in zip(sums, sides, map(np.flatnonzero, is_inside)):
+            if len(inside) < len(rows):
+                weighted = rows.take(inside, axis=0)
+                weighted[:, -1] *= own_sides.take(inside)
+                moments += weighted.T @ weighted
+            else:
+                # Classes that have every row inside differ only in the products with their sides.
+                of_all[-1, :-1] = of_all[:-1, -1] = (own_sides * roots) @ rows[:, :-1]
+                moments += of_all
     yield pa.record_batch({"cell": np.arange(sums.size), "amount": sums.ravel()})

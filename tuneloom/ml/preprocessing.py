@@ -21,6 +21,7 @@ from tuneloom.operators.columns import coerce_numbers, feature_values, require_c
 from tuneloom.operators.features import ModelInputs
 from tuneloom.operators.joins import settle
 from tuneloom.operators.quantiles import exact_quantiles
+from tuneloom.session import compile_wide_projections
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,7 @@ class Preprocessor:
     def fit(cls, rows: DataFrame, inputs: ModelInputs = ModelInputs()) -> Preprocessor:
         """Learn fills, scales and categories. An input that is all null is left out."""
         require_columns(rows, inputs.features, "The training table")
+        compile_wide_projections(rows.sparkSession)
         numbers = partial(_fit_numbers, rows, inputs.numeric)
         categories = partial(_fit_categories, rows, inputs.categorical, inputs.max_categories)
         return cls(*run_together(rows.sparkSession, [numbers, categories]))
@@ -92,6 +94,7 @@ class Preprocessor:
     def transform(self, rows: DataFrame, output: str = "features") -> DataFrame:
         """Add the vector as an array of finite doubles. Works on a stream too."""
         require_columns(rows, self.input_names, "The table to be scored")
+        compile_wide_projections(rows.sparkSession)
         slots = [sql for e in (*self.numeric, *self.categorical) for sql in e.slots().values()]
         numbers = coerce_numbers(rows, [entry.name for entry in self.numeric])
         vector = F.expr(f"array({', '.join(slots)})").cast("array<double>")

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+
 DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
@@ -16,7 +18,7 @@ DEFAULT_SETTINGS = {
     # The jobs make many passes with the same expressions; the default of 100 forgets their code.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # HotSpot does not compile longer methods, and wide projections would otherwise make some.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    _METHOD_LIMIT: "8000",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,3 +32,13 @@ def get_session(
     if master:
         conf.setMaster(master)
     return SparkSession.builder.appName("tuneloom").config(conf=conf).getOrCreate()
+
+
+def compile_wide_projections(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the limit on generated methods, unless it has one.
+
+    Without it Spark fuses a wide projection into one method that the JVM can only interpret. The
+    limit changes no result. It stays set, because a DataFrame is compiled only when it is run.
+    """
+    if spark.conf.get(_METHOD_LIMIT, None) is None:
+        spark.conf.set(_METHOD_LIMIT, DEFAULT_SETTINGS[_METHOD_LIMIT])

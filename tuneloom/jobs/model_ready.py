@@ -13,6 +13,7 @@ from tuneloom.operators.columns import require_columns
 from tuneloom.operators.features import FeatureStatistics, with_features
 from tuneloom.operators.splitting import assign_splits
 from tuneloom.schema import SPLIT
+from tuneloom.session import compile_wide_projections
 from tuneloom.sources.stages import CLEANED, MODEL_READY, SPLIT_TABLES, Stages
 from tuneloom.storage import join_path, read_document, write_document
 
@@ -24,6 +25,7 @@ def derive_and_split(cleaned: DataFrame, config: Config) -> tuple[DataFrame, Fea
 
     The statistics, which are returned too, cover all sources and all splits.
     """
+    compile_wide_projections(cleaned.sparkSession)
     target = config.inputs.target
     draw = partial(assign_splits, cleaned, target, config.split, config.seed, config.primary_source)
     measure = partial(FeatureStatistics.measure, cleaned)

@@ -75,6 +75,7 @@ def fit_logistic(
     regression = LogisticRegression(
         featuresCol="axes",
         weightCol="weight",
+        rawPredictionCol="",
         family="multinomial",
         regParam=1 / (c * examples.count),
         standardization=False,
